@@ -1,0 +1,38 @@
+"""Regular expressions whose groups are all read in one pass over the text."""
+
+import re
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# White space is Unicode white space, and only a line feed stops the dot.
+FLAGS = "(?Ud)"
+
+_ESCAPE_CLASS_OR_GROUP = re.compile(r"\\.|\[(?:\\.|[^\]\\])*\]|\((?!\?(?!<[A-Za-z]))")
+
+
+def group_count(pattern: str) -> int:
+    """Count the capturing groups of a pattern."""
+    return _ESCAPE_CLASS_OR_GROUP.findall(pattern).count("(")
+
+
+def capture(text: Column, pattern: str) -> Column:
+    """Match a pattern at the start of a text and return an array with group ``n`` at index ``n``.
+
+    ``regexp_extract`` would run the pattern once per group. This rewrites the text to one group
+    per line and splits it, so groups must not hold line feeds. Test the result with
+    :func:`matched`, which needs a text whose first line isn't empty.
+    """
+    one_per_line = "".join(f"\n${number + 1}" for number in range(group_count(pattern)))
+    return F.split(F.regexp_replace(text, rf"{FLAGS}\A(?:{pattern})(?s:.*)", one_per_line), "\n")
+
+
+def capture_all(text: Column, pattern: str) -> Column:
+    """Return :func:`capture` of every match in a text, left to right and without overlap."""
+    matches = F.regexp_extract_all(text, F.lit(FLAGS + pattern), 0)
+    return F.transform(matches, lambda match: capture(match, pattern))
+
+
+def matched(groups: Column) -> Column:
+    """Tell whether a result of :func:`capture` comes from a text that matched."""
+    return F.get(groups, 0) == ""
