@@ -19,6 +19,14 @@ def all_members(value: Column) -> Column:
     return value.try_cast("map<string, variant>")
 
 
+def is_json_null(value: Column) -> Column:
+    """Tell whether a value is a JSON null.
+
+    ``is_variant_null`` alone can answer for an earlier row when its argument is SQL null.
+    """
+    return value.isNotNull() & F.is_variant_null(value)
+
+
 def text_of(value: Column) -> Column:
     """Return a JSON string; null for every other type, none of which casts to binary."""
     return value.try_cast("binary").cast("string")

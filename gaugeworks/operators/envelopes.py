@@ -10,7 +10,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.json_values import members, text_of
+from gaugeworks.functions.json_values import is_json_null, members, text_of
 from gaugeworks.operators.parsing import computed_once, with_json
 
 # What shippers send, and what we report, for a host or path that isn't known.
@@ -77,7 +77,7 @@ def _reading_steps() -> list[dict[str, Column]]:
     is_usable = (
         F.isnotnull("_message")
         & F.isnotnull("_path")
-        & (F.isnotnull("_host") | F.is_variant_null("_host_value"))
+        & (F.isnotnull("_host") | is_json_null(F.col("_host_value")))
     )
     fault = (
         F.when(is_usable, None)

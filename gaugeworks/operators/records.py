@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.clock import parse_sample_time
-from gaugeworks.functions.json_values import members, number_of, text_of
+from gaugeworks.functions.json_values import is_json_null, members, number_of, text_of
 from gaugeworks.model import LABELS, wire_name
 from gaugeworks.operators.line_formats import COVERAGE_INTERVALS
 from gaugeworks.operators.parsing import computed_once, with_json
@@ -134,7 +134,7 @@ def _decoding_steps() -> list:
     )
     for label in LABELS:
         value = labels[wire_name(label)]
-        is_valid &= F.isnotnull(f"_{label}") | value.isNull() | F.is_variant_null(value)
+        is_valid &= F.isnotnull(f"_{label}") | value.isNull() | is_json_null(value)
     status = (
         F.when(keys.isNull(), "invalid_json")
         .when(keys["command"].isNotNull() & keys["name"].isNull(), "legacy")
