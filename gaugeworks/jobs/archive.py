@@ -124,7 +124,7 @@ class SeriesSketches:
 def relabel_farms(history: DataFrame, rules: FarmRules, path: str) -> VersionedTable:
     """Write the archive, each sample once, with new farms and the stored one as ``old_farm``."""
     table = VersionedTable(history.sparkSession, path, f"{tables.METRIC_HISTORY}, old_farm string")
-    table.replace(rules.tag(history.distinct().withColumnRenamed("farm", "old_farm")))
+    table.replace(rules.tag(history.distinct().withColumn("old_farm", F.col("farm"))))
     return table
 
 

@@ -3,19 +3,25 @@
 A rule matches a host that contains its pattern literally; the pattern ``default`` matches every
 host, and null and empty patterns none. The matching rule of lowest rank wins. A null or empty host
 matches nothing.
+
+Rules are counted before use. A few become one CASE expression, so tagging is a projection. More
+than that are matched against the distinct hosts by a join, and the result is joined to the rows,
+whose first column, usually an id, spreads a busy host over tasks.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.clock import MINUTE, floor_time
 from gaugeworks.model import FALLBACK_FARM
 from gaugeworks.operators.joins import lookup_join
+from gaugeworks.operators.ordered import with_earlier
 from gaugeworks.session import checkpoint
 
 CATCH_ALL = "default"
-
-# Up to this many rules become one CASE expression; longer lists are joined.
-INLINE_RULE_LIMIT = 100
+INLINE_RULE_LIMIT = 250
 
 
 class FarmRules:
@@ -23,40 +29,69 @@ class FarmRules:
 
     def __init__(self, rules: DataFrame):
         self._rules = rules
-        head = rules.select("rule_rank", "host_pattern", "farm").take(INLINE_RULE_LIMIT + 1)
-        self._inline_winner = _first_match(head) if len(head) <= INLINE_RULE_LIMIT else None
+        few = _if_few(rules.select("rule_rank", "host_pattern", "farm"))
+        self._inline = None if few is None else F.expr(_first_match(few))
 
     def tag(self, rows: DataFrame) -> DataFrame:
-        """Set ``farm`` and the winning ``rule_rank`` (null without one) on rows with a ``host``.
-
-        With a short list this is a projection. A long list is matched against the distinct hosts
-        only, and the rows' first column, usually an id, spreads a busy host over tasks.
-        """
-        if self._inline_winner is not None:
-            judged = rows.withColumn("_winner", self._inline_winner)
-        else:
-            winners = winning_rules(rows.select("host").distinct(), self._rules)
-            judged = lookup_join(rows, winners, ["host"], rows.columns[:1], "left")
-        farm = F.coalesce("_winner.farm", F.lit(FALLBACK_FARM))
-        tags = {"farm": farm, "rule_rank": F.col("_winner.rule_rank")}
-        return judged.withColumns(tags).drop("_winner")
+        """Set ``farm`` and the winning ``rule_rank`` (null without one) on rows with a ``host``."""
+        if self._inline is None:
+            return _with_farm(_join_winners(rows, self._rules))
+        return _with_farm(rows.withColumn("_winner", self._inline))
 
     def freeze(self) -> "FarmRules":
         """Stop following the rule table's files, as a service does once it has started."""
-        if self._inline_winner is None:
+        if self._inline is None:
             self._rules = checkpoint(self._rules)
         return self
 
 
-def matching_patterns(hosts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Pair distinct hosts with each ``host_pattern`` that they match, and its first rule.
+class DeployedRules:
+    """Successive rule lists, each in force from its ``deployed_at`` until the next.
+
+    Of lists deployed at the same time, the highest ``file_id`` counts. A file without rules has one
+    row with a null pattern: it ends the list before it all the same.
+    """
+
+    def __init__(self, rules: DataFrame):
+        self._rules = rules
+        since = F.unix_micros("deployed_at").alias("since")
+        few = _if_few(rules.select(since, "file_id", "rule_rank", "host_pattern", "farm"))
+        self._inline = None if few is None else F.expr(_first_match_in_force(few))
+
+    def tag(self, rows: DataFrame) -> DataFrame:
+        """Set ``file_id``, ``farm`` and ``rule_rank`` by the list in force at ``arrived_at``."""
+        if self._inline is None:
+            return _with_farm(_join_winners(self._with_file(rows), self._rules, ["file_id"]))
+        judged = rows.withColumn("_in_force", self._inline)
+        return _with_farm(judged.select(*rows.columns, "_in_force.*"))
+
+    def _with_file(self, rows: DataFrame) -> DataFrame:
+        """An as-of join: sort deployments in among the arrival times, and carry the last along."""
+        deployments = self._rules.select(
+            F.col("deployed_at").alias("arrived_at"),
+            F.struct("deployed_at", "file_id").alias("deployment"),
+        )
+        arrivals = rows.select("arrived_at", F.lit(True).alias("is_arrival"))
+        timeline = with_earlier(
+            deployments.unionByName(arrivals, allowMissingColumns=True).distinct(),
+            [],
+            ["arrived_at", "is_arrival"],
+            floor_time("arrived_at", MINUTE),
+            in_force=(F.max, F.col("deployment")),
+        )
+        files = timeline.where("is_arrival").select("arrived_at", "in_force.file_id")
+        return lookup_join(rows, files, ["arrived_at"], rows.columns[:1], "left")
+
+
+def matching_patterns(hosts: DataFrame, rules: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Pair distinct hosts with each ``host_pattern`` that they match, and its first ``rule``.
 
     Instead of trying every rule on every host, this cuts from each host the pieces that are as
     long as some pattern and joins on equality, so the work doesn't grow with the number of rules.
-    The first rule of the pattern is the struct ``rule``.
+    A rule applies only to hosts that agree with it in the ``scope`` columns.
     """
     usable = rules.where(F.col("host_pattern") != "")
-    first_rules = usable.groupBy("host_pattern").agg(
+    first_rules = usable.groupBy(*scope, "host_pattern").agg(
         F.min(F.struct("rule_rank", "farm")).alias("rule")
     )
     lengths = usable.agg(F.collect_set(F.length("host_pattern"))).scalar()
@@ -72,24 +107,54 @@ def matching_patterns(hosts: DataFrame, rules: DataFrame) -> DataFrame:
         .withColumn("_lengths", lengths)
         .select(*hosts.columns, F.explode(pieces).alias("host_pattern"))
     )
-    return lookup_join(candidates, first_rules, ["host_pattern"], ["host"])
+    return lookup_join(candidates, first_rules, [*scope, "host_pattern"], ["host"])
+
+
+def _if_few(rules: DataFrame) -> list[Row] | None:
+    head = rules.take(INLINE_RULE_LIMIT + 1)
+    return head if len(head) <= INLINE_RULE_LIMIT else None
+
+
+def _join_winners(rows: DataFrame, rules: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    keys = [*scope, "host"]
+    matches = matching_patterns(rows.select(keys).distinct(), rules, scope)
+    winners = matches.groupBy(keys).agg(F.min("rule").alias("_winner"))
+    return lookup_join(rows, winners, keys, rows.columns[:1], "left")
 
 
-def winning_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Return ``host`` and its winning rule as ``_winner``, for the hosts that have one."""
-    return matching_patterns(hosts, rules).groupBy("host").agg(F.min("rule").alias("_winner"))
+def _with_farm(judged: DataFrame) -> DataFrame:
+    farm = F.coalesce("_winner.farm", F.lit(FALLBACK_FARM))
+    tags = {"farm": farm, "rule_rank": F.col("_winner.rule_rank")}
+    return judged.withColumns(tags).drop("_winner")
 
 
-def _first_match(rules: list[Row]) -> Column:
-    """Return the winning rule of ``host`` as one CASE, which stops at the first match."""
+def _first_match(rules: list[Row]) -> str:
+    """Return SQL for the winning rule of ``host``; a CASE stops at its first match."""
     no_rule = "CAST(NULL AS struct<rule_rank: bigint, farm: string>)"
     branches = [f"WHEN host IS NULL OR host = '' THEN {no_rule}"]
-    for rank, pattern, farm in sorted(rules, key=lambda rule: rule.rule_rank):
-        if pattern:
-            matches = "true" if pattern == CATCH_ALL else f"contains(host, {_literal(pattern)})"
-            rule = f"named_struct('rule_rank', {rank:d}L, 'farm', {_literal(farm)})"
-            branches.append(f"WHEN {matches} THEN {rule}")
-    return F.expr(f"CASE {' '.join(branches)} END")
+    for rule in sorted((r for r in rules if r.host_pattern), key=lambda r: r.rule_rank):
+        pattern = "" if rule.host_pattern == CATCH_ALL else rule.host_pattern
+        winner = f"named_struct('rule_rank', {rule.rule_rank:d}L, 'farm', {_literal(rule.farm)})"
+        branches.append(f"WHEN contains(host, {_literal(pattern)}) THEN {winner}")
+    return f"CASE {' '.join(branches)} END"
+
+
+def _first_match_in_force(rules: list[Row]) -> str:
+    """Return SQL for the file in force at ``arrived_at`` and its winning rule."""
+
+    def branch(condition: str, file_id: str, file_rules: list[Row]) -> str:
+        fields = f"'file_id', CAST({file_id} AS bigint), '_winner', {_first_match(file_rules)}"
+        return f"WHEN {condition} THEN named_struct({fields})"
+
+    branches = [
+        branch(
+            f"unix_micros(arrived_at) >= {since:d}L",
+            f"{file_id:d}L",
+            [rule for rule in rules if rule.file_id == file_id],
+        )
+        for since, file_id in sorted({(rule.since, rule.file_id) for rule in rules}, reverse=True)
+    ]
+    return f"CASE {' '.join(branches)} {branch('true', 'NULL', [])} END"
 
 
 def _literal(text: str | None) -> str:

@@ -30,7 +30,7 @@ def resolve_farms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_rule_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules in each deployed rule file, or why it has none."""
-    return parse_rule_files(tables.farm_rule_files(spark, data_dir))
+    return parse_rule_files(tables.farm_rule_files(spark, data_dir)).drop("deployed_at")
 
 
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.clock import HOUR, floor_time, from_micros
 from gaugeworks.operators.exposition import read_current_lines
+from gaugeworks.operators.gauges import latest_arrival
 from gaugeworks.operators.records import unpack_records
 from gaugeworks.session import work_folder
 from gaugeworks.sources import tables
@@ -57,9 +58,13 @@ def restart_consumption_windows(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def restart_with_new_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message's farm when the converter is restarted for every deployed rule file."""
+    """Each message's farm by the rule file in force at its arrival, across the latest roll-out."""
+    files = tables.farm_rule_files(spark, data_dir)
+    topic_end = latest_arrival(tables.stored(spark, data_dir, "raw_messages"))
+    in_time = files.where(F.col("deployed_at") <= topic_end)
+    (last_roll_out,) = in_time.agg(F.unix_micros(F.max("deployed_at"))).first()
     settings = StreamSettings(**_locations(spark, data_dir, "raw_messages"))
-    restarts.roll_out_rule_files(tables.farm_rule_files(spark, data_dir), settings)
+    restarts.replay_roll_out(files, settings, from_micros(last_roll_out or 0))
     return restarts.read_tagged(spark, settings)
 
 

@@ -37,7 +37,8 @@ class Version:
 
     def contents(self) -> set[str]:
         """Return everything that this version needs, relative to the table."""
-        return {self.pointer, *(folder for group in self.folders.values() for folder in group)}
+        leaves = [folder for group in self.folders.values() for folder in group]
+        return {self.pointer, *leaves, *(leaf.partition(f"/{_PARTITION}=")[0] for leaf in leaves)}
 
 
 class VersionedTable:
@@ -111,12 +112,13 @@ class VersionedTable:
         """In one commit, empty the partitions in ``replacing``, add rows and update the notes."""
         emptied = set(replacing)
         folders = {name: kept for name, kept in self.version.folders.items() if name not in emptied}
-        written = self._write(rows)
-        for name, folder in written.items():
-            folders[name] = [*folders.get(name, ()), folder]
+        folder = f"data/{self.version.number + 1}-{uuid.uuid4().hex}"
+        written = self._write(rows, folder)
+        for name, leaf in written.items():
+            folders[name] = [*folders.get(name, ()), leaf]
         version = Version(self.version.number + 1, folders, {**self.version.notes, **notes})
         self._files.create(f"{self._path}/{version.pointer}", json.dumps(asdict(version)))
-        self._made_here.update(written.values(), [version.pointer])
+        self._made_here.update(written.values(), [folder, version.pointer])
         self._recent = [*self._recent, version][-KEPT_VERSIONS:]
         self._drop_own_superseded_files()
 
@@ -139,9 +141,8 @@ class VersionedTable:
             return Version()
         return Version(**json.loads(self._files.read_bytes(f"{folder}/{pointers[-1]}")))
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
         """Write rows to a new folder and return where each partition went."""
-        folder = f"data/{self.version.number + 1}-{uuid.uuid4().hex}"
         target = f"{self._path}/{folder}"
         rows = rows.select(self._columns)
         if self._partition_by is None:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.logs import log_event
 from gaugeworks.model import FALLBACK_FARM
+from gaugeworks.session import checkpoint
 from gaugeworks.sources import tables
 from gaugeworks.sources.files import Files
 
@@ -22,6 +23,8 @@ except ImportError:
 
 _LOG = logging.getLogger(__name__)
 
+LOADED = "loaded"
+
 
 class RuleFile(NamedTuple):
     """A file's status (``loaded``, ``missing``, ``invalid`` or ``no_rules``) and its rules."""
@@ -48,28 +51,25 @@ def parse_rule_file(text: str | bytes | None) -> RuleFile:
         (rank, _text(entry, "pattern", ""), _text(entry, "farm", FALLBACK_FARM))
         for rank, entry in enumerate(entries, start=1)
     ]
-    return RuleFile("loaded", rules)
+    return RuleFile(LOADED, rules)
 
 
 def parse_rule_files(files: DataFrame) -> DataFrame:
-    """Turn a table of file texts into one row per rule, or one row for a file without any."""
+    """Turn each ``yaml_text`` into its ``status`` and a row per rule, or one row without any."""
     result_type = f"struct<status string, rules array<struct<{tables.FARM_RULES}>>>"
-    parse = F.udf(lambda text: tuple(parse_rule_file(text)), result_type, useArrow=True)
-    parsed = files.select("file_id", parse("yaml_text").alias("file"))
-    return parsed.select("file_id", "file.status", F.inline_outer("file.rules"))
-
-
-def rules_from_text(spark: SparkSession, text: str | bytes | None, origin: str) -> DataFrame:
-    """Return the rule table of one file's text, with a warning if the file is unusable."""
-    status, rules = parse_rule_file(text)
-    if status == "loaded":
-        log_event(_LOG, logging.INFO, "rules read", config_path=origin, rule_count=len(rules))
-    elif status == "missing":
-        log_event(_LOG, logging.WARNING, "rule file missing", config_path=origin)
-    else:
-        log_event(_LOG, logging.WARNING, "rule file unusable", config_path=origin, status=status)
-    rule = pa.struct({"rule_rank": pa.int64(), "host_pattern": pa.string(), "farm": pa.string()})
-    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(rules, rule)))
+    parse = F.udf(lambda text: tuple(parse_rule_file(text)), result_type)
+    others = files.drop("yaml_text").columns
+    parsed = files.withColumn("file", parse("yaml_text"))
+    return parsed.select(*others, "file.status", F.inline_outer("file.rules"))
+
+
+def read_deployments(files: DataFrame) -> DataFrame:
+    """Return :func:`parse_rule_files` as of now, with a warning for each unusable file."""
+    rules = checkpoint(parse_rule_files(files))
+    unusable = rules.where(F.col("status") != LOADED).select("status", "file_id")
+    for status, file_id in unusable.toLocalIterator():
+        _warn(status, file_id=file_id)
+    return rules
 
 
 def read_rules(spark: SparkSession, location: str) -> DataFrame:
@@ -77,8 +77,18 @@ def read_rules(spark: SparkSession, location: str) -> DataFrame:
     if location.rstrip("/").endswith(".parquet"):
         return tables.read(spark, location, tables.FARM_RULES)
     files = Files(spark, location)
-    text = files.read_bytes(location) if files.is_file(location) else None
-    return rules_from_text(spark, text, location)
+    status, rules = parse_rule_file(files.read_bytes(location) if files.is_file(location) else None)
+    if status == LOADED:
+        log_event(_LOG, logging.INFO, "rules read", config_path=location, rule_count=len(rules))
+    else:
+        _warn(status, config_path=location)
+    rule = pa.struct({"rule_rank": pa.int64(), "host_pattern": pa.string(), "farm": pa.string()})
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(rules, rule)))
+
+
+def _warn(status: str, **origin: object) -> None:
+    message = "rule file missing" if status == "missing" else "rule file unusable"
+    log_event(_LOG, logging.WARNING, message, status=status, **origin)
 
 
 def _is_rule(entry: object) -> bool:

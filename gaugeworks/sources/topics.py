@@ -17,6 +17,9 @@ KAFKA_SCHEME = "kafka://"
 FILES_PER_BATCH = 1_000
 OFFSETS_PER_BATCH = 100_000_000
 
+# A busy Kafka partition is read by several tasks of at most this many messages.
+OFFSETS_PER_TASK = 200_000
+
 # A message's id packs its partition above this many bits of offset.
 _OFFSET_BITS = 48
 
@@ -42,6 +45,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
             "maxOffsetsPerTrigger": str(batch_size or OFFSETS_PER_BATCH),
+            "maxRecordsPerPartition": str(OFFSETS_PER_TASK),
         }
         if since is None:
             return {**options, "startingOffsets": "latest"}

@@ -10,11 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugeworks.functions.clock import from_micros, to_micros
 from gaugeworks.operators.envelopes import accepted_envelopes
-from gaugeworks.operators.farms import FarmRules
+from gaugeworks.operators.farms import DeployedRules
 from gaugeworks.sources import tables, topics
 from gaugeworks.sources.files import Files
 from gaugeworks.sources.outputs import BatchFolder
-from gaugeworks.sources.rule_files import rules_from_text
+from gaugeworks.sources.rule_files import read_deployments
 from gaugeworks.streaming.converter import (
     ConverterSettings,
     read_published,
@@ -114,38 +114,40 @@ def messages_by_run(
     )
 
 
-def roll_out_rule_files(rule_files: DataFrame, settings: StreamSettings) -> None:
-    """Tag the messages in a topic folder by the rule file in force when each arrived.
+def start_tagging(
+    rule_files: DataFrame, settings: StreamSettings, until: datetime | None = None
+) -> StreamingQuery:
+    """Start tagging messages with their farms, by the rule files deployed so far.
 
-    Each deployment is a restart: a run with that file's rules resumes at the last position and
-    takes what arrived before the next deployment. So a backlog is never tagged by newer rules.
-    Call this again when there are more messages or deployments.
+    To roll out a new file, add it to ``rule_files`` and restart. Each message gets the rules that
+    were in force when it arrived, so a backlog left by the last run isn't tagged by newer ones.
     """
     spark = rule_files.sparkSession
+    rules = DeployedRules(read_deployments(rule_files))
+    output = BatchFolder(spark, settings.output)
     position = ReadPosition(spark, settings.checkpoint)
-    arrival = F.unix_micros("arrived_at")
-    arrivals = spark.read.schema("arrived_at timestamp").option("recursiveFileLookup", True)
-    first, last = arrivals.parquet(settings.source).agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
-        return
-    deployed = F.unix_micros("deployed_at")
-    while True:
-        now = first if position.time is None else to_micros(position.time)
-        in_force, replaced_at = rule_files.agg(
-            F.max(F.when(deployed <= now, F.struct(deployed, "file_id", "yaml_text"))),
-            F.min(F.when(deployed > now, deployed)),
-        ).first()
-        _, file_id, text = in_force or (None, None, None)
-        rules = FarmRules(rules_from_text(spark, text, f"deployment {file_id}")).freeze()
-        until = None if replaced_at is None else from_micros(replaced_at)
-        _tag_messages(spark, settings, position, until, rules, file_id)
-        if replaced_at is None or replaced_at > last:
-            return
-        position.move_to(until)
+
+    def tag(messages: DataFrame, batch: str) -> None:
+        tagged = rules.tag(accepted_envelopes(tables.spread(messages)))
+        output.add(tagged.select("message_id", "host", "file_id", "farm"), batch)
+
+    stream = topics.read_stream(
+        spark, settings.source, tables.RAW_MESSAGES, settings.batch_size, position.time, until
+    )
+    return start_batches(stream, tag, replace(settings, checkpoint=position.checkpoint))
+
+
+def replay_roll_out(rule_files: DataFrame, settings: StreamSettings, restart_at: datetime) -> None:
+    """Tag a recorded topic in two runs: one with the files known before a restart, one after it."""
+    draining = replace(settings, trigger_seconds=None)
+    known_before = rule_files.where(F.col("deployed_at") < restart_at)
+    start_tagging(known_before, draining, until=restart_at).awaitTermination()
+    ReadPosition(rule_files.sparkSession, settings.checkpoint).move_to(restart_at)
+    start_tagging(rule_files, draining).awaitTermination()
 
 
 def read_tagged(spark: SparkSession, settings: StreamSettings) -> DataFrame:
-    """Read what :func:`roll_out_rule_files` has written."""
+    """Read what :func:`start_tagging` has written."""
     return BatchFolder(spark, settings.output).read(TAGGED_SCHEMA)
 
 
@@ -153,25 +155,3 @@ def _window_position(
     spark: SparkSession, settings: StreamSettings, started_at: datetime
 ) -> ReadPosition:
     return ReadPosition(spark, f"{settings.checkpoint}/{window_name(started_at)}")
-
-
-def _tag_messages(
-    spark: SparkSession,
-    settings: StreamSettings,
-    position: ReadPosition,
-    until: datetime | None,
-    rules: FarmRules,
-    file_id: int | None,
-) -> None:
-    output = BatchFolder(spark, settings.output)
-    origin = F.lit(file_id).cast("long").alias("file_id")
-
-    def tag(messages: DataFrame, batch: str) -> None:
-        tagged = rules.tag(accepted_envelopes(messages))
-        output.add(tagged.select("message_id", "host", origin, "farm"), batch)
-
-    stream = topics.read_stream(
-        spark, settings.source, tables.RAW_MESSAGES, settings.batch_size, position.time, until
-    )
-    draining = replace(settings, checkpoint=position.checkpoint, trigger_seconds=None)
-    start_batches(stream, tag, draining).awaitTermination()

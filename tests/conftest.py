@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from gaugeworks.session import session_builder
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +31,11 @@ def spark() -> SparkSession:
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> Path:
+    """A folder of small tables full of nulls, ties, repeats and damage."""
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder, seed=1)
+    return folder

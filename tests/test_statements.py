@@ -10,19 +10,11 @@ from gaugeworks.plans.statements import has_statement
 from gaugeworks.sources.tables import SCHEMAS
 from tests.builders import arrow_table
 from tests.comparison import assert_same_rows, stated_result
-from tests.odd_tables import write_odd_tables
 
 QUERIES = catalogue()
 STATED = [name for name in QUERIES if has_statement(name)]
 
 
-@pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory) -> Path:
-    folder = tmp_path_factory.mktemp("odd")
-    write_odd_tables(folder, seed=1)
-    return folder
-
-
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory) -> Path:
     folder = tmp_path_factory.mktemp("empty")
