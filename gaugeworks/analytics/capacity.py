@@ -10,7 +10,7 @@ from gaugeworks.operators.joins import salted_join
 from gaugeworks.operators.points import (
     clock_is_set,
     labelled,
-    last_point,
+    last_reading,
     points,
     reports,
     usable_samples,
@@ -34,7 +34,7 @@ def farm_gauge_totals(history: DataFrame) -> DataFrame:
     return (
         usable_samples(history.where(F.col("family").isin(*ADDITIVE_FAMILIES)))
         .groupBy(*SERIES, window_start)
-        .agg(last_point("reading")["reading"].alias("reading"))
+        .agg(last_reading())
         .groupBy("farm", "family", "metric", "window_start")
         .agg(
             F.count("*").alias("series_count"),
@@ -53,7 +53,7 @@ def peer_outliers(history: DataFrame) -> DataFrame:
     latest = checkpoint(
         usable_samples(history.where(labelled("memory")))
         .groupBy(*daemon, "metric")
-        .agg(last_point("farm", "reading").alias("last"))
+        .agg(F.max(F.struct("event_ts", "sample_id", "farm", "reading")).alias("last"))
         .select(*daemon, "metric", "last.farm", "last.reading")
     )
     centres = medians(latest, peer_group, F.col("reading"), "peer_median")

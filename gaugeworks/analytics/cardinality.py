@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.clock import HOUR, floor_time
-from gaugeworks.functions.series import label_names, series_key
+from gaugeworks.functions.series import label_names, series_key, series_text
 from gaugeworks.model import LABELS, SERIES
 from gaugeworks.operators.gauges import latest_arrival
 
@@ -13,7 +13,7 @@ HEAVY_ONE_IN = 200
 
 
 def series_catalog(history: DataFrame) -> DataFrame:
-    """Return every archived series with a stable key, its samples and its first and last arrival."""
+    """Return every archived series with a stable key, its number of samples and its lifetime."""
     series = (
         history.select("sample_id", "arrived_at", *SERIES)
         .distinct()
@@ -39,6 +39,15 @@ def gauge_families(valid: DataFrame) -> DataFrame:
     return label_sets.withColumn("is_usual", F.row_number().over(by_use) == 1)
 
 
+def scrape_sizes(snapshots: DataFrame) -> DataFrame:
+    """Return per scrape and family its series, its hosts and the bytes that their names take."""
+    return snapshots.groupBy("scrape_at", "family").agg(
+        F.count("*").alias("series_count"),
+        F.count_distinct("host").alias("hosts"),
+        F.sum(F.octet_length(series_text())).alias("label_bytes"),
+    )
+
+
 def label_cardinality(history: DataFrame) -> DataFrame:
     """Return per family and label how many series and values it has, and its commonest value."""
     values = (
@@ -60,7 +69,8 @@ def label_cardinality(history: DataFrame) -> DataFrame:
 def series_churn(history: DataFrame) -> DataFrame:
     """Count per family, farm and hour the series that are active, first seen and last seen.
 
-    Nothing counts as ended in the archive's last hour, which may not be over.
+    Nothing counts as ended in the archive's last hour, which may not be over. A series is cut
+    down to one row per hour before its hours are compared.
     """
     active = history.select(*SERIES, floor_time("arrived_at", HOUR).alias("hour_start")).distinct()
     hour, lifetime = F.col("hour_start"), Window.partitionBy(*SERIES)

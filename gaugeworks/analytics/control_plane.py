@@ -12,7 +12,13 @@ from gaugeworks.functions.series import role_of
 from gaugeworks.model import ROLE_READINGS
 from gaugeworks.operators.joins import salted_join
 from gaugeworks.operators.ordered import with_earlier
-from gaugeworks.operators.points import clock_is_set, labelled, last_point, points, usable_samples
+from gaugeworks.operators.points import (
+    clock_is_set,
+    labelled,
+    last_reading,
+    points,
+    usable_samples,
+)
 from gaugeworks.session import checkpoint
 
 IMPACT_PERIOD_SECONDS = 15 * MINUTE
@@ -128,5 +134,5 @@ def _last_in_window(samples: DataFrame) -> DataFrame:
     return (
         usable_samples(samples)
         .groupBy(*_CLUSTER, "host", floor_time("event_ts", FIVE_MINUTES).alias("window_start"))
-        .agg(last_point("reading")["reading"].alias("reading"))
+        .agg(last_reading())
     )

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.json_values import all_members, type_of
+from gaugeworks.functions.json_values import Json, type_of
 from gaugeworks.operators.conversion import unparsed_lines
-from gaugeworks.operators.envelopes import with_payload_json
+from gaugeworks.operators.envelopes import ENVELOPE, with_payload_json
 from gaugeworks.operators.farms import FarmRules
 
 SHAPE_LENGTH = 100
@@ -55,10 +55,9 @@ def unparsed_line_shapes(converted: DataFrame) -> DataFrame:
 
 def envelope_key_profile(messages: DataFrame) -> DataFrame:
     """Count the messages that have each key with each JSON type, and when it was seen."""
-    document = F.col("document")
-    inner = [_keys(F.try_variant_get(document, f"$.{p}", "variant"), f"{p}.") for p in PROFILED_OBJECTS]
+    inner = [_keys(ENVELOPE[path], f"{path}.") for path in PROFILED_OBJECTS]
     # A top-level key "host.name" and a nested one share a path, but are one message.
-    keys = F.array_distinct(F.concat(_keys(document, ""), *inner))
+    keys = F.array_distinct(F.concat(_keys(ENVELOPE, ""), *inner))
     return (
         with_payload_json(messages)
         .select("arrived_at", F.inline(keys))
@@ -71,9 +70,9 @@ def envelope_key_profile(messages: DataFrame) -> DataFrame:
     )
 
 
-def _keys(value: Column, prefix: str) -> Column:
+def _keys(value: Json, prefix: str) -> Column:
     def describe(entry: Column) -> Column:
         path = F.concat(F.lit(prefix), entry["key"])
         return F.struct(path.alias("key_path"), type_of(entry["value"]).alias("json_type"))
 
-    return F.coalesce(F.transform(F.map_entries(all_members(value)), describe), F.array())
+    return F.coalesce(F.transform(F.map_entries(value.members()), describe), F.array())

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.clock import MINUTE, floor_time, seconds_between
+from gaugeworks.functions.clock import HOUR, floor_time, seconds_between
 from gaugeworks.functions.numbers import sum_where
 from gaugeworks.model import GAUGE_LIFETIME_SECONDS, SERIES
 from gaugeworks.operators.gauges import latest_arrival
 from gaugeworks.operators.joins import null_safe_join
-from gaugeworks.operators.ordered import with_earlier
+from gaugeworks.operators.ordered import is_busy, with_earlier
+from gaugeworks.operators.points import usable_samples
 from gaugeworks.operators.quantiles import order_statistics, percentile_position, value_counts
 from gaugeworks.session import checkpoint
 
@@ -79,14 +80,41 @@ def repeated_deliveries(messages: DataFrame) -> DataFrame:
     )
 
 
+def conflicting_samples(history: DataFrame) -> DataFrame:
+    """Return the hosts and families for which one series and time came with different readings.
+
+    A few conflicts are corrections. A large share means that machines report under one name.
+    """
+    conflicts = F.col("is_conflict")
+    return (
+        usable_samples(history)
+        .groupBy(*SERIES, "event_ts")
+        .agg(
+            (F.min("sample_id") < F.max("sample_id")).alias("is_resent"),
+            (F.min("reading") < F.max("reading")).alias("is_conflict"),
+        )
+        .groupBy("host", "family")
+        .agg(
+            F.count("*").alias("points"),
+            F.count_if("is_resent").alias("resent_points"),
+            F.count_if(conflicts).alias("conflicting_points"),
+            F.max(F.when(conflicts, F.col("event_ts"))).alias("last_conflict_at"),
+        )
+        .where(F.col("conflicting_points") > 0)
+        .withColumn("conflict_share", F.col("conflicting_points") / F.col("points"))
+    )
+
+
 def out_of_order_updates(valid: DataFrame) -> DataFrame:
     """Return the records that arrived after a newer sample of their series."""
     timed = valid.where(F.isnotnull("event_ts"))
+    timed = checkpoint(timed.select("record_id", *SERIES, "event_ts", "arrived_at"))
+    second, hour = floor_time("arrived_at", 1), floor_time("arrived_at", HOUR)
     judged = with_earlier(
-        checkpoint(timed.select("record_id", *SERIES, "event_ts", "arrived_at")),
+        timed,
         SERIES,
         ["arrived_at", "record_id"],
-        floor_time("arrived_at", 10 * MINUTE),
+        F.when(is_busy(timed, SERIES), second).otherwise(hour),
         newest_ts=(F.max, F.col("event_ts")),
     )
     behind = F.unix_seconds("newest_ts") - F.unix_seconds("event_ts")

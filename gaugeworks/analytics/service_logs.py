@@ -4,27 +4,20 @@ A line may have been collected twice. The reports parse first and then drop the
 shuffle carries the few columns that they need and not the log text.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.clock import HOUR, MINUTE, floor_time, parse_log_time
-from gaugeworks.functions.json_values import integer_of, members, text_of
+from gaugeworks.functions.json_values import Json
 from gaugeworks.functions.numbers import sum_where
 from gaugeworks.operators.ordered import with_earlier, with_previous
 from gaugeworks.operators.parsing import computed_once, with_json
 from gaugeworks.session import checkpoint
 
 _LOG_ORDER = ("logged_at", "line_id")
-
-# Result column: the key in a line's context, and how to read it.
-_CONTEXT = {
-    "topic": ("topic", text_of),
-    "consumer_group": ("consumer_group", text_of),
-    "error_text": ("error", text_of),
-    "partition_id": ("partition", integer_of),
-    "msg_offset": ("offset", integer_of),
-    "message_count": ("message_count", integer_of),
-}
+_LINE = Json("_document")
 
 
 def parse_service_logs(logs: DataFrame) -> DataFrame:
@@ -34,9 +27,10 @@ def parse_service_logs(logs: DataFrame) -> DataFrame:
 
 def service_error_rates(logs: DataFrame) -> DataFrame:
     """Return throughput, warnings and errors per instance and hour."""
-    lines = _readable(logs).select("instance_name", *_LOG_ORDER, "log_level", "message", "message_count")
     counts = (
-        lines.distinct()
+        _readable(logs)
+        .select("instance_name", *_LOG_ORDER, "log_level", "message", "message_count")
+        .distinct()
         .groupBy("instance_name", floor_time("logged_at", HOUR).alias("hour_start"))
         .agg(
             F.count_if(_says("message taken")).alias("taken"),
@@ -61,7 +55,7 @@ def service_runs(logs: DataFrame) -> DataFrame:
         checkpoint(lines.distinct()),
         ["instance_name"],
         _LOG_ORDER,
-        floor_time("logged_at", 10 * MINUTE),
+        floor_time("logged_at", MINUTE),
         earlier_starts=(F.sum, starts),
     ).withColumn("run_no", (F.zeroifnull("earlier_starts") + starts).cast("int"))
     joined_group = F.when(F.isnotnull("consumer_group"), F.struct(*_LOG_ORDER, "consumer_group"))
@@ -84,7 +78,7 @@ def service_runs(logs: DataFrame) -> DataFrame:
 
 
 def consumed_offset_gaps(logs: DataFrame) -> DataFrame:
-    """Return the places where a partition's offsets jump ahead (``skipped``) or back (``reread``)."""
+    """Return where a partition's offsets jump ahead (``skipped``) or back (``reread``)."""
     partition = ["topic", "partition_id"]
     taken = (
         _readable(logs)
@@ -93,7 +87,7 @@ def consumed_offset_gaps(logs: DataFrame) -> DataFrame:
         .dropna(subset=[*partition, "msg_offset"])
         .distinct()
     )
-    period = floor_time("logged_at", 10 * MINUTE)
+    period = floor_time("logged_at", MINUTE)
     pairs = with_previous(taken, partition, _LOG_ORDER, period, ["msg_offset"])
     jump = F.col("msg_offset").cast("decimal(20, 0)") - F.col("previous_msg_offset") - 1
     return pairs.where(jump != 0).select(
@@ -117,26 +111,30 @@ def _readable(logs: DataFrame) -> DataFrame:
 
 
 def _parsed(logs: DataFrame) -> DataFrame:
-    keys = members(F.col("_document"), "timestamp", "level", "component", "message", "context")
+    required, line = _line_expressions()
+    opened = with_json(logs, F.col("log_line"), _LINE).withColumns(required)
+    return computed_once(opened, "_line", line).select("line_id", "instance_name", "_line.*")
+
+
+@cache
+def _line_expressions() -> tuple[dict[str, Column], Column]:
+    """Return the columns that a readable line must have, and the struct of all results."""
     required = {
-        "logged_at": parse_log_time(text_of(F.col("_keys.timestamp"))),
-        "log_level": text_of(F.col("_keys.level")),
-        "component": text_of(F.col("_keys.component")),
-        "message": text_of(F.col("_keys.message")),
+        "logged_at": parse_log_time(_LINE["timestamp"].text()),
+        "log_level": _LINE["level"].text(),
+        "component": _LINE["component"].text(),
+        "message": _LINE["message"].text(),
     }
-    context = members(F.col("_keys.context"), *(key for key, _ in _CONTEXT.values()))
-    readable = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in required))
+    context = _LINE["context"]
     fields = {
         **{name: F.col(name) for name in required},
-        **{name: read(F.col("_context")[key]) for name, (key, read) in _CONTEXT.items()},
+        "topic": context["topic"].text(),
+        "consumer_group": context["consumer_group"].text(),
+        "error_text": context["error"].text(),
+        "partition_id": context["partition"].integer(),
+        "msg_offset": context["offset"].integer(),
+        "message_count": context["message_count"].integer(),
     }
-    line = F.struct(
-        readable.alias("readable"),
-        *(F.when(readable, value).alias(name) for name, value in fields.items()),
-    )
-    opened = (
-        with_json(logs, F.col("log_line"), "_document")
-        .withColumn("_keys", keys)
-        .withColumns({**required, "_context": context})
-    )
-    return computed_once(opened, "_line", line).select("line_id", "instance_name", "_line.*")
+    readable = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in required))
+    results = [F.when(readable, value).alias(name) for name, value in fields.items()]
+    return required, F.struct(readable.alias("readable"), *results)

@@ -7,7 +7,7 @@ from gaugeworks.functions.clock import FIVE_MINUTES, HOUR, ceil_time, floor_time
 from gaugeworks.functions.numbers import is_finite
 from gaugeworks.model import SERIES
 from gaugeworks.operators.ordered import look_back
-from gaugeworks.operators.points import labelled, last_point, points, usable_samples
+from gaugeworks.operators.points import labelled, last_reading, points, usable_samples
 from gaugeworks.operators.smoothing import smooth_exponentially
 
 SMOOTHING_WEIGHT = 0.25
@@ -31,8 +31,7 @@ def resample_series(history: DataFrame, step: int = FIVE_MINUTES, carry: int = 2
         usable_samples(history)
         .withColumn("grid_ts", F.explode(grid))
         .groupBy(*SERIES, "grid_ts")
-        .agg(last_point("reading").alias("last"))
-        .select(*SERIES, "grid_ts", F.col("last.event_ts").alias("source_ts"), "last.reading")
+        .agg(F.max("event_ts").alias("source_ts"), last_reading())
     )
 
 
@@ -87,7 +86,7 @@ def operation_latency_trends(history: DataFrame) -> DataFrame:
 
 
 def latency_quantiles(history: DataFrame) -> DataFrame:
-    """Estimate the median and tail of each operation's timings per farm, from mergeable summaries."""
+    """Estimate the median and tail of each operation's timings per farm, in bounded memory."""
     estimates = F.percentile_approx("reading", list(LATENCY_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         history.where(_is_recent_timing() & is_finite(F.col("reading")))

@@ -28,9 +28,9 @@ def ceil_time(time: Column | str, seconds: int) -> Column:
     return F.timestamp_micros(micros + F.pmod(-micros, seconds * MICROS))
 
 
-def period_start(time: Column | str, seconds: int) -> Column:
-    """Return :func:`floor_time` in seconds since 1970, which names a table partition."""
-    return F.unix_seconds(floor_time(time, seconds))
+def period_number(time: Column | str, seconds: int) -> Column:
+    """Return which period of that many seconds a time lies in, counting from 0 in 1970."""
+    return (F.unix_seconds(floor_time(time, seconds)) / seconds).cast("long")
 
 
 def shift_time(time: Column | str, seconds: Column | int) -> Column:
@@ -43,6 +43,16 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROS
 
 
+def last_of(value: str, time: str, identifier: str) -> Column:
+    """Aggregate to a column's value in the last row by a time and then by a 64-bit id.
+
+    Both are packed into one decimal. Ordering by a struct would make Spark sort all rows instead
+    of hashing them, which takes three times as long.
+    """
+    order = F.expr(f"CAST(unix_micros({time}) AS decimal(18, 0)) * {2**64}BD + {identifier}")
+    return F.max_by(value, order).alias(value)
+
+
 def parse_sample_time(text: Column) -> Column:
     """Read exactly a real ``yyyy-MM-dd HH:mm:ss`` as UTC; anything else is null."""
     return F.when(text.rlike(rf"\A{_DATE} {_TIME}\z"), _as_utc(text))
@@ -65,4 +75,6 @@ def from_micros(micros: int) -> datetime:
 
 
 def _as_utc(text: Column) -> Column:
-    return F.concat(text, F.lit("Z")).try_cast("timestamp_ltz")
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    wall_time = text.try_cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, wall_time))

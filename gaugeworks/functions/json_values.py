@@ -1,51 +1,83 @@
-"""Typed access to JSON values held as VARIANT.
+"""Strict JSON parsing, and typed access to the values in a parsed document.
 
-``from_json`` can't tell an absent key from a null, nor ``5`` from ``"5"``. Here an absent key is
-SQL null, a JSON null is a variant null, and no accessor converts between JSON types.
+``from_json`` can't tell an absent key from a null, nor ``5`` from ``"5"``. So documents are held as
+VARIANT, and no accessor here converts between JSON types.
+
+Spark's parser also stops after the first value and ignores what follows. So a text is parsed as the
+first element of an array whose second is the text's own hash, its *seal*. Finding the seal in
+second place proves that one value took up the whole text.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The first letters of a variant's SQL type, and the JSON type that it came from.
+_JSON_TYPES = (
+    "map('OBJ', 'object', 'ARR', 'array', 'STR', 'string', 'BOO', 'boolean', 'VOI', 'null', "
+    "'BIG', 'number', 'DEC', 'number', 'DOU', 'number')"
+)
+
+
+def parse_sealed(text: Column) -> Column:
+    """Parse a text together with its seal; null if that isn't JSON."""
+    seal = F.xxhash64(text).cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+
+
+def seal_is_intact(document: Column, text: Column) -> Column:
+    """Tell whether the text given to :func:`parse_sealed` was exactly one JSON value."""
+    return F.try_variant_get(document, "$[1]", "long") == F.xxhash64(text)
+
 
-def members(value: Column, *keys: str) -> Column:
-    """Return some members of an object as a struct of variants; null if it is no object."""
-    fields = ", ".join(f"`{key}`: variant" for key in keys)
-    return value.try_cast(f"struct<{fields}>")
+@dataclass(frozen=True)
+class Json:
+    """A place in the documents of a column; ``Json("document")["host"]["name"]`` goes deeper."""
 
+    column: str
+    path: str = "$[0]"
 
-def all_members(value: Column) -> Column:
-    """Return an object as a map from key to variant; null if it is no object."""
-    return value.try_cast("map<string, variant>")
+    def __getitem__(self, key: str) -> "Json":
+        return Json(self.column, f"{self.path}.{key}")
 
+    def exists(self) -> Column:
+        """Tell whether there is a value here, be it null."""
+        return self._as("variant").isNotNull()
 
-def is_json_null(value: Column) -> Column:
-    """Tell whether a value is a JSON null.
+    def is_null(self) -> Column:
+        """Tell whether there is a JSON null here."""
+        return F.schema_of_variant(self._as("variant")).eqNullSafe("VOID")
 
-    ``is_variant_null`` alone can answer for an earlier row when its argument is SQL null.
-    """
-    return value.isNotNull() & F.is_variant_null(value)
+    def is_text_or_nothing(self) -> Column:
+        """Tell whether there is a string, a null or no value here."""
+        kind = F.coalesce(F.schema_of_variant(self._as("variant")), F.lit("VOID"))
+        return kind.isin("STRING", "VOID")
 
+    def is_object(self) -> Column:
+        """Tell whether there is an object here."""
+        return self._as("struct<>").isNotNull()
 
-def text_of(value: Column) -> Column:
-    """Return a JSON string; null for every other type, none of which casts to binary."""
-    return value.try_cast("binary").cast("string")
+    def members(self) -> Column:
+        """Return the object here as a map from key to variant; null if there is none."""
+        return self._as("map<string, variant>")
 
+    def text(self) -> Column:
+        """Return the string here; null for every other type, none of which casts to binary."""
+        return self._as("binary").cast("string")
 
-def number_of(value: Column) -> Column:
-    """Return a JSON number as the nearest double; null for every other type."""
-    return F.when(type_of(value) == "number", value.try_cast("double"))
+    def number(self) -> Column:
+        """Return the number here as the nearest double; null for every other type."""
+        return F.when(type_of(self._as("variant")) == "number", self._as("double"))
 
+    def integer(self) -> Column:
+        """Return the integer here if it fits 64 bits; null for everything else."""
+        return F.when(F.schema_of_variant(self._as("variant")) == "BIGINT", self._as("long"))
 
-def integer_of(value: Column) -> Column:
-    """Return a JSON integer that fits 64 bits; null for everything else."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+    def _as(self, sql_type: str) -> Column:
+        return F.try_variant_get(self.column, self.path, sql_type)
 
 
-def type_of(value: Column) -> Column:
+def type_of(variant: Column) -> Column:
     """Return ``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
-    json_types = F.expr(
-        "map('OBJ', 'object', 'ARR', 'array', 'STR', 'string', 'BOO', 'boolean', 'VOI', 'null', "
-        "'BIG', 'number', 'DEC', 'number', 'DOU', 'number')"
-    )
-    return json_types[F.substring(F.schema_of_variant(value), 1, 3)]
+    return F.expr(_JSON_TYPES)[F.substring(F.schema_of_variant(variant), 1, 3)]

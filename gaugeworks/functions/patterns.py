@@ -27,6 +27,11 @@ def capture(text: Column, pattern: str) -> Column:
     return F.split(F.regexp_replace(text, rf"{FLAGS}\A(?:{pattern})(?s:.*)", one_per_line), "\n")
 
 
+def capture_first(text: Column, pattern: str) -> Column:
+    """Return :func:`capture` of the first match anywhere in a text."""
+    return capture(F.regexp_substr(text, F.lit(FLAGS + pattern)), pattern)
+
+
 def capture_all(text: Column, pattern: str) -> Column:
     """Return :func:`capture` of every match in a text, left to right and without overlap."""
     matches = F.regexp_extract_all(text, F.lit(FLAGS + pattern), 0)
@@ -35,4 +40,4 @@ def capture_all(text: Column, pattern: str) -> Column:
 
 def matched(groups: Column) -> Column:
     """Tell whether a result of :func:`capture` comes from a text that matched."""
-    return F.get(groups, 0) == ""
+    return F.get(groups, 0).eqNullSafe("")

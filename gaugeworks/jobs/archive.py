@@ -5,14 +5,16 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.clock import HOUR, floor_time, period_start, to_micros
+from gaugeworks.functions.clock import DAY, HOUR, MICROS, floor_time, from_micros, seconds_between
 from gaugeworks.functions.series import series_hash
 from gaugeworks.model import SERIES, SERIES_SCHEMA
 from gaugeworks.operators.exposition import exposition_folder, timestamped_lines
 from gaugeworks.operators.farms import FarmRules
+from gaugeworks.operators.joins import lookup_join
 from gaugeworks.operators.points import points, usable_samples
+from gaugeworks.session import checkpoint
 from gaugeworks.sources import tables
-from gaugeworks.sources.outputs import VersionedTable
+from gaugeworks.sources.outputs import VersionedTable, time_partition
 
 ROLLUP_SCHEMA = (
     f"{SERIES_SCHEMA}, hour_start timestamp, points bigint, min_reading double, "
@@ -31,28 +33,29 @@ class HourlyRollup:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, ROLLUP_SCHEMA, F.unix_seconds("hour_start"))
+        self.table = VersionedTable(spark, path, ROLLUP_SCHEMA, time_partition("hour_start", HOUR))
 
-    def refresh(self, history: DataFrame, until: datetime | None = None) -> list[int]:
-        """Bring the table up to date, or up to the arrivals before a time.
-
-        Returns:
-            The starts of the hours that were computed, in seconds since 1970.
-        """
-        samples = usable_samples(history)
+    def refresh(self, history: DataFrame, until: datetime | None = None) -> None:
+        """Bring the table up to date, or up to the arrivals before a time."""
+        samples, arrival = usable_samples(history), F.col("arrived_at")
         mark = self.table.version.notes.get("latest_arrival")
         if until is not None:
-            limit = to_micros(until) if mark is None else max(to_micros(until), mark + 1)
-            samples = samples.where(F.col("arrived_at") < F.timestamp_micros(F.lit(limit)))
+            samples = samples.where(arrival < until)
         # More rows may have been stored for the marked instant, so it is looked at again.
-        is_new = F.col("arrived_at") >= F.timestamp_micros(F.lit(mark).cast("long"))
-        hour = period_start("event_ts", HOUR)
-        new = samples if mark is None else samples.where(is_new)
-        hours, latest = new.agg(F.collect_set(hour), F.unix_micros(F.max("arrived_at"))).first()
-        if hours:
-            rollup = hourly_statistics(points(samples.where(_within_hours(hours))))
-            self.table.append(rollup, replacing=map(str, hours), latest_arrival=latest)
-        return sorted(hours)
+        new = samples if mark is None else samples.where(arrival >= from_micros(mark))
+        hour = floor_time("event_ts", HOUR).alias("hour_start")
+        touched = checkpoint(new.groupBy(hour).agg(F.max(arrival).alias("arrived_at")))
+        (latest,) = touched.agg(F.unix_micros(F.max(arrival))).first()
+        if latest is None:
+            return
+        hours = touched.select("hour_start")
+        if mark is not None:
+            near = samples.where(_around(touched)).select("*", hour)
+            samples = lookup_join(near, hours, ["hour_start"], ["sample_id"], "left_semi")
+        partitions = self.table.overlap_with(hours)
+        others = self.table.read(partitions).join(hours, "hour_start", "left_anti")
+        rollup = hourly_statistics(points(samples)).unionByName(others)
+        self.table.append(rollup, replacing=partitions, latest_arrival=latest)
 
 
 def hourly_statistics(series_points: DataFrame) -> DataFrame:
@@ -66,23 +69,19 @@ def hourly_statistics(series_points: DataFrame) -> DataFrame:
     )
 
 
-def _within_hours(hours: list[int]) -> Column:
-    """Select some hours of ``event_ts``, with plain ranges that let the scan skip the rest.
+def _around(touched: DataFrame) -> Column:
+    """Return plain ranges of ``event_ts`` that cover some hours, so that the scan skips the rest.
 
-    There are two ranges, split at the widest gap, so that one unset clock doesn't stretch a
-    single range back to 1970.
+    Hours far from their arrival get a range of their own, or one unset clock would stretch the
+    range back to 1970.
     """
-
-    def spanning(stretch: list[int]) -> Column:
-        start, end = (F.timestamp_seconds(F.lit(s)) for s in (stretch[0], stretch[-1] + HOUR))
-        return (F.col("event_ts") >= start) & (F.col("event_ts") < end)
-
-    hours = sorted(hours)
-    if len(hours) == 1:
-        return spanning(hours)
-    cut = max(range(1, len(hours)), key=lambda place: hours[place] - hours[place - 1])
-    in_range = spanning(hours[:cut]) | spanning(hours[cut:])
-    return in_range & period_start("event_ts", HOUR).isin(hours)
+    is_recent = F.abs(seconds_between("hour_start", "arrived_at")) <= DAY
+    start = F.unix_micros("hour_start")
+    ranges = touched.groupBy(is_recent).agg(F.min(start), F.max(start) + HOUR * MICROS)
+    covered = F.lit(False)
+    for _, first, last in ranges.collect():
+        covered |= F.col("event_ts").between(*(F.timestamp_micros(F.lit(m)) for m in (first, last)))
+    return covered
 
 
 class SeriesSketches:

@@ -10,31 +10,21 @@ each block only with itself and the next, which is enough to connect most of a f
 together. The second compares every host outside the farm's largest group with all hosts.
 """
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.clock import FIVE_MINUTES, period_start
+from gaugeworks.functions.clock import FIVE_MINUTES, period_number
+from gaugeworks.functions.numbers import sum_where
+from gaugeworks.learning.tiles import MIN_SHARED_WINDOWS, link_tile
 from gaugeworks.operators.components import connected_components
 from gaugeworks.operators.joins import null_safe_join, salted_join
 from gaugeworks.operators.points import labelled, points
 from gaugeworks.session import checkpoint
 
-MIN_SHARED_WINDOWS = 12
-MIN_CORRELATION = 0.8
-
 # A block holds about this many hosts, and fewer if they have more loads than this between them.
 BLOCK_HOSTS = 512
 BLOCK_LOADS = 2_000_000
 
-# Windows enter the matrix products in strips of this width, which bounds the dense matrices.
-_STRIP_WINDOWS = 4096
-
-# Below this share of the sum of squares, a variance has lost too many digits to be trusted.
-_CANCELLATION = 1e-7
-
 _LINKS_SCHEMA = "farm string, node string, parent string"
 _NODE = ["farm", "node"]
 
@@ -56,47 +46,58 @@ def correlated_host_groups(history: DataFrame, block_hosts: int = BLOCK_HOSTS) -
 
 
 def _load_profiles(history: DataFrame) -> DataFrame:
-    """Return per farm and host two arrays, ``windows`` and ``loads``, with 288 entries a day."""
+    """Return per farm and host the arrays ``windows`` and ``loads``: at most 288 entries a day."""
     rates = history.where(labelled("coverage", interval_label="info_1m") & F.isnotnull("host"))
-    window = period_start("event_ts", FIVE_MINUTES).alias("window")
+    window = period_number("event_ts", FIVE_MINUTES).alias("windows")
     return (
         points(rates)
         .groupBy("farm", F.col("host").alias("node"), window)
-        .agg(F.avg("reading").alias("load"))
+        .agg(F.avg("reading").alias("loads"))
         .groupBy(*_NODE)
-        .agg(F.collect_list(F.struct("window", "load")).alias("profile"))
-        .select(*_NODE, F.col("profile.window").alias("windows"), F.col("profile.load").alias("loads"))
+        .agg(F.collect_list(F.struct("windows", "loads")).alias("profile"))
+        .select(*_NODE, "profile.windows", "profile.loads")
     )
 
 
 def _link_components(nodes: DataFrame, block_hosts: int) -> DataFrame:
     """Return :func:`connected_components` of the graph of all links."""
     room = F.greatest(F.lit(1 / block_hosts), F.size("windows") / BLOCK_LOADS)
+    nodes = nodes.withColumn("room", room)
+    layout = nodes.groupBy("farm").agg(F.ceil(F.sum("room")).alias("blocks"))
+    if layout.where(F.col("blocks") > 1).isEmpty():
+        return checkpoint(_link_blocks(nodes.withColumn("block", F.lit(0)), F.array("block")))
+    blocked = salted_join(nodes, layout, ["farm"], ["node"])
+    stars = connected_components(_links_between_neighbours(blocked), ["farm"])
+    unfinished = checkpoint(_mark_largest_groups(blocked.where(F.col("blocks") > 2), stars))
+    return connected_components(stars.unionByName(_links_of_open_nodes(unfinished)), ["farm"])
 
-    def blocks_for(members: Column) -> Column:
-        return F.ceil(F.sum(F.when(members, room).otherwise(0.0)))
 
-    layout = nodes.groupBy("farm").agg(blocks_for(F.lit(True)).alias("blocks"))
-    if layout.where(F.col("blocks") > 1).isEmpty():
-        return checkpoint(nodes.groupBy("farm").applyInArrow(_link_tile, _LINKS_SCHEMA))
+def _links_between_neighbours(nodes: DataFrame) -> DataFrame:
+    """The first pass: each block meets itself and the blocks beside it."""
+    block, last = F.col("block"), F.col("blocks") - 1
+    partners = F.sequence(F.greatest(block - 1, F.lit(0)), F.least(block + 1, last))
+    return _link_blocks(nodes.withColumn("block", _block_among("blocks")), partners)
 
-    block, node_hash = F.col("block"), F.xxhash64("node")
-    blocked = salted_join(nodes, layout, ["farm"], ["node"])
-    blocked = blocked.withColumn("block", F.pmod(node_hash, "blocks"))
-    neighbours = F.sequence(F.greatest(block - 1, F.lit(0)), F.least(block + 1, F.col("blocks") - 1))
-    stars = connected_components(_link_blocks(blocked, neighbours), ["farm"])
 
-    marked = checkpoint(_mark_largest_groups(blocked.where(F.col("blocks") > 2), stars))
+def _links_of_open_nodes(nodes: DataFrame) -> DataFrame:
+    """The second pass: settled nodes get blocks of their own, and these never meet each other."""
     is_settled, open_blocks = F.col("is_settled"), F.col("open_blocks")
-    layout = marked.groupBy("farm").agg(
-        blocks_for(~is_settled).alias("open_blocks"), blocks_for(is_settled).alias("settled_blocks")
+    layout = nodes.groupBy("farm").agg(
+        F.ceil(sum_where(~is_settled, "room")).alias("open_blocks"),
+        F.ceil(sum_where(is_settled, "room")).alias("settled_blocks"),
+    )
+    block = F.when(is_settled, open_blocks + _block_among("settled_blocks"))
+    blocked = (
+        salted_join(nodes, layout, ["farm"], ["node"])
+        .where(open_blocks > 0)
+        .withColumn("block", block.otherwise(_block_among("open_blocks")))
     )
-    blocked = salted_join(marked, layout, ["farm"], ["node"]).where(open_blocks > 0)
-    settled_block = F.when(is_settled, open_blocks + F.pmod(node_hash, "settled_blocks"))
-    blocked = blocked.withColumn("block", settled_block.otherwise(F.pmod(node_hash, open_blocks)))
-    partner_count = open_blocks + F.when(is_settled, 0).otherwise(F.col("settled_blocks"))
-    links = _link_blocks(blocked, F.sequence(F.lit(0), partner_count - 1))
-    return connected_components(stars.unionByName(links), ["farm"])
+    partners = open_blocks + F.when(is_settled, 0).otherwise(F.col("settled_blocks"))
+    return _link_blocks(blocked, F.sequence(F.lit(0), partners - 1))
+
+
+def _block_among(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks)
 
 
 def _mark_largest_groups(nodes: DataFrame, stars: DataFrame) -> DataFrame:
@@ -110,73 +111,23 @@ def _mark_largest_groups(nodes: DataFrame, stars: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
     )
     return salted_join(grouped, largest, ["farm"], ["node"]).select(
-        *_NODE, "windows", "loads", (F.col("root") == F.col("largest")).alias("is_settled")
+        *_NODE, "windows", "loads", "room", (F.col("root") == F.col("largest")).alias("is_settled")
     )
 
 
 def _link_blocks(blocked: DataFrame, partners: Column) -> DataFrame:
-    """Send each node to one task per partner block, and collect the links that the tasks find."""
-    tile = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+    """Send each node to one tile per partner block, and gather the links found in the tiles."""
+    block, partner = F.col("block"), F.col("partner")
+    placement = {
+        "low": F.least(block, partner),
+        "high": F.greatest(block, partner),
+        "left": block <= partner,
+        "right": block >= partner,
+    }
     return (
         blocked.withColumn("partner", F.explode(partners))
-        .withColumns(tile)
-        .select(*_NODE, "windows", "loads", *tile)
-        .groupBy("farm", *tile)
-        .applyInArrow(_link_tile, _LINKS_SCHEMA)
+        .withColumns(placement)
+        .select(*_NODE, "windows", "loads", *placement)
+        .groupBy("farm", "low", "high")
+        .applyInArrow(link_tile, _LINKS_SCHEMA)
     )
-
-
-def _link_tile(tile: pa.Table) -> pa.Table:
-    """Correlate the nodes of one or two blocks, and link each to the smallest that it reaches."""
-    tile = tile.sort_by("node").combine_chunks()
-    rows = pc.list_parent_indices(tile["windows"]).to_numpy()
-    _, columns = np.unique(pc.list_flatten(tile["windows"]).to_numpy(), return_inverse=True)
-    roots = _smallest_reachable(_links(rows, columns, pc.list_flatten(tile["loads"]).to_numpy()))
-    members = np.flatnonzero(roots != np.arange(len(roots)))
-    return tile.select(_NODE).take(members).append_column("parent", tile["node"].take(roots[members]))
-
-
-def _links(rows: np.ndarray, columns: np.ndarray, loads: np.ndarray) -> np.ndarray:
-    """Return which rows of a sparse matrix correlate over the columns that both have."""
-    size = rows[-1] + 1
-    bounds = np.searchsorted(rows, np.arange(size + 1))
-    spans = [slice(start, end) for start, end in zip(bounds, bounds[1:])]
-    scaled = loads / np.array([np.abs(loads[span]).max() or 1.0 for span in spans])[rows]
-    centred = scaled - np.array([np.median(scaled[span]) for span in spans])[rows]
-    # Means of equal readings can differ in their last digits; such loads are constant.
-    centred[np.abs(centred) < 1e-13 * np.abs(scaled)] = 0.0
-    shared, sums, squares, products = np.zeros((4, size, size))
-    for strip in range(0, columns.max() + 1, _STRIP_WINDOWS):
-        inside = (columns >= strip) & (columns < strip + _STRIP_WINDOWS)
-        cells = rows[inside], columns[inside] - strip
-        present, values = np.zeros((2, size, cells[1].max() + 1))
-        present[cells], values[cells] = 1.0, centred[inside]
-        shared += present @ present.T
-        sums += values @ present.T
-        squares += values**2 @ present.T
-        products += values @ values.T
-    variance = shared * squares - sums**2
-    eligible = (shared >= MIN_SHARED_WINDOWS) & (squares > 0) & (squares.T > 0)
-    trusted = variance > _CANCELLATION * shared * squares
-    trusted = trusted & trusted.T
-    strong = shared * products - sums * sums.T >= MIN_CORRELATION * np.sqrt(abs(variance * variance.T))
-    linked = eligible & trusted & strong
-    for a, b in zip(*np.nonzero(np.triu(eligible & ~trusted, 1))):
-        _, in_a, in_b = np.intersect1d(columns[spans[a]], columns[spans[b]], return_indices=True)
-        linked[a, b] = linked[b, a] = _correlate(scaled[spans[a]][in_a], scaled[spans[b]][in_b])
-    return linked
-
-
-def _correlate(first: np.ndarray, second: np.ndarray) -> bool:
-    """Decide one pair directly, where the sums of squares have cancelled."""
-    vary = all(np.ptp(loads) > 1e-13 * np.abs(loads).max() for loads in (first, second))
-    return vary and np.corrcoef(first, second)[0, 1] >= MIN_CORRELATION
-
-
-def _smallest_reachable(linked: np.ndarray) -> np.ndarray:
-    roots = np.arange(len(linked))
-    while True:
-        nearest = np.minimum(roots, np.where(linked, roots, len(roots)).min(axis=1))
-        if np.array_equal(nearest, roots):
-            return roots
-        roots = nearest[nearest]

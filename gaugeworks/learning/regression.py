@@ -19,9 +19,12 @@ MIN_FORECAST_POINTS = 15
 # No forecast moves further than this from the last reading, in natural logarithms.
 _MAX_LOG_CHANGE = 5.0
 
+# The last digits of a sum depend on the order of adding. Without them, reruns agree exactly.
+_KEPT_DECIMALS = 6
+
 
 def fit_cache_memory_model(history: DataFrame) -> DataFrame:
-    """Return per farm the kilobytes that an expression entry and a match entry of the cache cost."""
+    """Return per farm the kilobytes that a cached expression and a cached match cost."""
     x, y, target = F.col("cache_expr"), F.col("cache_matches"), F.col("mem_usage")
     per_expr, per_match = _solve(*map(F.sum, (x * x, x * y, y * y, x * target, y * target)))
     return (
@@ -50,7 +53,8 @@ def forecast_connection_counts(history: DataFrame) -> DataFrame:
     moments = checkpoint(_training_moments(training.where(F.col("event_ts") <= F.col("origin_ts"))))
     reversion, momentum = _solve(*map(F.sum, ("xx", "xy", "yy", "xt", "yt")))
     weights = moments.groupBy("horizon").agg(
-        F.zeroifnull(reversion).alias("reversion"), F.zeroifnull(momentum).alias("momentum")
+        F.round(F.zeroifnull(reversion), _KEPT_DECIMALS).alias("reversion"),
+        F.round(F.zeroifnull(momentum), _KEPT_DECIMALS).alias("momentum"),
     )
     level = _level(F.col("naive"))
     change = F.col("reversion") * (level - F.col("usual_level")) + F.col("momentum") * (
@@ -62,7 +66,7 @@ def forecast_connection_counts(history: DataFrame) -> DataFrame:
     held_out = origins.select(*SERIES, "naive", "before_naive", F.inline("held_out"))
     return (
         null_safe_join(held_out, moments, [*SERIES, "horizon"])
-        .join(F.broadcast(weights), "horizon")
+        .join(weights, "horizon")
         .select(*SERIES, "event_ts", "actual", "naive", predicted.alias("predicted"))
     )
 
@@ -70,7 +74,9 @@ def forecast_connection_counts(history: DataFrame) -> DataFrame:
 def _solve(xx: Column, xy: Column, yy: Column, xt: Column, yt: Column) -> tuple[Column, Column]:
     """Solve the normal equations for inputs x and y and target t; null if they are collinear."""
     determinant = F.when(xy * xy < COLLINEAR * xx * yy, xx * yy - xy * xy)
-    return F.try_divide(xt * yy - yt * xy, determinant), F.try_divide(yt * xx - xt * xy, determinant)
+    x_weight = F.try_divide(xt * yy - yt * xy, determinant)
+    y_weight = F.try_divide(yt * xx - xt * xy, determinant)
+    return x_weight, y_weight
 
 
 def _level(count: Column) -> Column:
@@ -119,7 +125,7 @@ def _training_moments(training: DataFrame) -> DataFrame:
         .groupBy(*SERIES, "horizon")
         .agg(
             F.count("*").alias("examples"),
-            F.avg("level").alias("usual_level"),
+            F.round(F.avg("level"), _KEPT_DECIMALS).alias("usual_level"),
             *((F.covar_pop(*pair) * F.count("*")).alias(pair) for pair in products),
         )
         .where(F.col("examples") + reach + len(HORIZONS) >= MIN_FORECAST_POINTS)

@@ -47,10 +47,12 @@ def host_workload_clusters(
     )
     hosts = checkpoint(_assign_clusters(features, types))
     assigned = features.join(hosts, "host")
+    # This and the other table that is broadcast have one row per cluster.
+    sizes = hosts.groupBy("cluster_no").count()
     centres.replace(
         assigned.groupBy("cluster_no", "metric")
         .agg(F.sum("feature").alias("total"))
-        .join(F.broadcast(hosts.groupBy("cluster_no").count()), "cluster_no")
+        .join(F.broadcast(sizes), "cluster_no")
         .withColumn("centre", F.col("total") / F.col("count"))
     )
     return _distances(assigned, centres.read())
@@ -78,7 +80,7 @@ def _assign_clusters(features: DataFrame, types: int) -> DataFrame:
 
     @inheritable_thread_target(features.sparkSession)
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=types, seed=seed, predictionCol="cluster_no").fit(vectors)
+        return KMeans(k=types, seed=seed, initSteps=3, predictionCol="cluster_no").fit(vectors)
 
     with ThreadPoolExecutor(len(SEEDS)) as pool:
         best = min(pool.map(fit, SEEDS), key=lambda model: np.float32(model.summary.trainingCost))

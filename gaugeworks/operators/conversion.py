@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugeworks.functions.patterns import capture, capture_all, group_count, matched
+from gaugeworks.functions.patterns import capture, capture_all, capture_first, group_count, matched
 from gaugeworks.operators.envelopes import open_envelopes
 from gaugeworks.operators.farms import FarmRules
 from gaugeworks.operators.line_classes import BUILT_IN_CLASSES, LineClass
@@ -92,6 +92,11 @@ def rejects(diagnosed: DataFrame) -> DataFrame:
     return diagnosed.where(F.col("outcome") != OK).to(StructType.fromDDL(REJECTS_SCHEMA))
 
 
+def original_messages(rejected: DataFrame) -> DataFrame:
+    """Turn :func:`rejects` back into raw messages, to be converted again."""
+    return rejected.drop("outcome", "message_class", "severity", "evidence")
+
+
 def unparsed_lines(converted: DataFrame) -> DataFrame:
     """Return the messages whose envelope was fine but whose line gave no value."""
     return converted.where(F.isnotnull("message") & (F.col("outcome") != OK))
@@ -123,8 +128,7 @@ def _line_expressions(classes: tuple[LineClass, ...]) -> tuple[Column, Column, C
     missed = _by_class((c, F.lit("parse_error" if c.block else "no_match")) for c in classes)
     outcome = (
         F.when(F.isnotnull("fault"), F.col("fault"))
-        .when(head.isNull(), "unknown_class")
-        .when(~matched(head), missed)
+        .when(~matched(head), F.coalesce(missed, F.lit("unknown_class")))
         .when(F.exists(gauges["reading"], lambda reading: reading.isNull()), "parse_error")
         .when(F.size(gauges) > 0, OK)
         .otherwise("no_records")
@@ -143,8 +147,8 @@ def _by_class(branches: Iterable[tuple[LineClass, Column]]) -> Column:
 
 
 def _head_of(line_class: LineClass) -> Column:
-    lead_in = "(?s:.*?)" if line_class.block else ""
-    return capture(F.col("message"), f"{lead_in}(?:{line_class.head})")
+    find = capture_first if line_class.block else capture
+    return find(F.col("message"), line_class.head)
 
 
 @cache

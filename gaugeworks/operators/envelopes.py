@@ -10,16 +10,18 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.json_values import is_json_null, members, text_of
+from gaugeworks.functions.json_values import Json
 from gaugeworks.operators.parsing import computed_once, with_json
 
 # What shippers send, and what we report, for a host or path that isn't known.
 UNKNOWN = "Unknown"
 
+ENVELOPE = Json("document")
+
 
 def with_payload_json(messages: DataFrame) -> DataFrame:
-    """Add ``document``: the payload as VARIANT, if it is UTF-8 holding exactly one JSON value."""
-    return with_json(messages, F.try_validate_utf8(F.col("payload").cast("string")), "document")
+    """Add the column behind ``ENVELOPE``: payloads that are UTF-8 and exactly one JSON value."""
+    return with_json(messages, F.try_validate_utf8(F.col("payload").cast("string")), ENVELOPE)
 
 
 def open_envelopes(messages: DataFrame) -> DataFrame:
@@ -28,10 +30,7 @@ def open_envelopes(messages: DataFrame) -> DataFrame:
     ``fault`` is null for an accepted envelope. Otherwise it is ``empty``, ``undecodable``,
     ``invalid_json`` or ``bad_envelope``, and the other four columns are null.
     """
-    keys = members(F.col("document"), "message", "hostname", "host", "log_path", "log")
-    opened = with_payload_json(messages).withColumn("_keys", keys)
-    for step in _reading_steps():
-        opened = opened.withColumns(step)
+    opened = with_payload_json(messages).withColumns(_texts())
     return computed_once(opened, "_envelope", _envelope()).select(*messages.columns, "_envelope.*")
 
 
@@ -42,68 +41,65 @@ def accepted_envelopes(messages: DataFrame) -> DataFrame:
 
 def component_of(path: Column) -> Column:
     """Return a log file's name up to its last hyphen, which names the daemon; null without one."""
-    file_name = F.substring_index(path, "/", -1)
-    kept = F.length(file_name) - F.length(F.substring_index(file_name, "-", -1)) - 1
-    return F.when(file_name.contains("-"), F.left(file_name, kept))
+    return _first_group(path, r"(?s)\A(?>.*/)?+(.*)-")
 
 
 def class_of(message: Column) -> Column:
     """Return the text in the brackets that open a line; null if it doesn't open with any."""
-    opening = F.substring_index(message, "]", 1)
-    is_tagged = message.startswith("[") & message.contains("]") & ~opening.contains("\n")
-    return F.when(is_tagged, F.substr(opening, F.lit(2)))
+    return _first_group(message, r"\A\[([^\]\n]*)\]")
+
+
+def _first_group(text: Column, pattern: str) -> Column:
+    """Unlike ``regexp_extract``, this tells no match (null) from an empty group."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
 
 
-def _descend(node: Column, *keys: str) -> Column:
-    """Follow keys down objects: ``Unknown`` if one is absent, SQL null if a level is no object."""
-    unknown = F.lit(UNKNOWN).cast("variant")
-    if not keys:
-        return F.coalesce(node, unknown)
-    level = members(node, keys[0])
-    below = _descend(level[keys[0]], *keys[1:])
-    return F.when(node.isNull(), unknown).when(level.isNotNull(), below)
+def _falls_back(flat: Json) -> Column:
+    return F.coalesce(flat.text() == UNKNOWN, ~flat.exists())
 
 
-def _flat_or_nested(flat_key: str, root_key: str, *nested_keys: str) -> Column:
-    flat = F.col("_keys")[flat_key]
-    is_known = flat.isNotNull() & ~text_of(flat).eqNullSafe(UNKNOWN)
-    return F.when(is_known, flat).otherwise(_descend(F.col("_keys")[root_key], *nested_keys))
+def _flat_or_nested(flat: Json, *levels: Json) -> Column:
+    """Return the text of a key in either layout; null if it, or a level above it, is mistyped."""
+    *parents, nested = levels
+    is_absent = ~nested.exists()
+    for parent in parents:
+        is_absent &= parent.is_object() | ~parent.exists()
+    nested_text = F.coalesce(nested.text(), F.when(is_absent, UNKNOWN))
+    return F.when(_falls_back(flat), nested_text).otherwise(flat.text())
+
+
+@cache
+def _texts() -> dict[str, Column]:
+    host, log = ENVELOPE["host"], ENVELOPE["log"]
+    return {
+        "_message": ENVELOPE["message"].text(),
+        "_host": _flat_or_nested(ENVELOPE["hostname"], host, host["name"]),
+        "_path": _flat_or_nested(ENVELOPE["log_path"], log, log["file"], log["file"]["path"]),
+    }
 
 
 @cache
-def _reading_steps() -> list[dict[str, Column]]:
-    """Intermediate columns; each step uses those of the step before more than once."""
-    payload = F.col("payload")
-    is_usable = (
-        F.isnotnull("_message")
-        & F.isnotnull("_path")
-        & (F.isnotnull("_host") | is_json_null(F.col("_host_value")))
+def _envelope() -> Column:
+    payload, flat_host = F.col("payload"), ENVELOPE["hostname"]
+    host_is_usable = (
+        F.when(F.isnotnull("_host"), True)
+        .when(_falls_back(flat_host), ENVELOPE["host"]["name"].is_null())
+        .otherwise(flat_host.is_null())
     )
     fault = (
-        F.when(is_usable, None)
-        .when(F.isnotnull("document"), "bad_envelope")
+        F.when(F.isnotnull(ENVELOPE.column), "bad_envelope")
         .when(payload.isNull() | (F.octet_length(payload) == 0), "empty")
         .when(F.is_valid_utf8(payload.cast("string")), "invalid_json")
         .otherwise("undecodable")
     )
-    return [
-        {
-            "_message": text_of(F.col("_keys.message")),
-            "_path": text_of(_flat_or_nested("log_path", "log", "file", "path")),
-            "_host_value": _flat_or_nested("hostname", "host", "name"),
-        },
-        {"_host": text_of(F.col("_host_value"))},
-        {"_fault": fault},
-    ]
-
-
-@cache
-def _envelope() -> Column:
     fields = {
         "host": F.col("_host"),
         "component": component_of(F.col("_path")),
         "message_class": class_of(F.col("_message")),
         "message": F.col("_message"),
     }
-    accepted = [F.when(F.isnull("_fault"), value).alias(name) for name, value in fields.items()]
-    return F.struct(*accepted, F.col("_fault").alias("fault"))
+    nothing = F.lit(None).cast("string")
+    accepted = F.struct(*(fields[name].alias(name) for name in fields), nothing.alias("fault"))
+    refused = F.struct(*(nothing.alias(name) for name in fields), fault.alias("fault"))
+    is_usable = F.isnotnull("_message") & F.isnotnull("_path") & host_is_usable
+    return F.when(is_usable, accepted).otherwise(refused)

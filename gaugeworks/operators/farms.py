@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.clock import MINUTE, floor_time
 from gaugeworks.model import FALLBACK_FARM
-from gaugeworks.operators.joins import lookup_join
+from gaugeworks.operators.joins import lookup_join, salted_join
 from gaugeworks.operators.ordered import with_earlier
 from gaugeworks.session import checkpoint
 
@@ -107,7 +107,7 @@ def matching_patterns(hosts: DataFrame, rules: DataFrame, scope: Sequence[str] =
         .withColumn("_lengths", lengths)
         .select(*hosts.columns, F.explode(pieces).alias("host_pattern"))
     )
-    return lookup_join(candidates, first_rules, [*scope, "host_pattern"], ["host"])
+    return salted_join(candidates, first_rules, [*scope, "host_pattern"], ["host"])
 
 
 def _if_few(rules: DataFrame) -> list[Row] | None:

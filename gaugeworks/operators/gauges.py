@@ -6,13 +6,13 @@ Arrival decides, not the sample's own time, so a late old sample overwrites a ne
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.clock import MINUTE, ceil_time, floor_time, shift_time
+from gaugeworks.functions.clock import MINUTE, ceil_time, floor_time, last_of, shift_time
 from gaugeworks.model import GAUGE_LIFETIME_SECONDS, SERIES
 
 
-def last_arrived(*columns: str) -> Column:
-    """Aggregate to a struct of ``arrived_at``, ``record_id`` and more columns of the last record."""
-    return F.max(F.struct("arrived_at", "record_id", *columns))
+def last_arrived(number: str) -> Column:
+    """Aggregate to a numeric column's value in the last record by arrival and then by id."""
+    return last_of(number, "arrived_at", "record_id")
 
 
 def latest_arrival(rows: DataFrame) -> Column:
@@ -29,9 +29,8 @@ def has_expired(
 
 def latest_gauges(valid: DataFrame, now: Column) -> DataFrame:
     """Return each series' last record, its number of updates and whether it has expired."""
-    gauges = valid.groupBy(*SERIES).agg(
-        last_arrived("sample_time", "reading").alias("last"), F.count("*").alias("updates")
-    )
+    last = F.max(F.struct("arrived_at", "record_id", "sample_time", "reading"))
+    gauges = valid.groupBy(*SERIES).agg(last.alias("last"), F.count("*").alias("updates"))
     return gauges.select(
         *SERIES,
         "last.record_id",
@@ -49,8 +48,6 @@ def scrape_snapshots(valid: DataFrame) -> DataFrame:
     last_scrape = floor_time(shift_time("arrived_at", GAUGE_LIFETIME_SECONDS), MINUTE)
     scrapes = F.sequence(first_scrape, last_scrape, F.expr("INTERVAL 1 MINUTE"))
     seen = valid.withColumn("scrape_at", F.explode(scrapes))
-    return (
-        seen.groupBy("scrape_at", *SERIES)
-        .agg(last_arrived("reading").alias("last"))
-        .select("scrape_at", *SERIES, "last.reading", F.col("last.arrived_at").alias("updated_at"))
+    return seen.groupBy("scrape_at", *SERIES).agg(
+        last_arrived("reading"), F.max("arrived_at").alias("updated_at")
     )

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 Aggregate = Callable[[str], Column]
 
+BUSY_SHARE = 0.001
+
 
 def look_back(
     rows: DataFrame,
@@ -97,6 +99,17 @@ def with_earlier(
     )
 
 
+def is_busy(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Return a condition that holds for every key with a sizeable share of the rows.
+
+    It lets busy keys have fine slices, which would be wasted on the others. One pass with a
+    frequent-items sketch finds them, and returns at most ``1 / BUSY_SHARE`` keys.
+    """
+    key_hash = f"xxhash64({', '.join(keys)})"
+    (busy,) = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], BUSY_SHARE).first()
+    return F.expr(f"{key_hash} IN ({', '.join(map(str, busy))})" if busy else "false")
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int
 ) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.json_values import Json, parse_sealed, seal_is_intact
+
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that later filters read instead of computing again.
@@ -13,21 +15,13 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))
 
 
-def with_json(rows: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add a VARIANT column that is null unless a text is exactly one JSON value.
-
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as
-    the first element of an array whose second is the text's own hash: finding that hash in second
-    and last place proves that one value took up the whole text.
+def with_json(rows: DataFrame, text: Column, document: Json) -> DataFrame:
+    """Add the column that ``document`` reads, null unless a text is exactly one JSON value.
 
     Of repeated keys the last counts, which this switches on for the session.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal, elements = F.xxhash64("_text"), F.col("_elements")
-    sealed = F.concat(F.lit("["), "_text", F.lit(","), seal.cast("string"), F.lit("]"))
-    is_whole = (F.size(elements) == 2) & (F.get(elements, 1).try_cast("long") == seal)
-    parsed = rows.withColumn("_text", text).withColumn(
-        "_elements", F.try_parse_json(sealed).cast("array<variant>")
-    )
-    value = F.when(is_whole, F.get(elements, 0))
-    return computed_once(parsed, name, value).drop("_text", "_elements")
+    source, parsed = F.col("_text"), F.col("_parsed")
+    sealed = rows.withColumn("_text", text).withColumn("_parsed", parse_sealed(source))
+    whole = F.when(seal_is_intact(parsed, source), parsed)
+    return computed_once(sealed, document.column, whole).drop("_text", "_parsed")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.clock import DAY, HOUR, floor_time, seconds_between
+from gaugeworks.functions.clock import DAY, HOUR, floor_time, last_of, seconds_between
 from gaugeworks.functions.numbers import is_finite
 from gaugeworks.model import SERIES
 from gaugeworks.operators.ordered import with_previous
@@ -42,12 +42,12 @@ def points(history: DataFrame) -> DataFrame:
     )
 
 
-def last_point(*columns: str) -> Column:
-    """Aggregate usable samples to a struct of the latest point's ``event_ts`` and more columns.
+def last_reading() -> Column:
+    """Aggregate usable samples to the ``reading`` of their latest point.
 
     Superseded samples lose on ``sample_id``, so this needs no :func:`points` shuffle before it.
     """
-    return F.max(F.struct("event_ts", "sample_id", *columns))
+    return last_of("reading", "event_ts", "sample_id")
 
 
 def clock_is_set() -> Column:

@@ -13,69 +13,76 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.clock import parse_sample_time
-from gaugeworks.functions.json_values import is_json_null, members, number_of, text_of
-from gaugeworks.model import LABELS, wire_name
+from gaugeworks.functions.json_values import Json
+from gaugeworks.functions.patterns import capture, matched
+from gaugeworks.model import LABELS, SERIES, wire_name
 from gaugeworks.operators.line_formats import COVERAGE_INTERVALS
 from gaugeworks.operators.parsing import computed_once, with_json
 
 VALID = "valid"
 RECORD_TYPE = "gauge"
 
-_FAMILY_NAME = r"\A[A-Za-z_][A-Za-z0-9_]*\z"
-_ALWAYS_WRITTEN = ("host", "component", "farm")
-_WIRE_LABELS = tuple(map(wire_name, LABELS))
+_RECORD = Json("_document")
+_FAMILY_NAME = "[A-Za-z_][A-Za-z0-9_]*"
+_MESSAGE_LABELS, _VALUE_LABELS = LABELS[:3], LABELS[3:]
+
+# A valid record in the converter's key order whose texts need no escapes. Nearly all records look
+# like this, and one pattern reads them several times faster than the JSON parser does.
+_PLAIN_TEXT = r'(?:"([^"\\\x00-\x1f]++)"|null)'
+_PLAIN_LABELS = "".join(f'(?:, ?"{wire_name(label)}": ?{_PLAIN_TEXT})?+' for label in LABELS[1:])
+_PLAIN_RECORD = (
+    rf'\{{"name": ?"({_FAMILY_NAME})", ?"type": ?"{RECORD_TYPE}", ?"time": ?{_PLAIN_TEXT}, ?'
+    rf'"labels": ?\{{"{LABELS[0]}": ?{_PLAIN_TEXT}{_PLAIN_LABELS}\}}, ?"values": ?\{{'
+    r'"doubleValue": ?(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\}\}\z'
+)
+_PLAIN_GROUPS = ("family", "sample_time", *LABELS, "reading")
 
 
 @cache
-def record_json() -> Column:
-    """Return the record of a row with ``family``, the labels, ``sample_time`` and ``reading``.
+def record_opening() -> Column:
+    """Return the start of a record, which all values of one message share.
 
-    A null host, component or farm is written as null; the other labels are left out when null.
+    It needs ``family``, ``sample_time``, ``host``, ``component`` and ``farm``; nulls are written.
     """
-    labels = F.map_from_arrays(F.lit(list(_WIRE_LABELS)), F.array(*LABELS))
-    written = F.map_filter(labels, lambda key, text: text.isNotNull() | key.isin(*_ALWAYS_WRITTEN))
-    record = F.struct(
+    shared = F.struct(
         F.col("family").alias("name"),
         F.lit(RECORD_TYPE).alias("type"),
         F.col("sample_time").alias("time"),
-        written.alias("labels"),
-        F.struct(F.col("reading").alias("doubleValue")).alias("values"),
+        F.struct(*_MESSAGE_LABELS).alias("labels"),
     )
-    text = F.to_json(record, {"ignoreNullFields": "false"})
-    # Spark quotes an infinite reading; 1e999 is a JSON number that reads back as one.
-    unquoted = F.regexp_replace(text, r'"(-?)Infinity"\}\}\z', r"$1\1e999}}")
-    return F.when(F.abs("reading") == float("inf"), unquoted).otherwise(text)
+    return F.rtrim(F.to_json(shared, {"ignoreNullFields": "false"}), F.lit("}"))
+
 
+def record_json(opening: Column | None = None) -> Column:
+    """Return the record of a row with a series, ``sample_time`` and ``reading``.
 
-def unpack_records(records: DataFrame) -> DataFrame:
-    """Return each ``payload`` made by :func:`record_json` beside the fields that it holds.
+    Null labels other than those of the opening are left out.
 
-    This checks nothing, so records from anywhere else need :func:`decode_records`.
+    Args:
+        opening: :func:`record_opening`, if it was computed before a message became several rows.
     """
-    labels = ", ".join(f"`{name}`: string" for name in _WIRE_LABELS)
-    schema = f"name string, time string, labels struct<{labels}>, values struct<doubleValue: double>"
-    record = F.col("record")
-    return computed_once(records, "record", F.from_json("payload", schema)).select(
-        "payload",
-        record["name"].alias("family"),
-        *(record["labels"][wire_name(label)].alias(label) for label in LABELS),
-        record["time"].alias("sample_time"),
-        record["values"]["doubleValue"].alias("reading"),
-    )
+    labels = F.struct(*(F.col(label).alias(wire_name(label)) for label in _VALUE_LABELS))
+    members = F.substr(F.to_json(labels, {"ignoreNullFields": "true"}), F.lit(2))
+    separator = F.when(F.coalesce(*_VALUE_LABELS).isNotNull(), ",").otherwise("")
+    # JSON has no infinity, but 1e999 is a number that reads back as one.
+    number = F.replace(F.col("reading").cast("string"), F.lit("Infinity"), F.lit("1e999"))
+    start = record_opening() if opening is None else opening
+    values = F.concat(F.lit(',"values":{"doubleValue":'), number, F.lit("}}"))
+    return F.concat(start, separator, members, values)
 
 
 def decode_records(records: DataFrame) -> DataFrame:
-    """Add ``status`` to every record and, for valid ones, its series, times and ``reading``.
+    """Add ``status`` to every ``payload`` and, for valid ones, its series, times and ``reading``.
 
     ``status`` is ``valid``, ``legacy`` (the old flat shape), ``bad_shape`` (any other object) or
     ``invalid_json`` (anything but exactly one object).
     """
-    keys = members(F.col("_document"), "name", "type", "time", "labels", "values", "command")
-    decoded = with_json(records, F.col("payload"), "_document").withColumn("_keys", keys)
-    *steps, record = _decoding_steps()
-    for step in steps:
-        decoded = decoded.withColumns(step)
-    return computed_once(decoded, "_record", record).select(*records.columns, "_record.*")
+    payload, groups = F.col("payload"), F.col("_groups")
+    tried = records.withColumn("_groups", F.when(payload.startswith("{"), _plain_groups()))
+    parsed = with_json(tried, F.when(matched(groups), None).otherwise(payload), _RECORD)
+    record = F.when(matched(groups), _from_groups()).otherwise(_from_document())
+    decoded = computed_once(parsed, "_record", record).select(*records.columns, "_record.*")
+    return decoded.withColumn("event_ts", parse_sample_time(F.col("sample_time")))
 
 
 def valid_records(decoded: DataFrame) -> DataFrame:
@@ -89,68 +96,69 @@ def upgrade_legacy(records: DataFrame) -> DataFrame:
     An old record holds one number under ``value`` or, without that key, one under the name of
     each interval that it reports.
     """
-    names = ("command", "name", "time", "value", *_WIRE_LABELS, *COVERAGE_INTERVALS)
-    keys = F.col("_keys")
-    may_be_old = F.col("payload").contains('"command"') | F.col("payload").contains("\\u")
-    parsed = with_json(records.where(may_be_old), F.col("payload"), "_document")
-    old = computed_once(parsed, "_keys", members(F.col("_document"), *names)).where(
-        keys["name"].isNull() & text_of(keys["command"]).isNotNull()
-    )
 
     def number(key: str, interval: Column) -> Column:
-        return F.struct(interval.alias("interval_label"), number_of(keys[key]).alias("reading"))
+        return F.struct(interval.alias("interval_label"), _RECORD[key].number().alias("reading"))
 
     numbers = F.when(
-        keys["value"].isNotNull(), F.array(number("value", text_of(keys["interval"])))
+        _RECORD["value"].exists(), F.array(number("value", _RECORD["interval"].text()))
     ).otherwise(F.array([number(name, F.lit(name)) for name in COVERAGE_INTERVALS]))
-    samples = old.select(
-        "record_id",
-        text_of(keys["command"]).alias("family"),
-        *(text_of(keys[label]).alias(label) for label in LABELS if label != "interval_label"),
-        text_of(keys["time"]).alias("sample_time"),
-        F.inline(numbers),
-    )
-    return samples.where(F.isnotnull("reading")).select(
-        "record_id", "family", *LABELS, "sample_time", "reading"
+    payload = F.col("payload")
+    may_be_old = payload.contains('"command"') | payload.contains("\\u")
+    return (
+        with_json(records.where(may_be_old), payload, _RECORD)
+        .where(_is_legacy())
+        .select(
+            "record_id",
+            _RECORD["command"].text().alias("family"),
+            *(_RECORD[label].text().alias(label) for label in LABELS if label != "interval_label"),
+            _RECORD["time"].text().alias("sample_time"),
+            F.inline(numbers),
+        )
+        .dropna(subset=["family", "reading"])
+        .select("record_id", *SERIES, "sample_time", "reading")
     )
 
 
+def _is_legacy() -> Column:
+    return _RECORD["command"].exists() & ~_RECORD["name"].exists()
+
+
+def _decoded(status: Column, fields: dict[str, Column]) -> Column:
+    names = (*SERIES, "sample_time", "reading")
+    return F.struct(status.alias("status"), *(fields.get(n, F.lit(None)).alias(n) for n in names))
+
+
+def _plain_groups() -> Column:
+    return capture(F.col("payload"), _PLAIN_RECORD)
+
+
 @cache
-def _decoding_steps() -> list:
-    """Two sets of intermediate columns, then the struct of results."""
-    keys, labels = F.col("_keys"), F.col("_labels")
-    parts = {
-        "_family": text_of(keys["name"]),
-        "_time": text_of(keys["time"]),
-        "_labels": members(keys["labels"], *_WIRE_LABELS),
-        "_reading": number_of(members(keys["values"], "doubleValue")["doubleValue"]),
+def _from_groups() -> Column:
+    texts = {
+        name: F.nullif(F.get("_groups", number), F.lit(""))
+        for number, name in enumerate(_PLAIN_GROUPS, start=1)
     }
-    texts = {f"_{label}": text_of(labels[wire_name(label)]) for label in LABELS}
-    is_valid = (
-        F.col("_family").rlike(_FAMILY_NAME)
-        & (text_of(keys["type"]) == RECORD_TYPE)
-        & F.isnotnull("_reading")
-        & labels.isNotNull()
-    )
-    for label in LABELS:
-        value = labels[wire_name(label)]
-        is_valid &= F.isnotnull(f"_{label}") | value.isNull() | is_json_null(value)
-    status = (
-        F.when(keys.isNull(), "invalid_json")
-        .when(keys["command"].isNotNull() & keys["name"].isNull(), "legacy")
-        .when(is_valid, VALID)
-        .otherwise("bad_shape")
-    )
+    return _decoded(F.lit(VALID), {**texts, "reading": texts["reading"].try_cast("double")})
+
+
+@cache
+def _from_document() -> Column:
+    labels = {label: _RECORD["labels"][wire_name(label)] for label in LABELS}
     fields = {
-        "family": F.col("_family"),
-        **{label: F.col(f"_{label}") for label in LABELS},
-        "sample_time": F.col("_time"),
-        "event_ts": parse_sample_time(F.col("_time")),
-        "reading": F.col("_reading"),
+        "family": _RECORD["name"].text(),
+        **{label: value.text() for label, value in labels.items()},
+        "sample_time": _RECORD["time"].text(),
+        "reading": _RECORD["values"]["doubleValue"].number(),
     }
-    accepted = F.col("_status") == VALID
-    record = F.struct(
-        F.col("_status").alias("status"),
-        *(F.when(accepted, value).alias(name) for name, value in fields.items()),
+    is_valid = (
+        fields["family"].rlike(rf"\A{_FAMILY_NAME}\z")
+        & (_RECORD["type"].text() == RECORD_TYPE)
+        & fields["reading"].isNotNull()
+        & _RECORD["labels"].is_object()
     )
-    return [parts, texts, {"_status": status}, record]
+    for value in labels.values():
+        is_valid &= value.is_text_or_nothing()
+    fault = F.when(~_RECORD.is_object(), "invalid_json").when(_is_legacy(), "legacy")
+    invalid = _decoded(fault.otherwise("bad_shape"), {})
+    return F.when(is_valid, _decoded(F.lit(VALID), fields)).otherwise(invalid)

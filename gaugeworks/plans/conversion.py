@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.analytics import conversion_health, rule_audits
+from gaugeworks.analytics import conversion_health, counters, rule_audits
 from gaugeworks.functions.numbers import matched_number
 from gaugeworks.jobs import backfill
 from gaugeworks.model import SERIES
-from gaugeworks.operators.conversion import convert, extract, extract_class
+from gaugeworks.operators.conversion import convert, extract, extract_class, original_messages
 from gaugeworks.operators.envelopes import accepted_envelopes
 from gaugeworks.operators.farms import FarmRules
 from gaugeworks.operators.line_classes import LineClass, built_in, gauge, register
@@ -106,7 +106,9 @@ def _link_probe(peer: Column, microseconds: Column) -> Column:
 
 
 LINK_PROBE = LineClass(
-    "LINK_PROBE", r"\[LINK_PROBE\] \[(.*?)\] peer ([0-9]+) answered after ([0-9]+) usec", _link_probe
+    tag="LINK_PROBE",
+    head=r"\[LINK_PROBE\] \[(.*?)\] peer ([0-9]+) answered after ([0-9]+) usec",
+    gauges=_link_probe,
 )
 
 
@@ -130,6 +132,21 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.quarantine(messages, work_folder(spark, "quarantine")).read().drop("payload")
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values won back from the written rejects once ``LINK_PROBE`` lines can be read."""
+    messages = tables.raw_messages(spark, data_dir)
+    rejects = backfill.quarantine(messages, work_folder(spark, "quarantine")).read()
+    rows = extract(original_messages(rejects), _rules(spark, data_dir), register(LINK_PROBE))
+    return rows.select("message_id", "ord", *SERIES, "sample_time", "reading")
+
+
+def farm_event_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean and peak one-minute rate of each event counter per farm, straight from the lines."""
+    messages = tables.raw_messages(spark, data_dir)
+    rates = extract_class(messages, _rules(spark, data_dir), built_in("COVERAGE"))
+    return counters.farm_event_rates(rates)
+
+
 def message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every message, and how many records it gave."""
     converted = convert(tables.raw_messages(spark, data_dir))

@@ -39,6 +39,11 @@ def scrape_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return gauges.scrape_snapshots(_valid(spark, data_dir))
 
 
+def scrape_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many series and bytes each family adds to every minute's scrape."""
+    return cardinality.scrape_sizes(gauges.scrape_snapshots(_valid(spark, data_dir)))
+
+
 def out_of_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that set a gauge back in time."""
     return delivery.out_of_order_updates(_valid(spark, data_dir))

@@ -22,6 +22,11 @@ def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.repeated_deliveries(tables.stored(spark, data_dir, "raw_messages"))
 
 
+def conflicting_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where samples of one series and time disagree, as when machines share a host name."""
+    return delivery.conflicting_samples(tables.metric_history(spark, data_dir))
+
+
 def delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each host's samples take to arrive; it reveals stalled shippers and wrong clocks."""
     return delivery.delivery_delay(tables.metric_history(spark, data_dir))

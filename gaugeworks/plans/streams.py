@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.clock import HOUR, floor_time, from_micros
+from gaugeworks.model import SERIES
 from gaugeworks.operators.exposition import read_current_lines
 from gaugeworks.operators.gauges import latest_arrival
-from gaugeworks.operators.records import unpack_records
+from gaugeworks.operators.records import decode_records
 from gaugeworks.session import work_folder
 from gaugeworks.sources import tables
 from gaugeworks.streaming import converter, exporter, record_monitors, restarts, sample_monitors
@@ -23,7 +24,9 @@ def publish_records_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = _converter_settings(spark, data_dir)
     converter.start_converter(spark, settings).awaitTermination()
     published = converter.read_published(spark, settings)
-    return unpack_records(published).withColumnRenamed("payload", "record_json")
+    return decode_records(published).select(
+        F.col("payload").alias("record_json"), *SERIES, "sample_time", "reading"
+    )
 
 
 def export_gauges_stream(spark: SparkSession, data_dir: str) -> DataFrame:

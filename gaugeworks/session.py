@@ -9,11 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Tuning that suits these tables. None of it changes a result.
+WORKLOAD_DEFAULTS = {
+    # Labels and status lines compress some thirty-fold, so a megabyte of a file or a shuffle is far
+    # more work than Spark assumes when it sizes its smallest tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # This shortcut for small keys doubles the time of grouping by the eight texts of a series.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+}
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has row-group statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every column triples the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -22,6 +34,13 @@ def session_builder(name: str) -> SparkSession.Builder:
     return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS)
 
 
+def use_workload_defaults(spark: SparkSession) -> None:
+    """Apply those of ``WORKLOAD_DEFAULTS`` that the session's owner has left unset."""
+    for key, value in WORKLOAD_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach.
 

@@ -56,6 +56,6 @@ class Files:
         if not self._system.rename(self._path(draft), self._path(path)):
             raise OSError(f"could not rename {draft} to {path}")
 
-    def remove(self, path: str) -> None:
-        """Remove a file or folder that the caller made itself."""
+    def remove_own(self, path: str) -> None:
+        """Remove a file or folder that the caller made itself in this run."""
         self._system.delete(self._path(path), True)

@@ -10,8 +10,10 @@ from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gaugeworks.functions.clock import period_number
 from gaugeworks.session import cached
 from gaugeworks.sources.files import Files
 
@@ -21,6 +23,20 @@ _WHOLE_TABLE = ""
 # Readers that started on one of this many recent versions can finish undisturbed.
 KEPT_VERSIONS = 3
 
+# A partition that has been appended to this often is written again as one folder.
+FOLDERS_PER_PARTITION = 32
+
+TIME_PARTITIONS = 1024
+
+
+def time_partition(time: Column | str, seconds: int) -> Column:
+    """Return the partition of a time: periods of that many seconds take the partitions in turn.
+
+    Times come from the hosts' clocks and can be anything. With a partition for each period, a few
+    wrong clocks could scatter a table over millions of folders.
+    """
+    return F.pmod(period_number(time, seconds), TIME_PARTITIONS)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -51,7 +67,7 @@ class VersionedTable:
         spark: The session to read with.
         path: The table's folder.
         schema: Its columns, as DDL.
-        partition_by: A number or plain word computed from each row; never null.
+        partition_by: A number or plain word computed from each row, out of a bounded set of them.
         cluster_by: Columns that, with the partition, gather rows into few, well-sized files.
             None writes rows from the tasks that hold them, without a shuffle.
         file_format: ``parquet``, or ``text`` for a single column ``value``.
@@ -112,6 +128,11 @@ class VersionedTable:
         """In one commit, empty the partitions in ``replacing``, add rows and update the notes."""
         emptied = set(replacing)
         folders = {name: kept for name, kept in self.version.folders.items() if name not in emptied}
+        rows = rows.select(self._columns)
+        crowded = [name for name, kept in folders.items() if len(kept) >= FOLDERS_PER_PARTITION]
+        if crowded:
+            rows = rows.unionByName(self.read(crowded))
+            folders = {name: kept for name, kept in folders.items() if name not in crowded}
         folder = f"data/{self.version.number + 1}-{uuid.uuid4().hex}"
         written = self._write(rows, folder)
         for name, leaf in written.items():
@@ -144,7 +165,6 @@ class VersionedTable:
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
         """Write rows to a new folder and return where each partition went."""
         target = f"{self._path}/{folder}"
-        rows = rows.select(self._columns)
         if self._partition_by is None:
             rows.write.save(target, self._file_format)
             return {_WHOLE_TABLE: folder}
@@ -160,7 +180,7 @@ class VersionedTable:
         """Keep a long-running writer from filling the disk. What earlier runs wrote stays."""
         needed = set().union(*(version.contents() for version in self._recent))
         for entry in sorted(self._made_here - needed):
-            self._files.remove(f"{self._path}/{entry}")
+            self._files.remove_own(f"{self._path}/{entry}")
         self._made_here &= needed
 
 

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks.model import SERIES_SCHEMA
+from gaugeworks.session import use_workload_defaults
+
+SPREAD_BELOW_BYTES_PER_CORE = 4 * 2**20
 
 _BROKER_POSITION = "topic string, partition_id bigint, msg_offset bigint, arrived_at timestamp"
 
@@ -33,6 +36,7 @@ def location(data_dir: str, table: str) -> str:
 
 def read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet file or folder with a known schema."""
+    use_workload_defaults(spark)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -42,12 +46,14 @@ def stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan with fewer splits than cores among all of them, ahead of costly parsing.
+    """Share a small scan evenly among the cores, ahead of costly parsing.
 
-    An input large enough to keep the cluster busy is left as it is, without a shuffle.
+    A small input has too few row groups to give every core one. A larger input keeps the cluster
+    busy as it is, and is left without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
+    stored_bytes = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if stored_bytes > cores * SPREAD_BELOW_BYTES_PER_CORE:
         return scan
     return scan.repartition(cores, scan.columns[0])
 

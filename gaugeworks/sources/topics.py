@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeworks.functions.clock import to_micros
+from gaugeworks.session import use_workload_defaults
 from gaugeworks.sources.files import Files
 from gaugeworks.sources.outputs import BatchFolder
 
@@ -96,6 +97,7 @@ def read_stream(
         since: Take only what arrived at or after this time.
         until: Take only what arrived before this time.
     """
+    use_workload_defaults(spark)
     if location.startswith(KAFKA_SCHEME):
         options = KafkaTopic.parse(location).read_options(since, batch_size)
         rows = from_kafka(spark.readStream.format("kafka").options(**options).load(), schema)

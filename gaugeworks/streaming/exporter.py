@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeworks.logs import log_event
 from gaugeworks.model import GAUGE_LIFETIME_SECONDS, SERIES, SERIES_SCHEMA
 from gaugeworks.operators.exposition import current_lines, exposition_folder
-from gaugeworks.operators.gauges import has_expired, last_arrived
+from gaugeworks.operators.gauges import has_expired
 from gaugeworks.operators.records import VALID, decode_records, valid_records
 from gaugeworks.session import cached
 from gaugeworks.sources import tables, topics
@@ -80,7 +80,7 @@ def start_exporter(
                 .unionByName(stored)
                 .where(~has_expired("arrived_at", now, settings.lifetime_seconds))
                 .groupBy(*SERIES)
-                .agg(last_arrived("ord", "reading").alias("last"))
+                .agg(F.max(F.struct("arrived_at", "record_id", "ord", "reading")).alias("last"))
             )
             state.replace(live.select(*SERIES, "last.*"), clock=clock)
         text.replace(current_lines(state.read()))

@@ -10,7 +10,6 @@ from gaugeworks.functions.clock import (
     MINUTE,
     floor_time,
     parse_sample_time,
-    period_start,
     shift_time,
 )
 from gaugeworks.model import GAUGE_LIFETIME_SECONDS, SERIES, SERIES_SCHEMA
@@ -19,7 +18,7 @@ from gaugeworks.operators.gauges import has_expired, last_arrived
 from gaugeworks.operators.records import decode_records, valid_records
 from gaugeworks.session import cached, setting
 from gaugeworks.sources import tables
-from gaugeworks.sources.outputs import VersionedTable
+from gaugeworks.sources.outputs import TIME_PARTITIONS, VersionedTable, time_partition
 from gaugeworks.streaming.service import Monitor, StreamSettings, start_batches
 
 _PARTITION_SECONDS = 10 * MINUTE
@@ -38,7 +37,7 @@ class RejectRate(Monitor):
 
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         super().__init__(spark, settings)
-        day = period_start("minute_start", DAY)
+        day = time_partition("minute_start", DAY)
         self._minutes = VersionedTable(spark, settings.output, self.SCHEMA, day)
 
     def start(self) -> StreamingQuery:
@@ -82,7 +81,7 @@ class DistinctSamples(Monitor):
 
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         super().__init__(spark, settings)
-        period = period_start(parse_sample_time(F.col("sample_time")), _PARTITION_SECONDS)
+        period = time_partition(parse_sample_time(F.col("sample_time")), _PARTITION_SECONDS)
         partition = F.coalesce(period.cast("string"), F.lit("untimed"))
         self._samples = VersionedTable(spark, settings.output, self.SCHEMA, partition)
 
@@ -114,7 +113,7 @@ class GaugeExpiries(Monitor):
 
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         super().__init__(spark, settings)
-        period = period_start("last.arrived_at", _PARTITION_SECONDS).cast("string")
+        period = time_partition("last.arrived_at", _PARTITION_SECONDS).cast("string")
         partition = F.when(F.col("expired"), period).otherwise(self._OPEN)
         self._lives = VersionedTable(spark, settings.output, self.SCHEMA, partition)
 
@@ -140,8 +139,7 @@ class GaugeExpiries(Monitor):
         clock = max(latest, version.notes.get("clock", latest))
         reopened = [self._OPEN]
         if earliest < version.notes.get("clock", earliest):
-            oldest = earliest // MICROS - GAUGE_LIFETIME_SECONDS - _PARTITION_SECONDS
-            reopened += [p for p in version.folders if p != self._OPEN and int(p) >= oldest]
+            reopened += _partitions_between(earliest - GAUGE_LIFETIME_SECONDS * MICROS, clock)
         # Updates within one lifetime-long period always share a life, so a series brings at most
         # one row per period to the window that joins lives.
         fragments = (
@@ -150,7 +148,11 @@ class GaugeExpiries(Monitor):
             .agg(
                 F.min("arrived_at").alias("alive_from"),
                 F.count("*").alias("updates"),
-                last_arrived("reading").alias("last"),
+                F.struct(
+                    F.max("arrived_at").alias("arrived_at"),
+                    last_arrived("record_id"),
+                    last_arrived("reading"),
+                ).alias("last"),
             )
             .drop("period")
         )
@@ -159,6 +161,12 @@ class GaugeExpiries(Monitor):
         self._lives.append(lives.withColumn("expired", expired), reopened, clock=clock, batch=batch)
 
 
+def _partitions_between(start: int, end: int) -> list[str]:
+    """Return the partitions of all times from one to another, both in microseconds."""
+    first, last = (micros // (_PARTITION_SECONDS * MICROS) for micros in (start, end))
+    return [str(period % TIME_PARTITIONS) for period in range(first, last + 1)[:TIME_PARTITIONS]]
+
+
 def _join_lives(fragments: DataFrame) -> DataFrame:
     """Merge each series' fragments that overlap or lie at most a gauge lifetime apart."""
     in_time = Window.partitionBy(*SERIES).orderBy("alive_from")

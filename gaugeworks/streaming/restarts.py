@@ -101,16 +101,14 @@ def messages_by_run(
 
     ``run_no`` is the run's place in ``starts``, from 1.
     """
-    records = read_published(spark, settings).select(
-        F.col("record_id").alias("message_id"), "run", F.lit(1).alias("published")
-    )
-    rejected = read_rejected(spark, settings).select("message_id", "run", F.lit(0).alias("published"))
-    run_no = F.array_position(F.lit([run_name(start) for start in starts]), F.col("run")).cast("int")
-    window = F.get(F.lit([window_name(start) for start in starts]), run_no - 1)
+    records = read_published(spark, settings).withColumnRenamed("record_id", "message_id")
+    rejected = read_rejected(spark, settings).select("message_id", "run")
+    run_no = F.array_position(F.lit(list(map(run_name, starts))), F.col("run")).cast("int")
+    window = F.get(F.lit(list(map(window_name, starts))), run_no - 1)
     return (
-        records.unionByName(rejected)
+        records.unionByName(rejected, allowMissingColumns=True)
         .groupBy("message_id", run_no.alias("run_no"), window.alias("window_name"))
-        .agg(F.sum("published").cast("int").alias("published"))
+        .agg(F.count("ord").cast("int").alias("published"))
     )
 
 

@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeworks.functions.clock import DAY, HOUR, floor_time, period_start, seconds_between
+from gaugeworks.functions.clock import DAY, HOUR, floor_time, seconds_between
 from gaugeworks.functions.series import role_of
 from gaugeworks.model import SERIES, SERIES_SCHEMA
 from gaugeworks.operators.points import labelled, points, usable_samples
 from gaugeworks.operators.runs import OPENING_POINTS, RUN_SCHEMA, find_runs, join_runs
 from gaugeworks.session import cached
 from gaugeworks.sources import tables
-from gaugeworks.sources.outputs import BatchFolder, VersionedTable
+from gaugeworks.sources.outputs import BatchFolder, VersionedTable, time_partition
 from gaugeworks.streaming.service import Monitor, StreamSettings, start_batches
 
 # A sample is on time if it arrives between this many seconds before and after its own time.
@@ -41,13 +41,13 @@ class FarmWindows(Monitor):
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         super().__init__(spark, settings)
         self._windows = VersionedTable(
-            spark, f"{settings.output}/windows", self.SCHEMA, period_start("window_start", DAY)
+            spark, f"{settings.output}/windows", self.SCHEMA, time_partition("window_start", DAY)
         )
         self._seen = VersionedTable(
             spark,
             f"{settings.output}/seen",
             "sample_id bigint, arrived_at timestamp",
-            period_start("arrived_at", HOUR),
+            time_partition("arrived_at", HOUR),
         )
         self._untimely = BatchFolder(spark, f"{settings.output}/untimely")
 
@@ -113,13 +113,16 @@ class RunMonitor(Monitor):
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         super().__init__(spark, settings)
         self._points = VersionedTable(
-            spark, f"{settings.output}/points", tables.METRIC_HISTORY, period_start("event_ts", DAY)
+            spark,
+            f"{settings.output}/points",
+            tables.METRIC_HISTORY,
+            time_partition("event_ts", DAY),
         )
         self._runs = VersionedTable(
             spark,
             f"{settings.output}/runs",
             f"{SERIES_SCHEMA}, {RUN_SCHEMA}",
-            period_start("first_ts", DAY),
+            time_partition("first_ts", DAY),
         )
         self._result = VersionedTable(spark, f"{settings.output}/result", self.SCHEMA)
 
@@ -144,10 +147,12 @@ class RunMonitor(Monitor):
         return self._result.read()
 
     def _add(self, samples: DataFrame, _batch: str) -> None:
-        days = self._points.partitions_of(samples)
-        if not days:
-            return
-        self._points.append(points(samples.unionByName(self._points.read(days))), replacing=days)
+        with cached(samples):
+            days = self._points.partitions_of(samples)
+            if not days:
+                return
+            merged = points(samples.unionByName(self._points.read(days)))
+            self._points.append(merged, replacing=days)
         daily = self._points.read(days).withColumn("day", floor_time("event_ts", DAY))
         self._runs.append(find_runs(daily, [*SERIES, "day"], self.state()), replacing=days)
         self._result.replace(self.report(join_runs(self._runs.read(), SERIES)))

@@ -27,7 +27,7 @@ SIGNALS = [
     ("memory", "heap", None, None, None),
     ("memory", None, None, "", None),
     ("northd_status", None, None, None, None),
-    *(("inc_engine", "node", None, kind, None) for kind in ("recompute", "compute", "cancel", None)),
+    *(("inc_engine", "node", None, k, None) for k in ("recompute", "compute", "cancel", None)),
     *(
         ("lflow_cache", metric, None, None, None)
         for metric in ("enable", "total", "mem_usage", "cache_expr", "cache_matches")
@@ -41,7 +41,7 @@ SIGNALS = [
     ),
 ]
 
-DAMAGE = [*" \t\n\r  ]:|-.,/e9é?", "", "] ", ": ", "1e3", "9" * 30, "\U0001f600"]
+DAMAGE = [*" \t\n\r\xa0\u2028]:|-.,/e9é?", "", "] ", ": ", "1e3", "9" * 30, "\U0001f600"]
 ODD_VALUES = [None, "", "Unknown", 7, 1.5, True, [], ["x"], {}, {"name": 3}, {"file": None}]
 
 
@@ -54,7 +54,9 @@ def write_odd_tables(folder: Path, seed: int) -> None:
         "metric_records": _topic(chance, [_record(chance) for _ in range(1500)]),
         "metric_history": _history(chance),
         "service_logs": _logs(chance),
-        "farm_rules": [{"host_pattern": p, "farm": chance.choice(["f", "g", None])} for p in patterns],
+        "farm_rules": [
+            {"host_pattern": p, "farm": chance.choice(["f", "g", None])} for p in patterns
+        ],
         "proposed_farm_rules": [
             {"host_pattern": chance.choice([*patterns[:-2], f"rack{n}"]), "farm": f"hall-{n}"}
             for n in range(300)
@@ -85,8 +87,8 @@ def _topic(chance: random.Random, payloads: list) -> list[dict]:
 
 def _spoil(chance: random.Random, text: str) -> str | None:
     """Now and then, make a JSON text empty, cut, doubled or followed by something."""
-    spoiled = [None, "", " ", text[:-9], text + text, f"{text},1", f"{text}] x", f"[{text}]", "null"]
-    return chance.choice([*spoiled, f"\n {text}\t"]) if chance.random() < 0.1 else text
+    spoiled = [None, "", " ", text[:-9], text + text, f"{text},1", f"{text}] x", f"[{text}]"]
+    return chance.choice([*spoiled, "null", f"\n {text}\t"]) if chance.random() < 0.1 else text
 
 
 def _scramble(chance: random.Random, keys: dict, rate: float) -> dict:
@@ -98,7 +100,8 @@ def _scramble(chance: random.Random, keys: dict, rate: float) -> dict:
 def _message(chance: random.Random) -> bytes | None:
     tag, body = chance.choice([*BODIES, ("LINK_PROBE", "peer 04 answered after 90 usec")])
     repeats = chance.choice([1, 1, 2, 3])
-    text = line(tag, body * repeats, chance.choice([TIME] * 6 + ["", "noon", "2025-02-30 12:00:00"]))
+    time = chance.choice([TIME] * 6 + ["", "noon", "2025-02-30 12:00:00"])
+    text = line(tag, body * repeats, time)
     for _ in range(chance.choice([0, 1, 1, 2])):
         place = chance.randrange(len(text) + 1)
         text = text[:place] + chance.choice(DAMAGE) + text[place + chance.choice([0, 0, 1, 2]) :]
@@ -114,7 +117,8 @@ def _message(chance: random.Random) -> bytes | None:
 
 
 def _record(chance: random.Random) -> str | None:
-    labels = _scramble(chance, {"host": chance.choice(HOSTS), "farm": "a", "interval": "total"}, 0.04)
+    usual = {"host": chance.choice(HOSTS), "farm": "a", "interval": "total"}
+    labels = _scramble(chance, usual, 0.04)
     time = chance.choice([f"2025-06-01 12:{chance.choice([0, 5, 10]):02d}:00"] * 8 + ["soon", 5])
     reading = chance.choice([1, 1.0, 2.5, -3, 1e22, 10**30, "4", None, float("nan")])
     keys = json.loads(record(reading, chance.choice(["memory"] * 8 + ["_x", "9x"]), time, **labels))

@@ -87,5 +87,5 @@ def test_the_example_file_loads(spark, pytestconfig):
 def test_a_missing_file_warns_and_places_no_host(spark, tmp_path, caplog):
     with caplog.at_level(logging.WARNING):
         rules = FarmRules(read_rules(spark, str(tmp_path / "rules.yaml")))
-    assert "rule file missing" in caplog.messages
+    assert "rule file missing" in caplog.text
     assert rules.tag(frame(spark, "metric_history", [{"host": "h"}])).first().farm == "other"

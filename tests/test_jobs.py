@@ -13,6 +13,7 @@ from gaugeworks.operators.records import decode_records
 from gaugeworks.session import setting
 from gaugeworks.sources import tables
 from gaugeworks.sources.files import Files
+from gaugeworks.sources.outputs import TIME_PARTITIONS
 from tests.builders import at, frame, record, rule_table, sample
 from tests.comparison import assert_same_rows, rows_of
 
@@ -83,13 +84,15 @@ def test_a_rollup_is_the_same_wherever_the_arrivals_are_cut(spark, history, tmp_
 
 
 def test_a_refresh_computes_only_the_hours_of_new_arrivals(spark, tmp_path):
-    rows = [sample(3600 * hour, 1.0, "memory") for hour in range(5)]
+    """Old rows are given other readings, which would show if their hours were computed again."""
+    hours = [1 - TIME_PARTITIONS, 0, 1, 2, 3]
     rollup = archive.HourlyRollup(spark, str(tmp_path))
-    hours = rollup.refresh(frame(spark, "metric_history", rows))
-    rows.append(sample(3600, 9.0, "memory", arrived_at=at(20_000)))
-    assert rollup.refresh(frame(spark, "metric_history", rows)) == [hours[1], hours[4]]
+    rollup.refresh(frame(spark, "metric_history", [sample(3600 * h, 1.0, "memory") for h in hours]))
+    late = sample(3600, 9.0, "memory", arrived_at=at(20_000))
+    rows = [*(sample(3600 * hour, 5.0, "memory") for hour in hours), late]
+    rollup.refresh(frame(spark, "metric_history", rows))
     stored = rollup.table.read().sort("hour_start").collect()
-    assert [row.mean_reading for row in stored] == [1, 9, 1, 1, 1]
+    assert [row.mean_reading for row in stored] == [1, 1, 9, 1, 5]
 
 
 def test_relabelling_changes_nothing_but_the_farm(spark, history, tmp_path):

@@ -52,6 +52,15 @@ def test_insert_new_adds_no_row_twice(spark, tmp_path):
     assert ids(table.read()) == list(range(18))
 
 
+def test_a_partition_of_many_appends_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("gaugeworks.sources.outputs.FOLDERS_PER_PARTITION", 3)
+    table = numbers(spark, tmp_path)
+    for number in range(5):
+        table.append(spark.range(number, number + 1))
+    assert ids(table.read()) == list(range(5))
+    assert len(table.folders()) == 2
+
+
 def test_a_second_writer_is_turned_away(spark, tmp_path):
     first, second = numbers(spark, tmp_path), numbers(spark, tmp_path)
     first.replace(spark.range(1))

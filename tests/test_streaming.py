@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeworks.model import SERIES
 from gaugeworks.operators.exposition import read_current_lines
-from gaugeworks.operators.records import unpack_records
+from gaugeworks.operators.records import decode_records
 from gaugeworks.plans import streams
 from gaugeworks.streaming import converter, exporter, record_monitors, restarts, sample_monitors
 from gaugeworks.streaming.service import StreamSettings, stop_after_batch
@@ -89,12 +89,12 @@ def test_monitor(spark, odd_dir, folders, run_roughly, name):
 def test_converter(spark, odd_dir, converting, run_roughly, caplog):
     with caplog.at_level(logging.WARNING):
         run_roughly("raw_messages", lambda: converter.start_converter(spark, converting))
-    published = unpack_records(converter.read_published(spark, converting))
+    published = decode_records(converter.read_published(spark, converting))
     expected = stated_result("backfill_metrics_table", odd_dir).select(PUBLISHED)
     assert_same_rows(published.select(PUBLISHED), expected)
     rejected = converter.read_rejected(spark, converting).drop("payload", "run")
     assert_same_rows(rejected, stated_result("quarantine_messages", odd_dir))
-    reasons = {r.context["error"] for r in caplog.records if r.message == "messages rejected"}
+    reasons = {r.context["error"] for r in caplog.records if "messages rejected" in r.message}
     assert reasons >= {"undecodable", "invalid_json", "bad_envelope", "parse_error", "no_match"}
 
 
@@ -210,7 +210,7 @@ def test_a_converter_keeps_its_rules_until_it_is_restarted(spark, converting, tm
         query = converter.start_converter(spark, settings)
         rules.write_text("farm_rules: [{pattern: north, farm: too-late}]")
         query.awaitTermination()
-    published = unpack_records(converter.read_published(spark, settings))
+    published = decode_records(converter.read_published(spark, settings))
     assert rows_of(published.select("farm")) == [("new",), ("old",)]
 
 
@@ -240,7 +240,7 @@ def test_a_roll_out_resumes_and_never_applies_rules_backwards(
         (45, 4, "second"),
         (50, 4, "second"),
     ]
-    assert "rule file missing" in caplog.messages
+    assert "rule file missing" in caplog.text
 
 
 def test_a_roll_out_of_the_sample_files_matches_brute_force(spark, data_root):
