@@ -1,8 +1,9 @@
 """Templates of the lines that gave no record, as drafts for new line classes.
 
 Times, numbers and quoted names are fields from the start. Further fields are learned: a word is a
-field if its *slot* is seen with several different words. Lines share a slot if they have the same
-tag and length, and the same words on both sides of that position.
+field if its *slot* is seen with several different words. A slot is a line's tag, in any case,
+together with the words on both sides. Last, a stretch of words that repeats is folded into one
+block, so that lines which differ only in their number of blocks share a template.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,9 @@ from gaugeworks.session import checkpoint
 
 MIN_FIELD_VARIANTS = 3
 
+# A longer stretch isn't folded; it stays in the template as often as it occurs.
+MAX_BLOCK_WORDS = 40
+
 _TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 # Each kind of field: its mark in a template, and the text that it stands for.
@@ -23,14 +27,17 @@ _WORD = "<word>"
 # A "<" in a line is written like this, so that no line can imitate a mark.
 _LESS_THAN = "<lt>"
 
-_SLOT = ("tag", "length", "position", "left", "right")
+_REPEATED_WORDS = rf"((?: [^ ]++){{2,{MAX_BLOCK_WORDS}}}?)(?:\1(?![^ ]))++"
+_BLOCK_START, _BLOCK_END = "<repeat>", "</repeat>"
+
+_SLOT = ("tag", "left", "right")
 
 
 def mine_line_templates(converted: DataFrame, min_variants: int = MIN_FIELD_VARIANTS) -> DataFrame:
     """Return one row per template; every unparsed line belongs to exactly one.
 
     ``pattern`` is a regular expression, with a group per field, that matches the whole of each of
-    the template's lines. It can serve as the ``head`` of a new line class.
+    the template's lines. It is a draft of the ``head`` and ``block`` of a new line class.
     """
     lines = checkpoint(
         unparsed_lines(converted)
@@ -50,7 +57,7 @@ def mine_line_templates(converted: DataFrame, min_variants: int = MIN_FIELD_VARI
     outcomes = F.array_distinct(F.flatten(F.collect_set(F.sort_array("outcomes"))))
     return (
         lines.join(_field_positions(lines, min_variants), "message_id", "left")
-        .withColumn("template", F.array_join(generalised, " "))
+        .withColumn("template", _fold_repeats(F.array_join(generalised, " ")))
         .groupBy("template")
         .agg(
             _as_pattern(template).alias("pattern"),
@@ -87,8 +94,7 @@ def _field_positions(lines: DataFrame, min_variants: int) -> DataFrame:
 
     placed = lines.select(
         "message_id",
-        F.get(words, tag_position).alias("tag"),
-        F.size(words).alias("length"),
+        F.upper(F.get(words, tag_position)).alias("tag"),
         F.inline(F.transform(words, in_slot)),
     ).where("may_vary")
     varying = (
@@ -103,9 +109,14 @@ def _field_positions(lines: DataFrame, min_variants: int) -> DataFrame:
     )
 
 
+def _fold_repeats(template: Column) -> Column:
+    return F.regexp_replace(template, _REPEATED_WORDS, f"{_BLOCK_START}$1{_BLOCK_END}")
+
+
 def _as_pattern(template: Column) -> Column:
     pattern = F.regexp_replace(template, r"[\\^$.|?*+()\[\]{}]", r"\\$0")
     groups = {mark: f"({text})" for mark, text in {**_KNOWN_FIELDS, _WORD: r"\S+"}.items()}
-    for mark, text in {" ": r"\s+", **groups, _LESS_THAN: "<"}.items():
+    marks = {" ": r"\s+", **groups, _BLOCK_START: "(?:", _BLOCK_END: ")+", _LESS_THAN: "<"}
+    for mark, text in marks.items():
         pattern = F.replace(pattern, F.lit(mark), F.lit(text))
     return pattern

@@ -22,6 +22,11 @@ def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.repeated_deliveries(tables.stored(spark, data_dir, "raw_messages"))
 
 
+def shipper_file_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes of each host's log files that were lost on the way, and the lines sent twice."""
+    return delivery.shipper_file_gaps(tables.raw_messages(spark, data_dir))
+
+
 def conflicting_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where samples of one series and time disagree, as when machines share a host name."""
     return delivery.conflicting_samples(tables.metric_history(spark, data_dir))

@@ -1,0 +1,16 @@
+-- uses: message_documents
+WITH lines AS (
+    SELECT document ->> '$.host.name' AS host, document ->> '$.log.file.path' AS log_path,
+        try_cast(document ->> '$.log.offset' AS BIGINT) AS start, count(*) AS deliveries,
+        max(strlen(document ->> '$.message')) + 1 AS bytes
+    FROM message_documents
+    WHERE json_type(document, ['$.host.name', '$.log.file.path', '$.message'])
+            = ['VARCHAR', 'VARCHAR', 'VARCHAR']
+        AND json_type(document, '$.log.offset') IN ('BIGINT', 'UBIGINT')
+    GROUP BY ALL
+)
+SELECT host, log_path, count(*) AS lines, sum(deliveries - 1)::BIGINT AS resent_lines,
+    min(start) AS first_offset, max(start + bytes) AS end_offset,
+    greatest(end_offset - first_offset - sum(bytes), 0)::BIGINT AS missing_bytes
+FROM lines WHERE start IS NOT NULL
+GROUP BY host, log_path

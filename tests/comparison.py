@@ -25,7 +25,7 @@ def stated_result(name: str, data_dir: Path) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Return rows as sorted tuples, with times in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _table(result)
     exact_first = sorted(range(table.num_columns), key=lambda n: table[n].type == pa.float64())
 
     def order(row: tuple) -> list:
@@ -34,16 +34,20 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=order)
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Check columns and rows; numbers may differ by what another order of summing would give."""
-    names = expected.columns if isinstance(expected, DataFrame) else expected.column_names
-    assert actual.columns == names
+    actual, expected = _table(actual), _table(expected)
+    assert actual.column_names == expected.column_names
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual_rows, expected_rows):
         assert got == wanted or all(map(_agree, got, wanted)), f"{got} is not {wanted}"
     assert len(actual_rows) == len(expected_rows)
 
 
+def _table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _agree(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)

@@ -107,7 +107,8 @@ def _message(chance: random.Random) -> bytes | None:
         text = text[:place] + chance.choice(DAMAGE) + text[place + chance.choice([0, 0, 1, 2]) :]
     host, path = chance.choice(HOSTS), chance.choice(["/a-b/c-d-e.log", "x-y", "-", "/a-b/c", ""])
     flat = {"hostname": host, "log_path": path}
-    nested = {"host": _scramble(chance, {"name": host}, 0.05), "log": {"file": {"path": path}}}
+    log = _scramble(chance, {"file": {"path": path}, "offset": 150 * chance.randrange(90)}, 0.03)
+    nested = {"host": _scramble(chance, {"name": host}, 0.05), "log": log}
     layout = chance.choice([flat, nested, {**flat, **nested, "host.name": "dotted"}])
     keys = _scramble(chance, {"message": text, **layout}, 0.05)
     payload = _spoil(chance, json.dumps(keys, ensure_ascii=chance.random() < 0.5))

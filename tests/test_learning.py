@@ -206,6 +206,14 @@ def test_templates_learn_which_words_vary(spark):
     ]
 
 
+def test_templates_fold_repeated_blocks(spark):
+    bodies = [" ".join(f"| queue {name}: 1 deep" for name in names) for names in ("ab", "cdefg")]
+    found = mine_line_templates(converted(spark, [line("QUEUES", body) for body in bodies]))
+    assert rows_of(found.select("template", "messages")) == [
+        ("[QUEUES] [<time>]<repeat> | queue <word> <number> deep</repeat>", 2)
+    ]
+
+
 def test_draft_patterns_cover_all_unparsed_lines(spark, odd_dir):
     messages = convert(tables.raw_messages(spark, str(odd_dir)))
     lines = [row.message for row in unparsed_lines(messages).collect()]

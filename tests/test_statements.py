@@ -1,5 +1,6 @@
 """Every query that SQL can state returns what its statement does, on ordinary and odd tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,29 +17,35 @@ STATED = [name for name in QUERIES if has_statement(name)]
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> Path:
-    folder = tmp_path_factory.mktemp("empty")
+def data_dirs(data_root, odd_dir, tmp_path_factory) -> dict[str, Path]:
+    empty_dir = tmp_path_factory.mktemp("empty")
     for table in SCHEMAS:
-        pq.write_table(arrow_table(table, []), folder / f"{table}.parquet")
-    return folder
+        pq.write_table(arrow_table(table, []), empty_dir / f"{table}.parquet")
+    return {"sample": data_root / "sf0.01", "odd": odd_dir, "empty": empty_dir}
 
 
-def check_against_statement(spark, name: str, data_dir: Path) -> None:
-    expected = stated_result(name, data_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, str(data_dir)), expected)
+@pytest.fixture(scope="module")
+def results(spark, data_dirs, request):
+    """Run the selected queries a few at a time; on small tables one alone leaves the cores idle."""
 
+    def run(name: str, data: str):
+        return QUERIES[name](spark, str(data_dirs[data])).toArrow()
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, data_root, name):
-    check_against_statement(spark, name, data_root / "sf0.01")
+    selected = [i.callspec.params for i in request.session.items if i.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_odd_tables(spark, odd_dir, name):
-    check_against_statement(spark, name, odd_dir)
+@pytest.mark.parametrize("data", ["sample", "odd"])
+def test_query_agrees_with_its_statement(results, data_dirs, name, data):
+    expected = stated_result(name, data_dirs[data])
+    assert expected.num_rows > 0
+    assert_same_rows(results[name, data].result(), expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, str(empty_dir)).collect() == []
+@pytest.mark.parametrize("data", ["empty"])
+def test_empty_tables_give_no_rows(results, name, data):
+    assert results[name, data].result().num_rows == 0
