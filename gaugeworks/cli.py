@@ -18,6 +18,7 @@ from gaugeworks.model import GAUGE_LIFETIME_SECONDS
 from gaugeworks.operators.farms import FarmRules
 from gaugeworks.session import session_builder
 from gaugeworks.sources import tables
+from gaugeworks.sources.outputs import current_folders, stale_folders
 from gaugeworks.sources.rule_files import read_rules
 from gaugeworks.sources.topics import KAFKA_SCHEME
 from gaugeworks.streaming import record_monitors, restarts, sample_monitors
@@ -90,6 +91,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(_rollup, "history", "output")
     command(_relabel, "history", "output", "rules")
     command(_export_history, "history", "output")
+    listing = command(_folders, "table")
+    listing.add_argument("--stale", action="store_true", help="list those it no longer needs")
     query = command(_query, "data")
     query.add_argument("name", choices=sorted(plans.catalogue()), metavar="NAME")
     query.add_argument("--output", help="a folder that doesn't exist yet")
@@ -171,6 +174,12 @@ def _export_history(spark: SparkSession, args: Arguments) -> None:
     archive.export_exposition(_history(spark, args), args.output)
 
 
+def _folders(spark: SparkSession, args: Arguments) -> None:
+    """List the folders that hold a written table or exposition."""
+    for folder in (stale_folders if args.stale else current_folders)(spark, args.table):
+        print(folder)
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query, and write its result as Parquet or show its first rows."""
     result = plans.catalogue()[args.name](spark, args.data)

@@ -1,6 +1,7 @@
-"""Regular expressions whose groups are all read in one pass over the text."""
+"""Text expressions: lower case, and patterns whose groups are all read in one pass."""
 
 import re
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +12,16 @@ FLAGS = "(?Ud)"
 _ESCAPE_CLASS_OR_GROUP = re.compile(r"\\.|\[(?:\\.|[^\]\\])*\]|\((?!\?(?!<[A-Za-z]))")
 
 
+def lower_case(text: Column) -> Column:
+    """Return text in lower case.
+
+    Spark's ``lower`` spends seconds building Unicode tables the first time that an executor calls
+    it, so ASCII text goes another way.
+    """
+    ascii_lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), ascii_lower).otherwise(F.lower(text))
+
+
 def group_count(pattern: str) -> int:
     """Count the capturing groups of a pattern."""
     return _ESCAPE_CLASS_OR_GROUP.findall(pattern).count("(")

@@ -12,6 +12,7 @@ from gaugeworks.operators import conversion
 from gaugeworks.operators.farms import FarmRules
 from gaugeworks.operators.line_classes import BUILT_IN_CLASSES, LineClass
 from gaugeworks.operators.records import record_json, upgrade_legacy
+from gaugeworks.session import setting
 from gaugeworks.sources.outputs import VersionedTable
 
 METRICS_SCHEMA = (
@@ -36,7 +37,7 @@ class MetricsBackfill:
         fields = {field.name: field for field in (*self._metrics, *self._rejects)}
         kind = F.when(F.col("outcome") == conversion.OK, "metrics").otherwise("rejects")
         schema = StructType(list(fields.values())).toDDL()
-        self._table = VersionedTable(spark, path, schema, partition_by=kind, cluster_by=None)
+        self._table = VersionedTable(spark, path, schema, partition_by=kind, rebalance=False)
 
     def run(
         self,
@@ -47,7 +48,9 @@ class MetricsBackfill:
         """Convert a dump and make the result the content of both tables."""
         converted = conversion.with_diagnosis(rules.tag(conversion.convert(messages, classes)))
         timed = converted.withColumn("event_ts", parse_sample_time(F.col("sample_time")))
-        self._table.replace(conversion.gauge_rows(timed, keep_rejected=True))
+        # With an open file for each table, a task needn't sort its rows before it writes them.
+        with setting(messages.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "3"):
+            self._table.replace(conversion.gauge_rows(timed, keep_rejected=True))
 
     def metrics(self) -> DataFrame:
         """Read the long-format table: one row per value, traceable by ``message_id``."""

@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.text import lower_case
 from gaugeworks.model import FALLBACK_FARM
 from gaugeworks.operators.conversion import OK
 from gaugeworks.operators.joins import salted_join
@@ -122,7 +123,7 @@ def _hosts_with_roles(history: DataFrame) -> DataFrame:
 
 def _name_clues(host: Column) -> Column:
     """Return a name's runs of parts from left to right, then its words, then one clue all share."""
-    name = F.translate(F.lower(host), "_", "-")
+    name = F.translate(lower_case(host), "_", "-")
     parts = F.split(name, "[-.]")
 
     def runs_from(_part: Column, start: Column) -> Column:

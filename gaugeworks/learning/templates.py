@@ -9,6 +9,7 @@ block, so that lines which differ only in their number of blocks share a templat
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeworks.functions.text import lower_case
 from gaugeworks.operators.conversion import unparsed_lines
 from gaugeworks.operators.joins import salted_join
 from gaugeworks.session import checkpoint
@@ -49,15 +50,10 @@ def mine_line_templates(converted: DataFrame, min_variants: int = MIN_FIELD_VARI
         )
         .select(F.split("masked", " ").alias("words"), "messages", "outcomes", "example.*")
     )
-    fields = F.coalesce("field_positions", F.array())
-    generalised = F.transform(
-        "words", lambda word, at: F.when(F.array_contains(fields, at), _WORD).otherwise(word)
-    )
     template, example = F.col("template"), F.min(F.struct("message_id", "message"))
     outcomes = F.array_distinct(F.flatten(F.collect_set(F.sort_array("outcomes"))))
     return (
-        lines.join(_field_positions(lines, min_variants), "message_id", "left")
-        .withColumn("template", _fold_repeats(F.array_join(generalised, " ")))
+        lines.join(_templates(lines, min_variants), "message_id")
         .groupBy("template")
         .agg(
             _as_pattern(template).alias("pattern"),
@@ -78,8 +74,26 @@ def _masked(message: Column) -> Column:
     return F.regexp_replace(text, r"(?U)\s+", " ")
 
 
-def _field_positions(lines: DataFrame, min_variants: int) -> DataFrame:
-    """Return for each distinct line, by ``message_id``, the positions of its words that vary."""
+def _templates(lines: DataFrame, min_variants: int) -> DataFrame:
+    """Return the ``template`` of each distinct line, by ``message_id``."""
+    placed = _words_in_slots(lines)
+    varying = (
+        placed.where("may_vary")
+        .groupBy(*_SLOT)
+        .agg(F.count_distinct("word").alias("variants"))
+        .where(F.col("variants") >= min_variants)
+    )
+    word = F.when(F.col("may_vary") & F.isnotnull("variants"), _WORD).otherwise(F.col("word"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", word.alias("word"))))["word"]
+    return (
+        salted_join(placed, varying, _SLOT, ["message_id"], "left")
+        .groupBy("message_id")
+        .agg(_fold_repeats(F.array_join(in_order, " ")).alias("template"))
+    )
+
+
+def _words_in_slots(lines: DataFrame) -> DataFrame:
+    """Return a row per word with its slot. Tags and times never become fields."""
     words = F.col("words")
     tag_position = F.when(F.get(words, 0) == "", 1).otherwise(0)
 
@@ -92,21 +106,8 @@ def _field_positions(lines: DataFrame, min_variants: int) -> DataFrame:
             ((position > tag_position) & (word != "") & ~word.contains("<time>")).alias("may_vary"),
         )
 
-    placed = lines.select(
-        "message_id",
-        F.upper(F.get(words, tag_position)).alias("tag"),
-        F.inline(F.transform(words, in_slot)),
-    ).where("may_vary")
-    varying = (
-        placed.groupBy(*_SLOT)
-        .agg(F.count_distinct("word").alias("variants"))
-        .where(F.col("variants") >= min_variants)
-    )
-    return (
-        salted_join(placed, varying, _SLOT, ["message_id"], "left_semi")
-        .groupBy("message_id")
-        .agg(F.collect_list("position").alias("field_positions"))
-    )
+    tagged = lines.withColumn("tag", lower_case(F.get(words, tag_position)))
+    return tagged.select("message_id", "tag", F.inline(F.transform(words, in_slot)))
 
 
 def _fold_repeats(template: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugeworks.functions.patterns import capture, capture_all, capture_first, group_count, matched
+from gaugeworks.functions.text import capture, capture_all, capture_first, group_count, matched
 from gaugeworks.operators.envelopes import open_envelopes
 from gaugeworks.operators.farms import FarmRules
 from gaugeworks.operators.line_classes import BUILT_IN_CLASSES, LineClass
@@ -103,40 +103,40 @@ def unparsed_lines(converted: DataFrame) -> DataFrame:
 
 
 def _read_lines(envelopes: DataFrame, classes: tuple[LineClass, ...]) -> DataFrame:
-    head, gauges, outcome = _line_expressions(classes)
-    is_ok = F.col("_outcome") == OK
-    line = F.struct(
-        F.col("_outcome").alias("outcome"),
-        F.when(is_ok, F.lower("message_class")).alias("family"),
-        F.when(is_ok, F.get("_head", 1)).alias("sample_time"),
-        F.when(is_ok, F.col("_gauges")).alias("gauges"),
-        F.when(is_ok, F.size("_gauges")).otherwise(0).alias("record_count"),
-    )
-    read = (
-        envelopes.withColumn("_head", head)
-        .withColumn("_gauges", gauges)
-        .withColumn("_outcome", outcome)
-    )
+    head, gauges, line = _line_expressions(classes)
+    read = envelopes.withColumn("_head", head).withColumn("_gauges", gauges)
     kept = [name for name in envelopes.columns if name != "fault"]
     return computed_once(read, "_line", line).select(*kept, "_line.*")
 
 
 @cache
 def _line_expressions(classes: tuple[LineClass, ...]) -> tuple[Column, Column, Column]:
-    """Return the expressions for ``_head``, ``_gauges`` and ``_outcome``, each using the last."""
+    """Return the expressions for ``_head``, ``_gauges`` and ``_line``, each using those before."""
     head, gauges = F.col("_head"), F.col("_gauges")
     missed = _by_class((c, F.lit("parse_error" if c.block else "no_match")) for c in classes)
-    outcome = (
+    failure = (
         F.when(F.isnotnull("fault"), F.col("fault"))
         .when(~matched(head), F.coalesce(missed, F.lit("unknown_class")))
-        .when(F.exists(gauges["reading"], lambda reading: reading.isNull()), "parse_error")
-        .when(F.size(gauges) > 0, OK)
-        .otherwise("no_records")
+        .when(F.size(gauges) == 0, "no_records")
+        .otherwise("parse_error")
     )
+    results = {
+        "family": _by_class((c, F.lit(c.tag.lower())) for c in classes),
+        "sample_time": F.get(head, 1),
+        "gauges": gauges,
+    }
+
+    def line(outcome: Column, record_count: Column, values: dict[str, Column]) -> Column:
+        fields = [values.get(name, F.lit(None)).alias(name) for name in results]
+        return F.struct(outcome.alias("outcome"), *fields, record_count.alias("record_count"))
+
+    is_ok = (F.size(gauges) > 0) & F.forall(gauges["reading"], F.isnotnull)
     return (
         _by_class((c, _head_of(c)) for c in classes),
         F.when(matched(head), _by_class((c, _gauges_of(c)) for c in classes)),
-        outcome,
+        F.when(is_ok, line(F.lit(OK), F.size(gauges), results)).otherwise(
+            line(failure, F.lit(0), {})
+        ),
     )
 
 

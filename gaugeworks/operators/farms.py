@@ -98,8 +98,8 @@ def matching_patterns(hosts: DataFrame, rules: DataFrame, scope: Sequence[str] =
     host = F.col("host")
 
     def pieces_of(length: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(host) - length + 1, F.lit(1)))
-        return F.transform(starts, lambda start: host.substr(start, length))
+        """A lookahead finds overlapping pieces; none may start inside a surrogate pair."""
+        return F.regexp_extract_all(host, F.concat(F.lit(r"(?=(\P{Cs}{"), length, F.lit("}))")), 1)
 
     pieces = F.array_union(F.flatten(F.transform("_lengths", pieces_of)), F.lit([CATCH_ALL]))
     candidates = (

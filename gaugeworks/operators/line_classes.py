@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numbers import decimal_number, matched_number, signed_integer
+from gaugeworks.functions.text import lower_case
 from gaugeworks.model import ROLE_READINGS
 from gaugeworks.operators import line_formats as formats
 
@@ -55,7 +56,7 @@ def gauge(
 
 
 def _snake_case(title: Column) -> Column:
-    return F.replace(F.lower(title), F.lit(" "), F.lit("_"))
+    return F.replace(lower_case(title), F.lit(" "), F.lit("_"))
 
 
 def _coverage(counter: Column, *numbers: Column) -> Column:

@@ -3,6 +3,9 @@
 Every line reads ``[CLASS] [time] body``. The time is the first group of each class's pattern and
 is passed on unchecked. A group that allows zero digits lets a line match and then fail as a parse
 error, which tells a damaged number from a line of another shape.
+
+Possessive and atomic parts change no match. They keep one damaged line, say with a very long word
+or run of blanks, from holding up a task with backtracking.
 """
 
 # An event counter: rates over five seconds, a minute and an hour, and its total.
@@ -11,7 +14,7 @@ COVERAGE = rf"\[COVERAGE\] \[(.*?)\] (\S+){_RATE}{_RATE}{_RATE}\s+total: ([0-9]+
 COVERAGE_INTERVALS = ("info_5s", "info_1m", "info_1h", "total")
 
 # One fact on a member of a database cluster. Other titles than these hold no numbers.
-CLUSTER = r"\[CLUSTER\] \[(.*?)\] (.*): (.*)"
+CLUSTER = r"\[CLUSTER\] \[(?>(.*?)\] )(.*): (.*)"
 CLUSTER_NUMERIC_TITLES = (
     "Term",
     "Election timer",
@@ -25,7 +28,7 @@ CLUSTER_LOG_METRICS = ("lowest_log_index", "highest_log_index")
 # Timings, a block per operation, looked for after the usual length of tag and time.
 STOPWATCH = r"\[STOPWATCH\]\s*\[(.*?)\]"
 STOPWATCH_SKIP = 33
-_TIMING = r"([0-9]*.[0-9]*) msec"
+_TIMING = r"(?>([0-9]*.[0-9]*) msec)"
 STOPWATCH_BLOCK = (
     r"\|\s*Statistics for '(\S*)'\s*\|\s*Total samples: ([0-9]*)\s*"
     r"\|\s*Maximum: ([0-9]*) msec \s*\|\s*Minimum: ([0-9]*) msec\s*"
@@ -41,10 +44,12 @@ STOPWATCH_STATISTICS = (
     "long_term_average",
 )
 
-# Memory figures as name:number pairs, looked for after the usual length of tag and time.
+# Memory figures as name:number pairs, looked for after the usual length of tag and time. A name
+# doesn't start with a hyphen, and is tried only from the start of a word or the end of a pair.
 MEMORY = r"\[MEMORY\]\s*\[(.*?)\]"
 MEMORY_SKIP = 30
-MEMORY_BLOCK = r"([\p{L}\p{N}_][\p{L}\p{N}_-]*+):\s*([0-9]+)"
+_NAME_CHARACTER = r"[\p{L}\p{N}_-]"
+MEMORY_BLOCK = rf"(?:\G|(?<!{_NAME_CHARACTER}))-*+({_NAME_CHARACTER}++):\s*+([0-9]+)"
 
 # The role of a control daemon.
 NORTHD_STATUS = r"\[NORTHD_STATUS\] \[(.*?)\] Status: (\S+)"
@@ -52,17 +57,17 @@ NORTHD_STATUS = r"\[NORTHD_STATUS\] \[(.*?)\] Status: (\S+)"
 # Run counts, a block per node of the incremental engine.
 INC_ENGINE = r"\[INC_ENGINE\]\s*\[(.*?)\]"
 INC_ENGINE_BLOCK = (
-    r"\|\s*Node:\s*(\S*)\s*\|\s*-\s*recompute:\s*([0-9]*)\s*"
-    r"\|\s*-\s*compute:\s*([0-9]*)\s*\|\s*-\s*cancel:\s*([0-9]*)"
+    r"\|\s*Node:\s*+(\S*)\s*\|\s*-\s*recompute:\s*+([0-9]*)\s*"
+    r"\|\s*-\s*compute:\s*+([0-9]*)\s*\|\s*-\s*cancel:\s*+([0-9]*)"
 )
 INC_ENGINE_RUN_KINDS = ("recompute", "compute", "cancel")
 
 # The seven fields of the flow cache.
 LFLOW_CACHE = (
-    r"\[LFLOW_CACHE\]\s*\[(.*?)\]\s*\|\s*Enabled\s*:\s*(\S*)\s*"
-    r"\|\s*high-watermark\s*:\s*([0-9]*)\s*\|\s*total\s*:\s*([0-9]*)\s*"
-    r"\|\s*cache-expr\s*:\s*([0-9]*)\s*\|\s*cache-matches\s*:\s*([0-9]*)\s*"
-    r"\|\s*trim count\s*:\s*([0-9]*)\s*\|\s*Mem usage \(KB\)\s*:\s*([0-9]*)"
+    r"\[LFLOW_CACHE\]\s*\[(.*?)\]\s*\|\s*Enabled\s*:\s*+(\S*)\s*"
+    r"\|\s*high-watermark\s*:\s*+([0-9]*)\s*\|\s*total\s*:\s*+([0-9]*)\s*"
+    r"\|\s*cache-expr\s*:\s*+([0-9]*)\s*\|\s*cache-matches\s*:\s*+([0-9]*)\s*"
+    r"\|\s*trim count\s*:\s*+([0-9]*)\s*\|\s*Mem usage \(KB\)\s*:\s*+([0-9]*)"
 )
 LFLOW_CACHE_METRICS = (
     "enable",
@@ -75,10 +80,10 @@ LFLOW_CACHE_METRICS = (
 )
 
 # The tracked connections of one protocol.
-DPCTL_CT_STATS = r"\[DPCTL_CT_STATS\]\s*\[(.*?)\]\s*(\S*):\s*([0-9]*)"
+DPCTL_CT_STATS = r"\[DPCTL_CT_STATS\]\s*\[(.*?)\]\s*+(\S*):\s*+([0-9]*)"
 
 # One fact on a MAC table. The static title really ends in a blank.
-FDB_STATS = r"\[FDB_STATS\]\s*\[(.*?)\]\s*(.*):\s*(\S*)"
+FDB_STATS = r"\[FDB_STATS\]\s*\[(.*?)\]\s*+(.*):\s*+(\S*)"
 FDB_OCCUPANCY_TITLE = "Current/maximum MAC entries in the table"
 FDB_OCCUPANCY_VALUE = r"\A([0-9]+)/([0-9]+)"
 FDB_OCCUPANCY_METRICS = ("current_mac_entries", "maximum_mac_entries")
@@ -88,12 +93,12 @@ FDB_EVENT_PREFIX = "Total number of "
 FDB_EVENT_TITLE = rf"(?s)\A{FDB_EVENT_PREFIX}(.* MAC entries)"
 
 # Any other named count.
-OTHER_COUNT = r"\[OTHER_COUNT\]\s*\[(.*?)\]\s*\[(\S*?)\]\s*([0-9]*)"
+OTHER_COUNT = r"\[OTHER_COUNT\]\s*\[(.*?)\]\s*\[(\S*?)\]\s*+([0-9]*)"
 
 # Switch ports, a block each. A counter that the switch doesn't keep is printed as "?".
 OFCTL_DUMP_PORTS = r"\[OFCTL_DUMP_PORTS\] \[(.*?)\]"
 PORT_BLOCK = (
-    r"port\s*(\S*):\s*"
+    r"port\s*+(\S*):\s*"
     r"rx pkts=(\S*), bytes=(\S*), drop=(\S*), errs=(\S*), frame=(\S*), over=(\S*), crc=(\S*)\s*"
     r"\|\s*tx pkts=(\S*), bytes=(\S*), drop=(\S*), errs=(\S*), coll=(\S*)"
 )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gaugeworks.functions.clock import parse_sample_time
 from gaugeworks.functions.json_values import Json
-from gaugeworks.functions.patterns import capture, matched
+from gaugeworks.functions.text import capture, matched
 from gaugeworks.model import LABELS, SERIES, wire_name
 from gaugeworks.operators.line_formats import COVERAGE_INTERVALS
 from gaugeworks.operators.parsing import computed_once, with_json
@@ -50,7 +50,8 @@ def record_opening() -> Column:
         F.col("sample_time").alias("time"),
         F.struct(*_MESSAGE_LABELS).alias("labels"),
     )
-    return F.rtrim(F.to_json(shared, {"ignoreNullFields": "false"}), F.lit("}"))
+    closed = F.to_json(shared, {"ignoreNullFields": "false"})
+    return F.left(closed, F.length(closed) - len("}}"))
 
 
 def record_json(opening: Column | None = None) -> Column:

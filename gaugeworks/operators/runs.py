@@ -64,26 +64,23 @@ def _merge_neighbours(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
             "previous_state": previous_state.otherwise(F.col("previous_state")),
             "previous_ts": F.coalesce("previous_ts", F.lag("last_ts").over(in_time)),
             "next_ts": F.coalesce("next_ts", F.lead("first_ts").over(in_time)),
-            "_place": F.row_number().over(in_time),
+            "_points_before": F.sum("points").over(so_far) - F.col("points"),
         }
     )
     opens_run = F.isnull("previous_ts") | ~F.col("state").eqNullSafe(F.col("previous_state"))
-    numbered = linked.withColumn("_run", F.max(F.when(opens_run, F.col("_place"))).over(so_far))
-    place_in_run = F.col("_place") - F.col("_run")
-
-    def of_first(name: str) -> Column:
-        return F.max(F.when(place_in_run == 0, F.col(name))).alias(name)
-
-    opening = F.collect_list(F.when(place_in_run < OPENING_POINTS, F.col("opening_times")))
-    merged = numbered.groupBy(*keys, "_run", "state").agg(
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
-        F.sum("points").alias("points"),
-        of_first("first_sample_id"),
-        F.slice(F.sort_array(F.flatten(opening)), 1, OPENING_POINTS).alias("opening_times"),
-        F.max("peak_reading").alias("peak_reading"),
-        of_first("previous_state"),
-        of_first("previous_ts"),
-        F.max_by("next_ts", "_place").alias("next_ts"),
+    start = ("first_ts", "first_sample_id", "previous_state", "previous_ts")
+    opener = F.last(F.when(opens_run, F.struct(*start, "_points_before")), ignorenulls=True)
+    offset = (F.col("_points_before") - F.col("_opener._points_before")).try_cast("int")
+    opening = [F.max(F.get("opening_times", place - offset)) for place in range(OPENING_POINTS)]
+    opening_count = F.least(F.sum("points"), F.lit(OPENING_POINTS)).cast("int")
+    return (
+        linked.withColumn("_opener", opener.over(so_far))
+        .groupBy(*keys, "state", *(F.col("_opener")[name].alias(name) for name in start))
+        .agg(
+            F.max("last_ts").alias("last_ts"),
+            F.sum("points").alias("points"),
+            F.slice(F.array(opening), 1, opening_count).alias("opening_times"),
+            F.max("peak_reading").alias("peak_reading"),
+            F.max_by("next_ts", "last_ts").alias("next_ts"),
+        )
     )
-    return merged.drop("_run")

@@ -1,10 +1,13 @@
 -- uses: points
 WITH RECURSIVE loads AS (
-    SELECT farm, host, time_bucket(INTERVAL 5 MINUTE, event_ts, 'UTC') AS window_start, avg(reading) AS load
-    FROM points WHERE family = 'coverage' AND interval_label = 'info_1m' AND host IS NOT NULL GROUP BY ALL
+    SELECT farm, host, time_bucket(INTERVAL 5 MINUTE, event_ts, 'UTC') AS window_start,
+        avg(reading) AS load
+    FROM points WHERE family = 'coverage' AND interval_label = 'info_1m' AND host IS NOT NULL
+        GROUP BY ALL
 ), links AS (
     SELECT a.farm, a.host, b.host AS partner
-    FROM loads a JOIN loads b ON a.farm IS NOT DISTINCT FROM b.farm AND a.window_start = b.window_start
+    FROM loads a JOIN loads b ON a.farm IS NOT DISTINCT FROM b.farm
+        AND a.window_start = b.window_start
     GROUP BY a.farm, a.host, b.host
     HAVING count(*) >= 12 AND min(a.load) < max(a.load) AND min(b.load) < max(b.load)
         AND corr(a.load, b.load) >= 0.8

@@ -4,5 +4,6 @@ SELECT family, host, component, farm, metric, interval_label, info, port, event_
     reading < lag(reading) OVER series AS was_reset,
     CASE WHEN was_reset THEN reading ELSE reading - lag(reading) OVER series END AS increase
 FROM points WHERE reading >= 0
-WINDOW series AS (PARTITION BY family, host, component, farm, metric, interval_label, info, port ORDER BY event_ts)
+WINDOW series AS (PARTITION BY family, host, component, farm, metric, interval_label, info, port
+    ORDER BY event_ts)
 QUALIFY elapsed_seconds IS NOT NULL

@@ -2,7 +2,8 @@
 WITH judged AS (
     SELECT record_id,
         CASE WHEN json_type(document) IS DISTINCT FROM 'OBJECT' THEN 'invalid_json'
-            WHEN json_exists(document, '$.command') AND NOT json_exists(document, '$.name') THEN 'legacy'
+            WHEN json_exists(document, '$.command') AND NOT json_exists(document, '$.name')
+                THEN 'legacy'
             WHEN json_type(document, '$.name') = 'VARCHAR'
                 AND regexp_full_match(document ->> '$.name', '[A-Za-z_][A-Za-z0-9_]*')
                 AND (document ->> '$.type') = 'gauge'

@@ -11,6 +11,8 @@ WITH reports AS (
     FROM reports WHERE x + y + kb IS NOT NULL GROUP BY farm
 )
 SELECT farm, reports,
-    CASE WHEN xy * xy < 0.9999 * xx * yy THEN (xk * yy - yk * xy) / (xx * yy - xy * xy) END AS kb_per_expr,
-    CASE WHEN xy * xy < 0.9999 * xx * yy THEN (yk * xx - xk * xy) / (xx * yy - xy * xy) END AS kb_per_match
+    CASE WHEN xy * xy < 0.9999 * xx * yy
+        THEN (xk * yy - yk * xy) / (xx * yy - xy * xy) END AS kb_per_expr,
+    CASE WHEN xy * xy < 0.9999 * xx * yy
+        THEN (yk * xx - xk * xy) / (xx * yy - xy * xy) END AS kb_per_match
 FROM sums

@@ -7,5 +7,6 @@ WITH observed AS (
     FROM observed
 )
 SELECT host, farm, min(event_ts) AS valid_from,
-    lead(min(event_ts)) OVER (PARTITION BY host ORDER BY min(event_ts)) AS valid_to, count(*) AS observations
+    lead(min(event_ts)) OVER (PARTITION BY host ORDER BY min(event_ts)) AS valid_to,
+        count(*) AS observations
 FROM numbered GROUP BY host, farm, run

@@ -1,6 +1,7 @@
 WITH counted AS (
     SELECT family, label_name, value, count(*) AS series
-    FROM (SELECT DISTINCT family, host, component, farm, metric, interval_label, info, port FROM metric_history)
+    FROM (SELECT DISTINCT family, host, component, farm, metric, interval_label, info, port
+        FROM metric_history)
     UNPIVOT (value FOR label_name IN (host, component, farm, metric, interval_label, info, port))
     GROUP BY ALL
 )

@@ -1,5 +1,6 @@
 -- uses: valid_records
-SELECT family, host, component, farm, metric, interval_label, info, port, record_id, sample_time, reading,
+SELECT family, host, component, farm, metric, interval_label, info, port, record_id, sample_time,
+    reading,
     arrived_at AS updated_at, count(*) OVER series AS updates,
     arrived_at < (SELECT max(arrived_at) - INTERVAL 60 SECOND FROM metric_records) AS expired
 FROM valid_records

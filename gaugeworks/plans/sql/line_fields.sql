@@ -59,7 +59,8 @@ FROM (
 )
 UNION ALL
 SELECT message_id, g.time, [[NULL, NULL, NULL, NULL,
-    CASE g.word WHEN 'active' THEN '1' WHEN 'standby' THEN '0.5' WHEN 'paused' THEN '-1' ELSE '0' END]]
+    CASE g.word WHEN 'active' THEN '1' WHEN 'standby' THEN '0.5' WHEN 'paused' THEN '-1'
+        ELSE '0' END]]
 FROM (
     SELECT message_id, regexp_extract_all(message, replace(replace(
         '^\[NORTHD_STATUS\] \[(.*?)\] Status: (\S+)',
@@ -73,7 +74,8 @@ SELECT message_id, sample_time, flatten([
      [b.name, NULL, 'cancel', NULL, b.cancel]] FOR b IN blocks])
 FROM (
     SELECT message_id,
-        regexp_extract_all(message, '\[INC_ENGINE\][\t-\r\x{85}\pZ]*\[(.*?)\]', 1)[1] AS sample_time,
+        regexp_extract_all(message, '\[INC_ENGINE\][\t-\r\x{85}\pZ]*\[(.*?)\]', 1)[1]
+            AS sample_time,
         regexp_extract_all(message, replace(replace(
         '\|~Node:~(\S*)~\|~-~recompute:~(\d*)~\|~-~compute:~(\d*)~\|~-~cancel:~(\d*)',
         '~', '[\t-\r\x{85}\pZ]*'), '\S', '[^\t-\r\x{85}\pZ]'),
@@ -112,7 +114,8 @@ SELECT message_id, g.time,
         WHEN g.title = 'Current static MAC entries in the table '
         THEN [['static_mac_entries', NULL, NULL, NULL, regexp_extract(g.value, '^[+-]?\d+$')]]
         WHEN regexp_matches(g.title, '^Total number of .* MAC entries')
-        THEN [[replace(lower(regexp_extract(g.title, '^Total number of (.* MAC entries)', 1)), ' ', '_'),
+        THEN [[replace(lower(regexp_extract(g.title, '^Total number of (.* MAC entries)', 1)), ' ',
+            '_'),
                NULL, NULL, NULL, regexp_extract(g.value, '^[+-]?\d+$')]]
         WHEN starts_with(g.title, 'Total number of ') THEN [[NULL, NULL, NULL, NULL, NULL]]
         ELSE [] END
@@ -139,13 +142,15 @@ SELECT message_id, sample_time, flatten([
      ['rx_frame', NULL, NULL, b.port, b.rx_frame], ['rx_over', NULL, NULL, b.port, b.rx_over],
      ['rx_crc', NULL, NULL, b.port, b.rx_crc], ['tx_pkts', NULL, NULL, b.port, b.tx_pkts],
      ['tx_bytes', NULL, NULL, b.port, b.tx_bytes], ['tx_drop', NULL, NULL, b.port, b.tx_drop],
-     ['tx_errs', NULL, NULL, b.port, b.tx_errs], ['tx_coll', NULL, NULL, b.port, b.tx_coll]] FOR b IN blocks])
+     ['tx_errs', NULL, NULL, b.port, b.tx_errs],
+         ['tx_coll', NULL, NULL, b.port, b.tx_coll]] FOR b IN blocks])
 FROM (
     SELECT message_id,
         regexp_extract_all(message, '\[OFCTL_DUMP_PORTS\] \[(.*?)\]', 1)[1] AS sample_time,
         regexp_extract_all(message, replace(replace(
         'port~(\S*):~rx pkts=(\S*), bytes=(\S*), drop=(\S*), errs=(\S*), frame=(\S*), '
-        || 'over=(\S*), crc=(\S*)~\|~tx pkts=(\S*), bytes=(\S*), drop=(\S*), errs=(\S*), coll=(\S*)',
+        || 'over=(\S*), crc=(\S*)~'
+        || '\|~tx pkts=(\S*), bytes=(\S*), drop=(\S*), errs=(\S*), coll=(\S*)',
         '~', '[\t-\r\x{85}\pZ]*'), '\S', '[^\t-\r\x{85}\pZ]'),
         ['port', 'rx_pkts', 'rx_bytes', 'rx_drop', 'rx_errs', 'rx_frame', 'rx_over', 'rx_crc',
          'tx_pkts', 'tx_bytes', 'tx_drop', 'tx_errs', 'tx_coll']) AS blocks

@@ -1,7 +1,8 @@
 -- uses: points
 WITH timed AS (
     SELECT *, (epoch_us(event_ts) - min(epoch_us(event_ts)) OVER ()) / 3600e6 AS hours
-    FROM points WHERE family = 'memory' AND abs(epoch_us(event_ts) - epoch_us(arrived_at)) <= 86400e6
+    FROM points WHERE family = 'memory'
+        AND abs(epoch_us(event_ts) - epoch_us(arrived_at)) <= 86400e6
 )
 SELECT family, host, component, farm, metric, interval_label, info, port, count(*) AS points,
     arg_max(reading, event_ts) AS last_reading,

@@ -1,6 +1,7 @@
 -- uses: points
 WITH hours AS (
-    SELECT farm, metric, time_bucket(INTERVAL 1 HOUR, event_ts, 'UTC') AS hour_start, count(*) AS points,
+    SELECT farm, metric, time_bucket(INTERVAL 1 HOUR, event_ts, 'UTC') AS hour_start,
+        count(*) AS points,
         avg(reading) AS mean_p95, max(reading) AS max_p95,
         first(host ORDER BY reading DESC, host NULLS LAST) AS worst_host
     FROM points WHERE family = 'stopwatch' AND info = 'percentile_95th' GROUP BY ALL

@@ -1,7 +1,8 @@
 -- uses: points
 WITH latest AS (
     SELECT host, component, metric, farm, reading FROM points WHERE family = 'memory'
-    QUALIFY row_number() OVER (PARTITION BY host, component, metric ORDER BY event_ts DESC, sample_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY host, component, metric ORDER BY event_ts DESC,
+        sample_id DESC) = 1
 ), centred AS (
     SELECT *, count(*) OVER farm_metric AS peers, median(reading) OVER farm_metric AS peer_median
     FROM latest WINDOW farm_metric AS (PARTITION BY farm, metric)

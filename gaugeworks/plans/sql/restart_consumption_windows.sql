@@ -7,6 +7,7 @@ WITH timed AS (
     FROM raw_messages
 )
 SELECT message_id, run_no,
-    strftime((last_hour AT TIME ZONE 'UTC') - to_hours((run_no = 1)::INTEGER), '%d%m%Y-%H') AS window_name,
+    strftime((last_hour AT TIME ZONE 'UTC') - to_hours((run_no = 1)::INTEGER), '%d%m%Y-%H')
+        AS window_name,
     CASE WHEN run_no IS NULL THEN 0 ELSE record_count END AS published
 FROM timed JOIN message_outcomes USING (message_id)

@@ -10,7 +10,8 @@ WITH marked AS (
         ORDER BY arrived_at, record_id) AS life
     FROM marked
 )
-SELECT family, host, component, farm, metric, interval_label, info, port, min(arrived_at) AS alive_from,
+SELECT family, host, component, farm, metric, interval_label, info, port,
+    min(arrived_at) AS alive_from,
     max(arrived_at) + INTERVAL 60 SECOND AS expired_at, count(*) AS updates,
     last(reading ORDER BY arrived_at, record_id) AS last_reading
 FROM numbered

@@ -5,7 +5,8 @@ WITH pairs AS (
     FROM counter_steps WHERE family = 'coverage' AND interval_label = 'total' GROUP BY ALL
 )
 SELECT farm, hour_start,
-    (row_number() OVER (farm_hour ORDER BY event_count DESC, host NULLS LAST, metric NULLS LAST))::INTEGER
+    (row_number() OVER (farm_hour ORDER BY event_count DESC, host NULLS LAST,
+        metric NULLS LAST))::INTEGER
         AS place,
     host, metric, event_count, event_count / nullif(sum(event_count) OVER farm_hour, 0) AS share
 FROM pairs

@@ -4,10 +4,12 @@ WITH updates AS (
         false AS is_record, sample_id AS id
     FROM metric_history WHERE isfinite(reading)
     UNION ALL
-    SELECT family, host, component, farm, metric, interval_label, info, port, reading, arrived_at, true, record_id
+    SELECT family, host, component, farm, metric, interval_label, info, port, reading, arrived_at,
+        true, record_id
     FROM valid_records
 )
-SELECT family, host, component, farm, metric, interval_label, info, port, reading, arrived_at AS updated_at,
+SELECT family, host, component, farm, metric, interval_label, info, port, reading,
+    arrived_at AS updated_at,
     CASE WHEN NOT is_record THEN 'kept' WHEN bool_and(is_record) OVER series THEN 'inserted'
         ELSE 'updated' END AS merge_action
 FROM updates

@@ -6,7 +6,7 @@ replace a table that it is reading. Both classes here only ever add new folders.
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,8 +68,7 @@ class VersionedTable:
         path: The table's folder.
         schema: Its columns, as DDL.
         partition_by: A number or plain word computed from each row, out of a bounded set of them.
-        cluster_by: Columns that, with the partition, gather rows into few, well-sized files.
-            None writes rows from the tasks that hold them, without a shuffle.
+        rebalance: Whether to shuffle each partition's rows into few, well-sized files.
         file_format: ``parquet``, or ``text`` for a single column ``value``.
     """
 
@@ -79,18 +78,17 @@ class VersionedTable:
         path: str,
         schema: str,
         partition_by: Column | None = None,
-        cluster_by: Sequence[str] | None = (),
+        rebalance: bool = True,
         file_format: str = "parquet",
     ):
         self._spark = spark
         self._path = path.rstrip("/")
-        self._schema = schema
-        self._columns = StructType.fromDDL(schema).names
+        self._schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
-        self._cluster_by = cluster_by
+        self._rebalance = rebalance
         self._file_format = file_format
         self._files = Files(spark, path)
-        self._recent = [self._newest_version()]
+        self._recent = [_newest_version(self._files, self._path)]
         self._made_here: set[str] = set()
 
     @property
@@ -107,8 +105,10 @@ class VersionedTable:
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """Read the table, or some partitions of it; a table never written has no rows."""
         folders = self.folders(partitions)
-        rows = self._spark.read.load(folders, self._file_format, self._schema, lineSep="\n")
-        return rows if folders else rows.limit(0)
+        if not folders:
+            nulls = [F.lit(None).cast(each.dataType).alias(each.name) for each in self._schema]
+            return self._spark.range(0).limit(0).select(nulls)
+        return self._spark.read.load(folders, self._file_format, self._schema, lineSep="\n")
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """Return the partitions that some rows belong to, whether stored or not."""
@@ -128,7 +128,7 @@ class VersionedTable:
         """In one commit, empty the partitions in ``replacing``, add rows and update the notes."""
         emptied = set(replacing)
         folders = {name: kept for name, kept in self.version.folders.items() if name not in emptied}
-        rows = rows.select(self._columns)
+        rows = rows.select(self._schema.names)
         crowded = [name for name, kept in folders.items() if len(kept) >= FOLDERS_PER_PARTITION]
         if crowded:
             rows = rows.unionByName(self.read(crowded))
@@ -148,20 +148,13 @@ class VersionedTable:
 
         Only the partitions that the rows fall in are read.
         """
-        rows = rows.select(self._columns).distinct()
+        rows = rows.select(self._schema.names).distinct()
         if not self.version.folders:
             self.append(rows)
             return
         with cached(rows):
             self.append(rows.subtract(self.read(self.partitions_of(rows))))
 
-    def _newest_version(self) -> Version:
-        folder = f"{self._path}/versions"
-        pointers = [name for name in self._files.names(folder) if name.endswith(".json")]
-        if not pointers:
-            return Version()
-        return Version(**json.loads(self._files.read_bytes(f"{folder}/{pointers[-1]}")))
-
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
         """Write rows to a new folder and return where each partition went."""
         target = f"{self._path}/{folder}"
@@ -169,8 +162,8 @@ class VersionedTable:
             rows.write.save(target, self._file_format)
             return {_WHOLE_TABLE: folder}
         rows = rows.withColumn(_PARTITION, self._partition_by)
-        if self._cluster_by is not None:
-            rows = rows.hint("rebalance", _PARTITION, *self._cluster_by)
+        if self._rebalance:
+            rows = rows.hint("rebalance", _PARTITION)
         rows.write.save(target, self._file_format, partitionBy=_PARTITION)
         prefix = f"{_PARTITION}="
         names = [name for name in self._files.names(target) if name.startswith(prefix)]
@@ -184,6 +177,31 @@ class VersionedTable:
         self._made_here &= needed
 
 
+def current_folders(spark: SparkSession, path: str) -> list[str]:
+    """Return the folders that now make up a :class:`VersionedTable`, for any tool to read."""
+    version = _newest_version(Files(spark, path), path)
+    return [f"{path}/{folder}" for group in version.folders.values() for folder in group]
+
+
+def stale_folders(spark: SparkSession, path: str) -> list[str]:
+    """Return the folders that a :class:`VersionedTable` neither needs nor may still be writing."""
+    files = Files(spark, path)
+    version = _newest_version(files, path)
+    needed = version.contents()
+    return [
+        f"{path}/data/{name}"
+        for name in files.names(f"{path}/data")
+        if int(name.partition("-")[0]) <= version.number and f"data/{name}" not in needed
+    ]
+
+
+def _newest_version(files: Files, path: str) -> Version:
+    pointers = [name for name in files.names(f"{path}/versions") if name.endswith(".json")]
+    if not pointers:
+        return Version()
+    return Version(**json.loads(files.read_bytes(f"{path}/versions/{pointers[-1]}")))
+
+
 class BatchFolder:
     """A Parquet folder that grows by named batches, each of which appears whole and once.
 

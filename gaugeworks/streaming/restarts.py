@@ -1,6 +1,6 @@
 """Restarting the converter: hourly consumption windows, and rolling out new rule files."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime, timezone
 
@@ -53,6 +53,12 @@ class ReadPosition:
         """Move the position forward; an earlier time changes nothing."""
         self._files.make_folder(self._leg(time))
 
+    def run_until(self, time: datetime, start: Callable[[], StreamingQuery]) -> None:
+        """Finish a run that ends at a set time and move there, unless an earlier attempt did."""
+        if self.time is None or self.time < time:
+            start().awaitTermination()
+            self.move_to(time)
+
     def _leg(self, time: datetime) -> str:
         return f"{self._folder}/from_{to_micros(time)}"
 
@@ -90,8 +96,8 @@ def replay_run(
 ) -> None:
     """Run the converter over a recorded topic as if it had lived from one time to another."""
     draining = replace(settings, trigger_seconds=None)
-    start_in_window(spark, draining, started_at, stopped_at).awaitTermination()
-    _window_position(spark, settings, started_at).move_to(stopped_at)
+    position = _window_position(spark, settings, started_at)
+    position.run_until(stopped_at, lambda: start_in_window(spark, draining, started_at, stopped_at))
 
 
 def messages_by_run(
@@ -139,8 +145,8 @@ def replay_roll_out(rule_files: DataFrame, settings: StreamSettings, restart_at:
     """Tag a recorded topic in two runs: one with the files known before a restart, one after it."""
     draining = replace(settings, trigger_seconds=None)
     known_before = rule_files.where(F.col("deployed_at") < restart_at)
-    start_tagging(known_before, draining, until=restart_at).awaitTermination()
-    ReadPosition(rule_files.sparkSession, settings.checkpoint).move_to(restart_at)
+    position = ReadPosition(rule_files.sparkSession, settings.checkpoint)
+    position.run_until(restart_at, lambda: start_tagging(known_before, draining, restart_at))
     start_tagging(rule_files, draining).awaitTermination()
 
 

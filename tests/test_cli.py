@@ -76,6 +76,20 @@ def test_a_backfill_takes_its_locations_as_options(spark, options, tmp_path):
     assert (written.metrics().count(), written.rejects().count()) == (4, 1)
 
 
+def test_current_and_stale_folders_are_listed(spark, options, tmp_path, capsys):
+    def listed(*flags):
+        cli.main(["folders", f"--table={tmp_path / 'output'}", *flags])
+        return capsys.readouterr().out.split()
+
+    quarantine = ["quarantine", f"--messages={tmp_path / 'source'}", *options("output")]
+    cli.main(quarantine)
+    first_run = listed()
+    assert listed("--stale") == []
+    cli.main(quarantine)
+    assert listed("--stale") == first_run
+    assert spark.read.parquet(*listed()).first().outcome == "empty"
+
+
 @pytest.mark.parametrize(
     "command",
     [

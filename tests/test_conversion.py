@@ -1,12 +1,13 @@
 """Envelopes, line classes and records. The damaged payloads and lines are made up for the tests."""
 
 import json
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numbers import matched_number
-from gaugeworks.functions.patterns import group_count
+from gaugeworks.functions.text import group_count
 from gaugeworks.model import SERIES
 from gaugeworks.operators.conversion import convert, extract, extract_class
 from gaugeworks.operators.envelopes import open_envelopes
@@ -69,6 +70,7 @@ LINES = {
     line("STOPWATCH", "idle"): "no_records",
     line("MEMORY", "a:1.5 b:-5 größe: 7 a:1b:2"): [1, 7, 1, 2],
     line("MEMORY", "a:1", time=f"{TIME}.123+00:30"): [30, 1],
+    line("MEMORY", "--a-:1-b:2 -:3 \U0001d400x:4"): [1, 2, 4],
     line("MEMORY", "a:1", time=""): "no_records",
     line("NORTHD_STATUS", "Status: active now"): [1],
     line("NORTHD_STATUS", "Status: standby"): [0.5],
@@ -134,6 +136,21 @@ def test_line(converted, text):
         assert (row.outcome, [value.reading for value in row.gauges]) == ("ok", expected)
 
 
+def test_huge_lines_are_read_whole_and_without_long_backtracking(spark):
+    blanks = " " * 200_000
+    expected = {
+        line("OFCTL_DUMP_PORTS", PORTS * 2000): 24_000,
+        line("MEMORY", "a-" * 200_000 + " last: 1"): 1,
+        line("CLUSTER", "] x" * 100_000): 0,
+        line("FDB_STATS", blanks): 0,
+        line("INC_ENGINE", f"| Node:{blanks}| - recompute:{blanks}x {ENGINE}"): 3,
+    }
+    started = time.monotonic()
+    rows = convert(messages_of(spark, expected)).sort("message_id").select("record_count").collect()
+    assert [count for (count,) in rows] == list(expected.values())
+    assert time.monotonic() - started < 90
+
+
 def test_records_have_their_class_labels_in_order(spark, rules):
     rows = extract(messages_of(spark, [line(*body) for body in BODIES], host=None), rules)
     firsts = rows.where("ord = 1").sort("message_id").select(record_json()).collect()

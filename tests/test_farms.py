@@ -28,7 +28,7 @@ def test_every_method_finds_the_first_matching_rule(spark, monkeypatch, method,
     chance = random.Random(3)
 
     def text(longest):
-        return "".join(chance.choices("abA%_.'\\\n😀", k=chance.randrange(longest + 1)))
+        return "".join(chance.choices("abA%?.'\\\n😀", k=chance.randrange(longest + 1)))
 
     rules = [(text(2) + text(2) + "a", chance.choice([text(2), None])) for _ in range(40)]
     rules[5:5] = [("", "empty"), (None, "none"), ("${x}", "${y}")]

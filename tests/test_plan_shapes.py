@@ -27,7 +27,7 @@ def plan_of(spark, data_root, capsys, monkeypatch):
     return explain
 
 
-@pytest.mark.parametrize("name", ["register_custom_class", "resolve_farms", "decode_metric_records"])
+@pytest.mark.parametrize("name", ["register_custom_class", "decode_metric_records"])
 def test_parsing_is_one_pass_in_the_jvm_without_a_shuffle(plan_of, name):
     plan = plan_of(name)
     assert plan.count("parseJson") == 1

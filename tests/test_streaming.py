@@ -201,6 +201,14 @@ def test_a_restart_resumes_within_its_hour_and_skips_the_backlog_after_it(spark,
     ]
 
 
+def test_a_replayed_run_can_be_repeated_without_losing_later_messages(spark, converting):
+    deliver(Path(converting.source), term_messages(10, 40, 100))
+    for start, stop in [(0, 30), (0, 30), (90, 200)]:
+        restarts.replay_run(spark, converting, at(start), at(stop))
+    taken = restarts.messages_by_run(spark, converting, [at(0), at(90)]).drop("window_name")
+    assert rows_of(taken) == [(10, 1, 1), (40, 2, 1), (100, 2, 1)]
+
+
 def test_a_converter_keeps_its_rules_until_it_is_restarted(spark, converting, tmp_path):
     rules = tmp_path / "rules.yaml"
     settings = replace(converting, rules=str(rules))
