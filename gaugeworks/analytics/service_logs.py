@@ -6,7 +6,7 @@ shuffle carries the few columns that they need and not the log text.
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.clock import HOUR, MINUTE, floor_time, parse_log_time
@@ -59,7 +59,7 @@ def service_runs(logs: DataFrame) -> DataFrame:
         earlier_starts=(F.sum, starts),
     ).withColumn("run_no", (F.zeroifnull("earlier_starts") + starts).cast("int"))
     joined_group = F.when(F.isnotnull("consumer_group"), F.struct(*_LOG_ORDER, "consumer_group"))
-    runs = (
+    runs = checkpoint(
         numbered.where(F.col("run_no") > 0)
         .groupBy("instance_name", "run_no")
         .agg(
@@ -71,10 +71,17 @@ def service_runs(logs: DataFrame) -> DataFrame:
             F.bool_or(_says("service stopped")).alias("stopped"),
         )
     )
-    next_start = F.lead("started_at").over(Window.partitionBy("instance_name").orderBy("run_no"))
-    ending = F.when(F.col("stopped"), "clean").when(next_start.isNull(), "running")
-    columns = {"ending": ending.otherwise("crashed"), "next_started_at": next_start}
-    return runs.withColumns(columns).drop("stopped")
+    successors = runs.select(
+        "instance_name",
+        (F.col("run_no") - 1).alias("run_no"),
+        F.col("started_at").alias("next_started_at"),
+    )
+    ending = F.when(F.col("stopped"), "clean").when(F.isnull("next_started_at"), "running")
+    return runs.join(successors, ["instance_name", "run_no"], "left").select(
+        *runs.drop("stopped").columns,
+        ending.otherwise("crashed").alias("ending"),
+        "next_started_at",
+    )
 
 
 def consumed_offset_gaps(logs: DataFrame) -> DataFrame:

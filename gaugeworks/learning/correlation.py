@@ -36,7 +36,8 @@ def correlated_host_groups(history: DataFrame, block_hosts: int = BLOCK_HOSTS) -
     Groups follow chains of links of any length.
     """
     nodes = checkpoint(_load_profiles(history))
-    comparable = nodes.where(F.size("windows") >= MIN_SHARED_WINDOWS)
+    varies = F.array_min("loads") < F.array_max("loads")
+    comparable = nodes.where(varies & (F.size("windows") >= MIN_SHARED_WINDOWS))
     stars = _link_components(comparable, block_hosts)
     grouped = null_safe_join(nodes.select(*_NODE), stars, _NODE, "left").select(
         "farm", F.col("node").alias("host"), F.coalesce("parent", "node").alias("group_host")

@@ -6,9 +6,10 @@ import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StringIndexer
-from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gaugeworks.operators.joins import salted_join
 from gaugeworks.operators.points import labelled, points
@@ -65,16 +66,15 @@ def _assign_clusters(features: DataFrame, types: int) -> DataFrame:
     width = len(slots.labels)
     if not width:
         return features.select("host", F.lit(0).alias("cluster_no"))
-    to_vector = F.udf(lambda pairs: SparseVector(width, pairs), VectorUDT(), useArrow=False)
     # A seed gives the same result only for the same numbers in the same order. Single precision
     # hides the last digits of a mean, which depend on the order of summing.
-    entry = F.struct(F.col("slot").cast("int"), F.col("feature").cast("float"))
+    entry = F.struct("slot", "feature").cast("struct<slot: int, feature: float>")
     tasks = features.count() // _FEATURES_PER_TASK + 1
     vectors = checkpoint(
         slots.transform(features)
         .repartition(tasks, "host")
         .groupBy("host")
-        .agg(to_vector(F.collect_list(entry)).alias("features"))
+        .agg(_sparse_vector(width, F.sort_array(F.collect_list(entry))).alias("features"))
         .sortWithinPartitions("host")
     )
 
@@ -87,6 +87,18 @@ def _assign_clusters(features: DataFrame, types: int) -> DataFrame:
     return best.transform(vectors).select("host", "cluster_no")
 
 
+def _sparse_vector(width: int, entries: Column) -> Column:
+    """Build an ML vector without leaving the JVM: the JSON reader accepts its stored form."""
+    stored = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(width).alias("size"),
+        entries["slot"].alias("indices"),
+        entries["feature"].alias("values"),
+    )
+    holder = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), holder)["vector"]
+
+
 def _distances(assigned: DataFrame, centres: DataFrame) -> DataFrame:
     """Sum over the metrics that a host has, and add what the centre has beyond those."""
     centre = F.col("centre")

@@ -1,7 +1,8 @@
 """Exact order statistics of groups of any size.
 
 Spark's exact ``percentile`` holds all values of a group in one task's memory. Here a histogram of
-narrow bands finds the band in which each wanted position lies, and only those bands are sorted.
+narrow bands finds the band in which each wanted position lies, and only those bands are sorted,
+each in many slices in case the values crowd into one.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,10 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.numbers import magnitude_band
-from gaugeworks.operators.joins import null_safe_join
+from gaugeworks.operators.joins import salted_join
+from gaugeworks.operators.ordered import with_earlier
 
 Position = Callable[[Column], Column]
 
+SLICES_PER_BAND = 1024
+
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     """Return the ``occurrences`` of each ``value`` in each group."""
@@ -38,24 +42,28 @@ def order_statistics(counts: DataFrame, keys: Sequence[str], **positions: Positi
         offset = position(F.col("size")) - F.col("_below")
         return (offset > 0) & (offset <= F.col("occurrences"))
 
-    def below(window) -> Column:
-        return F.sum("occurrences").over(window) - F.col("occurrences")
-
-    banded = counts.withColumn("_band", magnitude_band(F.col("value")))
-    group = Window.partitionBy(*keys)
+    value, occurrences = F.col("value"), F.sum("occurrences")
+    banded = counts.withColumn("_band", magnitude_band(value))
+    group, band = Window.partitionBy(*keys), [*keys, "_band"]
     wanted_bands = (
-        banded.groupBy(*keys, "_band")
-        .agg(F.sum("occurrences").alias("occurrences"))
-        .withColumns(
-            {"size": F.sum("occurrences").over(group), "_below": below(group.orderBy("_band"))}
+        banded.groupBy(band)
+        .agg(
+            occurrences.alias("occurrences"),
+            F.min(value).alias("_low"),
+            F.max(value).alias("_high"),
         )
+        .withColumn("size", occurrences.over(group))
+        .withColumn("_below", occurrences.over(group.orderBy("_band")) - F.col("occurrences"))
         .where(F.array_contains(F.array([holds(p) for p in positions.values()]), True))
         .drop("occurrences")
     )
-    in_band = Window.partitionBy(*keys, "_band").orderBy("value")
-    ranked = null_safe_join(banded, wanted_bands, [*keys, "_band"]).withColumn(
-        "_below", F.col("_below") + below(in_band)
-    )
+    ranked = with_earlier(
+        salted_join(banded, wanted_bands, band, ["value"]),
+        band,
+        ["value"],
+        F.width_bucket(value, "_low", "_high", SLICES_PER_BAND),
+        _below_in_band=(F.sum, F.col("occurrences")),
+    ).withColumn("_below", F.col("_below") + F.zeroifnull("_below_in_band"))
     return ranked.groupBy(*keys, "size").agg(
         *(F.max(F.when(holds(p), F.col("value"))).alias(name) for name, p in positions.items())
     )

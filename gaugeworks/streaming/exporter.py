@@ -67,22 +67,20 @@ def start_exporter(
     state, text = gauge_state(spark, settings), exposition(spark, settings)
 
     def update(records: DataFrame, batch: str) -> None:
-        with cached(decode_records(tables.spread(records)).drop("payload")) as decoded:
-            latest = _review_batch(decoded, batch)
-            if latest is None:
-                return
-            clock = max(latest, state.version.notes.get("clock", latest))
-            now = F.timestamp_micros(F.lit(clock))
-            stored = state.read()
-            live = (
-                valid_records(decoded)
-                .select(stored.columns)
-                .unionByName(stored)
-                .where(~has_expired("arrived_at", now, settings.lifetime_seconds))
-                .groupBy(*SERIES)
-                .agg(F.max(F.struct("arrived_at", "record_id", "ord", "reading")).alias("last"))
-            )
-            state.replace(live.select(*SERIES, "last.*"), clock=clock)
+        (latest,) = records.agg(F.unix_micros(F.max("arrived_at"))).first()
+        if latest is None:
+            return
+        clock = max(latest, state.version.notes.get("clock", latest))
+        now = F.timestamp_micros(F.lit(clock))
+        is_live = ~has_expired("arrived_at", now, settings.lifetime_seconds)
+        stored = state.read().where(is_live)
+        decoded = decode_records(tables.spread(records)).select("status", *stored.columns)
+        # Of a backlog, only the last minute and the invalid records need to be kept.
+        with cached(decoded.where(is_live | (F.col("status") != VALID))) as kept:
+            _log_invalid_records(kept, batch)
+            last = F.max(F.struct("arrived_at", "record_id", "ord", "reading")).alias("last")
+            updates = valid_records(kept).drop("status").unionByName(stored)
+            state.replace(updates.groupBy(*SERIES).agg(last).select(*SERIES, "last.*"), clock=clock)
         text.replace(current_lines(state.read()))
 
     stream = topics.read_stream(spark, settings.source, _RECORDS_SCHEMA, settings.batch_size)
@@ -115,15 +113,10 @@ def _with_ticks(records: DataFrame, ticks: DataFrame) -> DataFrame:
     return records.unionByName(ticks.select("arrived_at"), allowMissingColumns=True)
 
 
-def _review_batch(decoded: DataFrame, batch: str) -> int | None:
-    """Log a line per kind of invalid record, and return the latest arrival in microseconds."""
-    statuses = (
-        decoded.groupBy("status")
-        .agg(F.count("record_id"), F.min("record_id"), F.unix_micros(F.max("arrived_at")))
-        .collect()
-    )
-    for status, records, first_id, _ in statuses:
-        if status != VALID and records:
-            context = {"error": status, "message_count": records, "first_record_id": first_id}
-            log_event(_LOG, logging.WARNING, "records invalid", batch=batch, **context)
-    return max((latest for *_, latest in statuses), default=None)
+def _log_invalid_records(decoded: DataFrame, batch: str) -> None:
+    """Log a line per kind of invalid record. Ticks have no id, and aren't records."""
+    invalid = decoded.where((F.col("status") != VALID) & F.isnotnull("record_id"))
+    kinds = invalid.groupBy("status").agg(F.count("*"), F.min("record_id"))
+    for status, records, first_id in kinds.collect():
+        context = {"error": status, "message_count": records, "first_record_id": first_id}
+        log_event(_LOG, logging.WARNING, "records invalid", batch=batch, **context)

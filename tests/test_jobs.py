@@ -59,6 +59,7 @@ def test_a_merge_survives_a_failure_and_a_repeat(spark, tmp_path, monkeypatch, j
         create(files, path, text)
 
     seeds = [sample(0, 1.0, "memory"), sample(-7200, 2.0, "memory", host="quiet")]
+    # The cut-off record is made up for the test.
     payloads = [record(3), record(4), record(5, host=""), "{cut"]
     rows = [{"payload": payload, "arrived_at": at(1)} for payload in payloads]
     records = frame(spark, "metric_records", rows)

@@ -29,6 +29,7 @@ def series() -> dict:
         "hot": readings(3000, 40_000),
         None: readings(40, 400_000),
         "": readings(1, 10),
+        "crowded": [(n, 1e9 + n * 37 % 101) for n in range(300)],
         "flat": [(900 * n, 0.1) for n in range(30)],
     }
 

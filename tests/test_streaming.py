@@ -98,12 +98,14 @@ def test_converter(spark, odd_dir, converting, run_roughly, caplog):
     assert reasons >= {"undecodable", "invalid_json", "bad_envelope", "parse_error", "no_match"}
 
 
-def test_exporter(spark, odd_dir, folders, run_roughly):
+def test_exporter(spark, odd_dir, folders, run_roughly, caplog):
     settings = exporter.ExporterSettings(**folders)
     run_roughly("metric_records", lambda: exporter.start_exporter(spark, settings))
     expected = stated_result("export_gauges_stream", odd_dir)
     assert_same_rows(read_current_lines(exporter.exposition(spark, settings).read()), expected)
     assert exporter.gauge_state(spark, settings).read().count() == expected.num_rows
+    reasons = {r.context["error"] for r in caplog.records if "records invalid" in r.message}
+    assert reasons == {"invalid_json", "legacy", "bad_shape"}
 
 
 def test_both_stages(spark, odd_dir, converting, run_roughly, tmp_path):
@@ -126,6 +128,7 @@ def test_published_json_says_what_the_columns_beside_it_do(spark, data_root):
 
 
 def test_exposition_text_has_a_heading_per_family_and_no_expired_gauge(spark, folders):
+    # The odd host name and the broken last record are made up for the test.
     arrivals = [
         (-0.000001, record(1, "memory", host="expired")),
         (0, record(2.5, "memory", host='a"b\\c\nd', metric="", interval="total", component="c")),
