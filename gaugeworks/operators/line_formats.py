@@ -4,13 +4,18 @@ Every line reads ``[CLASS] [time] body``. The time is the first group of each cl
 is passed on unchecked. A group that allows zero digits lets a line match and then fail as a parse
 error, which tells a damaged number from a line of another shape.
 
+Patterns run in Unicode mode, for its white space. Digits are written ``[0-9]`` because no others
+cast to a number.
+
 Possessive and atomic parts change no match. They keep one damaged line, say with a very long word
 or run of blanks, from holding up a task with backtracking.
 """
 
 # An event counter: rates over five seconds, a minute and an hour, and its total.
-_RATE = r"\s+([0-9]+\.[0-9]+)/sec"
-COVERAGE = rf"\[COVERAGE\] \[(.*?)\] (\S+){_RATE}{_RATE}{_RATE}\s+total: ([0-9]+)"
+COVERAGE = (
+    r"\[COVERAGE\] \[(.*?)\] (\S+)\s+([0-9]+\.[0-9]+)/sec\s+([0-9]+\.[0-9]+)/sec"
+    r"\s+([0-9]+\.[0-9]+)/sec\s+total: ([0-9]+)"
+)
 COVERAGE_INTERVALS = ("info_5s", "info_1m", "info_1h", "total")
 
 # One fact on a member of a database cluster. Other titles than these hold no numbers.
@@ -28,12 +33,12 @@ CLUSTER_LOG_METRICS = ("lowest_log_index", "highest_log_index")
 # Timings, a block per operation, looked for after the usual length of tag and time.
 STOPWATCH = r"\[STOPWATCH\]\s*\[(.*?)\]"
 STOPWATCH_SKIP = 33
-_TIMING = r"(?>([0-9]*.[0-9]*) msec)"
 STOPWATCH_BLOCK = (
     r"\|\s*Statistics for '(\S*)'\s*\|\s*Total samples: ([0-9]*)\s*"
     r"\|\s*Maximum: ([0-9]*) msec \s*\|\s*Minimum: ([0-9]*) msec\s*"
-    rf"\|\s*95th percentile: {_TIMING}\s*\|\s*Short term average: {_TIMING}\s*"
-    rf"\|\s*Long term average: {_TIMING}"
+    r"\|\s*95th percentile: (?>([0-9]*.[0-9]*) msec)\s*"
+    r"\|\s*Short term average: (?>([0-9]*.[0-9]*) msec)\s*"
+    r"\|\s*Long term average: (?>([0-9]*.[0-9]*) msec)"
 )
 STOPWATCH_STATISTICS = (
     "total_samples",

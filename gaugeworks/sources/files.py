@@ -20,6 +20,10 @@ class Files:
         """Tell whether there is a plain file at a path."""
         return self._system.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """Return the length of a file in bytes."""
+        return self._system.getFileStatus(self._path(path)).getLen()
+
     def names(self, folder: str) -> list[str]:
         """List the entries of a folder in order; a missing folder has none."""
         if not self.exists(folder):

@@ -45,14 +45,15 @@ def stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read(spark, location(data_dir, table), SCHEMAS[table])
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, stored_bytes: float | None = None) -> DataFrame:
     """Share a small scan evenly among the cores, ahead of costly parsing.
 
     A small input has too few row groups to give every core one. A larger input keeps the cluster
-    busy as it is, and is left without a shuffle.
+    busy as it is, and is left without a shuffle. A stream's size has to be given.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    stored_bytes = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if stored_bytes is None:
+        stored_bytes = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     if stored_bytes > cores * SPREAD_BELOW_BYTES_PER_CORE:
         return scan
     return scan.repartition(cores, scan.columns[0])

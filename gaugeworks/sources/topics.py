@@ -1,5 +1,6 @@
 """Topics: ``kafka://broker,broker/name``, or a Parquet file or folder that stands in for one."""
 
+import math
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -113,6 +114,14 @@ def read_stream(
     return rows
 
 
+def size_limit(spark: SparkSession, location: str) -> float:
+    """Return how many bytes a topic can come to hold; only a single file can't grow."""
+    if location.startswith(KAFKA_SCHEME):
+        return math.inf
+    files = Files(spark, location)
+    return files.size(location) if files.is_file(location) else math.inf
+
+
 def open_sink(spark: SparkSession, location: str) -> KafkaTopic | BatchFolder:
     """Open a topic for adding batches of rows with a ``payload``."""
     if location.startswith(KAFKA_SCHEME):

@@ -98,10 +98,13 @@ def start_both_stages(
     """Start the converter and an exporter that reads its output; each has its own position.
 
     Rejected messages move the exporter's clock too. Without a trigger interval the converter
-    finishes first, so that the exporter finds all records.
+    finishes first, so that the exporter finds all records. On Kafka it wouldn't, because a new
+    reader begins at the newest position.
     """
     if exporter.source != converter.output:
         raise ValueError("the exporter must read the converter's output")
+    if converter.trigger_seconds is None and exporter.source.startswith(topics.KAFKA_SCHEME):
+        raise ValueError("a single pass needs a folder between the stages, not a Kafka topic")
     converting = start_converter(spark, converter)
     if converter.trigger_seconds is None:
         converting.awaitTermination()

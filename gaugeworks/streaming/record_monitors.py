@@ -17,7 +17,7 @@ from gaugeworks.operators import conversion
 from gaugeworks.operators.gauges import has_expired, last_arrived
 from gaugeworks.operators.records import decode_records, valid_records
 from gaugeworks.session import cached, setting
-from gaugeworks.sources import tables
+from gaugeworks.sources import tables, topics
 from gaugeworks.sources.outputs import TIME_PARTITIONS, VersionedTable, time_partition
 from gaugeworks.streaming.service import Monitor, StreamSettings, start_batches
 
@@ -43,8 +43,9 @@ class RejectRate(Monitor):
     def start(self) -> StreamingQuery:
         outcome = F.col("outcome")
         failures = (*conversion.ERROR_OUTCOMES, *conversion.WARNING_OUTCOMES)
+        size = topics.size_limit(self._spark, self._settings.source)
         minutes = (
-            conversion.convert(self._source(tables.RAW_MESSAGES))
+            conversion.convert(tables.spread(self._source(tables.RAW_MESSAGES), size))
             .groupBy(floor_time("arrived_at", MINUTE).alias("minute_start"))
             .agg(
                 F.count("*").alias("messages"),

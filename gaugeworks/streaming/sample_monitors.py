@@ -103,18 +103,19 @@ class RunMonitor(Monitor):
     """Keeps current a table that is derived from the runs of some state in each series.
 
     A late or corrected sample takes its place by event time and may split, join or undo runs that
-    were already reported. Points and runs are therefore stored by day. A micro-batch finds the runs
-    of the days that it touches again, and the result is derived from the stored runs, which are far
-    fewer than the points. Every step gives the same tables when it is repeated.
+    were already reported. Samples and runs are therefore stored by day. A micro-batch finds the
+    runs of the days that it touches again, and the result is derived from the stored runs, which
+    are far fewer than the samples. So rows of the result are inserted, updated and withdrawn in one
+    commit. A batch that is run again only stores copies of its samples, and these count once.
     """
 
     SCHEMA: str
 
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         super().__init__(spark, settings)
-        self._points = VersionedTable(
+        self._samples = VersionedTable(
             spark,
-            f"{settings.output}/points",
+            f"{settings.output}/samples",
             tables.METRIC_HISTORY,
             time_partition("event_ts", DAY),
         )
@@ -148,12 +149,11 @@ class RunMonitor(Monitor):
 
     def _add(self, samples: DataFrame, _batch: str) -> None:
         with cached(samples):
-            days = self._points.partitions_of(samples)
+            days = self._samples.partitions_of(samples)
             if not days:
                 return
-            merged = points(samples.unionByName(self._points.read(days)))
-            self._points.append(merged, replacing=days)
-        daily = self._points.read(days).withColumn("day", floor_time("event_ts", DAY))
+            self._samples.append(samples)
+        daily = points(self._samples.read(days)).withColumn("day", floor_time("event_ts", DAY))
         self._runs.append(find_runs(daily, [*SERIES, "day"], self.state()), replacing=days)
         self._result.replace(self.report(join_runs(self._runs.read(), SERIES)))
 

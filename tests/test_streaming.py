@@ -117,6 +117,14 @@ def test_both_stages(spark, odd_dir, converting, run_roughly, tmp_path):
     assert_same_rows(read_current_lines(lines), stated_result("raw_to_exposition", odd_dir))
 
 
+@pytest.mark.parametrize("read", ["kafka://broker/records", "/another/folder"])
+def test_stages_that_would_miss_records_are_refused(spark, converting, read):
+    first = replace(converting, output="kafka://broker/records")
+    second = exporter.ExporterSettings(source=read, output="unused", checkpoint="unused")
+    with pytest.raises(ValueError):
+        exporter.start_both_stages(spark, first, second)
+
+
 def test_published_json_says_what_the_columns_beside_it_do(spark, data_root):
     published = streams.publish_records_stream(spark, str(data_root / "sf0.001"))
     expected = stated_result("backfill_metrics_table", data_root / "sf0.001").select(PUBLISHED)
