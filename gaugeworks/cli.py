@@ -28,6 +28,7 @@ from gaugeworks.streaming.service import StreamSettings, serve
 
 MONITORS = {
     "reject-rate": record_monitors.RejectRate,
+    "gauge-feed": record_monitors.GaugeFeed,
     "distinct-samples": record_monitors.DistinctSamples,
     "gauge-expiries": record_monitors.GaugeExpiries,
     "farm-windows": sample_monitors.FarmWindows,

@@ -5,6 +5,6 @@ WITH placed AS (
         AND (r.host_pattern = 'default' OR contains(h.host, r.host_pattern))
     GROUP BY h.host
 )
-SELECT DISTINCT s.sample_id, s.host, s.farm AS old_farm, p.farm, p.farm IS DISTINCT
-    FROM s.farm AS changed
+SELECT DISTINCT s.sample_id, s.host, s.farm AS old_farm, p.farm,
+    p.farm IS DISTINCT FROM s.farm AS changed
 FROM metric_history s JOIN placed p ON s.host IS NOT DISTINCT FROM p.host

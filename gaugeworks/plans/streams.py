@@ -76,6 +76,11 @@ def stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return _final_output(record_monitors.RejectRate, spark, data_dir, "raw_messages")
 
 
+def stream_latest_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last value of every series, read from a feed that has a row for each change."""
+    return _final_output(record_monitors.GaugeFeed, spark, data_dir, "metric_records")
+
+
 def stream_distinct_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record stream with redeliveries removed."""
     return _final_output(record_monitors.DistinctSamples, spark, data_dir, "metric_records")

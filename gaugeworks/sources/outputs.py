@@ -214,13 +214,15 @@ class BatchFolder:
         self._files = Files(spark, path)
         self._files.make_folder(path)
 
-    def add(self, rows: DataFrame, batch: str) -> None:
-        """Write a batch, unless an earlier attempt already did."""
+    def add(self, rows: DataFrame, batch: str) -> bool:
+        """Write a batch and return True, unless an earlier attempt already wrote it."""
         target = f"{self._path}/batch-{batch}"
-        if not self._files.exists(target):
-            draft = f"{self._path}/_draft-{uuid.uuid4().hex}"
-            rows.write.parquet(draft)
-            self._files.publish(draft, target)
+        if self._files.exists(target):
+            return False
+        draft = f"{self._path}/_draft-{uuid.uuid4().hex}"
+        rows.write.parquet(draft)
+        self._files.publish(draft, target)
+        return True
 
     def read(self, schema: str) -> DataFrame:
         """Read all finished batches."""

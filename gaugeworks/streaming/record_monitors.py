@@ -1,4 +1,4 @@
-"""Live jobs on the two topics: reject rates, removal of redeliveries, and gauge expiries."""
+"""Live jobs on the two topics: reject rates, gauge updates and expiries, and distinct samples."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,11 +17,12 @@ from gaugeworks.operators import conversion
 from gaugeworks.operators.gauges import has_expired, last_arrived
 from gaugeworks.operators.records import decode_records, valid_records
 from gaugeworks.session import cached, setting
-from gaugeworks.sources import tables, topics
-from gaugeworks.sources.outputs import TIME_PARTITIONS, VersionedTable, time_partition
+from gaugeworks.sources import tables
+from gaugeworks.sources.outputs import TIME_PARTITIONS, BatchFolder, VersionedTable, time_partition
 from gaugeworks.streaming.service import Monitor, StreamSettings, start_batches
 
 _PARTITION_SECONDS = 10 * MINUTE
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class RejectRate(Monitor):
@@ -43,9 +44,8 @@ class RejectRate(Monitor):
     def start(self) -> StreamingQuery:
         outcome = F.col("outcome")
         failures = (*conversion.ERROR_OUTCOMES, *conversion.WARNING_OUTCOMES)
-        size = topics.size_limit(self._spark, self._settings.source)
         minutes = (
-            conversion.convert(tables.spread(self._source(tables.RAW_MESSAGES), size))
+            conversion.convert(self._spread_source(tables.RAW_MESSAGES))
             .groupBy(floor_time("arrived_at", MINUTE).alias("minute_start"))
             .agg(
                 F.count("*").alias("messages"),
@@ -70,6 +70,46 @@ class RejectRate(Monitor):
             self._minutes.append(unchanged.unionByName(updates), replacing=days)
 
 
+class GaugeFeed(Monitor):
+    """A change feed of the gauges, for a store that wants updates and not a whole exposition.
+
+    Each micro-batch adds one row for every series that it set. Nothing expires, so the state is a
+    row per series; it is kept in RocksDB, off the heap.
+    """
+
+    SCHEMA = f"{SERIES_SCHEMA}, reading double, updated_at timestamp, updates bigint"
+
+    def __init__(self, spark: SparkSession, settings: StreamSettings):
+        super().__init__(spark, settings)
+        self._changes = BatchFolder(spark, settings.output)
+
+    def start(self) -> StreamingQuery:
+        gauges = (
+            valid_records(decode_records(self._spread_source(tables.METRIC_RECORDS)))
+            .groupBy(*SERIES)
+            .agg(
+                last_arrived("reading"),
+                F.max("arrived_at").alias("updated_at"),
+                F.count("*").alias("updates"),
+            )
+        )
+        with setting(self._spark, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB):
+            return start_batches(gauges, self._add, self._settings, "update")
+
+    def read(self) -> DataFrame:
+        """Read the newest row of every series."""
+        return (
+            self._changes.read(self.SCHEMA)
+            .groupBy(*SERIES)
+            .agg(*(F.max_by(c, "updates").alias(c) for c in ("reading", "updated_at", "updates")))
+        )
+
+    def _add(self, changes: DataFrame, batch: str) -> None:
+        """The state is saved only as rows are computed, so even a batch already written must be."""
+        if not self._changes.add(changes, batch):
+            changes.write.format("noop").mode("append").save()
+
+
 class DistinctSamples(Monitor):
     """Every sample once, however often and however late it is delivered again.
 

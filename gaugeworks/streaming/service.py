@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeworks.logs import log_event
-from gaugeworks.sources.topics import read_stream
+from gaugeworks.sources.tables import spread
+from gaugeworks.sources.topics import read_stream, size_limit
 
 _LOG = logging.getLogger(__name__)
 _POLL_SECONDS = 0.2
@@ -54,6 +55,10 @@ class Monitor(ABC):
     def _source(self, schema: str) -> DataFrame:
         return read_stream(self._spark, self._settings.source, schema, self._settings.batch_size)
 
+    def _spread_source(self, schema: str) -> DataFrame:
+        """Return the source for a job that parses in the stream itself, ahead of its state."""
+        return spread(self._source(schema), size_limit(self._spark, self._settings.source))
+
 
 def start_batches(
     stream: DataFrame,

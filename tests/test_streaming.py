@@ -24,6 +24,7 @@ from tests.comparison import assert_same_rows, rows_of, stated_result
 PUBLISHED = [*SERIES, "sample_time", "reading"]
 MONITORS = {
     "stream_reject_rate": (record_monitors.RejectRate, "raw_messages"),
+    "stream_latest_gauges": (record_monitors.GaugeFeed, "metric_records"),
     "stream_distinct_samples": (record_monitors.DistinctSamples, "metric_records"),
     "stream_gauge_expiries": (record_monitors.GaugeExpiries, "metric_records"),
     "stream_farm_windows": (sample_monitors.FarmWindows, "metric_history"),
