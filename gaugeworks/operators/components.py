@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.operators.joins import salted_join
+from gaugeworks.operators.joins import SaltedGroups
 from gaugeworks.session import checkpoint
 
 
@@ -41,21 +41,24 @@ def _are_stars(edges: DataFrame, keys: Sequence[str]) -> bool:
 
 def _large_star(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Link each node's larger neighbours to the smallest node of its neighbourhood."""
-    smallest = edges.groupBy(*keys, F.col("node").alias("centre")).agg(
-        F.min("parent").alias("smallest")
-    )
-    spokes = edges.withColumnRenamed("parent", "centre")
-    joined = salted_join(spokes, smallest, [*keys, "centre"], ["node"], "left")
-    return joined.select(*keys, "node", F.coalesce("smallest", "centre").alias("parent")).distinct()
+    joined = _with_smallest_neighbour(_both_ways(edges), keys)
+    spokes = joined.where(F.col("parent") > F.col("node"))
+    return spokes.select(
+        *keys, F.col("parent").alias("node"), F.least("node", "smallest").alias("parent")
+    ).distinct()
 
 
 def _small_star(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy(*keys, "node").agg(F.min("parent").alias("smallest"))
-    joined = salted_join(edges, smallest, [*keys, "node"], ["parent"])
+    joined = _with_smallest_neighbour(edges, keys)
     moved = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
     return joined.select(*keys, moved.alias("node"), F.col("smallest").alias("parent")).distinct()
 
 
+def _with_smallest_neighbour(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    nodes = SaltedGroups(edges, [*keys, "node"], ["parent"])
+    return nodes.join_back(nodes.totals(F.min("parent").alias("smallest")))
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.withColumns({"node": F.col("parent"), "parent": F.col("node")}))

@@ -5,7 +5,7 @@ Null keys match each other, as null labels do everywhere in this package.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.session import checkpoint
@@ -57,3 +57,29 @@ def lookup_join(
     if (size or 0) <= BROADCAST_LIMIT_BYTES:
         return null_safe_join(rows, F.broadcast(lookup), keys, how)
     return salted_join(rows, lookup, keys, salt_by, how)
+
+
+class SaltedGroups:
+    """Totals per key and their way back to the rows, with each key spread over up to 64 tasks.
+
+    Totals are aggregated before they are shuffled and remember which salts their rows carry, so
+    unlike in ``salted_join`` a key with a single row is never copied. The rows are read twice and
+    should be stored or cheap to compute.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], salt_by: Sequence[str]):
+        self._keys = list(keys)
+        self._salts = "_salts_of_" + "_".join(keys)
+        self._rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), 64).cast("int"))
+
+    def totals(self, *aggregates: Column) -> DataFrame:
+        """Return one row per key, with the aggregates and a column that ``join_back`` needs."""
+        salts = F.bit_or(F.expr("shiftleft(1L, _salt)")).alias(self._salts)
+        return self._rows.groupBy(*self._keys).agg(salts, *aggregates)
+
+    def join_back(self, totals: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the rows to their totals, which may have been filtered or widened meanwhile."""
+        every = F.sequence(F.lit(0), F.lit(63))
+        used = F.filter(every, lambda salt: F.bit_get(self._salts, salt) == 1)
+        copies = totals.withColumn("_salt", F.explode_outer(used)).drop(self._salts)
+        return null_safe_join(self._rows, copies, [*self._keys, "_salt"], how).drop("_salt")
