@@ -9,8 +9,8 @@ _FAMILIES = {
     "Zlib": (["zlib License"], []),
     "Unlicense": (["Unlicense"], []),
     "BSD": (["BSD License"], []),
-    "BSD-2-Clause": (["BSD 2-Clause", "Simplified BSD"], []),
-    "BSD-3-Clause": (["BSD 3-Clause", "New BSD"], []),
+    "BSD-2-Clause": (["BSD 2-Clause", "Simplified BSD License"], []),
+    "BSD-3-Clause": (["BSD 3-Clause", "New BSD License"], []),
     "Apache": (["Apache License", "Apache"], ["1.1", "2.0"]),
     "MPL": (["Mozilla Public License", "MPL"], ["1.1", "2.0"]),
     "EPL": (["Eclipse Public License", "EPL"], ["1.0", "2.0"]),
@@ -18,6 +18,7 @@ _FAMILIES = {
     "LGPL": (["GNU Lesser General Public License", "GNU LGPL", "LGPL"], ["2.1", "3.0"]),
     "AGPL": (["GNU Affero General Public License", "GNU AGPL", "AGPL"], ["3.0"]),
     "GFDL": (["GNU Free Documentation License", "GFDL"], ["1.2", "1.3"]),
+    "CC": (["Creative Commons", "CC"], []),
     "CC0": (["Creative Commons Zero", "CC0"], ["1.0"]),
 }
 # The Creative Commons licences, and the terms that their codes stand for.
