@@ -19,6 +19,7 @@ from gaugeworks.session import work_folder
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality ranking, learned from ``labels``, rejects."""
+    tables.use_small_batches(spark)
     return drop_poor_documents(docs, tables.labels(spark, data_dir))
 
 
@@ -29,11 +30,13 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first of each group of documents with close fingerprints."""
+    tables.use_small_batches(spark)
     return drop_near_copies(docs)
 
 
 def replace_entities(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put surrogates in place of personal data, and bring ``n_chars`` up to date."""
+    tables.use_small_batches(spark)
     rewritten = replace_personal_data(docs, tables.surrogate_key(spark))
     if "n_chars" not in docs.columns:
         return rewritten
@@ -42,6 +45,7 @@ def replace_entities(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut the documents into pieces of sequences, each with its place and its token ids."""
+    tables.use_small_batches(spark)
     return checksummed_pieces(docs)
 
 

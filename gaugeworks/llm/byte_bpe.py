@@ -38,7 +38,7 @@ BLOCK_BYTES = 8 * 2**20
 REMEMBERED_WORDS = 1_000_000
 
 _NEVER_IN_UTF8 = b"\xff"
-_IDS_AT_ONCE = 2**20
+_IDS_AT_ONCE = 2**17
 
 
 class ByteBpe:
@@ -46,17 +46,22 @@ class ByteBpe:
 
     def __init__(self, spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN):
         fields = Path(ranks_path).read_bytes().split()
-        ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
-        self._ranks = spark.sparkContext.broadcast(ranks)
+        tokens = dict(zip(map(int, fields[1::2]), map(base64.b64decode, fields[::2])))
+        # The bytes of each id, and then a null that stands for all other ids.
+        table = pa.array(map(tokens.get, range(max(tokens) + 2)), pa.binary())
+        self._table = spark.sparkContext.broadcast(table)
         self._pattern = pattern
         # Its largest value is no id, and ends the ids of a word in transit.
-        self._id_type = np.dtype("<u2" if max(ranks.values()) < 0xFFFF else "<u4")
+        self._id_type = np.dtype("<u2" if max(tokens) < 0xFFFF else "<u4")
 
-    def encode(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    def encode(
+        self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, round_trip: bool = False
+    ) -> DataFrame:
         """Return ``doc_id`` and the array ``ids`` for every row, whatever its id.
 
         Null and empty texts have no ids, and special tokens are ordinary text. The input is read
-        twice rather than stored; if it changes in between, the job fails.
+        twice rather than stored; if it changes in between, the job fails. With ``round_trip``, the
+        column ``decoded`` has what ``decode`` gives for the ids, without a second Python stage.
         """
         buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         explode = partial(_exploded, self._pattern, buckets, block_bytes)
@@ -69,37 +74,35 @@ class ByteBpe:
             )
             .repartitionById(buckets, "bucket")
             .mapInArrow(
-                partial(_answers, self._ranks, self._id_type), "block string, bucket int, ids binary"
+                partial(_answers, self._table, self._id_type), "block string, bucket int, ids binary"
             )
         )
         layouts = texts.mapInArrow(
             lambda batches: map(_layout, explode(batches)),
             "block string, doc_ids array<long>, lengths binary, word_at binary, bucket_of binary",
         )
-        id_type = self._id_type
-        return (
-            layouts.groupBy("block")
-            .cogroup(answers.groupBy("block"))
-            .applyInArrow(
-                lambda layout, answers: _reassembled(layout, answers, id_type),
-                "doc_id long, ids array<int>",
-            )
-        )
+        id_type, table = self._id_type, self._table
+
+        def reassemble(layout: pa.Table, answers: pa.Table) -> pa.Table:
+            encoded = _reassembled(layout, answers, id_type)
+            if not round_trip:
+                return encoded
+            return encoded.append_column("decoded", _decoded(encoded["ids"].chunk(0), table.value))
+
+        schema = "doc_id long, ids array<int>" + (", decoded binary" if round_trip else "")
+        blocks = layouts.groupBy("block").cogroup(answers.groupBy("block"))
+        return blocks.applyInArrow(reassemble, schema)
 
     def decode(self, ids: Column) -> Column:
         """The bytes of an array of ids, by a join with the broadcast token-byte table.
 
         The result is null for a null array, or one that holds null or an id without a token.
         """
-        ranks = self._ranks
+        table = self._table
 
         @F.arrow_udf("binary")
-        def token_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokens = {rank: token for token, rank in ranks.value.items()}
-            table = pa.array(map(tokens.get, range(max(tokens) + 2)), pa.binary())
-            for lists in batches:
-                parts = runs(pc.list_value_length(lists).fill_null(0).to_numpy(), _IDS_AT_ONCE)
-                yield pa.concat_arrays([_decoded(lists[start:stop], table) for start, stop in parts])
+        def token_bytes(lists: pa.Array) -> pa.Array:
+            return _decoded(lists, table.value)
 
         return token_bytes(ids)
 
@@ -118,7 +121,7 @@ class _Block(NamedTuple):
 def _exploded(
     pattern: str, buckets: int, block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[_Block]:
-    pre_tokens = regex.compile(pattern).findall
+    pre_tokens = partial(regex.compile(pattern).findall, concurrent=False)
     for number, batch in enumerate(slices(batches, "text", block_bytes)):
         split = [pa.array(pre_tokens(text), pa.binary()) for text in each(batch["text"])]
         positions = pa.concat_arrays(split).dictionary_encode()
@@ -150,11 +153,12 @@ def _requests(block: _Block) -> pa.RecordBatch:
 
 
 def _answers(
-    ranks: Broadcast, id_type: np.dtype, requests: Iterator[pa.RecordBatch]
+    table: Broadcast, id_type: np.dtype, requests: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Encode a bucket's distinct words, and answer each request with the ids of its words."""
+    ranks = {token: rank for rank, token in enumerate(_objects(table.value)) if token}
     merge = tiktoken.Encoding(
-        "single-word", pat_str=r"(?s).+", mergeable_ranks=ranks.value, special_tokens={}
+        "single-word", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={}
     ).encode_ordinary
     compress, end, known = zstandard.ZstdCompressor().compress, np.iinfo(id_type).max, {}
 
@@ -201,7 +205,12 @@ def _reassembled(layouts: pa.Table, answers: pa.Table, id_type: np.dtype) -> pa.
 
 
 def _decoded(lists: pa.Array, table: pa.Array) -> pa.Array:
-    """Look ids up in a table whose last entry is null, and concatenate the tokens of each list."""
+    parts = runs(pc.list_value_length(lists).fill_null(0).to_numpy(), _IDS_AT_ONCE)
+    return pa.concat_arrays([_joined_tokens(lists[start:stop], table) for start, stop in parts])
+
+
+def _joined_tokens(lists: pa.Array, table: pa.Array) -> pa.Array:
+    """Look ids up in the token-byte table, and concatenate the tokens of each list."""
     unknown = len(table) - 1
     ids = lists.flatten().fill_null(unknown).to_numpy()
     tokens = table.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))

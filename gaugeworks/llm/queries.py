@@ -58,11 +58,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every text, and return digests by which both can be audited."""
     vocabulary = ByteBpe(spark, tables.tokenizer_file(BYTE_VOCABULARY))
-    return vocabulary.encode(tables.documents(spark, data_dir)).select(
+    return vocabulary.encode(tables.documents(spark, data_dir), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(vocabulary.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -10,10 +10,21 @@ from gaugeworks.sources.tables import location, spread
 SURROGATE_KEY_SETTING = "spark.gaugeworks.surrogates.secret"
 
 _TRIAL_KEY = "not a secret"
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 8 MB at a time, unless the session's owner has chosen a size.
+
+    Both sides hold several copies of a batch outside the heap, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "8m")
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the texts: ``doc_id``, ``text`` and any further columns."""
+    use_small_batches(spark)
     return spread(spark.read.parquet(location(data_dir, "documents")))
 
 
@@ -24,6 +35,7 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the crawled pages: ``page_id``, ``url`` and ``html``."""
+    use_small_batches(spark)
     return spread(spark.read.parquet(location(data_dir, "pages")))
 
 
