@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gaugeworks.llm.batches import content, cut, offsets, ranges, slices
-from gaugeworks.llm.documents import doc_id, whole_text
+from gaugeworks.llm.documents import doc_id, text_bytes
 from gaugeworks.llm.hilbert import hilbert_keys
 from gaugeworks.llm.token_ids import TextEncoder, is_word_wise
 from gaugeworks.session import checkpoint
@@ -32,7 +32,7 @@ DIMENSIONS = 4
 
 _GRID_BITS = 60 // DIMENSIONS
 _FIBONACCI_MULTIPLIER = np.uint32(2654435769)
-_BATCH_BYTES = 4 * 2**20
+_BATCH_BYTES = 2**19
 _PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
     "sequence_id long, offset long, curve_key long"
@@ -59,10 +59,11 @@ def pack_documents(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     stored_as = "<u2" if largest <= 0xFFFF else "<u4"
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
-    tokenise = partial(_tokenised, shared, is_word_wise(definition), end_id, stored_as)
+    settings = {"definition": definition, "word_wise": is_word_wise(definition)}
+    shared = docs.sparkSession.sparkContext.broadcast(settings)
+    tokenise = partial(_tokenised, shared, end_id, stored_as)
     tokens = checkpoint(
-        docs.select(doc_id(), whole_text())
+        docs.select(doc_id(), text_bytes())
         .mapInArrow(tokenise, "doc_id long, curve_key long, doc_tokens long, ids binary")
         .withColumn("serial", F.monotonically_increasing_id())
     )
@@ -98,9 +99,10 @@ def curve_keys(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Return the Hilbert key of each document, given all their ids and how many each has."""
     count = len(lengths)
     hashed = (ids * _FIBONACCI_MULTIPLIER) >> (32 - HASH_BITS)
-    owner = np.repeat(np.arange(count) << HASH_BITS, lengths)
+    narrowest = np.min_scalar_type(count << HASH_BITS)
+    owner = np.repeat(np.arange(count, dtype=narrowest) << HASH_BITS, lengths)
     entries, frequencies = np.unique(owner | hashed, return_counts=True)
-    document, feature = entries >> HASH_BITS, entries & (2**HASH_BITS - 1)
+    document, feature = np.divmod(entries.astype(np.intp), 2**HASH_BITS)
     # Roots of relative frequencies form a unit vector that common words don't dominate.
     weights = np.sqrt(frequencies / lengths[document])
     directions = np.random.default_rng(0).standard_normal((DIMENSIONS, 2**HASH_BITS))
@@ -110,17 +112,15 @@ def curve_keys(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def _tokenised(
-    definition: Broadcast,
-    word_wise: bool,
-    end_id: int,
-    stored_as: str,
-    batches: Iterator[pa.RecordBatch],
+    shared: Broadcast, end_id: int, stored_as: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
+    # A worker keeps its copy of a broadcast from task to task, and with it the words it has met.
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = TextEncoder(**shared.value)
+    encoder = shared.value["encoder"]
     for batch in slices(batches, "text", _BATCH_BYTES):
-        encoder = encoder or TextEncoder(definition.value, word_wise)
         ids, bounds = encoder.encode(batch["text"])
-        lengths = np.diff(bounds).astype(np.int64)
+        lengths = np.diff(bounds)
         closed = np.insert(ids, bounds[1:], end_id).astype(stored_as)
         yield pa.record_batch(
             {

@@ -3,14 +3,17 @@
 import random
 import zlib
 from itertools import pairwise, product
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from gaugeworks.llm import queries, tables
 from gaugeworks.llm.hilbert import hilbert_keys
 from gaugeworks.llm.packing import assemble_sequences, pack_documents
+from gaugeworks.llm.token_ids import TextEncoder, is_word_wise
 from gaugeworks.session import setting
 from tests.llm.corpus import odd_rows, prose, table, unordered
 
@@ -52,6 +55,23 @@ def test_the_sequences_are_the_documents_end_to_end(spark, name):
     assert all(one.curve_key <= other.curve_key for one, other in pairwise(pieces))
 
 
+@pytest.mark.parametrize("cache_bits", [4, 20])
+def test_encoding_word_by_word_gives_the_ids_of_whole_texts(monkeypatch, cache_bits):
+    monkeypatch.setattr("gaugeworks.llm.token_ids.CACHE_BITS", cache_bits)
+    monkeypatch.setattr("gaugeworks.llm.token_ids.CACHED_IDS", 2**cache_bits)
+    definition = Path(tables.tokenizer_file(WORD_ENDS)).read_text()
+    assert is_word_wise(definition)
+    encoder, draw = TextEncoder(definition, True), random.Random(1)
+    parts = [*map(chr, range(256)), *"aJÉß÷  ..,,\n'" * 15]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>", "\u030c", "'s", "Σ", "abcdefghijklmn"] * 4
+    rows = [(n, "".join(draw.choices(parts, k=n % 15))) for n in range(5000)]
+    expected = closed_ids(WORD_ENDS, rows)
+    for batch in [rows[:1], *(rows[n : n + 500] for n in range(0, 5000, 250))]:
+        ids, bounds = encoder.encode(pa.array([text for _, text in batch], pa.binary()))
+        encoded = [[*ids[start:stop], 2] for start, stop in pairwise(bounds)]
+        assert encoded == [own for _, own in expected[batch[0][0] : batch[-1][0] + 1]]
+
+
 def test_neighbours_mostly_share_a_topic(spark):
     draw = random.Random(1)
     topics = [["".join(draw.choices("abcdefghiklmnoprstu", k=4)) for _ in range(25)] for _ in range(5)]
