@@ -43,10 +43,15 @@ def capture_first(text: Column, pattern: str) -> Column:
     return capture(F.regexp_substr(text, F.lit(FLAGS + pattern)), pattern)
 
 
-def capture_all(text: Column, pattern: str) -> Column:
-    """Return :func:`capture` of every match in a text, left to right and without overlap."""
-    matches = F.regexp_extract_all(text, F.lit(FLAGS + pattern), 0)
-    return F.transform(matches, lambda match: capture(match, pattern))
+def capture_all(text: Column, pattern: str, dead_end: str | None = None) -> Column:
+    """Return :func:`capture` of every match in a text, left to right and without overlap.
+
+    Where the pattern fails and ``dead_end`` matches, the search goes on after that.
+    """
+    sought = f"(?:{pattern})|{dead_end}" if dead_end else pattern
+    matches = F.regexp_extract_all(text, F.lit(FLAGS + sought), 0)
+    captured = F.transform(matches, lambda match: capture(match, pattern))
+    return F.filter(captured, matched) if dead_end else captured
 
 
 def matched(groups: Column) -> Column:

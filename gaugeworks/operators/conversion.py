@@ -159,5 +159,6 @@ def _gauges_of(line_class: LineClass) -> Column:
 
     if line_class.block is None:
         return from_groups(F.col("_head"), 2, line_class.head)
-    blocks = capture_all(F.substr("message", F.lit(line_class.skip + 1)), line_class.block)
+    body = F.substr("message", F.lit(line_class.skip + 1))
+    blocks = capture_all(body, line_class.block, line_class.dead_end)
     return F.flatten(F.transform(blocks, lambda groups: from_groups(groups, 1, line_class.block)))

@@ -33,6 +33,7 @@ class LineClass:
             reading voids the whole message.
         block: A pattern that repeats in the line; the groups of each match go to ``gauges``.
         skip: The number of leading characters in which no block is looked for.
+        dead_end: A pattern without groups for text to pass over where a block fails to match.
     """
 
     tag: str
@@ -40,6 +41,7 @@ class LineClass:
     gauges: Callable[..., Column]
     block: str | None = None
     skip: int = 0
+    dead_end: str | None = None
 
 
 def gauge(
@@ -133,12 +135,24 @@ BUILT_IN_CLASSES = (
     ),
     LineClass("MEMORY", formats.MEMORY, _named_count, formats.MEMORY_BLOCK, formats.MEMORY_SKIP),
     LineClass("NORTHD_STATUS", formats.NORTHD_STATUS, _role),
-    LineClass("INC_ENGINE", formats.INC_ENGINE, _engine_node, formats.INC_ENGINE_BLOCK),
+    LineClass(
+        "INC_ENGINE",
+        formats.INC_ENGINE,
+        _engine_node,
+        formats.INC_ENGINE_BLOCK,
+        dead_end=formats.INC_ENGINE_DEAD_END,
+    ),
     LineClass("LFLOW_CACHE", formats.LFLOW_CACHE, _flow_cache),
     LineClass("DPCTL_CT_STATS", formats.DPCTL_CT_STATS, _named_count),
     LineClass("FDB_STATS", formats.FDB_STATS, _mac_table),
     LineClass("OTHER_COUNT", formats.OTHER_COUNT, _named_count),
-    LineClass("OFCTL_DUMP_PORTS", formats.OFCTL_DUMP_PORTS, _port, formats.PORT_BLOCK),
+    LineClass(
+        "OFCTL_DUMP_PORTS",
+        formats.OFCTL_DUMP_PORTS,
+        _port,
+        formats.PORT_BLOCK,
+        dead_end=formats.PORT_DEAD_END,
+    ),
 )
 
 

@@ -8,9 +8,23 @@ Patterns run in Unicode mode, for its white space. Digits are written ``[0-9]``
 cast to a number.
 
 Possessive and atomic parts change no match. They keep one damaged line, say with a very long word
-or run of blanks, from holding up a task with backtracking.
+or run of blanks, from holding up a task with backtracking. So do *dead ends*: where an attempt fails in
+a long word, every later attempt that starts inside that word must fail too, so it is passed over.
 """
 
+_BLANKS = r"[^\S\n]*+"
+
+
+def _time(dead_end: str) -> str:
+    """Return the group for the shortest time that fits, which steps over a dead end at once."""
+    return rf"((?>{dead_end}|.)*?)"
+
+
+def _rest_of_word(opening: str) -> str:
+    """Return a pattern for all of a word but an end that could open an attempt in the next one."""
+    return rf"\S*(?=\S{{{len(opening)}}})"
+
+
 # An event counter: rates over five seconds, a minute and an hour, and its total.
 COVERAGE = (
     r"\[COVERAGE\] \[(.*?)\] (\S+)\s+([0-9]+\.[0-9]+)/sec\s+([0-9]+\.[0-9]+)/sec"
@@ -36,9 +50,9 @@ STOPWATCH_SKIP = 33
 STOPWATCH_BLOCK = (
     r"\|\s*Statistics for '(\S*)'\s*\|\s*Total samples: ([0-9]*)\s*"
     r"\|\s*Maximum: ([0-9]*) msec \s*\|\s*Minimum: ([0-9]*) msec\s*"
-    r"\|\s*95th percentile: (?>([0-9]*.[0-9]*) msec)\s*"
-    r"\|\s*Short term average: (?>([0-9]*.[0-9]*) msec)\s*"
-    r"\|\s*Long term average: (?>([0-9]*.[0-9]*) msec)"
+    r"\|\s*95th percentile: ([0-9]*+.[0-9]*+|[0-9]++) msec\s*"
+    r"\|\s*Short term average: ([0-9]*+.[0-9]*+|[0-9]++) msec\s*"
+    r"\|\s*Long term average: ([0-9]*+.[0-9]*+|[0-9]++) msec"
 )
 STOPWATCH_STATISTICS = (
     "total_samples",
@@ -65,11 +79,13 @@ INC_ENGINE_BLOCK = (
     r"\|\s*Node:\s*+(\S*)\s*\|\s*-\s*recompute:\s*+([0-9]*)\s*"
     r"\|\s*-\s*compute:\s*+([0-9]*)\s*\|\s*-\s*cancel:\s*+([0-9]*)"
 )
+INC_ENGINE_DEAD_END = r"\|\s*Node:\s*+" + _rest_of_word("|Node:")
 INC_ENGINE_RUN_KINDS = ("recompute", "compute", "cancel")
 
 # The seven fields of the flow cache.
+_CACHE_TIME = _time(_BLANKS.join([r"\]", r"\|", "Enabled", ":", _rest_of_word("]|Enabled:")]))
 LFLOW_CACHE = (
-    r"\[LFLOW_CACHE\]\s*\[(.*?)\]\s*\|\s*Enabled\s*:\s*+(\S*)\s*"
+    rf"\[LFLOW_CACHE\]\s*\[{_CACHE_TIME}\]\s*\|\s*Enabled\s*:\s*+(\S*)\s*"
     r"\|\s*high-watermark\s*:\s*+([0-9]*)\s*\|\s*total\s*:\s*+([0-9]*)\s*"
     r"\|\s*cache-expr\s*:\s*+([0-9]*)\s*\|\s*cache-matches\s*:\s*+([0-9]*)\s*"
     r"\|\s*trim count\s*:\s*+([0-9]*)\s*\|\s*Mem usage \(KB\)\s*:\s*+([0-9]*)"
@@ -85,10 +101,12 @@ LFLOW_CACHE_METRICS = (
 )
 
 # The tracked connections of one protocol.
-DPCTL_CT_STATS = r"\[DPCTL_CT_STATS\]\s*\[(.*?)\]\s*+(\S*):\s*+([0-9]*)"
+_CONNECTIONS_TIME = _time(r"\]" + _BLANKS + _rest_of_word("]"))
+DPCTL_CT_STATS = rf"\[DPCTL_CT_STATS\]\s*\[{_CONNECTIONS_TIME}\]\s*+(\S*):\s*+([0-9]*)"
 
 # One fact on a MAC table. The static title really ends in a blank.
-FDB_STATS = r"\[FDB_STATS\]\s*\[(.*?)\]\s*+(.*):\s*+(\S*)"
+_MAC_TABLE_TIME = _time(r"\].*(?=\])")
+FDB_STATS = rf"\[FDB_STATS\]\s*\[{_MAC_TABLE_TIME}\]\s*+(.*):\s*+(\S*)"
 FDB_OCCUPANCY_TITLE = "Current/maximum MAC entries in the table"
 FDB_OCCUPANCY_VALUE = r"\A([0-9]+)/([0-9]+)"
 FDB_OCCUPANCY_METRICS = ("current_mac_entries", "maximum_mac_entries")
@@ -107,6 +125,7 @@ PORT_BLOCK = (
     r"rx pkts=(\S*), bytes=(\S*), drop=(\S*), errs=(\S*), frame=(\S*), over=(\S*), crc=(\S*)\s*"
     r"\|\s*tx pkts=(\S*), bytes=(\S*), drop=(\S*), errs=(\S*), coll=(\S*)"
 )
+PORT_DEAD_END = r"port\s*+" + _rest_of_word("port")
 PORT_METRICS = (
     "rx_pkts",
     "rx_bytes",
