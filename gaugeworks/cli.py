@@ -6,15 +6,19 @@ beyond its folders.
 
 import argparse
 import os
+import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeworks import plans
+from gaugeworks.functions.clock import HOUR
 from gaugeworks.jobs import archive, backfill, merges
+from gaugeworks.jobs.retention import SampleArchive
 from gaugeworks.logs import configure_logging
 from gaugeworks.model import GAUGE_LIFETIME_SECONDS
+from gaugeworks.operators.exposition import exposition_folder
 from gaugeworks.operators.farms import FarmRules
 from gaugeworks.session import session_builder
 from gaugeworks.sources import tables
@@ -23,6 +27,7 @@ from gaugeworks.sources.rule_files import read_rules
 from gaugeworks.sources.topics import KAFKA_SCHEME
 from gaugeworks.streaming import record_monitors, restarts, sample_monitors
 from gaugeworks.streaming.converter import ConverterSettings, start_converter
+from gaugeworks.streaming.dashboards import DashboardFeed
 from gaugeworks.streaming.exporter import ExporterSettings, start_both_stages, start_exporter
 from gaugeworks.streaming.service import StreamSettings, serve
 
@@ -67,28 +72,40 @@ def build_parser() -> argparse.ArgumentParser:
     folders = ("output", "checkpoint")
 
     convert = command(_convert, "checkpoint", "rejects", source=raw, output=records, rules=rules)
-    convert.add_argument(
-        "--hourly-windows", action="store_true", help="skip the backlog when starting in a new hour"
-    )
     export = command(_export, *folders, source=records)
     both = command(
         _convert_and_export, *folders, "rejects", source=raw, records=records, rules=rules
     )
+    feed = command(_feed_dashboards, *folders, "rejects", source=raw, records=records, rules=rules)
+    feed.add_argument("--seed", metavar="HISTORY", help="the archive that the first run begins with")
     monitor = command(_monitor, "source", *folders)
     monitor.add_argument("name", choices=MONITORS)
     roll_out = command(_roll_out, "source", "rule-files", *folders)
-    for service in (convert, export, both, monitor, roll_out):
+    for service in (convert, export, both, feed, monitor, roll_out):
         service.add_argument("--every", type=float, help="keep running; seconds between batches")
         service.add_argument("--batch-size", type=int, help="most files or messages per batch")
+        service.add_argument("--kafka-option", action="append", default=[], metavar="KEY=VALUE")
+    for service in (convert, export):
+        service.add_argument(
+            "--hourly-windows", action="store_true", help="skip the backlog in a new hour"
+        )
+    for service in (convert, both, feed):
+        service.add_argument("--message-log", help="a folder for log lines on single messages")
+        service.add_argument("--keep-days", type=int, help="retire older folders of batches")
     for service in (export, both):
         service.add_argument("--lifetime", type=int, default=GAUGE_LIFETIME_SECONDS)
 
-    command(_backfill, "messages", "output", rules=rules)
+    command(_scrape, "output")
+    refill = command(_backfill, "messages", "output", rules=rules)
+    refill.add_argument("--day", type=date.fromisoformat, help="replace just this day of arrivals")
     command(_quarantine, "messages", "output")
     command(_upgrade, "records", "output")
     merge = command(_merge, "records", "output")
     merge.add_argument("target", choices=MERGE_TARGETS)
     merge.add_argument("--seed", metavar="HISTORY", help="first start afresh from this archive")
+    maintain = command(_maintain, "archive")
+    maintain.add_argument("--retention-hours", type=int, required=True)
+    maintain.add_argument("--add", metavar="HISTORY", help="first store these samples")
     command(_rollup, "history", "output")
     command(_relabel, "history", "output", "rules")
     command(_export_history, "history", "output")
@@ -102,7 +119,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _convert(spark: SparkSession, args: Arguments) -> None:
     """Run the converter: raw messages in, JSON gauge records out."""
-    settings = ConverterSettings(**_stream_options(args), rules=args.rules, rejects=args.rejects)
+    settings = _converter_settings(args)
     if args.hourly_windows:
         serve(lambda: [restarts.start_in_window(spark, settings, datetime.now(timezone.utc))])
     else:
@@ -111,17 +128,35 @@ def _convert(spark: SparkSession, args: Arguments) -> None:
 
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Run the exporter: JSON gauge records in, exposition text out."""
-    serve(lambda: [start_exporter(spark, _exporter_settings(args))])
+    settings, now = _exporter_settings(args), datetime.now(timezone.utc)
+    if args.hourly_windows:
+        serve(lambda: [restarts.start_exporter_in_window(spark, settings, now)])
+    else:
+        serve(lambda: [start_exporter(spark, settings)])
+
+
+def _scrape(spark: SparkSession, args: Arguments) -> None:
+    """Print the exporter's current text."""
+    document = exposition_folder(spark, args.output)
+    if not document.exists():
+        sys.exit(f"there is no text at {document.path}")
+    sys.stdout.buffer.writelines(document.parts())
 
 
 def _convert_and_export(spark: SparkSession, args: Arguments) -> None:
     """Run both services: raw messages in, exposition text out."""
-    first = _stream_options(args, output=args.records, checkpoint=f"{args.checkpoint}/converter")
-    converter = ConverterSettings(**first, rules=args.rules, rejects=args.rejects)
     exporter = _exporter_settings(
         args, source=args.records, checkpoint=f"{args.checkpoint}/exporter"
     )
-    serve(lambda: start_both_stages(spark, converter, exporter))
+    serve(lambda: start_both_stages(spark, _first_stage(args), exporter))
+
+
+def _feed_dashboards(spark: SparkSession, args: Arguments) -> None:
+    """Convert raw messages, archive their records and keep the counter rates current."""
+    second = _stream_options(args, source=args.records, checkpoint=f"{args.checkpoint}/archiver")
+    feed = DashboardFeed(spark, StreamSettings(**second))
+    history = tables.read(spark, args.seed, tables.METRIC_HISTORY) if args.seed else None
+    serve(lambda: feed.start_with_converter(_first_stage(args), history))
 
 
 def _monitor(spark: SparkSession, args: Arguments) -> None:
@@ -138,7 +173,7 @@ def _roll_out(spark: SparkSession, args: Arguments) -> None:
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Convert a dump of raw messages into the metrics and rejects tables."""
     rules = FarmRules(read_rules(spark, args.rules))
-    backfill.MetricsBackfill(spark, args.output).run(_messages(spark, args), rules)
+    backfill.MetricsBackfill(spark, args.output).run(_messages(spark, args), rules, day=args.day)
 
 
 def _quarantine(spark: SparkSession, args: Arguments) -> None:
@@ -159,6 +194,14 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
     target.merge(_records(spark, args))
 
 
+def _maintain(spark: SparkSession, args: Arguments) -> None:
+    """Drop expired, doubled and corrected samples from an archive, and set unusable ones aside."""
+    stored = SampleArchive(spark, args.archive)
+    if args.add:
+        stored.add(tables.read(spark, args.add, tables.METRIC_HISTORY))
+    stored.maintain(args.retention_hours * HOUR)
+
+
 def _rollup(spark: SparkSession, args: Arguments) -> None:
     """Build or refresh the hourly table."""
     archive.HourlyRollup(spark, args.output).refresh(_history(spark, args))
@@ -197,9 +240,20 @@ def _kafka_topic(variable: str) -> str | None:
 
 def _stream_options(args: Arguments, **locations: str) -> dict:
     options = {name: getattr(args, name) for name in ("source", "output", "checkpoint")}
+    options["kafka_options"] = dict(option.split("=", 1) for option in args.kafka_option)
     return {**options, **locations, "trigger_seconds": args.every, "batch_size": args.batch_size}
 
 
+def _converter_settings(args: Arguments, **locations: str) -> ConverterSettings:
+    names = ("rules", "rejects", "message_log", "log_level", "keep_days")
+    own = {name: getattr(args, name) for name in names}
+    return ConverterSettings(**_stream_options(args, **locations), **own)
+
+
+def _first_stage(args: Arguments) -> ConverterSettings:
+    return _converter_settings(args, output=args.records, checkpoint=f"{args.checkpoint}/converter")
+
+
 def _exporter_settings(args: Arguments, **locations: str) -> ExporterSettings:
     """An exporter that keeps running follows real time; a single pass follows the arrivals."""
     return ExporterSettings(

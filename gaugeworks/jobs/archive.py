@@ -1,11 +1,13 @@
 """Tables derived from the sample archive. None of these jobs changes the archive itself."""
 
+import re
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.clock import DAY, HOUR, MICROS, floor_time, from_micros, seconds_between
+from gaugeworks.functions.clock import HOUR, MICROS, floor_time, from_micros
 from gaugeworks.functions.series import series_hash
 from gaugeworks.model import SERIES, SERIES_SCHEMA
 from gaugeworks.operators.exposition import exposition_folder, timestamped_lines
@@ -14,12 +16,14 @@ from gaugeworks.operators.joins import lookup_join
 from gaugeworks.operators.points import points, usable_samples
 from gaugeworks.session import checkpoint
 from gaugeworks.sources import tables
-from gaugeworks.sources.outputs import VersionedTable, time_partition
+from gaugeworks.sources.outputs import TextDocument, VersionedTable
+from gaugeworks.sources.partitions import CalendarTable, arrival_days
 
 ROLLUP_SCHEMA = (
     f"{SERIES_SCHEMA}, hour_start timestamp, points bigint, min_reading double, "
     "max_reading double, mean_reading double, last_reading double"
 )
+_FILES_SCHEMA = "path string, modificationTime timestamp, length bigint"
 
 # Sketches have 2 ** 14 registers, for a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -28,34 +32,46 @@ SKETCH_PRECISION = 14
 class HourlyRollup:
     """Every series downsampled to hours, for long-range dashboards.
 
-    The table remembers up to which arrival time it is complete. A refresh finds the hours that
-    later arrivals fall in, however old, and computes just those again.
+    The table remembers which files of the archive it has taken, and up to which arrival. A refresh
+    finds the hours that other files and later arrivals fall in, however old, and computes just
+    those again. An archive that isn't read from files is computed again as a whole.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, ROLLUP_SCHEMA, time_partition("hour_start", HOUR))
+        self.table = CalendarTable(spark, path, ROLLUP_SCHEMA, "hour_start", HOUR)
+        self._taken = VersionedTable(spark, f"{path}/taken", _FILES_SCHEMA)
 
     def refresh(self, history: DataFrame, until: datetime | None = None) -> None:
-        """Bring the table up to date, or up to the arrivals before a time."""
-        samples, arrival = usable_samples(history), F.col("arrived_at")
+        """Bring the table up to date, or up to the arrivals before a time; it never goes back."""
+        arrival, hour = F.col("arrived_at"), floor_time("event_ts", HOUR).alias("hour_start")
         mark = self.table.version.notes.get("latest_arrival")
-        if until is not None:
-            samples = samples.where(arrival < until)
-        # More rows may have been stored for the marked instant, so it is looked at again.
-        new = samples if mark is None else samples.where(arrival >= from_micros(mark))
-        hour = floor_time("event_ts", HOUR).alias("hour_start")
-        touched = checkpoint(new.groupBy(hour).agg(F.max(arrival).alias("arrived_at")))
+        is_due = F.lit(True) if until is None else arrival < until
+        files = _stored_files(history)
+        new = history
+        if mark is not None:
+            is_due |= arrival <= from_micros(mark)
+            if files is not None:
+                later = history.where(arrival >= from_micros(mark))
+                new = self._untaken(files).unionByName(later, allowMissingColumns=True)
+        arrivals = usable_samples(new).where(is_due).groupBy(hour, floor_time(arrival, HOUR))
+        touched = checkpoint(arrivals.agg(F.max(arrival).alias("arrived_at")))
         (latest,) = touched.agg(F.unix_micros(F.max(arrival))).first()
         if latest is None:
             return
-        hours = touched.select("hour_start")
-        if mark is not None:
-            near = samples.where(_around(touched)).select("*", hour)
+        self.table.cover(arrival_days(touched))
+        samples, hours = usable_samples(history).where(is_due), touched.select("hour_start")
+        if new is not history:
+            near = samples.where(_around(hours, self.table.partition_by)).select("*", hour)
             samples = lookup_join(near, hours, ["hour_start"], ["sample_id"], "left_semi")
-        partitions = self.table.overlap_with(hours)
-        others = self.table.read(partitions).join(hours, "hour_start", "left_anti")
-        rollup = hourly_statistics(points(samples)).unionByName(others)
-        self.table.append(rollup, replacing=partitions, latest_arrival=latest)
+        rollup = hourly_statistics(points(samples))
+        self.table.upsert(rollup, ["hour_start"], hours, latest_arrival=max(latest, mark or latest))
+        if files is not None:
+            self._taken.replace(files)
+
+    def _untaken(self, files: DataFrame) -> DataFrame:
+        """Read the files that are new or have changed since the last refresh."""
+        paths = [_literally(row.path) for row in files.subtract(self._taken.read()).collect()]
+        return files.sparkSession.read.load(paths, "parquet", tables.METRIC_HISTORY)
 
 
 def hourly_statistics(series_points: DataFrame) -> DataFrame:
@@ -69,19 +85,29 @@ def hourly_statistics(series_points: DataFrame) -> DataFrame:
     )
 
 
-def _around(touched: DataFrame) -> Column:
-    """Return plain ranges of ``event_ts`` that cover some hours, so that the scan skips the rest.
+def _stored_files(history: DataFrame) -> DataFrame | None:
+    """List the Parquet files behind a table with their times and sizes; None if it has none."""
+    paths = [_literally(unquote(uri)) for uri in history.inputFiles() if uri.endswith(".parquet")]
+    return history.sparkSession.read.load(paths, "binaryFile").drop("content") if paths else None
+
+
+def _literally(path: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def _around(hours: DataFrame, partition: Column) -> Column:
+    """Return a plain range of ``event_ts`` for each run of hours, so that the scan skips the rest.
 
-    Hours far from their arrival get a range of their own, or one unset clock would stretch the
-    range back to 1970.
+    The hours of a partition for wrong clocks share a range, which lies outside all ordinary times.
     """
-    is_recent = F.abs(seconds_between("hour_start", "arrived_at")) <= DAY
-    start = F.unix_micros("hour_start")
-    ranges = touched.groupBy(is_recent).agg(F.min(start), F.max(start) + HOUR * MICROS)
-    covered = F.lit(False)
-    for _, first, last in ranges.collect():
-        covered |= F.col("event_ts").between(*(F.timestamp_micros(F.lit(m)) for m in (first, last)))
-    return covered
+    start, runs = F.unix_micros("hour_start"), []
+    spans = hours.groupBy(partition).agg(F.min(start), F.max(start) + HOUR * MICROS)
+    for first, end in sorted(row[1:] for row in spans.collect()):
+        if runs and first <= runs[-1][1]:
+            first, end = runs[-1][0], max(end, runs.pop()[1])
+        runs.append((first, end))
+    condition = "(event_ts >= timestamp_micros({:d}L) AND event_ts < timestamp_micros({:d}L))"
+    return F.expr(" OR ".join(condition.format(*run) for run in runs))
 
 
 class SeriesSketches:
@@ -127,8 +153,8 @@ def relabel_farms(history: DataFrame, rules: FarmRules, path: str) -> VersionedT
     return table
 
 
-def export_exposition(history: DataFrame, path: str) -> VersionedTable:
-    """Write all points as timestamped exposition text, for bulk loading."""
+def export_exposition(history: DataFrame, path: str) -> TextDocument:
+    """Write all points as timestamped text in ``PATH/exposition``, for bulk loading."""
     folder = exposition_folder(history.sparkSession, path)
     folder.replace(timestamped_lines(points(history)))
     return folder

@@ -1,12 +1,13 @@
 """Batch conversions of stored topics. Running one again replaces its output as a whole."""
 
 from collections.abc import Sequence
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugeworks.functions.clock import parse_sample_time
+from gaugeworks.functions.clock import DAY, parse_sample_time
 from gaugeworks.model import SERIES_SCHEMA
 from gaugeworks.operators import conversion
 from gaugeworks.operators.farms import FarmRules
@@ -14,6 +15,7 @@ from gaugeworks.operators.line_classes import BUILT_IN_CLASSES, LineClass
 from gaugeworks.operators.records import record_json, upgrade_legacy
 from gaugeworks.session import setting
 from gaugeworks.sources.outputs import VersionedTable
+from gaugeworks.sources.partitions import time_partition
 
 METRICS_SCHEMA = (
     f"message_id bigint, ord int, arrived_at timestamp, {SERIES_SCHEMA}, sample_time string, "
@@ -29,6 +31,7 @@ class MetricsBackfill:
 
     The two tables are partitions of one output. That way one pass over the dump, with no shuffle
     and no cache, writes both, and one commit makes both visible: every message is in exactly one.
+    Each is partitioned further by the UTC day of arrival.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -37,28 +40,38 @@ class MetricsBackfill:
         fields = {field.name: field for field in (*self._metrics, *self._rejects)}
         kind = F.when(F.col("outcome") == conversion.OK, "metrics").otherwise("rejects")
         schema = StructType(list(fields.values())).toDDL()
-        self._table = VersionedTable(spark, path, schema, partition_by=kind, rebalance=False)
+        partition = F.concat_ws("-", kind, time_partition("arrived_at", DAY))
+        self._table = VersionedTable(spark, path, schema, partition, rebalance=False)
 
     def run(
         self,
         messages: DataFrame,
         rules: FarmRules,
         classes: Sequence[LineClass] = BUILT_IN_CLASSES,
+        day: date | None = None,
     ) -> None:
-        """Convert a dump and make the result the content of both tables."""
+        """Convert a dump and make the result the content of both tables, or of one day in them."""
+        if day:
+            midnight, arrival = datetime.combine(day, time(), timezone.utc), F.col("arrived_at")
+            messages = messages.where((arrival >= midnight) & (arrival < midnight + timedelta(1)))
+        replaced = [*self._partitions("metrics", day), *self._partitions("rejects", day)]
         converted = conversion.with_diagnosis(rules.tag(conversion.convert(messages, classes)))
         timed = converted.withColumn("event_ts", parse_sample_time(F.col("sample_time")))
-        # With an open file for each table, a task needn't sort its rows before it writes them.
-        with setting(messages.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "3"):
-            self._table.replace(conversion.gauge_rows(timed, keep_rejected=True))
+        # With an open file for each partition, a task needn't sort its rows before writing them.
+        with setting(messages.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "8"):
+            self._table.append(conversion.gauge_rows(timed, keep_rejected=True), replaced)
 
-    def metrics(self) -> DataFrame:
+    def metrics(self, day: date | None = None) -> DataFrame:
         """Read the long-format table: one row per value, traceable by ``message_id``."""
-        return self._table.read(["metrics"]).select(self._metrics.names)
+        return self._table.read(self._partitions("metrics", day)).select(self._metrics.names)
 
-    def rejects(self) -> DataFrame:
+    def rejects(self, day: date | None = None) -> DataFrame:
         """Read the messages that gave no value."""
-        return self._table.read(["rejects"]).select(self._rejects.names)
+        return self._table.read(self._partitions("rejects", day)).select(self._rejects.names)
+
+    def _partitions(self, kind: str, day: date | None) -> list[str]:
+        prefix = f"{kind}-{day}" if day else kind
+        return [name for name in self._table.version.folders if name.startswith(prefix)]
 
 
 def quarantine(messages: DataFrame, path: str) -> VersionedTable:

@@ -8,22 +8,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.series import series_text
-from gaugeworks.sources.outputs import VersionedTable
+from gaugeworks.sources.outputs import TextDocument
 
 
-def exposition_folder(spark: SparkSession, path: str) -> VersionedTable:
-    """Open a folder of exposition text, which is always replaced as a whole."""
-    return VersionedTable(spark, path, "value string", file_format="text")
+def exposition_folder(spark: SparkSession, path: str) -> TextDocument:
+    """Open the text in ``PATH/exposition``, which is always replaced as a whole."""
+    return TextDocument(spark, path, "exposition")
+
+
+def sample_line() -> Column:
+    """Return the line of a row with a series and a ``reading``, without its line feed."""
+    return F.concat_ws(" ", series_text(), _reading_text()).alias("value")
+
+
+def heading_line() -> Column:
+    """Return the line that stands above the samples of a ``family``."""
+    return F.concat(F.lit("# TYPE "), "family", F.lit(" gauge")).alias("value")
 
 
 def current_lines(gauges: DataFrame) -> DataFrame:
     """Return a line per gauge, each family's together under its ``# TYPE`` line."""
-    samples = gauges.select("family", F.lit(True).alias("is_sample"), _line().alias("value"))
-    headings = gauges.select(
-        "family",
-        F.lit(False).alias("is_sample"),
-        F.concat(F.lit("# TYPE "), "family", F.lit(" gauge")).alias("value"),
-    )
+    samples = gauges.select("family", F.lit(True).alias("is_sample"), sample_line())
+    headings = gauges.select("family", F.lit(False).alias("is_sample"), heading_line())
     lines = samples.unionByName(headings.distinct())
     return lines.orderBy("family", "is_sample", "value").select("value")
 
@@ -54,10 +60,6 @@ def read_timestamped_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _line() -> Column:
-    return F.concat_ws(" ", series_text(), _reading_text())
-
-
 def _reading_text() -> Column:
     reading = F.col("reading")
     return (

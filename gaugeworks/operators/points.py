@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.clock import DAY, HOUR, floor_time, last_of, seconds_between
+from gaugeworks.functions.clock import DAY, floor_time, last_of, seconds_between
 from gaugeworks.functions.numbers import is_finite
 from gaugeworks.model import SERIES
 from gaugeworks.operators.ordered import with_previous
@@ -24,9 +24,14 @@ def labelled(family: str, **labels: str | Sequence[str]) -> Column:
     return condition
 
 
+def is_usable() -> Column:
+    """Tell whether a sample has a time and a finite reading."""
+    return F.isnotnull("event_ts") & is_finite(F.col("reading"))
+
+
 def usable_samples(history: DataFrame) -> DataFrame:
     """Keep the rows that have a time and a finite reading."""
-    return history.where(F.isnotnull("event_ts") & is_finite(F.col("reading")))
+    return history.where(is_usable())
 
 
 def points(history: DataFrame) -> DataFrame:
@@ -57,8 +62,8 @@ def clock_is_set() -> Column:
 
 def consecutive_points(series_points: DataFrame) -> DataFrame:
     """Add ``previous_event_ts`` and ``previous_reading`` to all but each series' first point."""
-    hour = floor_time("event_ts", HOUR)
-    return with_previous(series_points, SERIES, ["event_ts"], hour, ["event_ts", "reading"])
+    day = floor_time("event_ts", DAY)
+    return with_previous(series_points, SERIES, ["event_ts"], day, ["event_ts", "reading"])
 
 
 def counter_steps(history: DataFrame) -> DataFrame:

@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from gaugeworks.analytics import cardinality, counters, rule_audits, trends
 from gaugeworks.functions.clock import HOUR, floor_time, from_micros
 from gaugeworks.jobs import archive
+from gaugeworks.jobs.retention import SampleArchive
 from gaugeworks.operators.exposition import read_timestamped_lines
 from gaugeworks.operators.farms import FarmRules
 from gaugeworks.session import work_folder
 from gaugeworks.sources import tables
 
+RETENTION_SECONDS = 2 * HOUR
+
 
 def series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived series, with a stable identifier and its lifetime."""
@@ -70,6 +73,14 @@ def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.table.read()
 
 
+def expire_and_compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored copy of the archive without its expired, doubled, corrected and unusable samples."""
+    stored = SampleArchive(spark, work_folder(spark, "sample-archive"))
+    stored.add(tables.metric_history(spark, data_dir))
+    stored.maintain(RETENTION_SECONDS)
+    return stored.samples.read()
+
+
 def relabel_history_farms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Old and new farm of each sample in a copy of the archive under the proposed rules."""
     rules = FarmRules(tables.proposed_farm_rules(spark, data_dir))

@@ -62,7 +62,7 @@ def merge_records_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = merges.PointArchive(spark, work_folder(spark, "point-archive"))
     archive.seed(tables.metric_history(spark, data_dir))
     archive.merge(tables.metric_records(spark, data_dir))
-    return archive.points.read()
+    return archive.points.read().select(*SERIES, "event_ts", "reading", "merge_action")
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,26 @@
 """Named queries that run a streaming service over a stored topic and return its final output."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeworks.analytics.service_logs import parse_service_logs
 from gaugeworks.functions.clock import HOUR, floor_time, from_micros
 from gaugeworks.model import SERIES
 from gaugeworks.operators.exposition import read_current_lines
 from gaugeworks.operators.gauges import latest_arrival
 from gaugeworks.operators.records import decode_records
-from gaugeworks.session import work_folder
+from gaugeworks.session import checkpoint, work_folder
 from gaugeworks.sources import tables
 from gaugeworks.streaming import converter, exporter, record_monitors, restarts, sample_monitors
+from gaugeworks.streaming.dashboards import DashboardFeed
+from gaugeworks.streaming.message_log import MessageLog
 from gaugeworks.streaming.service import Monitor, StreamSettings
 
-# When three converter runs start and stop, in seconds from the start of the topic's last hour.
+# When three runs of a service start and stop, in seconds from the start of the topic's last hour.
 RESTART_SCHEDULE = ((-HOUR, -60), (0, 30), (90, HOUR))
 
 
@@ -48,16 +53,47 @@ def raw_to_exposition(spark: SparkSession, data_dir: str) -> DataFrame:
 def restart_consumption_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of three converter runs about a full hour takes each message, if any does."""
     messages = tables.stored(spark, data_dir, "raw_messages")
-    (last_hour,) = messages.agg(F.unix_micros(floor_time(F.max("arrived_at"), HOUR))).first()
-    settings = _converter_settings(spark, data_dir)
+    settings, runs = _converter_settings(spark, data_dir), _runs_about_last_hour(messages)
+    for started_at, stopped_at in runs:
+        restarts.replay_run(spark, settings, started_at, stopped_at)
+    taken = restarts.messages_by_run(spark, settings, [started_at for started_at, _ in runs])
+    return messages.select("message_id").join(taken, "message_id", "left").fillna({"published": 0})
 
-    def moment(seconds: int) -> datetime:
-        return from_micros(last_hour or 0) + timedelta(seconds=seconds)
 
-    for start, stop in RESTART_SCHEDULE:
-        restarts.replay_run(spark, settings, moment(start), moment(stop))
-    taken = restarts.messages_by_run(spark, settings, [moment(s) for s, _ in RESTART_SCHEDULE])
-    return messages.select("message_id").join(taken, "message_id", "left").fillna({"published": 0})
+def restart_exporter_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a scrape finds at the exporter's one location after each of three runs about an hour."""
+    settings = exporter.ExporterSettings(**_locations(spark, data_dir, "metric_records"))
+    runs, scrapes = _runs_about_last_hour(tables.stored(spark, data_dir, "metric_records")), []
+    for number, (started_at, stopped_at) in enumerate(runs, start=1):
+        taken = restarts.replay_exporter_run(spark, settings, started_at, stopped_at)
+        window = restarts.window_name(started_at, restarts.EXPORTER_WINDOW_FORMAT)
+        scrape = read_current_lines(exporter.exposition(spark, settings).read()).select(
+            F.lit(number).alias("run_no"),
+            F.lit(window).alias("window_name"),
+            F.lit(taken).cast("long").alias("taken"),
+            "*",
+        )
+        scrapes.append(checkpoint(scrape))
+    return reduce(DataFrame.union, scrapes)
+
+
+def log_consumed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines on single messages that the converter logs at level DEBUG, read back."""
+    folder = work_folder(spark, "message-log")
+    settings = replace(_converter_settings(spark, data_dir), message_log=folder, log_level="DEBUG")
+    converter.start_converter(spark, settings).awaitTermination()
+    return parse_service_logs(MessageLog(spark, folder).read()).select(
+        "topic", "partition_id", "msg_offset", "log_level", "message", "message_count"
+    )
+
+
+def raw_to_dashboard_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored counter rates, after the raw messages have landed on top of the archive."""
+    first = _converter_settings(spark, data_dir)
+    feed = DashboardFeed(spark, StreamSettings(source=first.output, **_own_folders(spark)))
+    for stage in feed.start_with_converter(first, tables.metric_history(spark, data_dir)):
+        stage.awaitTermination()
+    return feed.read()
 
 
 def restart_with_new_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +142,12 @@ def stream_backlog_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _final_output(sample_monitors.BacklogAlerts, spark, data_dir, "metric_history")
 
 
+def _runs_about_last_hour(topic: DataFrame) -> list[list[datetime]]:
+    (last_hour,) = topic.agg(F.unix_micros(floor_time(F.max("arrived_at"), HOUR))).first()
+    origin = from_micros(last_hour or 0)
+    return [[origin + timedelta(seconds=seconds) for seconds in run] for run in RESTART_SCHEDULE]
+
+
 def _own_folders(spark: SparkSession) -> dict[str, str]:
     folder = work_folder(spark, "stream")
     return {"output": f"{folder}/output", "checkpoint": f"{folder}/checkpoint"}

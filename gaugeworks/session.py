@@ -41,6 +41,14 @@ def use_workload_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def own_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """Return a session like another but for some settings, which the other never sees."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach.
 

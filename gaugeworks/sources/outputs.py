@@ -1,19 +1,19 @@
 """Output folders that a failed or repeated job can't leave half written or doubled.
 
 Spark's ``overwrite`` mode deletes before it writes, so a failure loses the table, and a job can't
-replace a table that it is reading. Both classes here only ever add new folders.
+replace a table that it is reading. The classes here always write to a new folder first.
 """
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugeworks.functions.clock import period_number
+from gaugeworks.operators.joins import null_safe_join
 from gaugeworks.session import cached
 from gaugeworks.sources.files import Files
 
@@ -26,16 +26,8 @@ KEPT_VERSIONS = 3
 # A partition that has been appended to this often is written again as one folder.
 FOLDERS_PER_PARTITION = 32
 
-TIME_PARTITIONS = 1024
-
-
-def time_partition(time: Column | str, seconds: int) -> Column:
-    """Return the partition of a time: periods of that many seconds take the partitions in turn.
-
-    Times come from the hosts' clocks and can be anything. With a partition for each period, a few
-    wrong clocks could scatter a table over millions of folders.
-    """
-    return F.pmod(period_number(time, seconds), TIME_PARTITIONS)
+# A batch of up to so many rows is compared with a table by first broadcasting their hashes.
+BROADCAST_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -69,7 +61,6 @@ class VersionedTable:
         schema: Its columns, as DDL.
         partition_by: A number or plain word computed from each row, out of a bounded set of them.
         rebalance: Whether to shuffle each partition's rows into few, well-sized files.
-        file_format: ``parquet``, or ``text`` for a single column ``value``.
     """
 
     def __init__(
@@ -79,14 +70,12 @@ class VersionedTable:
         schema: str,
         partition_by: Column | None = None,
         rebalance: bool = True,
-        file_format: str = "parquet",
     ):
         self._spark = spark
         self._path = path.rstrip("/")
         self._schema = StructType.fromDDL(schema)
-        self._partition_by = partition_by
+        self.partition_by = partition_by
         self._rebalance = rebalance
-        self._file_format = file_format
         self._files = Files(spark, path)
         self._recent = [_newest_version(self._files, self._path)]
         self._made_here: set[str] = set()
@@ -108,11 +97,11 @@ class VersionedTable:
         if not folders:
             nulls = [F.lit(None).cast(each.dataType).alias(each.name) for each in self._schema]
             return self._spark.range(0).limit(0).select(nulls)
-        return self._spark.read.load(folders, self._file_format, self._schema, lineSep="\n")
+        return self._spark.read.schema(self._schema).parquet(*folders)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """Return the partitions that some rows belong to, whether stored or not."""
-        names = rows.select(self._partition_by.cast("string")).distinct()
+        names = rows.select(self.partition_by.cast("string")).distinct()
         return sorted(name for (name,) in names.collect())
 
     def overlap_with(self, rows: DataFrame) -> list[str]:
@@ -120,6 +109,14 @@ class VersionedTable:
         stored = self.version.folders
         return [name for name in self.partitions_of(rows) if name in stored] if stored else []
 
+    def changed_since(self, number: int) -> list[str]:
+        """Return the partitions that have been written to after a version."""
+        return [
+            name
+            for name, folders in self.version.folders.items()
+            if int(folders[-1].removeprefix("data/").partition("-")[0]) > number
+        ]
+
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make some rows the whole table."""
         self.append(rows, replacing=self.version.folders, **notes)
@@ -143,28 +140,43 @@ class VersionedTable:
         self._recent = [*self._recent, version][-KEPT_VERSIONS:]
         self._drop_own_superseded_files()
 
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], scope: DataFrame | None = None, **notes
+    ) -> None:
+        """Put rows in place of the stored ones with their keys, or with the keys in ``scope``."""
+        scope = rows if scope is None else scope
+        touched = self.overlap_with(scope)
+        others = null_safe_join(self.read(touched), scope.select(*keys), keys, "left_anti")
+        self.append(others.union(rows.select(self._schema.names)), replacing=touched, **notes)
+
     def insert_new(self, rows: DataFrame) -> None:
         """Add, once each, the rows that a partitioned table doesn't hold yet; nulls are equal.
 
-        Only the partitions that the rows fall in are read.
+        Only the partitions that the rows fall in are read, and for a small batch only the stored
+        rows that hash like one of its own are shuffled.
         """
         rows = rows.select(self._schema.names).distinct()
         if not self.version.folders:
             self.append(rows)
             return
         with cached(rows):
-            self.append(rows.subtract(self.read(self.partitions_of(rows))))
+            stored = self.read(self.partitions_of(rows))
+            if rows.count() <= BROADCAST_ROWS:
+                digest = F.xxhash64(*rows.columns)
+                digests = F.broadcast(rows.select(digest.alias("_digest")))
+                stored = stored.join(digests, digest == F.col("_digest"), "left_semi")
+            self.append(rows.subtract(stored))
 
     def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
         """Write rows to a new folder and return where each partition went."""
         target = f"{self._path}/{folder}"
-        if self._partition_by is None:
-            rows.write.save(target, self._file_format)
+        if self.partition_by is None:
+            rows.write.parquet(target)
             return {_WHOLE_TABLE: folder}
-        rows = rows.withColumn(_PARTITION, self._partition_by)
+        rows = rows.withColumn(_PARTITION, self.partition_by)
         if self._rebalance:
             rows = rows.hint("rebalance", _PARTITION)
-        rows.write.save(target, self._file_format, partitionBy=_PARTITION)
+        rows.write.parquet(target, partitionBy=_PARTITION)
         prefix = f"{_PARTITION}="
         names = [name for name in self._files.names(target) if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in names}
@@ -203,27 +215,80 @@ def _newest_version(files: Files, path: str) -> Version:
 
 
 class BatchFolder:
-    """A Parquet folder that grows by named batches, each of which appears whole and once.
+    """A folder that grows by named batches, each of which appears whole and once.
 
     Several streams may write to it, and another may read it as its source.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         self._spark = spark
         self._path = path.rstrip("/")
+        self._file_format = file_format
         self._files = Files(spark, path)
         self._files.make_folder(path)
 
-    def add(self, rows: DataFrame, batch: str) -> bool:
-        """Write a batch and return True, unless an earlier attempt already wrote it."""
-        target = f"{self._path}/batch-{batch}"
-        if self._files.exists(target):
+    def add(self, rows: DataFrame, batch: str, day: str = "") -> bool:
+        """Write a batch, below its day if it has one, unless an earlier attempt already did.
+
+        Returns:
+            Whether it was written now.
+        """
+        parent = f"{self._path}/day-{day}" if day else self._path
+        if self._files.exists(f"{parent}/batch-{batch}"):
             return False
-        draft = f"{self._path}/_draft-{uuid.uuid4().hex}"
-        rows.write.parquet(draft)
-        self._files.publish(draft, target)
+        draft = f"{parent}/_draft-{uuid.uuid4().hex}"
+        rows.write.save(draft, self._file_format)
+        self._files.publish(draft, f"{parent}/batch-{batch}")
         return True
 
     def read(self, schema: str) -> DataFrame:
-        """Read all finished batches."""
-        return self._spark.read.schema(schema).parquet(self._path, recursiveFileLookup=True)
+        """Read all finished batches that aren't retired."""
+        return self._spark.read.load(self._path, self._file_format, schema, recursiveFileLookup=True)
+
+    def retire(self, keep_days: int) -> None:
+        """Move all but the latest days below ``_retired``, where readers no longer list them."""
+        days = [name for name in self._files.names(self._path) if name.startswith("day-")]
+        for day in days[:-keep_days]:
+            shelf = f"{self._path}/_retired/{day}"
+            self._files.make_folder(shelf)
+            self._files.publish(f"{self._path}/{day}", f"{shelf}/{uuid.uuid4().hex}")
+
+
+class TextDocument:
+    """A text at a fixed place: the part files of one folder, in name order.
+
+    A new text is written beside it and then takes its place by two renames, so the folder never
+    holds parts of two texts. The text of an earlier run is kept below ``_replaced``.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, name: str):
+        self.path = f"{parent.rstrip('/')}/{name}"
+        self._spark = spark
+        self._spare = f"{parent.rstrip('/')}/_replaced"
+        self._files = Files(spark, parent)
+        self._made_here = False
+
+    def exists(self) -> bool:
+        """Tell whether a text has been written."""
+        return self._files.exists(self.path)
+
+    def replace(self, lines: DataFrame) -> None:
+        """Make some lines, in their order, the whole text."""
+        draft, old = (f"{self._spare}/{uuid.uuid4().hex}" for _ in range(2))
+        lines.write.text(draft, compression="none")
+        if self.exists():
+            self._files.publish(self.path, old)
+        self._files.publish(draft, self.path)
+        if self._made_here:
+            self._files.remove_own(old)
+        self._made_here = True
+
+    def read(self) -> DataFrame:
+        """Read the lines as ``value``; a text never written has none."""
+        return self._spark.read.text([self.path] if self.exists() else [], lineSep="\n")
+
+    def parts(self) -> Iterator[bytes]:
+        """Yield the text in order, one file at a time."""
+        for name in self._files.names(self.path):
+            if name.startswith("part-"):
+                yield self._files.read_bytes(f"{self.path}/{name}")

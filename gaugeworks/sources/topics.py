@@ -1,10 +1,12 @@
 """Topics: ``kafka://broker,broker/name``, or a Parquet file or folder that stands in for one."""
 
 import math
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,58 +27,102 @@ OFFSETS_PER_TASK = 200_000
 # A message's id packs its partition above this many bits of offset.
 _OFFSET_BITS = 48
 
+# Kafka's code for a timestamp that the broker has set. Otherwise it is the producer's.
+_BROKER_TIME = 1
+_OLDEST_PRODUCER_TIME = "INTERVAL 7 DAYS"
+
+
+class SendRefused(Exception):
+    """An output wouldn't take records: those of the messages that meet a condition, or any."""
+
+    def __init__(self, error: str, refused: Column | None = None):
+        super().__init__(error)
+        self.refused = F.lit(True) if refused is None else refused
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Using it needs Spark's Kafka connector on the class path."""
+    """A Kafka topic. Using it needs Spark's Kafka connector on the class path.
+
+    ``options`` go to the connector as they are, and win over those that are set here.
+    """
 
     brokers: str
     name: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
-    def parse(cls, location: str) -> "KafkaTopic":
+    def parse(cls, location: str, options: Mapping[str, str] | None = None) -> "KafkaTopic":
         """Read ``kafka://broker,broker/name``."""
         brokers, _, name = location.removeprefix(KAFKA_SCHEME).partition("/")
         if not brokers or not name:
             raise ValueError(f"expected {KAFKA_SCHEME}BROKERS/TOPIC, got {location!r}")
-        return cls(brokers, name)
+        return cls(brokers, name, options or {})
 
     def read_options(self, since: datetime | None, batch_size: int | None) -> dict[str, str]:
-        """Return source options that begin at the newest position, or at a given time."""
-        options = {
+        """Return source options that begin at the newest position, or at a given time.
+
+        Where retention has removed unread messages, Spark logs them and reads on.
+        """
+        start = {"startingOffsets": "latest"}
+        if since is not None:
+            start = {
+                "startingTimestamp": str(to_micros(since) // 1000),
+                "startingOffsetsByTimestampStrategy": "latest",
+            }
+        return {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
             "maxOffsetsPerTrigger": str(batch_size or OFFSETS_PER_BATCH),
             "maxRecordsPerPartition": str(OFFSETS_PER_TASK),
+            "failOnDataLoss": "false",
+            **start,
+            **self.options,
         }
-        if since is None:
-            return {**options, "startingOffsets": "latest"}
-        return {
-            **options,
-            "startingTimestamp": str(to_micros(since) // 1000),
-            "startingOffsetsByTimestampStrategy": "latest",
-        }
 
-    def add(self, rows: DataFrame, batch: str) -> None:
-        """Send each ``payload`` as an unkeyed value. A batch that is tried again may repeat."""
-        writer = rows.select(F.col("payload").alias("value")).write.format("kafka")
-        writer.option("kafka.bootstrap.servers", self.brokers).option("topic", self.name).save()
+    def add(self, rows: DataFrame, batch: str, day: str = "") -> None:
+        """Send each ``payload`` as an unkeyed value. A batch that is tried again may repeat.
+
+        Raises:
+            SendRefused: If Kafka's client still fails after its own retries and Spark's.
+        """
+        options = {"kafka.bootstrap.servers": self.brokers, "topic": self.name, **self.options}
+        try:
+            rows.select(F.col("payload").alias("value")).write.save(format="kafka", **options)
+        except Py4JJavaError as failure:
+            causes = [line for line in str(failure).splitlines() if "org.apache.kafka." in line]
+            if not causes:
+                raise
+            raise SendRefused(causes[0].strip()) from failure
 
 
 def from_kafka(consumed: DataFrame, schema: str) -> DataFrame:
-    """Give rows of the Kafka source the columns of a topic dump, whose first is the id."""
+    """Give rows of the Kafka source the columns of a topic dump, whose first is the id.
+
+    A producer's timestamp counts as the arrival only if it lies in the past week. Otherwise the
+    time of reading does, so that no producer can move a service's clock ahead.
+
+    Raises:
+        ValueError: If the schema has columns that a message doesn't, as that of samples does.
+    """
     identifier, *others = StructType.fromDDL(schema).fields
     position = F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS) + F.col("offset")
+    stamp, now = F.col("timestamp"), F.current_timestamp()
+    is_plausible = stamp.between(now - F.expr(_OLDEST_PRODUCER_TIME), now)
+    is_trusted = (F.col("timestampType") == _BROKER_TIME) | is_plausible
     known = {
         "topic": F.col("topic"),
         "partition_id": F.col("partition"),
         "msg_offset": F.col("offset"),
-        "arrived_at": F.col("timestamp"),
+        "arrived_at": F.when(is_trusted, stamp).otherwise(now),
         "payload": F.col("value"),
+        "ord": F.lit(None),
     }
+    if lacking := [each.name for each in others if each.name not in known]:
+        raise ValueError(f"Kafka messages have no {', '.join(lacking)}; read a Parquet folder")
     return consumed.select(
         position.alias(identifier.name),
-        *(known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in others),
+        *(known[each.name].cast(each.dataType).alias(each.name) for each in others),
     )
 
 
@@ -87,6 +133,7 @@ def read_stream(
     batch_size: int | None = None,
     since: datetime | None = None,
     until: datetime | None = None,
+    kafka_options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Open a topic as a stream.
 
@@ -95,20 +142,21 @@ def read_stream(
         location: The topic.
         schema: The columns of its rows, among them ``arrived_at``.
         batch_size: The most files, or Kafka messages, in one micro-batch.
-        since: Take only what arrived at or after this time.
+        since: Take only what arrived at or after this time; on Kafka, all from the first such.
         until: Take only what arrived before this time.
+        kafka_options: Further options of the Kafka connector.
     """
     use_workload_defaults(spark)
     if location.startswith(KAFKA_SCHEME):
-        options = KafkaTopic.parse(location).read_options(since, batch_size)
+        options = KafkaTopic.parse(location, kafka_options).read_options(since, batch_size)
         rows = from_kafka(spark.readStream.format("kafka").options(**options).load(), schema)
     else:
         reader = spark.readStream.schema(schema).options(
             recursiveFileLookup=True, maxFilesPerTrigger=batch_size or FILES_PER_BATCH
         )
         rows = reader.parquet(_watchable(spark, location))
-    if since is not None:
-        rows = rows.where(F.col("arrived_at") >= F.timestamp_micros(F.lit(to_micros(since))))
+        if since is not None:
+            rows = rows.where(F.col("arrived_at") >= F.timestamp_micros(F.lit(to_micros(since))))
     if until is not None:
         rows = rows.where(F.col("arrived_at") < F.timestamp_micros(F.lit(to_micros(until))))
     return rows
@@ -122,10 +170,12 @@ def size_limit(spark: SparkSession, location: str) -> float:
     return files.size(location) if files.is_file(location) else math.inf
 
 
-def open_sink(spark: SparkSession, location: str) -> KafkaTopic | BatchFolder:
+def open_sink(
+    spark: SparkSession, location: str, kafka_options: Mapping[str, str] | None = None
+) -> KafkaTopic | BatchFolder:
     """Open a topic for adding batches of rows with a ``payload``."""
     if location.startswith(KAFKA_SCHEME):
-        return KafkaTopic.parse(location)
+        return KafkaTopic.parse(location, kafka_options)
     return BatchFolder(spark, location)
 
 

@@ -7,6 +7,7 @@ for good, and neither batch sizes nor the order of reading change the final text
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from gaugeworks.operators.gauges import has_expired
 from gaugeworks.operators.records import VALID, decode_records, valid_records
 from gaugeworks.session import cached
 from gaugeworks.sources import tables, topics
-from gaugeworks.sources.outputs import VersionedTable
-from gaugeworks.streaming.converter import ConverterSettings, start_converter
+from gaugeworks.sources.outputs import TextDocument, VersionedTable
+from gaugeworks.streaming.converter import ConverterSettings, start_converter_before
 from gaugeworks.streaming.service import StreamSettings, start_batches
 
 _LOG = logging.getLogger(__name__)
@@ -38,41 +39,54 @@ class ExporterSettings(StreamSettings):
     Attributes:
         lifetime_seconds: How long a gauge is exposed after its last update.
         wall_clock: Let real time move the clock too, so that gauges expire when all input stops.
+        state: The folder for the table of live gauges, if not ``gauges`` in the output.
     """
 
     lifetime_seconds: int = GAUGE_LIFETIME_SECONDS
     wall_clock: bool = False
+    state: str | None = None
 
 
 def gauge_state(spark: SparkSession, settings: ExporterSettings) -> VersionedTable:
     """Open the exporter's table of live gauges."""
-    return VersionedTable(spark, f"{settings.output}/gauges", _STATE_SCHEMA)
+    return VersionedTable(spark, settings.state or f"{settings.output}/gauges", _STATE_SCHEMA)
 
 
-def exposition(spark: SparkSession, settings: ExporterSettings) -> VersionedTable:
-    """Open the exporter's text output."""
-    return exposition_folder(spark, f"{settings.output}/exposition")
+def exposition(spark: SparkSession, settings: ExporterSettings) -> TextDocument:
+    """Open the one current text, in ``exposition`` in the output."""
+    return exposition_folder(spark, settings.output)
 
 
 def start_exporter(
-    spark: SparkSession, settings: ExporterSettings, ticks: DataFrame | None = None
+    spark: SparkSession,
+    settings: ExporterSettings,
+    since: datetime | None = None,
+    until: datetime | None = None,
+    ticks: DataFrame | None = None,
 ) -> StreamingQuery:
     """Start exporting.
 
     Args:
         spark: The session to run in.
         settings: Where to read and write.
+        since: Take only records that arrived at or after this time.
+        until: Take only records that arrived before this time.
         ticks: A further stream whose ``arrived_at`` moves the clock without setting a gauge.
     """
     state, text = gauge_state(spark, settings), exposition(spark, settings)
 
     def update(records: DataFrame, batch: str) -> None:
-        (latest,) = records.agg(F.unix_micros(F.max("arrived_at"))).first()
+        latest, count = records.agg(F.unix_micros(F.max("arrived_at")), F.count("record_id")).first()
         if latest is None:
             return
-        clock = max(latest, state.version.notes.get("clock", latest))
+        notes = state.version.notes
+        clock, is_replay = max(latest, notes.get("clock", latest)), notes.get("batch") == batch
         now = F.timestamp_micros(F.lit(clock))
         is_live = ~has_expired("arrived_at", now, settings.lifetime_seconds)
+        only_time_passed = settings.wall_clock and not count and not is_replay and text.exists()
+        if only_time_passed and state.read().where(~is_live).isEmpty():
+            return
+        taken = notes.get("taken", 0) + (0 if is_replay else count)
         stored = state.read().where(is_live)
         decoded = decode_records(tables.spread(records)).select("status", *stored.columns)
         # Of a backlog, only the last minute and the invalid records need to be kept.
@@ -80,10 +94,11 @@ def start_exporter(
             _log_invalid_records(kept, batch)
             last = F.max(F.struct("arrived_at", "record_id", "ord", "reading")).alias("last")
             updates = valid_records(kept).drop("status").unionByName(stored)
-            state.replace(updates.groupBy(*SERIES).agg(last).select(*SERIES, "last.*"), clock=clock)
+            gauges = updates.groupBy(*SERIES).agg(last).select(*SERIES, "last.*")
+            state.replace(gauges, clock=clock, batch=batch, taken=taken)
         text.replace(current_lines(state.read()))
 
-    stream = topics.read_stream(spark, settings.source, _RECORDS_SCHEMA, settings.batch_size)
+    stream = settings.open_source(spark, _RECORDS_SCHEMA, since, until)
     if settings.wall_clock:
         seconds = spark.readStream.format("rate").load(numPartitions=1)
         stream = _with_ticks(stream, seconds.withColumnRenamed("timestamp", "arrived_at"))
@@ -97,18 +112,11 @@ def start_both_stages(
 ) -> list[StreamingQuery]:
     """Start the converter and an exporter that reads its output; each has its own position.
 
-    Rejected messages move the exporter's clock too. Without a trigger interval the converter
-    finishes first, so that the exporter finds all records. On Kafka it wouldn't, because a new
-    reader begins at the newest position.
+    Unless the exporter follows the wall clock, rejected messages move its clock too.
     """
-    if exporter.source != converter.output:
-        raise ValueError("the exporter must read the converter's output")
-    if converter.trigger_seconds is None and exporter.source.startswith(topics.KAFKA_SCHEME):
-        raise ValueError("a single pass needs a folder between the stages, not a Kafka topic")
-    converting = start_converter(spark, converter)
-    if converter.trigger_seconds is None:
-        converting.awaitTermination()
-    rejected = topics.read_stream(spark, converter.rejects, "arrived_at timestamp")
+    converting, rejected = start_converter_before(spark, converter, exporter), None
+    if not exporter.wall_clock:
+        rejected = topics.read_stream(spark, converter.rejects, "arrived_at timestamp")
     return [converting, start_exporter(spark, exporter, ticks=rejected)]
 
 

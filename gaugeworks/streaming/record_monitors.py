@@ -1,24 +1,20 @@
 """Live jobs on the two topics: reject rates, gauge updates and expiries, and distinct samples."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeworks.functions.clock import (
-    DAY,
-    MICROS,
-    MINUTE,
-    floor_time,
-    parse_sample_time,
-    shift_time,
-)
+from gaugeworks.functions.clock import DAY, MINUTE, floor_time, shift_time
 from gaugeworks.model import GAUGE_LIFETIME_SECONDS, SERIES, SERIES_SCHEMA
 from gaugeworks.operators import conversion
 from gaugeworks.operators.gauges import has_expired, last_arrived
 from gaugeworks.operators.records import decode_records, valid_records
-from gaugeworks.session import cached, setting
+from gaugeworks.session import cached
 from gaugeworks.sources import tables
-from gaugeworks.sources.outputs import TIME_PARTITIONS, BatchFolder, VersionedTable, time_partition
+from gaugeworks.sources.outputs import BatchFolder, VersionedTable
+from gaugeworks.sources.partitions import CalendarTable, arrival_days, series_bucket, time_partition
 from gaugeworks.streaming.service import Monitor, StreamSettings, start_batches
 
 _PARTITION_SECONDS = 10 * MINUTE
@@ -44,8 +40,10 @@ class RejectRate(Monitor):
     def start(self) -> StreamingQuery:
         outcome = F.col("outcome")
         failures = (*conversion.ERROR_OUTCOMES, *conversion.WARNING_OUTCOMES)
+        # Each task passes on a row per minute, so more state stores would only add commit work.
+        two_stores = {"spark.sql.shuffle.partitions": "2"}
         minutes = (
-            conversion.convert(self._spread_source(tables.RAW_MESSAGES))
+            conversion.convert(self._stateful_source(tables.RAW_MESSAGES, two_stores))
             .groupBy(floor_time("arrived_at", MINUTE).alias("minute_start"))
             .agg(
                 F.count("*").alias("messages"),
@@ -55,9 +53,7 @@ class RejectRate(Monitor):
             )
             .withColumn("failure_rate", F.col("failed") / F.col("messages"))
         )
-        # Each task passes on a row per minute, so more state stores would only add commit work.
-        with setting(self._spark, "spark.sql.shuffle.partitions", "2"):
-            return start_batches(minutes, self._upsert, self._settings, "update")
+        return start_batches(minutes, self._upsert, self._settings, "update")
 
     def read(self) -> DataFrame:
         """Read the current row of every minute."""
@@ -65,27 +61,29 @@ class RejectRate(Monitor):
 
     def _upsert(self, updates: DataFrame, _batch: str) -> None:
         with cached(updates):
-            days = self._minutes.overlap_with(updates)
-            unchanged = self._minutes.read(days).join(updates, "minute_start", "left_anti")
-            self._minutes.append(unchanged.unionByName(updates), replacing=days)
+            self._minutes.upsert(updates, ["minute_start"])
 
 
 class GaugeFeed(Monitor):
     """A change feed of the gauges, for a store that wants updates and not a whole exposition.
 
-    Each micro-batch adds one row for every series that it set. Nothing expires, so the state is a
-    row per series; it is kept in RocksDB, off the heap.
+    Each micro-batch adds one row to ``changes`` for every series that it set, and upserts it into
+    the snapshot ``current``. Nothing expires, so the state is a row per series, kept in RocksDB.
     """
 
     SCHEMA = f"{SERIES_SCHEMA}, reading double, updated_at timestamp, updates bigint"
 
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         super().__init__(spark, settings)
-        self._changes = BatchFolder(spark, settings.output)
+        self._changes = BatchFolder(spark, f"{settings.output}/changes")
+        self._current = VersionedTable(
+            spark, f"{settings.output}/current", self.SCHEMA, series_bucket()
+        )
 
     def start(self) -> StreamingQuery:
+        off_heap = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
         gauges = (
-            valid_records(decode_records(self._spread_source(tables.METRIC_RECORDS)))
+            valid_records(decode_records(self._stateful_source(tables.METRIC_RECORDS, off_heap)))
             .groupBy(*SERIES)
             .agg(
                 last_arrived("reading"),
@@ -93,21 +91,20 @@ class GaugeFeed(Monitor):
                 F.count("*").alias("updates"),
             )
         )
-        with setting(self._spark, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB):
-            return start_batches(gauges, self._add, self._settings, "update")
+        return start_batches(gauges, self._add, self._settings, "update")
 
     def read(self) -> DataFrame:
         """Read the newest row of every series."""
-        return (
-            self._changes.read(self.SCHEMA)
-            .groupBy(*SERIES)
-            .agg(*(F.max_by(c, "updates").alias(c) for c in ("reading", "updated_at", "updates")))
-        )
+        return self._current.read()
+
+    def changes(self) -> DataFrame:
+        """Read the whole feed; ``updates`` puts the rows of a series in order."""
+        return self._changes.read(self.SCHEMA)
 
     def _add(self, changes: DataFrame, batch: str) -> None:
-        """The state is saved only as rows are computed, so even a batch already written must be."""
-        if not self._changes.add(changes, batch):
-            changes.write.format("noop").mode("append").save()
+        with cached(changes):
+            self._changes.add(changes, batch)
+            self._current.upsert(changes, SERIES)
 
 
 class DistinctSamples(Monitor):
@@ -118,23 +115,25 @@ class DistinctSamples(Monitor):
     and a micro-batch is compared only with the partitions that it falls in.
     """
 
-    SCHEMA = f"{SERIES_SCHEMA}, sample_time string, reading double"
+    SCHEMA = f"{SERIES_SCHEMA}, sample_time string, reading double, event_ts timestamp"
 
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         super().__init__(spark, settings)
-        period = time_partition(parse_sample_time(F.col("sample_time")), _PARTITION_SECONDS)
-        partition = F.coalesce(period.cast("string"), F.lit("untimed"))
-        self._samples = VersionedTable(spark, settings.output, self.SCHEMA, partition)
+        untimed_bucket = F.when(F.isnull("event_ts"), series_bucket())
+        self._samples = CalendarTable(
+            spark, settings.output, self.SCHEMA, "event_ts", _PARTITION_SECONDS, untimed_bucket
+        )
 
     def start(self) -> StreamingQuery:
         return start_batches(self._source(tables.METRIC_RECORDS), self._add, self._settings)
 
     def read(self) -> DataFrame:
         """Read the distinct samples."""
-        return self._samples.read()
+        return self._samples.read().drop("event_ts")
 
     def _add(self, records: DataFrame, _batch: str) -> None:
         valid = valid_records(decode_records(tables.spread(records)))
+        self._samples.cover(arrival_days(records))
         self._samples.insert_new(valid)
 
 
@@ -142,19 +141,21 @@ class GaugeExpiries(Monitor):
     """An event for each time that a gauge expires, with the latest arrival as the clock.
 
     A *life* is a run of updates that are at most the gauge lifetime apart. Open lives are the job's
-    state. They share a table with the expired ones, so one commit moves a life from state to
-    output. A record that is read after later arrivals reopens just the lives that it could extend.
+    state. They share a table with the events, so one commit moves a life from state to output.
+    Events are only ever appended. If a record that is read late changes or voids one, the same row
+    is appended again as ``retracted``.
     """
 
     SCHEMA = (
-        f"{SERIES_SCHEMA}, alive_from timestamp, updates bigint, expired boolean, "
-        "last struct<arrived_at: timestamp, record_id: bigint, reading: double>"
+        f"{SERIES_SCHEMA}, alive_from timestamp, updates bigint, "
+        "last struct<arrived_at: timestamp, record_id: bigint, reading: double>, "
+        "expired boolean, retracted boolean, batch string"
     )
     _OPEN = "open"
 
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         super().__init__(spark, settings)
-        period = time_partition("last.arrived_at", _PARTITION_SECONDS).cast("string")
+        period = time_partition(_expired_at(), _PARTITION_SECONDS)
         partition = F.when(F.col("expired"), period).otherwise(self._OPEN)
         self._lives = VersionedTable(spark, settings.output, self.SCHEMA, partition)
 
@@ -162,25 +163,29 @@ class GaugeExpiries(Monitor):
         return start_batches(self._source(tables.METRIC_RECORDS), self._advance, self._settings)
 
     def read(self) -> DataFrame:
-        """Read one row per expired life."""
-        expired_at = shift_time("last.arrived_at", GAUGE_LIFETIME_SECONDS).alias("expired_at")
-        last_reading = F.col("last.reading").alias("last_reading")
-        expired = self._lives.read().where("expired")
-        return expired.select(*SERIES, "alive_from", expired_at, "updates", last_reading)
+        """Read the events that haven't been retracted: one per expired life."""
+        return _as_events(_net(self._lives.read().where("expired")))
+
+    def events(self) -> DataFrame:
+        """Read every event and retraction, with the ``batch`` that appended it."""
+        return _as_events(self._lives.read().where("expired"), "retracted", "batch")
 
     def open_lives(self) -> DataFrame:
         """Read the state: one row per gauge that is still alive."""
         return self._lives.read([self._OPEN])
 
     def _advance(self, records: DataFrame, batch: str) -> None:
-        version, arrival = self._lives.version, F.unix_micros("arrived_at")
-        earliest, latest = records.agg(F.min(arrival), F.max(arrival)).first()
+        version, first, last = self._lives.version, F.min("arrived_at"), F.max("arrived_at")
+        earliest, latest, first_period = records.agg(
+            F.unix_micros(first), F.unix_micros(last), time_partition(first, _PARTITION_SECONDS)
+        ).first()
         if latest is None or version.notes.get("batch") == batch:
             return
         clock = max(latest, version.notes.get("clock", latest))
-        reopened = [self._OPEN]
-        if earliest < version.notes.get("clock", earliest):
-            reopened += _partitions_between(earliest - GAUGE_LIFETIME_SECONDS * MICROS, clock)
+        # A record can only change a life that hadn't expired when it arrived.
+        is_late = earliest < version.notes.get("clock", earliest)
+        recent = self._lives.read(name for name in version.folders if is_late and name >= first_period)
+        standing = _net(recent.where(F.col("expired") & (F.unix_micros(_expired_at()) >= earliest)))
         # Updates within one lifetime-long period always share a life, so a series brings at most
         # one row per period to the window that joins lives.
         fragments = (
@@ -197,15 +202,36 @@ class GaugeExpiries(Monitor):
             )
             .drop("period")
         )
-        lives = _join_lives(fragments.unionByName(self._lives.read(reopened).drop("expired")))
+        stored = [each.select(fragments.columns) for each in (self.open_lives(), standing)]
         expired = has_expired("last.arrived_at", F.timestamp_micros(F.lit(clock)))
-        self._lives.append(lives.withColumn("expired", expired), reopened, clock=clock, batch=batch)
+        lives = _join_lives(reduce(DataFrame.union, stored, fragments)).select(
+            *fragments.columns, expired.alias("expired"), F.lit(False).alias("retracted")
+        )
+        if is_late:
+            lives = _net(lives.unionByName(standing.withColumn("retracted", F.lit(True))))
+        named = lives.withColumn("batch", F.lit(batch))
+        self._lives.append(named, replacing=[self._OPEN], clock=clock, batch=batch)
+
+
+def _expired_at() -> Column:
+    return shift_time("last.arrived_at", GAUGE_LIFETIME_SECONDS)
 
 
-def _partitions_between(start: int, end: int) -> list[str]:
-    """Return the partitions of all times from one to another, both in microseconds."""
-    first, last = (micros // (_PARTITION_SECONDS * MICROS) for micros in (start, end))
-    return [str(period % TIME_PARTITIONS) for period in range(first, last + 1)[:TIME_PARTITIONS]]
+def _as_events(lives: DataFrame, *further: str) -> DataFrame:
+    times = ["alive_from", _expired_at().alias("expired_at")]
+    last_reading = F.col("last.reading").alias("last_reading")
+    return lives.select(*SERIES, *times, "updates", last_reading, *further)
+
+
+def _net(rows: DataFrame) -> DataFrame:
+    """Let each retraction cancel an equal row, and return what is left of either."""
+    return (
+        rows.groupBy(*SERIES, "alive_from", "updates", "last", "expired")
+        .agg(F.sum(F.when(F.col("retracted"), -1).otherwise(1)).alias("balance"))
+        .where(F.col("balance") != 0)
+        .withColumn("retracted", F.col("balance") < 0)
+        .drop("balance")
+    )
 
 
 def _join_lives(fragments: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
-"""Restarting the converter: hourly consumption windows, and rolling out new rule files."""
+"""Restarting the services: hourly consumption windows, outages, and rolling out rule files."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime, timezone
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeworks.functions.clock import from_micros, to_micros
+from gaugeworks.logs import log_event
 from gaugeworks.operators.envelopes import accepted_envelopes
 from gaugeworks.operators.farms import DeployedRules
-from gaugeworks.sources import tables, topics
+from gaugeworks.sources import tables
 from gaugeworks.sources.files import Files
 from gaugeworks.sources.outputs import BatchFolder
 from gaugeworks.sources.rule_files import read_deployments
@@ -21,9 +23,13 @@ from gaugeworks.streaming.converter import (
     read_rejected,
     start_converter,
 )
+from gaugeworks.streaming.exporter import ExporterSettings, exposition, gauge_state, start_exporter
 from gaugeworks.streaming.service import StreamSettings, start_batches
 
+_LOG = logging.getLogger(__name__)
+
 WINDOW_NAME_FORMAT = "%d%m%Y-%H"
+EXPORTER_WINDOW_FORMAT = "%Y%m%d%H"
 TAGGED_SCHEMA = "message_id bigint, host string, file_id bigint, farm string"
 
 
@@ -63,9 +69,9 @@ class ReadPosition:
         return f"{self._folder}/from_{to_micros(time)}"
 
 
-def window_name(started_at: datetime) -> str:
+def window_name(started_at: datetime, name_format: str = WINDOW_NAME_FORMAT) -> str:
     """Return the consumption window of a run: the UTC day and hour of its start."""
-    return started_at.astimezone(timezone.utc).strftime(WINDOW_NAME_FORMAT)
+    return started_at.astimezone(timezone.utc).strftime(name_format)
 
 
 def run_name(started_at: datetime) -> str:
@@ -118,6 +124,80 @@ def messages_by_run(
     )
 
 
+def start_exporter_in_window(
+    spark: SparkSession,
+    settings: ExporterSettings,
+    started_at: datetime,
+    until: datetime | None = None,
+) -> StreamingQuery:
+    """Start the exporter with the read position and the gauges of the hour in which it starts.
+
+    The first run of an hour begins at the newest record and with an empty exposition. The text is
+    at the same place in all hours.
+    """
+    position, in_window = _exporter_window(spark, settings, started_at)
+    if position.time is None:
+        exposition(spark, settings).replace(spark.range(0).select(F.lit("").alias("value")))
+        position.move_to(started_at)
+    resuming = replace(in_window, checkpoint=position.checkpoint)
+    return start_exporter(spark, resuming, position.time, until)
+
+
+def replay_exporter_run(
+    spark: SparkSession, settings: ExporterSettings, started_at: datetime, stopped_at: datetime
+) -> int:
+    """Run the exporter over a recorded topic between two times; return how many records it took."""
+    draining = replace(settings, trigger_seconds=None, wall_clock=False)
+    position, in_window = _exporter_window(spark, settings, started_at)
+    before = gauge_state(spark, in_window).version.notes.get("taken", 0)
+    position.run_until(
+        stopped_at, lambda: start_exporter_in_window(spark, draining, started_at, stopped_at)
+    )
+    return gauge_state(spark, in_window).version.notes.get("taken", 0) - before
+
+
+def convert_until(
+    spark: SparkSession,
+    settings: ConverterSettings,
+    stopped_at: datetime,
+    output: BatchFolder | None = None,
+) -> None:
+    """Convert a recorded topic up to a time, and leave the read position there."""
+    position = ReadPosition(spark, settings.checkpoint)
+    draining = replace(settings, trigger_seconds=None, checkpoint=position.checkpoint)
+    position.run_until(
+        stopped_at,
+        lambda: start_converter(spark, draining, position.time, stopped_at, output=output),
+    )
+
+
+def start_after_outage(
+    spark: SparkSession, settings: ConverterSettings, deletions: DataFrame, restarted_at: datetime
+) -> StreamingQuery:
+    """Resume after :func:`convert_until`, although retention may have overtaken the converter.
+
+    A partition that has lost an unread message is logged and goes on from its newest position,
+    since fresh gauges matter more than the rest of a broken backlog. The others resume.
+
+    Args:
+        spark: The session to run in.
+        settings: Where to read and write.
+        deletions: A row for each ``topic`` and ``partition_id`` that has had messages deleted, with
+            the arrival of the last one as ``deleted_through``.
+        restarted_at: The time of the restart.
+    """
+    position = ReadPosition(spark, settings.checkpoint)
+    if position.time is not None:
+        deletions = deletions.where(F.col("deleted_through") >= position.time)
+    name = F.concat_ws("/", "topic", "partition_id")
+    overtaken = deletions.select("topic", "partition_id", name).collect()
+    for topic, partition, _ in overtaken:
+        log_event(_LOG, logging.WARNING, "position lost", topic=topic, partition=partition)
+    backlog = name.isin([row[-1] for row in overtaken]) & (F.col("arrived_at") < restarted_at)
+    resuming = replace(settings, checkpoint=position.checkpoint)
+    return start_converter(spark, resuming, position.time, skip=backlog)
+
+
 def start_tagging(
     rule_files: DataFrame, settings: StreamSettings, until: datetime | None = None
 ) -> StreamingQuery:
@@ -135,9 +215,7 @@ def start_tagging(
         tagged = rules.tag(accepted_envelopes(tables.spread(messages)))
         output.add(tagged.select("message_id", "host", "file_id", "farm"), batch)
 
-    stream = topics.read_stream(
-        spark, settings.source, tables.RAW_MESSAGES, settings.batch_size, position.time, until
-    )
+    stream = settings.open_source(spark, tables.RAW_MESSAGES, position.time, until)
     return start_batches(stream, tag, replace(settings, checkpoint=position.checkpoint))
 
 
@@ -159,3 +237,10 @@ def _window_position(
     spark: SparkSession, settings: StreamSettings, started_at: datetime
 ) -> ReadPosition:
     return ReadPosition(spark, f"{settings.checkpoint}/{window_name(started_at)}")
+
+
+def _exporter_window(
+    spark: SparkSession, settings: ExporterSettings, started_at: datetime
+) -> tuple[ReadPosition, ExporterSettings]:
+    folder = f"{settings.checkpoint}/{window_name(started_at, EXPORTER_WINDOW_FORMAT)}"
+    return ReadPosition(spark, folder), replace(settings, state=f"{folder}/gauges")

@@ -10,15 +10,18 @@ from abc import abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from gaugeworks.functions.clock import DAY, HOUR, floor_time, seconds_between
+from gaugeworks.functions.clock import DAY, HOUR, floor_time, seconds_between, shift_time
 from gaugeworks.functions.series import role_of
 from gaugeworks.model import SERIES, SERIES_SCHEMA
+from gaugeworks.operators.joins import lookup_join, null_safe_join
 from gaugeworks.operators.points import labelled, points, usable_samples
 from gaugeworks.operators.runs import OPENING_POINTS, RUN_SCHEMA, find_runs, join_runs
-from gaugeworks.session import cached
+from gaugeworks.session import cached, checkpoint
 from gaugeworks.sources import tables
-from gaugeworks.sources.outputs import BatchFolder, VersionedTable, time_partition
+from gaugeworks.sources.outputs import BatchFolder, VersionedTable
+from gaugeworks.sources.partitions import CalendarTable, arrival_days, series_bucket, time_partition
 from gaugeworks.streaming.service import Monitor, StreamSettings, start_batches
 
 # A sample is on time if it arrives between this many seconds before and after its own time.
@@ -26,6 +29,10 @@ ON_TIME_SECONDS = (-60, 600)
 
 BACKLOG_METRICS = ("entries_not_yet_committed", "entries_not_yet_applied")
 
+_BOOKMARKS_SCHEMA = (
+    f"{SERIES_SCHEMA}, days array<timestamp>, since timestamp, run struct<{RUN_SCHEMA}>"
+)
+
 
 class FarmWindows(Monitor):
     """The mean and peak event rate per farm and counter, over 15 minutes, every five minutes.
@@ -103,29 +110,27 @@ class RunMonitor(Monitor):
     """Keeps current a table that is derived from the runs of some state in each series.
 
     A late or corrected sample takes its place by event time and may split, join or undo runs that
-    were already reported. Samples and runs are therefore stored by day. A micro-batch finds the
-    runs of the days that it touches again, and the result is derived from the stored runs, which
-    are far fewer than the samples. So rows of the result are inserted, updated and withdrawn in one
-    commit. A batch that is run again only stores copies of its samples, and these count once.
+    were already reported. So samples are stored, by day and bucket of series, and each series has a
+    *bookmark*: a recent midnight, and its run as it stood then. A micro-batch finds the runs of just
+    its own series again from their bookmarks on, and upserts or withdraws their rows in the result.
+    Only a sample from before the bookmark, over a day late, takes its series back to the start.
+
+    A batch that is run again only stores copies of its samples, and these count once.
     """
 
     SCHEMA: str
 
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         super().__init__(spark, settings)
-        self._samples = VersionedTable(
-            spark,
-            f"{settings.output}/samples",
-            tables.METRIC_HISTORY,
-            time_partition("event_ts", DAY),
+        folder, bucket = settings.output, series_bucket()
+        self._columns = StructType.fromDDL(self.SCHEMA).names
+        unreported = [f"{label} string" for label in SERIES if label not in self._columns]
+        stored = ", ".join([self.SCHEMA, *unreported, "next_ts timestamp"])
+        self._result = CalendarTable(spark, f"{folder}/result", stored, "next_ts", DAY, bucket)
+        self._samples = CalendarTable(
+            spark, f"{folder}/samples", tables.METRIC_HISTORY, "event_ts", DAY, bucket
         )
-        self._runs = VersionedTable(
-            spark,
-            f"{settings.output}/runs",
-            f"{SERIES_SCHEMA}, {RUN_SCHEMA}",
-            time_partition("first_ts", DAY),
-        )
-        self._result = VersionedTable(spark, f"{settings.output}/result", self.SCHEMA)
+        self._bookmarks = VersionedTable(spark, f"{folder}/bookmarks", _BOOKMARKS_SCHEMA, bucket)
 
     @abstractmethod
     def watched(self) -> Column:
@@ -137,7 +142,7 @@ class RunMonitor(Monitor):
 
     @abstractmethod
     def report(self, runs: DataFrame) -> DataFrame:
-        """Derive the result from all runs."""
+        """Derive rows of the result from runs, keeping their series and ``next_ts``."""
 
     def start(self) -> StreamingQuery:
         samples = usable_samples(self._source(tables.METRIC_HISTORY)).where(self.watched())
@@ -145,17 +150,71 @@ class RunMonitor(Monitor):
 
     def read(self) -> DataFrame:
         """Read the current result."""
-        return self._result.read()
+        return self._result.read().select(self._columns)
 
     def _add(self, samples: DataFrame, _batch: str) -> None:
         with cached(samples):
-            days = self._samples.partitions_of(samples)
+            days = arrival_days(samples)
             if not days:
                 return
+            self._samples.cover(days)
+            self._result.cover(days)
             self._samples.append(samples)
-        daily = points(self._samples.read(days)).withColumn("day", floor_time("event_ts", DAY))
-        self._runs.append(find_runs(daily, [*SERIES, "day"], self.state()), replacing=days)
-        self._result.replace(self.report(join_runs(self._runs.read(), SERIES)))
+            touched = checkpoint(self._touched_series(samples))
+        days = touched.withColumn("event_ts", F.explode("days")).where(_from_bookmark("event_ts"))
+        partitions = self._samples.partitions_of(days)
+        daily = checkpoint(self._daily_runs(self._samples.read(partitions), touched))
+        self._upsert_result(join_runs(daily.drop("next_since"), SERIES), touched, partitions)
+        self._move_bookmarks(daily, touched)
+
+    def _touched_series(self, samples: DataFrame) -> DataFrame:
+        """Return the bookmark that each series resumes from, if any, and its ``next_since``."""
+        yesterday = floor_time(shift_time(F.least("event_ts", "arrived_at"), -DAY), DAY)
+        new = samples.groupBy(*SERIES).agg(
+            F.collect_set(floor_time("event_ts", DAY)).alias("new_days"),
+            F.max(yesterday).alias("yesterday"),
+        )
+        bookmarks = self._bookmarks.read(self._bookmarks.overlap_with(samples))
+        resumes = F.array_min("new_days") >= F.col("since")
+        return null_safe_join(new, bookmarks, SERIES, "left").select(
+            *SERIES,
+            F.array_union(F.coalesce("days", "new_days"), "new_days").alias("days"),
+            F.greatest("since", "yesterday").alias("next_since"),
+            *(F.when(resumes, F.col(name)).alias(name) for name in ("since", "run")),
+        )
+
+    def _daily_runs(self, stored: DataFrame, touched: DataFrame) -> DataFrame:
+        """Return the touched series' bookmarked runs and the runs within each later day."""
+        own = lookup_join(stored, touched.select(*SERIES, "since"), SERIES, ["sample_id"])
+        recent = points(own.where(_from_bookmark("event_ts")))
+        by_day = recent.withColumn("day", floor_time("event_ts", DAY))
+        runs = find_runs(by_day, [*SERIES, "day"], self.state()).drop("day")
+        carried = touched.where(F.isnotnull("run")).select(*SERIES, "run.*")
+        return null_safe_join(runs.unionByName(carried), touched.select(*SERIES, "next_since"), SERIES)
+
+    def _upsert_result(self, runs: DataFrame, touched: DataFrame, partitions: list[str]) -> None:
+        """A run's row lies in the partition of the sample that ended it, or with the open ones."""
+        still_open = touched.withColumn("next_ts", F.lit(None).cast("timestamp"))
+        partitions = [*partitions, *self._result.overlap_with(still_open)]
+        redone = touched.select(*SERIES, "since", F.lit(True).alias("is_touched"))
+        stored = self._result.read(partitions)
+        unchanged = null_safe_join(stored, redone, SERIES, "left").where(
+            F.isnull("is_touched") | ~_from_bookmark("next_ts")
+        )
+        rows = [each.select(stored.columns) for each in (unchanged, self.report(runs))]
+        self._result.append(rows[0].union(rows[1]), replacing=partitions)
+
+    def _move_bookmarks(self, daily: DataFrame, touched: DataFrame) -> None:
+        earlier = daily.where(F.col("first_ts") < F.col("next_since")).drop("next_since")
+        run = F.struct(*StructType.fromDDL(RUN_SCHEMA).names).alias("run")
+        last_runs = join_runs(earlier, SERIES).where(F.isnull("next_ts")).select(*SERIES, run)
+        moved = touched.select(*SERIES, "days", F.col("next_since").alias("since"))
+        self._bookmarks.upsert(null_safe_join(moved, last_runs, SERIES, "left"), SERIES, touched)
+
+
+def _from_bookmark(time: str) -> Column:
+    """Tell whether a time is at or after ``since``. No bookmark is the start, and no time the end."""
+    return F.coalesce(F.col(time) >= F.col("since"), F.lit(True))
 
 
 class StatusChanges(RunMonitor):

@@ -4,13 +4,15 @@ import logging
 import signal
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugeworks.logs import log_event
+from gaugeworks.session import own_session
 from gaugeworks.sources.tables import spread
 from gaugeworks.sources.topics import read_stream, size_limit
 
@@ -28,6 +30,7 @@ class StreamSettings:
         checkpoint: The folder that holds the read position. Starting with the same one resumes.
         trigger_seconds: How often to look for input. None works off what is there and stops.
         batch_size: The most files, or Kafka messages, per micro-batch. It never changes results.
+        kafka_options: Options of Spark's Kafka connector, such as ``kafka.security.protocol``.
     """
 
     source: str
@@ -35,6 +38,19 @@ class StreamSettings:
     checkpoint: str
     trigger_seconds: float | None = None
     batch_size: int | None = None
+    kafka_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def open_source(
+        self,
+        spark: SparkSession,
+        schema: str,
+        since: datetime | None = None,
+        until: datetime | None = None,
+    ) -> DataFrame:
+        """Open the input topic as a stream, or what arrives there between two times."""
+        return read_stream(
+            spark, self.source, schema, self.batch_size, since, until, self.kafka_options
+        )
 
 
 class Monitor(ABC):
@@ -53,11 +69,12 @@ class Monitor(ABC):
         """Read the current output."""
 
     def _source(self, schema: str) -> DataFrame:
-        return read_stream(self._spark, self._settings.source, schema, self._settings.batch_size)
+        return self._settings.open_source(self._spark, schema)
 
-    def _spread_source(self, schema: str) -> DataFrame:
-        """Return the source for a job that parses in the stream itself, ahead of its state."""
-        return spread(self._source(schema), size_limit(self._spark, self._settings.source))
+    def _stateful_source(self, schema: str, state_settings: dict[str, str]) -> DataFrame:
+        """Return the source for a job that parses ahead of its state, in a session of its own."""
+        source = self._settings.open_source(own_session(self._spark, state_settings), schema)
+        return spread(source, size_limit(self._spark, self._settings.source))
 
 
 def start_batches(

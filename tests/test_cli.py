@@ -11,8 +11,10 @@ import pytest
 from gaugeworks import cli
 from gaugeworks.analytics.service_logs import service_error_rates, service_runs
 from gaugeworks.jobs.backfill import MetricsBackfill
+from gaugeworks.jobs.retention import SampleArchive
 from gaugeworks.session import setting
 from tests.builders import BODIES, arrow_table, deliver, envelope, frame, line
+from tests.comparison import assert_same_rows, stated_result
 
 
 @pytest.fixture(autouse=True)
@@ -43,10 +45,11 @@ def test_topics_and_rules_default_to_the_environment(monkeypatch):
     assert args.rules == "/rules.yaml"
 
 
-def test_both_services_run_from_one_command(options, tmp_path):
+def test_both_services_run_from_one_command(options, capsys):
     names = ("source", "records", "output", "checkpoint", "rules", "rejects")
     cli.main(["convert-and-export", *options(*names)])
-    text = "".join(part.read_text() for part in tmp_path.glob("output/exposition/data/*/part-*"))
+    cli.main(["scrape", *options("output")])
+    text = capsys.readouterr().out
     labels = 'component="vswitch",host="north-1",farm="n",interval="total",metric="frame_drop"'
     assert f"coverage{{{labels}}} 400.0\n" in text
 
@@ -76,6 +79,13 @@ def test_a_backfill_takes_its_locations_as_options(spark, options, tmp_path):
     assert (written.metrics().count(), written.rejects().count()) == (4, 1)
 
 
+def test_an_archive_is_maintained_from_the_command_line(spark, odd_dir, tmp_path):
+    history = odd_dir / "metric_history.parquet"
+    cli.main(["maintain", f"--archive={tmp_path}", "--retention-hours=2", f"--add={history}"])
+    maintained = SampleArchive(spark, str(tmp_path)).samples.read()
+    assert_same_rows(maintained, stated_result("expire_and_compact_archive", odd_dir))
+
+
 def test_current_and_stale_folders_are_listed(spark, options, tmp_path, capsys):
     def listed(*flags):
         cli.main(["folders", f"--table={tmp_path / 'output'}", *flags])
@@ -101,6 +111,10 @@ def test_current_and_stale_folders_are_listed(spark, options, tmp_path, capsys):
         "relabel --history={data}/metric_history.parquet --rules={data}/farm_rules.parquet",
         "export-history --history={data}/metric_history.parquet",
         "export --source={data}/metric_records.parquet --checkpoint={scratch}",
+        "export --source={data}/metric_records.parquet --checkpoint={scratch} --hourly-windows",
+        "feed-dashboards --source={data}/raw_messages.parquet --checkpoint={scratch}/position "
+        "--records={scratch}/records --rejects={scratch}/rejects --rules={data}/farm_rules.parquet "
+        "--message-log={scratch}/log --keep-days=1 --kafka-option=a=b=c",
         "monitor gauge-expiries --source={data}/metric_records.parquet --checkpoint={scratch}",
         "roll-out --source={data}/raw_messages.parquet --checkpoint={scratch} "
         "--rule-files={data}/farm_rule_files.parquet",

@@ -13,7 +13,6 @@ from gaugeworks.operators.records import decode_records
 from gaugeworks.session import setting
 from gaugeworks.sources import tables
 from gaugeworks.sources.files import Files
-from gaugeworks.sources.outputs import TIME_PARTITIONS
 from tests.builders import at, frame, record, rule_table, sample
 from tests.comparison import assert_same_rows, rows_of
 
@@ -84,18 +83,6 @@ def test_a_rollup_is_the_same_wherever_the_arrivals_are_cut(spark, history, tmp_
     assert_same_rows(rollup.table.read(), archive.hourly_statistics(points(history)))
 
 
-def test_a_refresh_computes_only_the_hours_of_new_arrivals(spark, tmp_path):
-    """Old rows are given other readings, which would show if their hours were computed again."""
-    hours = [1 - TIME_PARTITIONS, 0, 1, 2, 3]
-    rollup = archive.HourlyRollup(spark, str(tmp_path))
-    rollup.refresh(frame(spark, "metric_history", [sample(3600 * h, 1.0, "memory") for h in hours]))
-    late = sample(3600, 9.0, "memory", arrived_at=at(20_000))
-    rows = [*(sample(3600 * hour, 5.0, "memory") for hour in hours), late]
-    rollup.refresh(frame(spark, "metric_history", rows))
-    stored = rollup.table.read().sort("hour_start").collect()
-    assert [row.mean_reading for row in stored] == [1, 1, 9, 1, 5]
-
-
 def test_relabelling_changes_nothing_but_the_farm(spark, history, tmp_path):
     rules = FarmRules(rule_table(spark, ("north", "n")))
     once = archive.relabel_farms(history, rules, str(tmp_path / "once")).read()
@@ -107,7 +94,7 @@ def test_relabelling_changes_nothing_but_the_farm(spark, history, tmp_path):
 
 def test_exported_lines_are_by_series_and_time_across_files(spark, history, tmp_path):
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        (folder,) = archive.export_exposition(history, str(tmp_path)).folders()
+        folder = archive.export_exposition(history, str(tmp_path)).path
     parts = sorted(Path(folder).glob("part-*"))
     lines = b"".join(part.read_bytes() for part in parts).split(b"\n")[:-1]
     keys = [(series, int(time)) for series, _, time in (text.rsplit(b" ", 2) for text in lines)]

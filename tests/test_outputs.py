@@ -1,17 +1,23 @@
 """Output folders, the shared folder and topic locations."""
 
+import time
+from datetime import datetime, timedelta, timezone
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from gaugeworks.session import SHARED_FOLDER_SETTING, shared_folder
+from gaugeworks.session import SHARED_FOLDER_SETTING, own_session, shared_folder
 from gaugeworks.sources import tables
 from gaugeworks.sources.outputs import KEPT_VERSIONS, BatchFolder, VersionedTable
 from gaugeworks.sources.topics import KafkaTopic, from_kafka
 from tests.builders import NOON
 
+KAFKA_ROWS = (
+    "value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+)
+
 
 def numbers(spark, path) -> VersionedTable:
     return VersionedTable(spark, str(path), "id bigint", F.floor(F.col("id") / 10))
@@ -88,6 +94,21 @@ def test_a_batch_appears_whole_and_once(spark, tmp_path):
     assert ids(folder.read("id bigint")) == [0, 0, 1, 1]
 
 
+def test_retired_days_are_kept_but_no_longer_read(spark, tmp_path):
+    folder = BatchFolder(spark, str(tmp_path))
+    for day in (1, 2, 3):
+        folder.add(spark.range(day, day + 1), f"b{day}", f"2025-06-0{day}")
+    folder.retire(keep_days=2)
+    assert ids(folder.read("id bigint")) == [2, 3]
+    assert any(tmp_path.glob("_retired/day-2025-06-01/*/batch-b1/part-*"))
+
+
+def test_a_session_of_ones_own_leaves_the_callers_as_it_is(spark):
+    own = own_session(spark, {"spark.sql.shuffle.partitions": "2"})
+    assert [each.conf.get("spark.sql.shuffle.partitions") for each in (own, spark)] == ["2", "8"]
+    assert own.conf.get("spark.sql.session.timeZone") == "Asia/Kathmandu"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={SHARED_FOLDER_SETTING: "hdfs:///work/"}, sparkContext=context)
@@ -104,17 +125,19 @@ def test_kafka_is_read_from_the_newest_position_or_from_a_time():
         "subscribe": "lines",
         "maxOffsetsPerTrigger": "500",
         "maxRecordsPerPartition": "200000",
+        "failOnDataLoss": "false",
         "startingOffsets": "latest",
     }
     assert timed["startingTimestamp"] == "1748779200000"
+    own = {"failOnDataLoss": "true", "kafka.security.protocol": "SSL"}
+    assert KafkaTopic.parse("kafka://a/lines", own).read_options(None, None).items() >= own.items()
     with pytest.raises(ValueError):
         KafkaTopic.parse("kafka://a:9092")
 
 
 def test_kafka_rows_get_the_columns_of_a_dump(spark):
     consumed = spark.createDataFrame(
-        [(b"{}", "lines", partition, 7, NOON) for partition in (0, 1)],
-        "value binary, topic string, partition int, offset bigint, timestamp timestamp",
+        [(b"{}", "lines", partition, 7, NOON, 1) for partition in (0, 1)], KAFKA_ROWS
     )
     rows = from_kafka(consumed, tables.METRIC_RECORDS)
     assert ", ".join(map(" ".join, rows.dtypes)) == tables.METRIC_RECORDS
@@ -122,3 +145,14 @@ def test_kafka_rows_get_the_columns_of_a_dump(spark):
         (7, 7, "{}"),
         (2**48 + 7, 7, "{}"),
     ]
+    with pytest.raises(ValueError, match="reading"):
+        from_kafka(consumed, tables.METRIC_HISTORY)
+
+
+def test_only_the_broker_can_stamp_a_message_ahead_of_time(spark):
+    now = datetime.now(timezone.utc)
+    stamps = [(1, 0), (1, 1), (-1, 0), (-9000, 0)]
+    rows = [(b"", "t", 0, 0, now + timedelta(days), kind) for days, kind in stamps]
+    mapped = from_kafka(spark.createDataFrame(rows, KAFKA_ROWS), tables.RAW_MESSAGES)
+    arrivals = mapped.select(F.unix_seconds("arrived_at")).collect()
+    assert [round((second - time.time()) / 86_400) for (second,) in arrivals] == [0, 1, -1, 0]

@@ -12,11 +12,18 @@ import yaml
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from gaugeworks.analytics import service_logs
+from gaugeworks.analytics.counters import counter_rates
 from gaugeworks.model import SERIES
 from gaugeworks.operators.exposition import read_current_lines
 from gaugeworks.operators.records import decode_records
 from gaugeworks.plans import streams
+from gaugeworks.sources import tables
+from gaugeworks.sources.outputs import BatchFolder
+from gaugeworks.sources.topics import SendRefused
 from gaugeworks.streaming import converter, exporter, record_monitors, restarts, sample_monitors
+from gaugeworks.streaming.dashboards import DashboardFeed
+from gaugeworks.streaming.message_log import MessageLog
 from gaugeworks.streaming.service import StreamSettings, stop_after_batch
 from tests.builders import arrow_table, at, deliver, envelope, frame, line, record, sample
 from tests.comparison import assert_same_rows, rows_of, stated_result
@@ -104,6 +111,8 @@ def test_exporter(spark, odd_dir, folders, run_roughly, caplog):
     run_roughly("metric_records", lambda: exporter.start_exporter(spark, settings))
     expected = stated_result("export_gauges_stream", odd_dir)
     assert_same_rows(read_current_lines(exporter.exposition(spark, settings).read()), expected)
+    everything = spark.read.text(f"{settings.output}/exposition", lineSep="\n", recursiveFileLookup=True)
+    assert_same_rows(read_current_lines(everything), expected)
     assert exporter.gauge_state(spark, settings).read().count() == expected.num_rows
     reasons = {r.context["error"] for r in caplog.records if "records invalid" in r.message}
     assert reasons == {"invalid_json", "legacy", "bad_shape"}
@@ -118,6 +127,56 @@ def test_both_stages(spark, odd_dir, converting, run_roughly, tmp_path):
     assert_same_rows(read_current_lines(lines), stated_result("raw_to_exposition", odd_dir))
 
 
+def test_raw_messages_reach_the_stored_rates_and_the_reports(
+    spark, odd_dir, converting, run_roughly, tmp_path
+):
+    second = StreamSettings(
+        source=converting.output, output=str(tmp_path / "feed"), checkpoint=str(tmp_path / "second")
+    )
+    history = tables.metric_history(spark, str(odd_dir))
+    run_roughly(
+        "raw_messages", lambda: DashboardFeed(spark, second).start_with_converter(converting, history)[1]
+    )
+    feed, expected = DashboardFeed(spark, second), stated_result("raw_to_dashboard_rates", odd_dir)
+    assert_same_rows(feed.read(), expected)
+    assert_same_rows(counter_rates(feed.archive.points.read()), expected)
+
+
+@pytest.mark.parametrize(("level", "taken", "gaps"), [("DEBUG", 4, [(3, 9)]), ("INFO", 0, [])])
+def test_the_log_reports_read_the_converters_own_log(spark, converting, tmp_path, level, taken, gaps):
+    # The cut-off payload is made up for the test.
+    payloads = dict.fromkeys((9, 1, 3), envelope(line("CLUSTER", "Term: 1"))) | {2: b"{cut"}
+    rows = [{"msg_offset": offset, "payload": payload} for offset, payload in payloads.items()]
+    deliver(Path(converting.source), arrow_table("raw_messages", rows))
+    settings = replace(converting, message_log=str(tmp_path / "log"), log_level=level)
+    converter.start_converter(spark, settings).awaitTermination()
+    log = MessageLog(spark, settings.message_log).read()
+    assert rows_of(service_logs.service_error_rates(log).select("taken", "errors")) == [(taken, 1)]
+    assert rows_of(service_logs.consumed_offset_gaps(log).select("previous_offset", "msg_offset")) == gaps
+    assert service_logs.parse_service_logs(log).where("log_level = 'ERROR'").first().error_text
+
+
+def test_a_refused_send_is_logged_and_the_converter_goes_on(spark, converting, caplog):
+    class Flaky(BatchFolder):
+        def add(self, rows, batch, day=""):
+            if batch.endswith("0"):
+                raise SendRefused("queue full")
+            return super().add(rows, batch, day)
+
+    for arrivals in [(1, 2), (3,)]:
+        deliver(Path(converting.source), term_messages(*arrivals))
+        with caplog.at_level(logging.INFO, "gaugeworks"):
+            flaky = Flaky(spark, converting.output)
+            converter.start_converter(spark, converting, output=flaky).awaitTermination()
+    assert rows_of(converter.read_published(spark, converting).select("record_id")) == [(3,)]
+    rejected = converter.read_rejected(spark, converting).select("message_id", "outcome")
+    assert rows_of(rejected) == [(1, "dropped"), (2, "dropped")]
+    (dropped,) = [r.context for r in caplog.records if "records dropped" in r.message]
+    assert (dropped["error"], dropped["message_count"]) == ("queue full", 2)
+    offsets = [r.context for r in caplog.records if "offsets taken" in r.message]
+    assert [(each["first_offset"], each["last_offset"]) for each in offsets] == [(1, 2), (1, 1)]
+
+
 @pytest.mark.parametrize("read", ["kafka://broker/records", "/another/folder"])
 def test_stages_that_would_miss_records_are_refused(spark, converting, read):
     first = replace(converting, output="kafka://broker/records")
@@ -149,8 +208,8 @@ def test_exposition_text_has_a_heading_per_family_and_no_expired_gauge(spark, fo
     deliver(Path(folders["source"]), arrow_table("metric_records", rows))
     settings = exporter.ExporterSettings(**folders)
     exporter.start_exporter(spark, settings).awaitTermination()
-    (folder,) = exporter.exposition(spark, settings).folders()
-    assert "".join(part.read_text() for part in sorted(Path(folder).glob("part-*"))) == (
+    parts = sorted(Path(settings.output, "exposition").glob("part-*"))
+    assert "".join(part.read_text() for part in parts) == (
         "# TYPE memory gauge\n"
         'memory{component="c",host="a\\"b\\\\c\\nd",interval="total",metric=""} 2.5\n'
         'memory{host="z"} -Inf\n'
@@ -166,7 +225,7 @@ def test_gauges_expire_by_the_wall_clock_when_input_stops(spark, folders):
 
     def is_emptied() -> bool:
         text = exporter.exposition(spark, settings)
-        return text.version.number > 0 and text.read().isEmpty()
+        return text.exists() and text.read().isEmpty()
 
     deadline = time.monotonic() + 90
     while not is_emptied() and time.monotonic() < deadline:
