@@ -4,12 +4,17 @@ A rule matches a host that contains its pattern literally; the pattern ``default
 host, and null and empty patterns none. The matching rule of lowest rank wins. A null or empty host
 matches nothing.
 
-Rules are counted before use. A few become one CASE expression, so tagging is a projection. More
-than that are matched against the distinct hosts by a join, and the result is joined to the rows,
-whose first column, usually an id, spreads a busy host over tasks.
+A rule list becomes one pattern, shaped like the tree of its prefixes, and a hashed table of what
+each match means. Tagging is thus a projection whose cost hardly grows with the list, the same for
+tables and streams. Only a list too long to send with the tasks is joined to a table instead: to its
+distinct hosts, and then to its rows, whose first column spreads a busy host over tasks.
 """
 
+import json
+import zlib
 from collections.abc import Sequence
+from itertools import groupby
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -21,28 +26,29 @@ from gaugeworks.operators.ordered import with_earlier
 from gaugeworks.session import checkpoint
 
 CATCH_ALL = "default"
-INLINE_RULE_LIMIT = 250
+INLINE_RULE_LIMIT = 100_000
+INLINE_FILE_LIMIT = 64
+
+_RULE = "struct<rule_rank: bigint, farm: string>"
+_RULES_PER_BUCKET = 16
 
 
 class FarmRules:
-    """A rule table with ``rule_rank``, ``host_pattern`` and ``farm``, ready to tag rows."""
+    """A rule table with ``rule_rank``, ``host_pattern`` and ``farm``, read once and ready to tag."""
 
     def __init__(self, rules: DataFrame):
-        self._rules = rules
-        few = _if_few(rules.select("rule_rank", "host_pattern", "farm"))
-        self._inline = None if few is None else F.expr(_first_match(few))
+        rules = rules.select("rule_rank", "host_pattern", "farm")
+        few = _if_few(rules)
+        self._inline = None if few is None else _first_match(few)
+        self._stored = checkpoint(rules) if few is None else None
 
     def tag(self, rows: DataFrame) -> DataFrame:
         """Set ``farm`` and the winning ``rule_rank`` (null without one) on rows with a ``host``."""
-        if self._inline is None:
-            return _with_farm(_join_winners(rows, self._rules))
-        return _with_farm(rows.withColumn("_winner", self._inline))
-
-    def freeze(self) -> "FarmRules":
-        """Stop following the rule table's files, as a service does once it has started."""
-        if self._inline is None:
-            self._rules = checkpoint(self._rules)
-        return self
+        if self._inline is not None:
+            return _with_farm(rows.withColumn("_winner", self._inline))
+        if rows.isStreaming:
+            return _with_farm(rows.withColumn("_winner", _first_match(self._stored.collect())))
+        return _with_farm(_join_winners(checkpoint(rows), self._stored))
 
 
 class DeployedRules:
@@ -56,12 +62,14 @@ class DeployedRules:
         self._rules = rules
         since = F.unix_micros("deployed_at").alias("since")
         few = _if_few(rules.select(since, "file_id", "rule_rank", "host_pattern", "farm"))
-        self._inline = None if few is None else F.expr(_first_match_in_force(few))
+        fits = few is not None and len({rule.file_id for rule in few}) <= INLINE_FILE_LIMIT
+        self._inline = _first_match_in_force(few) if fits else None
 
     def tag(self, rows: DataFrame) -> DataFrame:
         """Set ``file_id``, ``farm`` and ``rule_rank`` by the list in force at ``arrived_at``."""
         if self._inline is None:
-            return _with_farm(_join_winners(self._with_file(rows), self._rules, ["file_id"]))
+            with_file = self._with_file(checkpoint(rows))
+            return _with_farm(_join_winners(with_file, self._rules, ["file_id"]))
         judged = rows.withColumn("_in_force", self._inline)
         return _with_farm(judged.select(*rows.columns, "_in_force.*"))
 
@@ -128,35 +136,54 @@ def _with_farm(judged: DataFrame) -> DataFrame:
     return judged.withColumns(tags).drop("_winner")
 
 
-def _first_match(rules: list[Row]) -> str:
-    """Return SQL for the winning rule of ``host``; a CASE stops at its first match."""
-    no_rule = "CAST(NULL AS struct<rule_rank: bigint, farm: string>)"
-    branches = [f"WHEN host IS NULL OR host = '' THEN {no_rule}"]
-    for rule in sorted((r for r in rules if r.host_pattern), key=lambda r: r.rule_rank):
-        pattern = "" if rule.host_pattern == CATCH_ALL else rule.host_pattern
-        winner = f"named_struct('rule_rank', {rule.rule_rank:d}L, 'farm', {_literal(rule.farm)})"
-        branches.append(f"WHEN contains(host, {_literal(pattern)}) THEN {winner}")
-    return f"CASE {' '.join(branches)} END"
-
-
-def _first_match_in_force(rules: list[Row]) -> str:
-    """Return SQL for the file in force at ``arrived_at`` and its winning rule."""
-
-    def branch(condition: str, file_id: str, file_rules: list[Row]) -> str:
-        fields = f"'file_id', CAST({file_id} AS bigint), '_winner', {_first_match(file_rules)}"
-        return f"WHEN {condition} THEN named_struct({fields})"
+def _first_match(rules: list[Row]) -> Column:
+    """Return the winning rule of ``host``.
 
+    At each position the longest pattern is found, so it stands for its prefixes' rules as well.
+    """
+    first = {}
+    for rule in sorted((r for r in rules if r.host_pattern), key=lambda r: r.rule_rank):
+        first.setdefault("" if rule.host_pattern == CATCH_ALL else rule.host_pattern, rule)
+    buckets = [{} for _ in range(len(first) // _RULES_PER_BUCKET + 1)]
+    for pattern in first:
+        prefixes = (pattern[:length] for length in range(len(pattern) + 1))
+        best = min((first[p] for p in prefixes if p in first), key=lambda r: r.rule_rank)
+        bucket = buckets[zlib.crc32(pattern.encode()) % len(buckets)]
+        bucket[pattern] = {"rule_rank": best.rule_rank, "farm": best.farm}
+    table = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string, {_RULE}>>")
+
+    def rule_of(pattern: Column) -> Column:
+        bucket = (F.crc32(pattern.cast("binary")) % len(buckets)).cast("int")
+        return F.try_element_at(F.get(table, bucket), pattern)
+
+    longest = _prefix_tree(sorted(filter(None, first))) or "(?!)"
+    found = F.regexp_extract_all("host", F.lit(f"(?=({longest}))"), 1)
+    winner = F.coalesce(F.array_min(F.transform(found, rule_of)), rule_of(F.lit("")))
+    return F.when(F.col("host") != "", winner)
+
+
+def _prefix_tree(texts: list[str]) -> str:
+    """Return a regular expression for the longest of some sorted texts, taken literally."""
+    branches = []
+    for _, group in groupby(filter(None, texts), key=lambda text: text[0]):
+        alike = list(group)
+        shared = commonprefix(alike)
+        spelled = "".join(c if c.isascii() and c.isalnum() else rf"\x{{{ord(c):x}}}" for c in shared)
+        branches.append(spelled + _prefix_tree([text[len(shared) :] for text in alike]))
+    return f"(?:{'|'.join(branches)}){'' if texts[0] else '?'}" if branches else ""
+
+
+def _first_match_in_force(rules: list[Row]) -> Column:
+    """Return the file in force at ``arrived_at`` and its winning rule."""
+    latest_first = sorted({(rule.since, rule.file_id) for rule in rules}, reverse=True)
     branches = [
-        branch(
-            f"unix_micros(arrived_at) >= {since:d}L",
-            f"{file_id:d}L",
-            [rule for rule in rules if rule.file_id == file_id],
+        F.when(
+            F.unix_micros("arrived_at") >= since,
+            F.struct(
+                F.lit(file_id).cast("long").alias("file_id"),
+                _first_match([rule for rule in rules if rule.file_id == file_id]).alias("_winner"),
+            ),
         )
-        for since, file_id in sorted({(rule.since, rule.file_id) for rule in rules}, reverse=True)
+        for since, file_id in latest_first
     ]
-    return f"CASE {' '.join(branches)} {branch('true', 'NULL', [])} END"
-
-
-def _literal(text: str | None) -> str:
-    """Spell text for SQL as its bytes, so that no character in a rule can act as syntax."""
-    return "CAST(NULL AS string)" if text is None else f"CAST(X'{text.encode().hex()}' AS string)"
+    return F.coalesce(*branches, F.lit(None).cast(f"struct<file_id: bigint, _winner: {_RULE}>"))

@@ -6,9 +6,13 @@ import random
 import pytest
 
 from gaugeworks.operators import farms, joins
+from gaugeworks.operators.conversion import extract
 from gaugeworks.operators.farms import FarmRules
+from gaugeworks.operators.line_classes import built_in
+from gaugeworks.sources import tables
 from gaugeworks.sources.rule_files import parse_rule_file, parse_rule_files, read_rules
-from tests.builders import frame, rule_table
+from gaugeworks.sources.topics import read_stream
+from tests.builders import arrow_table, deliver, envelope, frame, line, rule_table
 
 
 def first_match(host, rules):
@@ -89,3 +93,25 @@ def test_a_missing_file_warns_and_places_no_host(spark, tmp_path, caplog):
         rules = FarmRules(read_rules(spark, str(tmp_path / "rules.yaml")))
     assert "rule file missing" in caplog.text
     assert rules.tag(frame(spark, "metric_history", [{"host": "h"}])).first().farm == "other"
+
+
+@pytest.mark.parametrize(("count", "limit"), [(250, 10**5), (251, 10**5), (1912, 10**5), (300, 9)])
+def test_a_stream_is_tagged_by_a_list_of_any_length(spark, tmp_path, monkeypatch, count, limit):
+    monkeypatch.setattr(farms, "INLINE_RULE_LIMIT", limit)
+    rules = FarmRules(rule_table(spark, *((f"-r{n}-", f"farm{n}") for n in range(count))))
+    hosts = ["a-r7-b", f"a-r{count - 1}-r249-", "a-r7"]
+    messages = [{"payload": envelope(line("CLUSTER", "Term: 1"), host)} for host in hosts]
+    deliver(tmp_path / "source", arrow_table("raw_messages", messages))
+    stream = read_stream(spark, str(tmp_path / "source"), tables.RAW_MESSAGES)
+    writer = extract(stream, rules, [built_in("CLUSTER")]).writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/position").awaitTermination()
+    tagged = spark.read.parquet(f"{tmp_path}/out").sort("message_id").collect()
+    assert [row.farm for row in tagged] == ["farm7", "farm249", "other"]
+
+
+def test_a_long_list_needs_one_parse_and_no_join(spark, data_root, capsys):
+    folder = str(data_root / "sf0.001")
+    rules = FarmRules(tables.proposed_farm_rules(spark, folder))
+    extract(tables.stored(spark, folder, "raw_messages"), rules).explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("parseJson") == 1 and "Exchange" not in plan
