@@ -10,15 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.text import lower_case
+from gaugeworks.learning.repeats import BLOCK_END, BLOCK_START, fold_repeats
 from gaugeworks.operators.conversion import unparsed_lines
 from gaugeworks.operators.joins import salted_join
 from gaugeworks.session import checkpoint
 
 MIN_FIELD_VARIANTS = 3
 
-# A longer stretch isn't folded; it stays in the template as often as it occurs.
-MAX_BLOCK_WORDS = 40
-
 _TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 # Each kind of field: its mark in a template, and the text that it stands for.
@@ -28,9 +26,6 @@ _WORD = "<word>"
 # A "<" in a line is written like this, so that no line can imitate a mark.
 _LESS_THAN = "<lt>"
 
-_REPEATED_WORDS = rf"((?: [^ ]++){{2,{MAX_BLOCK_WORDS}}}?)(?:\1(?![^ ]))++"
-_BLOCK_START, _BLOCK_END = "<repeat>", "</repeat>"
-
 _SLOT = ("tag", "left", "right")
 
 
@@ -88,7 +83,8 @@ def _templates(lines: DataFrame, min_variants: int) -> DataFrame:
     return (
         salted_join(placed, varying, _SLOT, ["message_id"], "left")
         .groupBy("message_id")
-        .agg(_fold_repeats(F.array_join(in_order, " ")).alias("template"))
+        .agg(F.array_join(in_order, " ").alias("unfolded"))
+        .select("message_id", F.udf(fold_repeats, useArrow=True)("unfolded").alias("template"))
     )
 
 
@@ -110,14 +106,10 @@ def _words_in_slots(lines: DataFrame) -> DataFrame:
     return tagged.select("message_id", "tag", F.inline(F.transform(words, in_slot)))
 
 
-def _fold_repeats(template: Column) -> Column:
-    return F.regexp_replace(template, _REPEATED_WORDS, f"{_BLOCK_START}$1{_BLOCK_END}")
-
-
 def _as_pattern(template: Column) -> Column:
     pattern = F.regexp_replace(template, r"[\\^$.|?*+()\[\]{}]", r"\\$0")
     groups = {mark: f"({text})" for mark, text in {**_KNOWN_FIELDS, _WORD: r"\S+"}.items()}
-    marks = {" ": r"\s+", **groups, _BLOCK_START: "(?:", _BLOCK_END: ")+", _LESS_THAN: "<"}
+    marks = {" ": r"\s+", **groups, BLOCK_START: "(?:", BLOCK_END: ")+", _LESS_THAN: "<"}
     for mark, text in marks.items():
         pattern = F.replace(pattern, F.lit(mark), F.lit(text))
     return pattern

@@ -59,8 +59,10 @@ def _links(left: list[_Profile], right: list[_Profile]) -> np.ndarray:
     trusted = (x_variance > floor * xx) & (y_variance > floor * yy)
     strong = shared * xy - x * y >= MIN_CORRELATION * np.sqrt(np.abs(x_variance * y_variance))
     linked = eligible & trusted & strong
-    for a, b in zip(*np.nonzero(eligible & ~trusted)):
-        linked[a, b] = _correlate_directly(left[a], right[b])
+    doubtful = eligible & ~trusted
+    for row in np.flatnonzero(doubtful.any(axis=1)):
+        partners = [right[column] for column in np.flatnonzero(doubtful[row])]
+        linked[row, doubtful[row]] = _correlate_directly(left[row], partners)
     return linked
 
 
@@ -92,11 +94,19 @@ def _dense(profiles: list[_Profile], strip: np.ndarray) -> np.ndarray:
     return matrices
 
 
-def _correlate_directly(a: _Profile, b: _Profile) -> bool:
-    _, in_a, in_b = np.intersect1d(a.windows, b.windows, return_indices=True)
-    pair = a.loads[in_a], b.loads[in_b]
-    both_vary = all(np.ptp(loads) > _SAME_LOAD * np.abs(loads).max() for loads in pair)
-    return both_vary and np.corrcoef(*pair)[0, 1] >= MIN_CORRELATION
+def _correlate_directly(host: _Profile, partners: list[_Profile]) -> np.ndarray:
+    """Correlate a host with several others at once, centring each pair on its own shared windows."""
+    windows, loads = map(np.concatenate, zip(*partners))
+    places = np.searchsorted(host.windows, windows).clip(max=len(host.windows) - 1)
+    shared = host.windows[places] == windows
+    partner = np.repeat(np.arange(len(partners)), [len(each.loads) for each in partners])[shared]
+    starts = np.searchsorted(partner, np.arange(len(partners)))
+    sides = np.array([host.loads[places[shared]], loads[shared]])
+    low, high, total = (f.reduceat(sides, starts, axis=1) for f in (np.minimum, np.maximum, np.add))
+    both_vary = (high - low > _SAME_LOAD * np.maximum(high, -low)).all(axis=0)
+    x, y = sides - (total / np.bincount(partner))[:, partner]
+    xx, yy, xy = np.add.reduceat([x * x, y * y, x * y], starts, axis=1)
+    return both_vary & (xy >= MIN_CORRELATION * np.sqrt(xx * yy))
 
 
 def _smallest_reachable(linked: np.ndarray) -> np.ndarray:

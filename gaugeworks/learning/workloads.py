@@ -5,13 +5,13 @@ from concurrent.futures import ThreadPoolExecutor
 import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import StringIndexer
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeworks.operators.joins import salted_join
+from gaugeworks.operators.ordered import with_earlier
 from gaugeworks.operators.points import labelled, points
 from gaugeworks.session import checkpoint
 from gaugeworks.sources.outputs import VersionedTable
@@ -21,7 +21,8 @@ WORKLOAD_TYPES = 4
 # k-means finds a local optimum only, so the best result of these seeds is taken.
 SEEDS = range(8)
 
-_FEATURES_PER_TASK = 500_000
+# Each fit runs in so many tasks. The number is fixed, since a seed's result depends on it.
+FIT_PARTITIONS = 8
 
 CENTRES_SCHEMA = "cluster_no int, metric string, centre double"
 
@@ -32,7 +33,10 @@ def centres_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def host_workload_clusters(
-    history: DataFrame, centres: VersionedTable, types: int = WORKLOAD_TYPES
+    history: DataFrame,
+    centres: VersionedTable,
+    types: int = WORKLOAD_TYPES,
+    partitions: int = FIT_PARTITIONS,
 ) -> DataFrame:
     """Return each host's cluster and its distance from the centre, and store the centres.
 
@@ -46,7 +50,7 @@ def host_workload_clusters(
         .groupBy("host", "metric")
         .agg(F.log1p(F.avg("reading")).alias("feature"))
     )
-    hosts = checkpoint(_assign_clusters(features, types))
+    hosts = checkpoint(_assign_clusters(features, types, partitions))
     assigned = features.join(hosts, "host")
     # This and the other table that is broadcast have one row per cluster.
     sizes = hosts.groupBy("cluster_no").count()
@@ -59,20 +63,21 @@ def host_workload_clusters(
     return _distances(assigned, centres.read())
 
 
-def _assign_clusters(features: DataFrame, types: int) -> DataFrame:
+def _assign_clusters(features: DataFrame, types: int, partitions: int) -> DataFrame:
     """Return ``host`` and ``cluster_no``."""
-    index = StringIndexer(inputCol="metric", outputCol="slot", stringOrderType="alphabetAsc")
-    slots = index.fit(features)
-    width = len(slots.labels)
+    metrics = features.select("metric", F.xxhash64("metric").alias("place")).distinct()
+    top_bits = F.shiftright("place", 54)
+    numbered = with_earlier(metrics, [], ["place", "metric"], top_bits, slot=(F.sum, F.lit(1)))
+    slots = checkpoint(numbered.select("metric", F.zeroifnull("slot").alias("slot")))
+    width = slots.count()
     if not width:
         return features.select("host", F.lit(0).alias("cluster_no"))
     # A seed gives the same result only for the same numbers in the same order. Single precision
     # hides the last digits of a mean, which depend on the order of summing.
     entry = F.struct("slot", "feature").cast("struct<slot: int, feature: float>")
-    tasks = features.count() // _FEATURES_PER_TASK + 1
     vectors = checkpoint(
-        slots.transform(features)
-        .repartition(tasks, "host")
+        salted_join(features, slots, ["metric"], ["host"])
+        .repartition(partitions, "host")
         .groupBy("host")
         .agg(_sparse_vector(width, F.sort_array(F.collect_list(entry))).alias("features"))
         .sortWithinPartitions("host")

@@ -15,6 +15,7 @@ from gaugeworks.learning.anomalies import host_anomaly_scores
 from gaugeworks.learning.classifiers import recover_message_classes, suggest_farms
 from gaugeworks.learning.correlation import correlated_host_groups
 from gaugeworks.learning.regression import forecast_connection_counts
+from gaugeworks.learning.repeats import fold_repeats
 from gaugeworks.learning.templates import mine_line_templates
 from gaugeworks.learning.workloads import centres_table, host_workload_clusters
 from gaugeworks.model import SERIES
@@ -195,6 +196,31 @@ def test_planted_anomalies_rank_first(spark):
     assert [row["hour_start"] for row in ranked[:6] if row["host"] == "c"] == [at(7200)]
 
 
+def test_a_restart_loop_is_an_anomaly_and_a_corrected_sample_is_none(spark):
+    rows = [sample(0, 1e9, "memory", host="corrected")]
+    for host, step in itertools.product(["corrected", "looping", *"abcdefgh"], range(48)):
+        age = step % 2 + 1 if host == "looping" and step >= 36 else step + 1
+        rows.append(sample(300 * step, 3000.0 * age, "coverage", interval_label="total", host=host))
+        rows.append(sample(300 * step, 500.0, "memory", host=host))
+    rows.append(sample(0, 500.0, "memory", host="unset", event_ts=at(-1748779200)))
+    found = host_anomaly_scores(frame(spark, "metric_history", rows)).toArrow().to_pylist()
+    flagged = [(r["host"], r["hour_start"], r["top_family"]) for r in found if r["unusual_signals"]]
+    assert flagged == [("looping", at(3 * 3600), "restarts")]
+    assert len(found) == 10 * 4 + 1
+
+
+def test_blocks_of_any_length_fold_as_trying_every_length_would():
+    chance = random.Random(2)
+    for _ in range(1500):
+        alphabet = "abc"[: chance.randint(2, 3)]
+        parts = [chance.choices(alphabet, k=chance.randint(1, 12)) for _ in range(4)]
+        text = " ".join(word for part in parts for word in part * chance.randint(1, 3))
+        plainly = re.sub(r"((?: [^ ]+){2,}?)(?:\1)+", r"<repeat>\1</repeat>", text)
+        assert fold_repeats(text) == plainly
+    block = "".join(f" w{number}" for number in range(20_000))
+    assert fold_repeats("tag" + block * 3) == f"tag<repeat>{block}</repeat>"
+
+
 def test_templates_learn_which_words_vary(spark):
     lines = [line("BOND", f"leg {leg}  carries {n}.5 kbit") for n, leg in enumerate("abcda")]
     lines += [line("BOND", "link is up"), line("BOND", "link is down"), line(*BODIES[0])]
