@@ -72,12 +72,13 @@ def peer_outliers(history: DataFrame) -> DataFrame:
 
 def memory_growth(history: DataFrame) -> DataFrame:
     """Return the least-squares slope per hour of each memory figure; a steady rise is a leak."""
-    # Counting from the archive's end, not from 1970, keeps the times small and so precise.
-    seconds = seconds_between(latest_arrival(history), "event_ts")
+    figures = history.where(labelled("memory"))
+    # Counting from the last figure, not from 1970, keeps the times small and so precise.
+    seconds = seconds_between(latest_arrival(figures), "event_ts")
     slope = F.regr_slope("reading", "seconds") * HOUR
     growth = F.when(F.abs(slope) < NEGLIGIBLE_GROWTH, 0.0).otherwise(slope)
     return (
-        points(history.where(labelled("memory")))
+        points(figures)
         .where(clock_is_set())
         .withColumn("seconds", seconds)
         .groupBy(*SERIES)

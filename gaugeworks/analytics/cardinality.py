@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.clock import HOUR, floor_time
-from gaugeworks.functions.series import label_names, series_key, series_text
+from gaugeworks.functions.series import label_names, series_key
 from gaugeworks.model import LABELS, SERIES
+from gaugeworks.operators.exposition import heading_line, sample_line
 from gaugeworks.operators.gauges import latest_arrival
 
 # A heavy emitter has at least one in this many of the archive's rows.
@@ -40,11 +41,12 @@ def gauge_families(valid: DataFrame) -> DataFrame:
 
 
 def scrape_sizes(snapshots: DataFrame) -> DataFrame:
-    """Return per scrape and family its series, its hosts and the bytes that their names take."""
+    """Return per scrape and family its series, its hosts and the bytes of all its lines."""
+    sample, heading = (F.octet_length(line) + len("\n") for line in (sample_line(), heading_line()))
     return snapshots.groupBy("scrape_at", "family").agg(
         F.count("*").alias("series_count"),
         F.count_distinct("host").alias("hosts"),
-        F.sum(F.octet_length(series_text())).alias("label_bytes"),
+        (heading + F.sum(sample)).alias("text_bytes"),
     )
 
 

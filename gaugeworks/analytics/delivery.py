@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from gaugeworks.functions.clock import HOUR, floor_time, seconds_between
 from gaugeworks.functions.numbers import sum_where
 from gaugeworks.model import GAUGE_LIFETIME_SECONDS, SERIES
-from gaugeworks.operators.envelopes import ENVELOPE, with_payload_json
 from gaugeworks.operators.gauges import latest_arrival
 from gaugeworks.operators.joins import null_safe_join
 from gaugeworks.operators.ordered import is_busy, with_earlier
@@ -81,35 +80,6 @@ def repeated_deliveries(messages: DataFrame) -> DataFrame:
     )
 
 
-def shipper_file_gaps(messages: DataFrame) -> DataFrame:
-    """Return per host and log file how many of its bytes never arrived as a readable line.
-
-    Only nested envelopes tell where in the file their line starts. Offsets begin again when a file
-    is rotated, so across a rotation ``missing_bytes`` is a lower bound.
-    """
-    start, size = F.col("start"), F.col("bytes")
-    lines = (
-        with_payload_json(messages)
-        .select(
-            ENVELOPE["host"]["name"].text().alias("host"),
-            ENVELOPE["log"]["file"]["path"].text().alias("log_path"),
-            ENVELOPE["log"]["offset"].integer().alias("start"),
-            (F.octet_length(ENVELOPE["message"].text()) + len("\n")).alias("bytes"),
-        )
-        .dropna()
-        .groupBy("host", "log_path", start)
-        .agg(F.count("*").alias("deliveries"), F.max(size).alias("bytes"))
-    )
-    first, end = F.min(start), F.max(start + size)
-    return lines.groupBy("host", "log_path").agg(
-        F.count("*").alias("lines"),
-        F.sum(F.col("deliveries") - 1).alias("resent_lines"),
-        first.alias("first_offset"),
-        end.alias("end_offset"),
-        F.greatest(end - first - F.sum(size), F.lit(0)).alias("missing_bytes"),
-    )
-
-
 def conflicting_samples(history: DataFrame) -> DataFrame:
     """Return the hosts and families for which one series and time came with different readings.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.clock import FIVE_MINUTES, HOUR, ceil_time, floor_time, shift_time
+from gaugeworks.functions.clock import DAY, FIVE_MINUTES, HOUR, ceil_time, floor_time, shift_time
 from gaugeworks.functions.numbers import is_finite
 from gaugeworks.model import SERIES
 from gaugeworks.operators.ordered import look_back
@@ -57,9 +57,9 @@ def rolling_anomalies(
         }
 
     watched = labelled("coverage", interval_label="info_1m") | _is_recent_timing()
-    shift = floor_time("event_ts", 4 * HOUR)
+    day = floor_time("event_ts", DAY)
     judged = look_back(
-        points(history.where(watched)), SERIES, ["event_ts"], shift, baseline_points, baseline
+        points(history.where(watched)), SERIES, ["event_ts"], day, baseline_points, baseline
     )
     z_score = F.try_divide(F.col("reading") - F.col("baseline_mean"), "deviation")
     return judged.select(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeworks.analytics import delivery, service_logs
+from gaugeworks.analytics import delivery, service_logs, shippers
 from gaugeworks.sources import tables
 
 
@@ -24,7 +24,7 @@ def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipper_file_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes of each host's log files that were lost on the way, and the lines sent twice."""
-    return delivery.shipper_file_gaps(tables.raw_messages(spark, data_dir))
+    return shippers.shipper_file_gaps(tables.raw_messages(spark, data_dir))
 
 
 def conflicting_samples(spark: SparkSession, data_dir: str) -> DataFrame:

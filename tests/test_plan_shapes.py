@@ -45,6 +45,11 @@ def test_label_filters_reach_the_scan(plan_of):
     assert "In(metric, [rx_bytes,tx_bytes])" in pushed
 
 
+def test_memory_growth_scans_only_memory_figures(plan_of):
+    scans = re.findall("PushedFilters: .*|ReadSchema", plan_of("memory_growth"))
+    assert sum("EqualTo(family,memory)" in scan for scan in scans) == scans.count("ReadSchema")
+
+
 def test_only_needed_columns_are_read(plan_of):
     read = set(re.findall("ReadSchema: struct<(.*)>", plan_of("reporting_gaps")))
     assert read == {"arrived_at:timestamp,host:string", "arrived_at:timestamp"}
