@@ -111,7 +111,9 @@ class _Grower:
             forest.feature[node], forest.left[node] = feature, root + 2 * place + 1
             forest.threshold[node] = (values[goes_left].max() + values[~goes_left].min()) / 2
             direction = self.directions[feature]
-            bounds = [(low, middle), (middle, high)][::direction] if direction else [(low, high)] * 2
+            bounds = [(low, high)] * 2
+            if direction:
+                bounds = [(low, middle), (middle, high)][::direction]
             pending.append((2 * place + 1, rows[goes_left], *bounds[0]))
             pending.append((2 * place + 2, rows[~goes_left], *bounds[1]))
 

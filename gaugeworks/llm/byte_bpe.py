@@ -74,7 +74,8 @@ class ByteBpe:
             )
             .repartitionById(buckets, "bucket")
             .mapInArrow(
-                partial(_answers, self._table, self._id_type), "block string, bucket int, ids binary"
+                partial(_answers, self._table, self._id_type),
+                "block string, bucket int, ids binary",
             )
         )
         layouts = texts.mapInArrow(

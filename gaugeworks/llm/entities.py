@@ -51,7 +51,8 @@ _PATTERNS = [
     (
         "phone",
         _DIGITS,
-        rf"(?:{_COUNTRY_CODE}|(?<!\w))((?:\([0-9]{{3}}\) ?|[0-9]{{3}}[.-])[0-9]{{3}}[ .-][0-9]{{4}})\b",
+        rf"(?:{_COUNTRY_CODE}|(?<!\w))"
+        r"((?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4})\b",
     ),
     ("phone", "+", rf"(?<!\w){_COUNTRY_CODE}(\(?[0-9](?:\)?[ .-]?[0-9]){{6,11}})\b(?![.-][0-9])"),
     ("secret", "I_", r"\b(?:A[KS]IA(?=[A-Z0-9]{16}\b)|gh[pousr]_|sk_live_)([A-Za-z0-9]{16,})"),

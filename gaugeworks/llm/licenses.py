@@ -38,7 +38,7 @@ _EQUIVALENTS = {
 _WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)?")
 _REMEMBERED_WORDS = 200_000
 _MATCHES = pa.list_(
-    pa.struct({"license": pa.string(), "dice": pa.float64(), "start": pa.int64(), "end": pa.int64()})
+    pa.struct(dict(license=pa.string(), dice=pa.float64(), start=pa.int64(), end=pa.int64()))
 )
 
 Bigram = tuple[str, str]

@@ -161,7 +161,9 @@ def _running_sums(
         yield pa.record_batch({"serial": batch["serial"], "position": position})
 
 
-def _pieces(size: int, stored_as: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pieces(
+    size: int, stored_as: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Cut documents wherever the stream of tokens crosses a multiple of the sequence size."""
     for batch in slices(batches, "ids"):
         begin, total = batch["position"].to_numpy(), batch["doc_tokens"].to_numpy()

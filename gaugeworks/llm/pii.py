@@ -59,7 +59,8 @@ def replace_personal_data(docs: DataFrame, key: bytes, spans: str | None = None)
     def with_surrogates(texts: pa.Array, exceptions: pa.Array) -> pa.Array:
         return pa.array(map(partial(_rewritten, key), each(texts), each(exceptions)), _REWRITTEN)
 
-    rows = docs.select(text_hash, F.struct("*").alias("row"), F.spark_partition_id().alias("origin"))
+    origin = F.spark_partition_id().alias("origin")
+    rows = docs.select(text_hash, F.struct("*").alias("row"), origin)
     joined = lookup_join(rows, exceptions, ["text_hash"], ["origin"], "left")
     rewritten = with_surrogates(F.make_valid_utf8("row.text"), "exceptions")
     results = {"text": F.coalesce(rewritten["text"], "row.text")}

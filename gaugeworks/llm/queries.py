@@ -29,14 +29,16 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all documents by quality; ``held_out`` marks those whose labels weren't learned from."""
     scored = score_quality(tables.documents(spark, data_dir), tables.labels(spark, data_dir))
-    return scored.select("doc_id", held_out(), "score", F.col("kept").cast("int").alias("predicted"))
+    predicted = F.col("kept").cast("int").alias("predicted")
+    return scored.select("doc_id", held_out(), "score", predicted)
 
 
 def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every text with surrogates for its personal data, and where those stand."""
     docs = tables.documents(spark, data_dir).select(doc_id(), "text")
     rewritten = replace_personal_data(docs, tables.surrogate_key(spark), spans="surrogates")
-    return rewritten.select("doc_id", "text", F.size("surrogates").alias("n_replaced"), "surrogates")
+    replaced = F.size("surrogates").alias("n_replaced")
+    return rewritten.select("doc_id", "text", replaced, "surrogates")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,7 @@ class SpanRule:
             if stop <= len(plain):
                 yield " ".join(plain[start:stop]), start, stop
             pair = start + 2
-            if pair < stop and pair <= len(plain) and before[pair] - before[start] > self.long_words:
+            if pair < min(stop, len(before)) and before[pair] - before[start] > self.long_words:
                 yield " ".join(plain[start:pair]), start, pair
 
 

@@ -125,7 +125,8 @@ def close_links(
 def _simhash(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), ">u8")
+    digests = map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED))
+    hashes = np.fromiter(digests, ">u8")
     votes = np.zeros(64, np.int64)
     for start in range(0, len(hashes), _ROWS_AT_ONCE):
         bits = np.unpackbits(hashes[start : start + _ROWS_AT_ONCE].view(np.uint8))

@@ -21,7 +21,7 @@ _HEX_DIGITS = "0123456789abcdef"
 
 
 def draw_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
-    """Return a stand-in for an entity's value, which nobody can predict or trace without the key."""
+    """Return a stand-in for a value, which nobody can predict or trace without the key."""
     if kind == "given_name":
         return _next_given_name(key, value)
     random = Random(_keyed(key, kind, value, str(attempt)))

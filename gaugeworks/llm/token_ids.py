@@ -67,7 +67,8 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts in one array, and the offsets of the texts in it."""
         if not self._word_wise:
-            whole = (self._tokenizer.encode(t.decode(), add_special_tokens=False) for t in each(texts))
+            encode = self._tokenizer.encode
+            whole = (encode(text.decode(), add_special_tokens=False) for text in each(texts))
             lists = pa.array((encoding.ids for encoding in whole), pa.large_list(pa.uint32()))
             return lists.values.to_numpy(), lists.offsets.to_numpy()
         data, bounds = content(texts)

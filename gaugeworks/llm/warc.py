@@ -65,7 +65,7 @@ def write_archives(
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest
     ``page_id`` (null last, then by ``url``) stores it and the others are revisits of that one. Null
-    ``html`` is empty and a null ``url`` is ``about:blank``. The metadata record has the ``page-id``.
+    ``html`` is empty and a null ``url`` is ``about:blank``. The metadata has the ``page-id``.
     Rows that are equal in all three columns give the same records again.
     """
     date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"

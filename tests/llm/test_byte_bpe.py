@@ -28,7 +28,7 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, name, block_bytes)
     vocabulary, reference = ByteBpe(spark, tables.tokenizer_file(name)), library(name)
     encoded = vocabulary.encode(table(spark, rows).repartition(4), block_bytes)
     assert unordered(encoded.select("*", vocabulary.decode(F.col("ids")))) == unordered(
-        (doc_id, reference.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in rows
+        (n, reference.encode_ordinary(text or ""), (text or "").encode()) for n, text in rows
     )
 
 
@@ -40,7 +40,8 @@ def test_tables_without_words_have_no_ids(spark, rows):
 
 def test_ids_without_a_token_decode_to_null(spark):
     vocabulary = ByteBpe(spark, tables.tokenizer_file(queries.BYTE_VOCABULARY))
-    lists = spark.createDataFrame(zip([[64, 65], [], None, [64, -1], [10**6], [None]]), "ids array<int>")
+    rows = zip([[64, 65], [], None, [64, -1], [10**6], [None]])
+    lists = spark.createDataFrame(rows, "ids array<int>")
     decoded = lists.coalesce(1).select(vocabulary.decode(F.col("ids"))).collect()
     assert [row[0] for row in decoded] == [b"ab", b"", None, None, None, None]
 
@@ -50,6 +51,7 @@ def test_the_query_gives_digests_of_ids_and_bytes(spark, data_root):
     expected = []
     for row in tables.documents(spark, folder).collect():
         ids = reference.encode_ordinary(row.text)
-        digests = [hashlib.sha256(x.encode()).hexdigest() for x in (" ".join(map(str, ids)), row.text)]
+        texts = " ".join(map(str, ids)), row.text
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in texts]
         expected.append((row.doc_id, len(ids), *digests))
     assert unordered(queries.bpe_round_trip(spark, folder)) == unordered(expected)

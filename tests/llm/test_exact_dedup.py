@@ -38,7 +38,8 @@ def test_groups_equal_plain_grouping(spark, rows, block_chars):
 
 
 def test_one_whole_row_of_each_group_stays(spark):
-    rows = [(3, "a  b"), (2, "a\nb"), (2, "a\nb"), (None, "a b"), (2, "c"), (None, None), (None, "d")]
+    rows = [(3, "a  b"), (2, "a\nb"), (2, "a\nb"), (None, "a b")]
+    rows += [(2, "c"), (None, None), (None, "d")]
     kept = drop_exact_copies(table(spark, rows))
     expected = table(spark, [(2, "a\nb"), (2, "c"), (None, None), (None, "d")])
     assert kept.columns == expected.columns

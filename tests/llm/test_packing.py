@@ -22,7 +22,8 @@ WORD_ENDS = queries.PACKING_VOCABULARY
 
 def closed_ids(name, rows):
     tokenizer = Tokenizer.from_file(tables.tokenizer_file(name))
-    return [(n, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]) for n, text in rows]
+    encodings = tokenizer.encode_batch([text or "" for _, text in rows], add_special_tokens=False)
+    return [(row[0], [*encoding.ids, 2]) for row, encoding in zip(rows, encodings)]
 
 
 def numbers(ids):
@@ -51,7 +52,8 @@ def test_the_sequences_are_the_documents_end_to_end(spark, name):
         assert piece.start == len(documents[-1][1])
         documents[-1][1].extend(numbers(piece.ids))
         position += piece.length
-    assert unordered(documents) == unordered((n, ids, len(ids)) for n, ids in closed_ids(name, rows))
+    expected = [(doc_id, ids, len(ids)) for doc_id, ids in closed_ids(name, rows)]
+    assert unordered(documents) == unordered(expected)
     assert all(one.curve_key <= other.curve_key for one, other in pairwise(pieces))
 
 
@@ -74,10 +76,12 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(monkeypatch, cache_b
 
 def test_neighbours_mostly_share_a_topic(spark):
     draw = random.Random(1)
-    topics = [["".join(draw.choices("abcdefghiklmnoprstu", k=4)) for _ in range(25)] for _ in range(5)]
+    words = ["".join(draw.choices("abcdefghiklmnoprstu", k=4)) for _ in range(125)]
+    topics = [words[first::5] for first in range(5)]
     rows = [(n, " ".join(draw.choices(topics[n % 5], k=150))) for n in range(200)]
     packed = pack_documents(table(spark, rows), tables.tokenizer_file(WORD_ENDS))
-    order = [row.doc_id % 5 for row in packed.where("start = 0").sort("sequence_id", "offset").collect()]
+    openings = packed.where("start = 0").sort("sequence_id", "offset")
+    order = [row.doc_id % 5 for row in openings.collect()]
     assert np.mean([one == other for one, other in pairwise(order)]) > 0.8
 
 
@@ -92,7 +96,8 @@ def test_a_last_sequence_is_padded_unless_it_is_a_power_of_two(spark, texts, siz
 
 def test_the_querys_checksums_are_those_of_the_tokenizers_ids(spark, data_root):
     folder = str(data_root / "sf0.001")
-    ids = dict(closed_ids(WORD_ENDS, tables.documents(spark, folder).select("doc_id", "text").collect()))
+    rows = tables.documents(spark, folder).select("doc_id", "text").collect()
+    ids = dict(closed_ids(WORD_ENDS, rows))
     pieces = queries.packed_pieces(spark, folder).collect()
     assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
     for piece in pieces:

@@ -60,7 +60,9 @@ def test_ordinary_text_has_no_entities(text):
     assert find_entities(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "a.", "a@", "1 ", "A", "Dr. ", "Anna ", "token=", ":", '"a'])
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "a.", "a@", "1 ", "A", "Dr. ", "Anna ", "token=", ":", '"a']
+)
 def test_detection_takes_linear_time(unit):
     began = time.process_time()
     find_entities(unit * (100_000 // len(unit)) + " 1 @ : +")

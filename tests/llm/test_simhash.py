@@ -63,7 +63,8 @@ def test_the_index_loses_no_link_in_dense_and_sparse_regions(spark, distance, cr
 
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose(1)
-    rows = [(5, text), (4, text.upper()), (4, text.upper()), (None, text), (4, "else"), (None, None)]
+    rows = [(5, text), (4, text.upper()), (4, text.upper()), (None, text)]
+    rows += [(4, "else"), (None, None)]
     expected = table(spark, [(4, text.upper()), (4, "else"), (None, None)])
     assert unordered(drop_near_copies(table(spark, rows))) == unordered(expected)
 

@@ -44,7 +44,9 @@ def pages(spark, rows):
 
 
 @pytest.mark.parametrize("rows, broadcast_limit", [(ROWS, 2**20), (ROWS, -1), ([], 2**20)])
-def test_pages_come_back_with_revisits_resolved(spark, tmp_path, monkeypatch, rows, broadcast_limit):
+def test_pages_come_back_with_revisits_resolved(
+    spark, tmp_path, monkeypatch, rows, broadcast_limit
+):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     pages(spark, rows).write.parquet(f"{tmp_path}/pages.parquet")
     originals = {3: 1, None: 1, 5: 4}
@@ -76,7 +78,7 @@ def test_files_are_plain_gzip_and_captures_hold_whole_transactions(spark, tmp_pa
 
 def test_links_count_in_any_direction_and_across_files(spark, tmp_path):
     first = [record("warcinfo", "w"), record("request", "q1"), record("metadata", "m2", "q2", "z")]
-    first += [record("response", "r2"), record("request", "lone", "missing"), record("resource", "")]
+    first += [record("response", "r2"), record("request", "lone", "gone"), record("resource", "")]
     second = [record("response", "r1", "q1"), record("metadata", "m1", "r1")]
     second += [record("request", "q2", "r2"), record("metadata", "m3", "m2", "m3")]
     (tmp_path / "a.warc").write_bytes(b"".join(first))
