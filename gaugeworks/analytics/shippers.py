@@ -22,7 +22,8 @@ def shipper_file_gaps(messages: DataFrame) -> DataFrame:
     """
     lines = checkpoint(_distinct_lines(messages))
     order, hour = ["written_at", "start", "arrived_at", "end"], floor_time("written_at", HOUR)
-    pairs = with_previous(_all_timed(lines), _FILE, order, hour, ["written_at", "arrived_at", "end"])
+    carried = ["written_at", "arrived_at", "end"]
+    pairs = with_previous(_all_timed(lines), _FILE, order, hour, carried)
     jump = F.col("start") - F.col("previous_end")
     # Within one second only the arrivals tell a new generation from the low end of a gap.
     came_earlier = (F.col("written_at") == F.col("previous_written_at")) & (

@@ -77,7 +77,7 @@ def build_parser() -> argparse.ArgumentParser:
         _convert_and_export, *folders, "rejects", source=raw, records=records, rules=rules
     )
     feed = command(_feed_dashboards, *folders, "rejects", source=raw, records=records, rules=rules)
-    feed.add_argument("--seed", metavar="HISTORY", help="the archive that the first run begins with")
+    feed.add_argument("--seed", metavar="HISTORY", help="the archive for the first run to build on")
     monitor = command(_monitor, "source", *folders)
     monitor.add_argument("name", choices=MONITORS)
     roll_out = command(_roll_out, "source", "rule-files", *folders)

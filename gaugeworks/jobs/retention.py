@@ -36,7 +36,8 @@ class SampleArchive:
         Partitions that have wholly expired are dropped unread, and clean ones are left alone.
         """
         table, arrival = self.samples, F.unix_micros("arrived_at")
-        spans = table.read().groupBy(table.partition_by).agg(F.min(arrival), F.max(arrival)).collect()
+        partitions = table.read().groupBy(table.partition_by)
+        spans = partitions.agg(F.min(arrival), F.max(arrival)).collect()
         latest = max((newest for *_, newest in spans), default=0)
         cut_off = latest - latest % (HOUR * MICROS) - retention_seconds * MICROS
         due = {name for name, oldest, _ in spans if oldest < cut_off}
@@ -45,4 +46,5 @@ class SampleArchive:
             return
         rows = table.read(name for name, _, newest in spans if name in due and newest >= cut_off)
         self.quarantine.insert_new(rows.where((arrival >= cut_off) & ~is_usable().eqNullSafe(True)))
-        table.append(points(rows).where(arrival >= cut_off), due, maintained=table.version.number + 1)
+        kept = points(rows).where(arrival >= cut_off)
+        table.append(kept, replacing=due, maintained=table.version.number + 1)

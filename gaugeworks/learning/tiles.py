@@ -95,7 +95,7 @@ def _dense(profiles: list[_Profile], strip: np.ndarray) -> np.ndarray:
 
 
 def _correlate_directly(host: _Profile, partners: list[_Profile]) -> np.ndarray:
-    """Correlate a host with several others at once, centring each pair on its own shared windows."""
+    """Correlate a host with several others at once, centring each pair on its shared windows."""
     windows, loads = map(np.concatenate, zip(*partners))
     places = np.searchsorted(host.windows, windows).clip(max=len(host.windows) - 1)
     shared = host.windows[places] == windows

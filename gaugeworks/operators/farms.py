@@ -11,6 +11,7 @@ distinct hosts, and then to its rows, whose first column spreads a busy host ove
 """
 
 import json
+import re
 import zlib
 from collections.abc import Sequence
 from itertools import groupby
@@ -34,7 +35,7 @@ _RULES_PER_BUCKET = 16
 
 
 class FarmRules:
-    """A rule table with ``rule_rank``, ``host_pattern`` and ``farm``, read once and ready to tag."""
+    """A table of ``rule_rank``, ``host_pattern`` and ``farm``, read once and ready to tag rows."""
 
     def __init__(self, rules: DataFrame):
         rules = rules.select("rule_rank", "host_pattern", "farm")
@@ -168,7 +169,7 @@ def _prefix_tree(texts: list[str]) -> str:
     for _, group in groupby(filter(None, texts), key=lambda text: text[0]):
         alike = list(group)
         shared = commonprefix(alike)
-        spelled = "".join(c if c.isascii() and c.isalnum() else rf"\x{{{ord(c):x}}}" for c in shared)
+        spelled = re.sub("[^A-Za-z0-9]", lambda other: rf"\x{{{ord(other[0]):x}}}", shared)
         branches.append(spelled + _prefix_tree([text[len(shared) :] for text in alike]))
     return f"(?:{'|'.join(branches)}){'' if texts[0] else '?'}" if branches else ""
 

@@ -8,8 +8,10 @@ Patterns run in Unicode mode, for its white space. Digits are written ``[0-9]``
 cast to a number.
 
 Possessive and atomic parts change no match. They keep one damaged line, say with a very long word
-or run of blanks, from holding up a task with backtracking. So do *dead ends*: where an attempt fails in
-a long word, every later attempt that starts inside that word must fail too, so it is passed over.
+or run of blanks, from holding up a task with backtracking.
+
+So do *dead ends*. Where an attempt fails in a long word, every later attempt that starts inside
+that word must fail too, so the word is passed over.
 """
 
 _BLANKS = r"[^\S\n]*+"

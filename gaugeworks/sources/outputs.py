@@ -243,7 +243,8 @@ class BatchFolder:
 
     def read(self, schema: str) -> DataFrame:
         """Read all finished batches that aren't retired."""
-        return self._spark.read.load(self._path, self._file_format, schema, recursiveFileLookup=True)
+        reader = self._spark.read.option("recursiveFileLookup", True)
+        return reader.load(self._path, self._file_format, schema)
 
     def retire(self, keep_days: int) -> None:
         """Move all but the latest days below ``_retired``, where readers no longer list them."""

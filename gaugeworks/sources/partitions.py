@@ -35,7 +35,8 @@ def series_bucket() -> Column:
 def arrival_days(rows: DataFrame) -> list[int]:
     """Return the numbers of the day before the first arrival and the day after the last, if any."""
     day = period_number("arrived_at", DAY)
-    return [number for number in rows.agg(F.min(day) - 1, F.max(day) + 1).first() if number is not None]
+    first, last = rows.agg(F.min(day), F.max(day)).first()
+    return [] if first is None else [first - 1, last + 1]
 
 
 class CalendarTable(VersionedTable):

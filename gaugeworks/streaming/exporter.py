@@ -76,7 +76,8 @@ def start_exporter(
     state, text = gauge_state(spark, settings), exposition(spark, settings)
 
     def update(records: DataFrame, batch: str) -> None:
-        latest, count = records.agg(F.unix_micros(F.max("arrived_at")), F.count("record_id")).first()
+        latest_arrival = F.unix_micros(F.max("arrived_at"))
+        latest, count = records.agg(latest_arrival, F.count("record_id")).first()
         if latest is None:
             return
         notes = state.version.notes

@@ -184,7 +184,8 @@ class GaugeExpiries(Monitor):
         clock = max(latest, version.notes.get("clock", latest))
         # A record can only change a life that hadn't expired when it arrived.
         is_late = earliest < version.notes.get("clock", earliest)
-        recent = self._lives.read(name for name in version.folders if is_late and name >= first_period)
+        periods = [name for name in version.folders if is_late and name >= first_period]
+        recent = self._lives.read(periods)
         standing = _net(recent.where(F.col("expired") & (F.unix_micros(_expired_at()) >= earliest)))
         # Updates within one lifetime-long period always share a life, so a series brings at most
         # one row per period to the window that joins lives.

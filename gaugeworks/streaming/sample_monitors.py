@@ -111,7 +111,7 @@ class RunMonitor(Monitor):
 
     A late or corrected sample takes its place by event time and may split, join or undo runs that
     were already reported. So samples are stored, by day and bucket of series, and each series has a
-    *bookmark*: a recent midnight, and its run as it stood then. A micro-batch finds the runs of just
+    *bookmark*: a recent midnight, and its run as it stood then. A micro-batch finds the runs of
     its own series again from their bookmarks on, and upserts or withdraws their rows in the result.
     Only a sample from before the bookmark, over a day late, takes its series back to the start.
 
@@ -190,7 +190,8 @@ class RunMonitor(Monitor):
         by_day = recent.withColumn("day", floor_time("event_ts", DAY))
         runs = find_runs(by_day, [*SERIES, "day"], self.state()).drop("day")
         carried = touched.where(F.isnotnull("run")).select(*SERIES, "run.*")
-        return null_safe_join(runs.unionByName(carried), touched.select(*SERIES, "next_since"), SERIES)
+        next_bookmarks = touched.select(*SERIES, "next_since")
+        return null_safe_join(runs.unionByName(carried), next_bookmarks, SERIES)
 
     def _upsert_result(self, runs: DataFrame, touched: DataFrame, partitions: list[str]) -> None:
         """A run's row lies in the partition of the sample that ended it, or with the open ones."""
@@ -213,7 +214,7 @@ class RunMonitor(Monitor):
 
 
 def _from_bookmark(time: str) -> Column:
-    """Tell whether a time is at or after ``since``. No bookmark is the start, and no time the end."""
+    """Tell whether a time is at or after ``since``; it is if either of them is null."""
     return F.coalesce(F.col(time) >= F.col("since"), F.lit(True))
 
 

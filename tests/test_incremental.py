@@ -56,10 +56,13 @@ def partitions_read(monkeypatch) -> set[str]:
 
 def records(spark, arrival: int, *timed: tuple[int, float], name: str = "memory", **labels):
     payloads = [record(r, name, f"{at(s):%Y-%m-%d %H:%M:%S}", **labels) for s, r in timed]
-    return frame(spark, "metric_records", [{"payload": p, "arrived_at": at(arrival)} for p in payloads])
+    rows = [{"payload": payload, "arrived_at": at(arrival)} for payload in payloads]
+    return frame(spark, "metric_records", rows)
 
 
-def test_wild_clocks_share_few_folders_and_a_merge_reads_only_its_hour(spark, tmp_path, partitions_read):
+def test_wild_clocks_share_few_folders_and_a_merge_reads_only_its_hour(
+    spark, tmp_path, partitions_read
+):
     wild = [sample(n * 9_999_991, 1.0, "memory", arrived_at=at(0)) for n in range(-99, 99)]
     others = [sample(-1024 * HOUR, 1.0, "memory"), sample(3 * DAY, 1.0, "memory", arrived_at=at(0))]
     archive = PointArchive(spark, str(tmp_path))
@@ -75,7 +78,8 @@ def test_wild_clocks_share_few_folders_and_a_merge_reads_only_its_hour(spark, tm
 
 def test_a_merge_rewrites_only_the_buckets_of_its_gauges(spark, tmp_path):
     table = GaugeTable(spark, str(tmp_path))
-    table.seed(frame(spark, "metric_history", [sample(0, 1.0, "memory", host=h) for h in "abcdefgh"]))
+    seeds = [sample(0, 1.0, "memory", host=host) for host in "abcdefgh"]
+    table.seed(frame(spark, "metric_history", seeds))
     table.merge(records(spark, 5, (0, 2.0), host="a"))
     assert len(table.gauges.changed_since(1)) == 1 < len(table.gauges.folders())
 
@@ -89,12 +93,14 @@ def test_a_rollup_takes_in_a_row_that_is_stored_late_and_leaves_other_hours(spar
 
     refresh([sample(HOUR * hour, 1.0, "memory") for hour in (-1023, 0, 1, 2, 3)], 1)
     table = refresh([sample(HOUR + 5, 9.0, "memory")], 10)
-    assert [row.mean_reading for row in table.read().sort("hour_start").collect()] == [1, 1, 5, 1, 1]
+    stored = table.read().sort("hour_start").collect()
+    assert [row.mean_reading for row in stored] == [1, 1, 5, 1, 1]
     assert sorted(table.changed_since(1)) == ["2025-06-01T1300", "2025-06-01T1500"]
 
 
 def test_one_day_of_a_backfill_can_be_redone_alone(spark, tmp_path):
-    rows = [{"payload": envelope(line("CLUSTER", "Term: 1")), "arrived_at": at(s)} for s in (0, DAY)]
+    payload = envelope(line("CLUSTER", "Term: 1"))
+    rows = [{"payload": payload, "arrived_at": at(second)} for second in (0, DAY)]
     messages, job = frame(spark, "raw_messages", rows), MetricsBackfill(spark, str(tmp_path))
     job.run(messages, FarmRules(rule_table(spark, ("north", "old"))))
     job.run(messages, FarmRules(rule_table(spark, ("north", "new"))), day=date(2025, 6, 2))
@@ -104,15 +110,17 @@ def test_one_day_of_a_backfill_can_be_redone_alone(spark, tmp_path):
 
 def test_stored_rates_follow_late_corrected_and_unknown_readings(spark, tmp_path):
     chance = random.Random(7)
-    times = [HOUR * hour + second for hour in (-400_000, -30, -3, -2, -1, 4, 900) for second in (0, 9)]
+    hours = (-400_000, -30, -3, -2, -1, 4, 900)
+    times = [HOUR * hour + second for hour in hours for second in (0, 9)]
     archive = PointArchive(spark, str(tmp_path / "archive"))
-    seeds = [sample(s, 5.0, "inc_engine", host=h) for h in "abcd" for s in chance.sample(times[2:-2], 4)]
+    seeded = {host: chance.sample(times[2:-2], 4) for host in "abcd"}
+    seeds = [sample(s, 5.0, "inc_engine", host=host) for host, own in seeded.items() for s in own]
     archive.seed(frame(spark, "metric_history", seeds))
     rates = CounterRateTable(spark, str(tmp_path / "rates"), archive.points)
     rates.build()
     for arrival in (1, 2, 3):
         payloads = [
-            record(chance.choice([-1, -1, 3, 8]), "inc_engine", f"{at(s):%Y-%m-%d %H:%M:%S}", host=h)
+            record(chance.choice([-1, -1, 3, 8]), "inc_engine", f"{at(s):%F %T}", host=h)
             for h in "abcdef"
             for s in chance.sample(times, 4)
         ]

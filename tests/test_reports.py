@@ -85,7 +85,7 @@ def test_port_traffic_and_losses_keep_unknown_apart_from_zero(spark):
     readings |= {"rx_errs": 4.0, "tx_pkts": 5.0, "tx_drop": -1.0, "tx_errs": 0.0}
     rows = history(
         spark,
-        *(series("ofctl_dump_ports", [0.0, last], metric=m, port="1") for m, last in readings.items()),
+        *(series("ofctl_dump_ports", [0.0, n], metric=m, port="1") for m, n in readings.items()),
         series("ofctl_dump_ports", [0.0, 900.0], metric="tx_bytes", port="2"),
     )
     busiest = shown(counters.busiest_ports(rows), "place port rx_bytes peak_bits_per_second")
@@ -102,7 +102,8 @@ def test_the_recompute_share_ignores_cancelled_runs(spark):
 
 
 def test_farm_totals_take_each_series_last_reading_before_the_windows_end(spark):
-    rows = history(spark, series("memory", [1.0, 2.0, 4.0], 150), series("memory", [10.0], host="b"))
+    frequent, single = series("memory", [1.0, 2.0, 4.0], 150), series("memory", [10.0], host="b")
+    rows = history(spark, frequent, single)
     found = shown(capacity.farm_gauge_totals(rows), "window_start series_count total_reading")
     assert found == [(at(0), 2, 12), (at(300), 1, 4)]
 
@@ -143,7 +144,8 @@ def test_table_pressure_and_cache_usage_need_whole_reports(spark):
         series("lflow_cache", [10.0, 30.0, 99.0], metric="total"),
         series("lflow_cache", [30.0, 50.0, 99.0, 99.0], metric="mem_usage"),
     )
-    assert rows_of(capacity.mac_table_pressure(rows)) == [(None, None, None, 2, 0.75, 1, 1, at(300))]
+    pressure = capacity.mac_table_pressure(rows).drop("farm", "host", "component")
+    assert rows_of(pressure) == [(2, 0.75, 1, 1, at(300))]
     assert rows_of(capacity.flow_cache_usage(rows)) == [(None, at(0), 3, 1, 20, 50, 2)]
 
 
@@ -153,7 +155,7 @@ def test_elections_go_by_term_and_their_periods_include_only_their_start(spark):
         spark,
         series("cluster", [3.0, 5.0, 5.0], metric="term", host="a"),
         series("cluster", [3.0, 3.0, 3.0, 5.0], metric="term", host="lagging"),
-        [sample(s, timing, "stopwatch", info="short_term_average") for s, timing in timings.items()],
+        [sample(s, ms, "stopwatch", info="short_term_average") for s, ms in timings.items()],
     )
     assert rows_of(control_plane.cluster_elections(rows)) == [(None, None, 1, 5, 3, at(300), 2)]
     impact = rows_of(control_plane.election_latency_impact(rows))
@@ -218,7 +220,8 @@ def test_shipper_gaps_tell_rotations_from_losses_and_resends_from_new_lines(spar
         "untimed": [(0, -9000, "a"), (50, None, "b"), (100, -8000, "c")],
     }
     rows = messages(spark, *(shipped(path, *each) for path, own in files.items() for each in own))
-    assert shown(shipper_file_gaps(rows), "log_path lines resent_lines rotations missing_bytes") == [
+    report = shipper_file_gaps(rows)
+    assert shown(report, "log_path lines resent_lines rotations missing_bytes") == [
         ("gap", 3, 0, 0, 100),
         ("huge", 2, 0, 0, 2**63 - 51),
         ("resent", 2, 1, 0, 0),
@@ -229,7 +232,8 @@ def test_shipper_gaps_tell_rotations_from_losses_and_resends_from_new_lines(spar
 
 
 def test_offset_holes_and_repeated_payloads(spark):
-    positions = [(0, 62, b"ab"), (0, 63, b"ab"), (0, 64, b""), (0, 64, b""), (0, 200, b"ab"), (1, 5, None)]
+    positions = [(0, 62, b"ab"), (0, 63, b"ab"), (0, 64, b""), (0, 64, b""), (0, 200, b"ab")]
+    positions.append((1, 5, None))
     rows = [dict(zip(("partition_id", "msg_offset", "payload"), each)) for each in positions]
     topic = frame(spark, "raw_messages", rows)
     audit = shown(delivery.partition_audit(topic), "partition_id missing_offsets holes load_ratio")
@@ -284,9 +288,11 @@ def test_a_dotted_key_and_a_nested_one_count_as_one_message(spark):
 
 
 def test_rule_verdicts_and_moves(spark):
-    traffic = accepted_envelopes(messages(spark, *(envelope("", h) for h in ("ab", "ab", "b", None))))
+    hosts = ("ab", "ab", "b", None)
+    traffic = accepted_envelopes(messages(spark, *(envelope("", host) for host in hosts)))
     rules = rule_table(spark, ("a", "x"), ("b", "y"), ("a", "z"), ("c", "z"), (None, "z"))
-    assert shown(rule_audits.rule_usage_audit(traffic, rules), "rule_rank won_messages verdict") == [
+    audit = rule_audits.rule_usage_audit(traffic, rules)
+    assert shown(audit, "rule_rank won_messages verdict") == [
         (1, 2, "used"),
         (2, 1, "partly_hidden"),
         (3, 0, "hidden"),

@@ -111,7 +111,8 @@ def test_exporter(spark, odd_dir, folders, run_roughly, caplog):
     run_roughly("metric_records", lambda: exporter.start_exporter(spark, settings))
     expected = stated_result("export_gauges_stream", odd_dir)
     assert_same_rows(read_current_lines(exporter.exposition(spark, settings).read()), expected)
-    everything = spark.read.text(f"{settings.output}/exposition", lineSep="\n", recursiveFileLookup=True)
+    reader = spark.read.option("recursiveFileLookup", True)
+    everything = reader.text(f"{settings.output}/exposition", lineSep="\n")
     assert_same_rows(read_current_lines(everything), expected)
     assert exporter.gauge_state(spark, settings).read().count() == expected.num_rows
     reasons = {r.context["error"] for r in caplog.records if "records invalid" in r.message}
@@ -135,7 +136,8 @@ def test_raw_messages_reach_the_stored_rates_and_the_reports(
     )
     history = tables.metric_history(spark, str(odd_dir))
     run_roughly(
-        "raw_messages", lambda: DashboardFeed(spark, second).start_with_converter(converting, history)[1]
+        "raw_messages",
+        lambda: DashboardFeed(spark, second).start_with_converter(converting, history)[1],
     )
     feed, expected = DashboardFeed(spark, second), stated_result("raw_to_dashboard_rates", odd_dir)
     assert_same_rows(feed.read(), expected)
@@ -143,7 +145,7 @@ def test_raw_messages_reach_the_stored_rates_and_the_reports(
 
 
 @pytest.mark.parametrize(("level", "taken", "gaps"), [("DEBUG", 4, [(3, 9)]), ("INFO", 0, [])])
-def test_the_log_reports_read_the_converters_own_log(spark, converting, tmp_path, level, taken, gaps):
+def test_log_reports_read_the_converters_own_log(spark, converting, tmp_path, level, taken, gaps):
     # The cut-off payload is made up for the test.
     payloads = dict.fromkeys((9, 1, 3), envelope(line("CLUSTER", "Term: 1"))) | {2: b"{cut"}
     rows = [{"msg_offset": offset, "payload": payload} for offset, payload in payloads.items()]
@@ -152,7 +154,8 @@ def test_the_log_reports_read_the_converters_own_log(spark, converting, tmp_path
     converter.start_converter(spark, settings).awaitTermination()
     log = MessageLog(spark, settings.message_log).read()
     assert rows_of(service_logs.service_error_rates(log).select("taken", "errors")) == [(taken, 1)]
-    assert rows_of(service_logs.consumed_offset_gaps(log).select("previous_offset", "msg_offset")) == gaps
+    jumps = service_logs.consumed_offset_gaps(log).select("previous_offset", "msg_offset")
+    assert rows_of(jumps) == gaps
     assert service_logs.parse_service_logs(log).where("log_level = 'ERROR'").first().error_text
 
 
