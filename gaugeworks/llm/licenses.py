@@ -150,7 +150,8 @@ class LicenseScanner:
         """Yield the evidence, Dice, and first and last word of the best match from each start."""
         hits = np.fromiter(map(template.__contains__, bigrams), bool, len(bigrams))
         largest = len(template) / self._least_share
-        for first in np.flatnonzero(hits):
+        # A further hit on the left never lowers Dice, so passages start where runs of hits do.
+        for first in np.flatnonzero(hits & ~np.append(False, hits[:-1])):
             # Repeated bigrams add nothing to a set, so a passage may be longer than it is large.
             window = slice(first, first + 2 * int(largest) + 1)
             new = previous[window] < first

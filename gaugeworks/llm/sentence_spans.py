@@ -97,7 +97,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     def without_sentences(texts: pa.Array, removed: pa.Array) -> pa.Array:
         return pa.array(map(partial(_without, rule), each(texts), each(removed)), pa.string())
 
-    # Any salt leads a row to the same removals, so it needn't be the same in a retried task.
+    # Repeated rows differ only in the partition that they come from, so that is their salt.
     rows = docs.select(*keys, F.struct("*").alias("row"), F.spark_partition_id().alias("origin"))
     joined = salted_join(rows, removals, _DOCUMENT, ["origin"], "left")
     affected = F.when(F.col("removed").isNotNull(), F.make_valid_utf8("row.text"))

@@ -45,7 +45,10 @@ def draw_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         return first + _scrambled(value[1:], random)
     if kind == "ipv6":
         return value[0] + _hexadecimal(value[1:], random)
-    return (_hexadecimal if set(value) <= set(_HEX_DIGITS) else _scrambled)(value, random)
+    if not set(value.lower()) <= set(_HEX_DIGITS):
+        return _scrambled(value, random)
+    digits = _hexadecimal(value, random)
+    return digits.upper() if value.isupper() else digits
 
 
 def in_format_of(mention: str, kind: str, surrogate: str) -> str:

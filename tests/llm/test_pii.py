@@ -25,6 +25,7 @@ MENTIONS = [
     ("ipv6", "", "2001:db8::8a2e:370:7334", ""),
     ("secret", "AKIA", "EXAMPLE0EXAMPLE0", ""),
     ("secret", 'token = "', "0123456789abcdef0123456789abcdef01234567", '"'),
+    ("secret", '"', "0123456789ABCDEF0123456789ABCDEF", '"'),
     ("secret", "password=", "hunter2hunter2", ""),
 ]
 
