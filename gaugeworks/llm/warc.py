@@ -27,8 +27,8 @@ from gaugeworks.sources.files import Files
 
 PAGES_PER_FILE = 5_000
 GZIP_LEVEL = 3
-# A capture with more records than this, which only a faulty crawler writes, takes several rows.
-RECORDS_PER_ROW = 1_000
+# A capture with more records than this, as when one id is used over and over, takes several rows.
+RECORDS_PER_ROW = 1_200
 
 _RESPONSE_TYPES = ["response", "revisit", "resource"]
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -126,9 +126,10 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
     capture of its own, and a repeated one is listed twice.
 
     Returns:
-        ``capture_id`` (the smallest id among the linked ones), ``part`` (0 unless the capture takes
-        several rows), and the arrays ``responses`` (revisits and resources too), ``requests``,
-        ``metadata`` and ``others``, whose elements have the columns of ``records`` in file order.
+        ``capture_id`` (the smallest id among the linked ones), ``part`` (null, or a stretch of a
+        file if the capture takes several rows), and the arrays ``responses`` (revisits and
+        resources too), ``requests``, ``metadata`` and ``others``, whose elements have the columns
+        of ``records`` in file order.
     """
     node = F.coalesce("record_id", F.concat_ws("#", "path", "ordinal"))
     stored = checkpoint(records.select(node.alias("node"), F.struct("*").alias("record")))
@@ -136,20 +137,19 @@ def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW
     edges = links.where(F.col("node") != F.col("other")).select(
         F.greatest("node", "other").alias("node"), F.least("node", "other").alias("parent")
     )
-    linked = SaltedGroups(connected_components(edges, []), ["parent"], ["node"])
-    parts = linked.totals(F.ceil((F.count("*") + 1) / records_per_row).alias("parts"))
-    places = linked.join_back(parts.where(F.col("parts") > 1), "left")
+    placed = stored.join(connected_components(edges, []), "node", "left").select(
+        F.coalesce("parent", "node").alias("capture_id"), "record"
+    )
+    huge = placed.groupBy("capture_id").count().where(F.col("count") > records_per_row)
+    stretch = F.concat_ws("#", "record.path", F.floor(F.col("record.ordinal") / records_per_row))
     in_file_order = F.array_sort(
         F.collect_list("record"),
         lambda one, other: (_place(one) > _place(other)).cast("int")
         - (_place(one) < _place(other)).cast("int"),
     )
     captures = (
-        stored.join(places, "node", "left")
-        .groupBy(
-            F.coalesce("parent", "node").alias("capture_id"),
-            F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1))).alias("part"),
-        )
+        lookup_join(placed, huge, ["capture_id"], ["record.path", "record.ordinal"], "left")
+        .groupBy("capture_id", F.when(F.isnotnull("count"), stretch).alias("part"))
         .agg(in_file_order.alias("records"))
     )
     roles = {"responses": _RESPONSE_TYPES, "requests": ["request"], "metadata": ["metadata"]}

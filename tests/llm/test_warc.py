@@ -94,13 +94,14 @@ def test_links_count_in_any_direction_and_across_files(spark, tmp_path):
     ]
 
 
-def test_a_huge_capture_is_spread_over_rows(spark, tmp_path):
-    notes = [record("metadata", f"m{n}", "a") for n in range(300)]
+@pytest.mark.parametrize("distinct_ids", [300, 1])
+def test_a_huge_capture_is_spread_over_rows(spark, tmp_path, distinct_ids):
+    notes = [record("metadata", f"m{n % distinct_ids}", "a") for n in range(300)]
     (tmp_path / "a.warc").write_bytes(b"".join([record("response", "a"), *notes]))
     rows = warc.assemble_captures(warc.read_records(spark, str(tmp_path)), 50).collect()
     assert {row.capture_id for row in rows} == {"<a>"}
     sizes = [len(row.metadata) for row in rows]
-    assert sum(sizes) == 300 and max(sizes) < 80
+    assert sum(sizes) == 300 and max(sizes) == 50
 
 
 def test_damage_is_reported_and_reading_goes_on():
