@@ -34,7 +34,7 @@ class HourlyRollup:
 
     The table remembers which files of the archive it has taken, and up to which arrival. A refresh
     finds the hours that other files and later arrivals fall in, however old, and computes just
-    those again. An archive that isn't read from files is computed again as a whole.
+    those again. An archive that isn't read from Parquet files is computed again as a whole.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -86,9 +86,11 @@ def hourly_statistics(series_points: DataFrame) -> DataFrame:
 
 
 def _stored_files(history: DataFrame) -> DataFrame | None:
-    """List the Parquet files behind a table with their times and sizes; None if it has none."""
-    paths = [_literally(unquote(uri)) for uri in history.inputFiles() if uri.endswith(".parquet")]
-    return history.sparkSession.read.load(paths, "binaryFile").drop("content") if paths else None
+    """List the Parquet files behind a table with their times and sizes; None for other tables."""
+    paths = [_literally(unquote(uri)) for uri in history.inputFiles()]
+    if not paths or not all(path.endswith(".parquet") for path in paths):
+        return None
+    return history.sparkSession.read.load(paths, "binaryFile").drop("content")
 
 
 def _literally(path: str) -> str:
