@@ -6,7 +6,6 @@ repeated ids, repeated rows and empty tables are treated as each operator descri
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gaugeworks.llm import tables
 from gaugeworks.llm.exact_dedup import drop_exact_copies
@@ -37,10 +36,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def replace_entities(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put surrogates in place of personal data, and bring ``n_chars`` up to date."""
     tables.use_small_batches(spark)
-    rewritten = replace_personal_data(docs, tables.surrogate_key(spark))
-    if "n_chars" not in docs.columns:
-        return rewritten
-    return rewritten.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return replace_personal_data(docs, tables.surrogate_key(spark), length="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

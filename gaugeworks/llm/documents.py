@@ -48,5 +48,5 @@ def keep_rows(docs: DataFrame, key: Column, keepers: DataFrame) -> DataFrame:
 
 def row_with(columns: Sequence[str], results: Mapping[str, Column]) -> list[Column]:
     """Unpack the struct ``row``, with results in place of its columns of those names, or after."""
-    unpacked = {name.lower(): F.col("row")[name].alias(name) for name in columns}
-    return [*(unpacked | {name: result.alias(name) for name, result in results.items()}).values()]
+    named = {name: F.col("row")[name] for name in columns} | results
+    return [*{name.lower(): value.alias(name) for name, value in named.items()}.values()]

@@ -28,7 +28,9 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _REWRITTEN = pa.struct({"text": pa.string(), "surrogates": pa.list_(_SPAN)})
 
 
-def replace_personal_data(docs: DataFrame, key: bytes, spans: str | None = None) -> DataFrame:
+def replace_personal_data(
+    docs: DataFrame, key: bytes, spans: str | None = None, length: str | None = None
+) -> DataFrame:
     """Rewrite ``text`` with a surrogate for every name, address, number and credential in it.
 
     All mentions of an entity get the same surrogate, in any document and any spelling of case or
@@ -42,6 +44,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, spans: str | None = None)
         key: The secret from which surrogates are drawn.
         spans: The name of a column to add or replace, with the ``kind``, ``start`` and ``end`` of
             each surrogate in the new text.
+        length: The name of a column that counts the characters, to update where a text changes.
     """
     if not key:
         raise ValueError("surrogates need a secret key")
@@ -66,6 +69,9 @@ def replace_personal_data(docs: DataFrame, key: bytes, spans: str | None = None)
     results = {"text": F.coalesce(rewritten["text"], "row.text")}
     if spans:
         results[spans] = rewritten["surrogates"]
+    if length in docs.columns:
+        counted = F.length(rewritten["text"]).cast(docs.schema[length].dataType)
+        results[length] = F.coalesce(counted, F.col("row")[length])
     return joined.select(row_with(docs.columns, results))
 
 

@@ -105,6 +105,13 @@ def test_spellings_of_one_number_share_a_surrogate(spark):
     assert re.sub(r"\D", "", one) == "1" + re.sub(r"\D", "", other) != "15845550153"
 
 
+def test_only_the_length_of_a_changed_text_is_counted_again(spark):
+    rows = [(1, "clean", None), (2, "Elizabeth Li", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    clean, changed = replace_personal_data(docs, KEY, length="n_chars").sort("doc_id").collect()
+    assert clean == rows[0] and changed.n_chars == len(changed.text)
+
+
 def test_clean_rows_stay_and_spans_point_at_the_surrogates(spark):
     docs = table(spark, [*odd_rows(), (50, "Ask Elizabeth Li at 10.0.0.1 now")])
     result = replace_personal_data(docs, KEY, spans="name")
