@@ -7,15 +7,20 @@ per host.
 
 Two passes avoid most of the comparisons without losing a link that matters. The first compares
 each block only with itself and the next, which is enough to connect most of a farm that swings
-together. The second compares every host outside the farm's largest group with all hosts.
+together. The second compares the hosts outside the farm's largest group with the others, except
+where an exact bound rules a link out: over equal windows a correlation is the cosine of an angle,
+so a host at over twice the linking angle from that group's first host can't link with any host
+within the linking angle of it. Hosts that correlate with nothing are still compared pair by pair.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.functions.clock import FIVE_MINUTES, period_number
 from gaugeworks.functions.numbers import sum_where
-from gaugeworks.learning.tiles import MIN_SHARED_WINDOWS, link_tile
+from gaugeworks.learning.tiles import MIN_CORRELATION, MIN_SHARED_WINDOWS, link_tile
 from gaugeworks.operators.components import connected_components
 from gaugeworks.operators.joins import null_safe_join, salted_join
 from gaugeworks.operators.points import labelled, points
@@ -28,6 +33,10 @@ BLOCK_LOADS = 2_000_000
 _LINKS_SCHEMA = "farm string, node string, parent string"
 _NODE = ["farm", "node"]
 
+# Hosts outside the largest group and in it, by whether the bound applies, in the order of blocks.
+_ZONES = ("far", "near", "rim", "core")
+_ROUNDING_MARGIN = 0.001
+
 
 def correlated_host_groups(history: DataFrame, block_hosts: int = BLOCK_HOSTS) -> DataFrame:
     """Return for each farm and host the smallest host and the size of its group.
@@ -55,7 +64,7 @@ def _load_profiles(history: DataFrame) -> DataFrame:
         .groupBy("farm", F.col("host").alias("node"), window)
         .agg(F.avg("reading").alias("loads"))
         .groupBy(*_NODE)
-        .agg(F.collect_list(F.struct("windows", "loads")).alias("profile"))
+        .agg(F.sort_array(F.collect_list(F.struct("windows", "loads"))).alias("profile"))
         .select(*_NODE, "profile.windows", "profile.loads")
     )
 
@@ -69,7 +78,7 @@ def _link_components(nodes: DataFrame, block_hosts: int) -> DataFrame:
         return checkpoint(_link_blocks(nodes.withColumn("block", F.lit(0)), F.array("block")))
     blocked = salted_join(nodes, layout, ["farm"], ["node"])
     stars = connected_components(_links_between_neighbours(blocked), ["farm"])
-    unfinished = checkpoint(_mark_largest_groups(blocked.where(F.col("blocks") > 2), stars))
+    unfinished = checkpoint(_mark_zones(blocked.where(F.col("blocks") > 2), stars))
     return connected_components(stars.unionByName(_links_of_open_nodes(unfinished)), ["farm"])
 
 
@@ -81,39 +90,70 @@ def _links_between_neighbours(nodes: DataFrame) -> DataFrame:
 
 
 def _links_of_open_nodes(nodes: DataFrame) -> DataFrame:
-    """The second pass: settled nodes get blocks of their own, and these never meet each other."""
-    is_settled, open_blocks = F.col("is_settled"), F.col("open_blocks")
-    layout = nodes.groupBy("farm").agg(
-        F.ceil(sum_where(~is_settled, "room")).alias("open_blocks"),
-        F.ceil(sum_where(is_settled, "room")).alias("settled_blocks"),
-    )
-    block = F.when(is_settled, open_blocks + _block_among("settled_blocks"))
-    blocked = (
-        salted_join(nodes, layout, ["farm"], ["node"])
-        .where(open_blocks > 0)
-        .withColumn("block", block.otherwise(_block_among("open_blocks")))
+    """The second pass: each zone gets blocks of its own, which meet only those that can matter."""
+    zone = F.col("zone")
+    sizes = [F.ceil(sum_where(zone == name, "room")).alias(name) for name in _ZONES]
+    far, near, rim, core, end = accumulate(map(F.col, _ZONES), initial=F.lit(0))
+    # Each zone's first block, and the range of the blocks that it meets.
+    plans = [(far, far, core), (near, far, end), (rim, far, rim), (core, near, rim)]
+    plan = F.coalesce(
+        *(
+            F.when(zone == name, F.array(first + _block_among(name), start, stop))
+            for name, (first, start, stop) in zip(_ZONES, plans)
+        )
     )
-    partners = open_blocks + F.when(is_settled, 0).otherwise(F.col("settled_blocks"))
-    return _link_blocks(blocked, F.sequence(F.lit(0), partners - 1))
+    block, start, stop = (F.col("plan")[place] for place in range(3))
+    planned = salted_join(nodes, nodes.groupBy("farm").agg(*sizes), ["farm"], ["node"])
+    blocked = planned.withColumn("plan", plan).where(start < stop).withColumn("block", block)
+    return _link_blocks(blocked, F.sequence(start, stop - 1))
 
 
 def _block_among(blocks: str) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 
 
-def _mark_largest_groups(nodes: DataFrame, stars: DataFrame) -> DataFrame:
-    """Add ``is_settled``: whether a node is in the largest group found in its farm so far."""
+def _mark_zones(nodes: DataFrame, stars: DataFrame) -> DataFrame:
+    """Add each node's ``zone`` with regard to the largest group found in its farm so far."""
     grouped = null_safe_join(nodes, stars, _NODE, "left")
     grouped = grouped.withColumn("root", F.coalesce("parent", "node"))
     largest = (
         grouped.groupBy("farm", "root")
         .count()
         .groupBy("farm")
-        .agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+        .agg(F.max(F.struct("count", "root"))["root"].alias("node"))
     )
-    return salted_join(grouped, largest, ["farm"], ["node"]).select(
-        *_NODE, "windows", "loads", "room", (F.col("root") == F.col("largest")).alias("is_settled")
+    pivots = null_safe_join(largest, nodes, _NODE).select(
+        "farm", F.struct("node", "windows", "loads").alias("pivot")
     )
+    correlation = F.col("correlation")
+    same_windows = F.col("windows") == F.col("pivot.windows")
+    is_close = correlation >= MIN_CORRELATION + _ROUNDING_MARGIN
+    is_far = correlation < 2 * MIN_CORRELATION**2 - 1 - _ROUNDING_MARGIN
+    inside = F.when(F.col("root") == F.col("pivot.node"), F.when(is_close, "core").otherwise("rim"))
+    zone = inside.when(is_far, "far").otherwise("near")
+    return (
+        salted_join(grouped, pivots, ["farm"], ["node"])
+        .withColumn("correlation", F.when(same_windows, _correlation("loads", "pivot.loads")))
+        .select(*_NODE, "windows", "loads", "room", zone.alias("zone"))
+    )
+
+
+def _correlation(one: str, other: str) -> Column:
+    """Correlate two arrays; null where their sizes would make the result untrustworthy.
+
+    Measuring from each array's first value keeps the sums of squares from cancelling.
+    """
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+    def moment(a: Column, b: Column) -> Column:
+        return total(F.zip_with(a, b, lambda p, q: p * q)) - total(a) * total(b) / F.size(a)
+
+    x, y = (F.transform(name, lambda value: value - F.get(name, 0)) for name in (one, other))
+    xx, yy = moment(x, x), moment(y, y)
+    is_ordinary = xx.between(1e-100, 1e100) & yy.between(1e-100, 1e100)
+    return F.when(is_ordinary, moment(x, y) / F.sqrt(xx * yy))
 
 
 def _link_blocks(blocked: DataFrame, partners: Column) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeworks.analytics.trends import latency_quantiles
+from gaugeworks.learning import correlation
 from gaugeworks.learning.anomalies import host_anomaly_scores
 from gaugeworks.learning.classifiers import recover_message_classes, suggest_farms
 from gaugeworks.learning.correlation import correlated_host_groups
@@ -71,6 +72,29 @@ def test_correlated_groups_do_not_depend_on_blocks(spark, tmp_path, block_hosts)
     assert sizes == {"apart": 1, "close": 2}
 
 
+def test_the_bound_spares_far_hosts_the_core_and_loses_no_link(spark, tmp_path, monkeypatch):
+    noise = np.random.default_rng(5)
+    swings = noise.normal(size=(2, 60))
+    loads = [swings[0] + 0.1 * noise.normal(size=60) for _ in range(40)]
+    loads += [math.cos(n / 2.2) * swings[0] + math.sin(n / 2.2) * swings[1] for n in range(1, 9)]
+    loads += list(noise.normal(size=(20, 60)))
+    rows = [rate(step, load, f"h{n:02d}") for (n, step), load in np.ndenumerate(np.array(loads))]
+    pq.write_table(arrow_table("metric_history", rows), tmp_path / "metric_history.parquet")
+    passes = []
+
+    def link_blocks(blocked, partners, original=correlation._link_blocks):
+        passes.append(blocked.withColumn("partners", partners))
+        return original(blocked, partners)
+
+    monkeypatch.setattr(correlation, "_link_blocks", link_blocks)
+    found = correlated_host_groups(tables.metric_history(spark, str(tmp_path)), 4)
+    assert_same_rows(found, stated_result("correlated_host_groups", tmp_path))
+    second = passes[-1].collect()
+    core = {row.block for row in second if row.zone == "core"}
+    far = [row for row in second if row.zone == "far"]
+    assert core and len(far) > 15 and all(core.isdisjoint(row.partners) for row in far)
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_workload_clusters_are_near_the_best_split(spark, tmp_path, seed):
     noise = np.random.default_rng(seed)
