@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from gaugeworks.llm.documents import doc_id, text_bytes
 from gaugeworks.llm.statistics import count_texts, feature_matrix
-from gaugeworks.llm.training import MAX_TRAINING_ROWS, Examples, labelled_examples, sigmoid
+from gaugeworks.llm.training import (
+    MAX_TRAINING_ROWS,
+    Examples,
+    labelled_examples,
+    preference_examples,
+    sigmoid,
+)
 from gaugeworks.session import checkpoint
 
 # Scores are placed so that the threshold lies here. It also weighs the two errors when the
@@ -32,7 +38,7 @@ _NEWTON_STEPS = 50
 
 @dataclass(frozen=True)
 class Ranker:
-    """Weights of the features. Strengths are scaled to be the log odds that a text is good."""
+    """Weights of the features. If fitted to labels, a strength is the log odds of a good text."""
 
     weights: np.ndarray
     intercept: float
@@ -76,8 +82,27 @@ def score_quality(
     examples = labelled_examples(docs, labels, max_training_rows)
     ranker = fit_ranker(examples)
     ranked = checkpoint(docs.select(doc_id(), ranker.strength()))
-    score = _score(F.col("strength"), _threshold(ranked, ranker, examples, reject_share))
-    return ranked.select("doc_id", score.alias("score"), (score >= PASS_MARK).alias("kept"))
+    return _judged(ranked, _threshold(ranked, ranker, examples, reject_share))
+
+
+def score_by_preferences(
+    docs: DataFrame,
+    preferences: DataFrame,
+    reject_share: float,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> DataFrame:
+    """Do as ``score_quality``, but learn from pairs of ids, ``preferred`` and ``other``.
+
+    Preferences say nothing about how many texts are poor, so the quantile has to be given. Without
+    a usable pair all texts tie and are kept.
+    """
+    preferred, other = preference_examples(docs, preferences, max_training_rows)
+    ranker = Ranker(np.zeros(preferred.shape[1]), 0.0)
+    if len(preferred):
+        weights = fit_preferences(preferred - other)
+        ranker = Ranker(weights, -float(np.mean((preferred + other) @ weights)) / 2)
+    ranked = checkpoint(docs.select(doc_id(), ranker.strength()))
+    return _judged(ranked, _threshold(ranked, ranker, None, reject_share))
 
 
 def drop_poor_documents(
@@ -139,7 +164,7 @@ def _minimise_logistic_loss(rows: np.ndarray, ridge: float) -> np.ndarray:
 
 
 def _threshold(
-    ranked: DataFrame, ranker: Ranker, examples: Examples, reject_share: float | None
+    ranked: DataFrame, ranker: Ranker, examples: Examples | None, reject_share: float | None
 ) -> float:
     """Return the strength at a quantile of all documents, from one count per step of strength."""
     step = F.floor((F.col("strength") - _PASS_ODDS) * _STEPS_PER_UNIT).alias("step")
@@ -162,5 +187,10 @@ def _cost_of_errors(thresholds: np.ndarray, strengths: np.ndarray, good: np.ndar
     return ((1 - PASS_MARK) * good_rejected + PASS_MARK * poor_kept) * good.any()
 
 
+def _judged(ranked: DataFrame, threshold: float) -> DataFrame:
+    score = _score(F.col("strength"), threshold)
+    return ranked.select("doc_id", score.alias("score"), (score >= PASS_MARK).alias("kept"))
+
+
 def _score(strength: Column, threshold: float) -> Column:
     return 1 / (1 + F.exp(threshold - _PASS_ODDS - strength))

@@ -3,11 +3,13 @@
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeworks.llm.documents import doc_id
 from gaugeworks.llm.statistics import FEATURES, features
+from gaugeworks.session import checkpoint
 
 MAX_TRAINING_ROWS = 50_000
 FOLDS = 5
@@ -38,29 +40,52 @@ def labelled_examples(
     usable = labels.select(doc_id(), "quality").where(
         F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1) & ~held_out()
     )
-    draw = F.pmod(F.xxhash64("doc_id"), 2**53) / 2**53
-    # Thinning first keeps what all tasks together offer to the limit near twice its size.
-    chosen = (
-        usable.where(draw * usable.count() < 2 * max_rows)
-        .groupBy("doc_id")
-        .agg(F.avg("quality").alias("quality"))
-        .where(F.col("quality").isin(0, 1))
-        .orderBy(draw, "doc_id")
-        .limit(max_rows)
-    )
+    verdicts = usable.groupBy("doc_id").agg(F.avg("quality").alias("quality"))
+    chosen = _sample(verdicts.where(F.col("quality").isin(0, 1)), ["doc_id"], max_rows)
+    table, matrix = _with_features(docs, chosen)
+    return Examples(matrix, table["quality"].to_numpy() == 1)
+
+
+def preference_examples(
+    docs: DataFrame, preferences: DataFrame, max_rows: int = MAX_TRAINING_ROWS
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return the features of the ``preferred`` and of the ``other`` document of some pairs of ids.
+
+    A hash picks distinct pairs with at most ``max_rows`` documents between them. Pairs with a null
+    or unknown id are ignored.
+    """
+    sides = ["preferred", "other"]
+    distinct = preferences.select([F.col(side).cast("long") for side in sides]).dropna().distinct()
+    pairs = checkpoint(_sample(distinct, sides, max_rows // 2))
+    ids = pairs.select(F.explode(F.array(sides)).alias("doc_id")).distinct()
+    table, matrix = _with_features(docs, ids)
+    row_of = {number: row for row, number in enumerate(table["doc_id"].to_pylist())}
+    rows = sorted((row_of[a], row_of[b]) for a, b in pairs.collect() if {a, b} <= row_of.keys())
+    preferred, other = np.array(rows, np.int64).reshape(-1, 2).T
+    return matrix[preferred], matrix[other]
+
+
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    """Turn log odds into probabilities, without overflow."""
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
+def _sample(rows: DataFrame, keys: list[str], limit: int) -> DataFrame:
+    """Thinning first keeps what all tasks together offer to the limit near twice its size."""
+    draw = F.pmod(F.xxhash64(*keys), 2**53) / 2**53
+    return rows.where(draw * rows.count() < 2 * limit).orderBy(draw, *keys).limit(limit)
+
+
+def _with_features(docs: DataFrame, sample: DataFrame) -> tuple[pa.Table, np.ndarray]:
+    """Return the rows of a bounded sample whose ``doc_id`` has a text, and their features."""
     table = (
         docs.select(doc_id(), "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "quality", features())
-        .groupBy("doc_id", "quality")
+        .join(F.broadcast(sample), "doc_id")
+        .select(*sample.columns, features())
+        .groupBy(sample.columns)
         .agg(F.min("features").alias("features"))
         .toArrow()
         .sort_by("doc_id")
     )
     values = table["features"].combine_chunks().flatten().to_numpy()
-    return Examples(values.reshape(-1, len(FEATURES)), table["quality"].to_numpy() == 1)
-
-
-def sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    """Turn log odds into probabilities, without overflow."""
-    return np.exp(-np.logaddexp(0, -log_odds))
+    return table, values.reshape(-1, len(FEATURES))

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from gaugeworks.llm import queries, tables
 from gaugeworks.llm.boosted_trees import fit_forest
-from gaugeworks.llm.quality_ranker import drop_poor_documents, fit_preferences, score_quality
+from gaugeworks.llm.quality_ranker import (
+    drop_poor_documents,
+    fit_preferences,
+    score_by_preferences,
+    score_quality,
+)
 from gaugeworks.llm.quality_rules import fit_quality_trees, judge_documents
 from gaugeworks.llm.training import Examples, held_out, labelled_examples, sigmoid
 from tests.llm.corpus import junk, odd_rows, prose, table, unordered
@@ -99,6 +104,15 @@ def test_a_given_quantile_rejects_at_most_that_share(spark, labels, share):
     assert share - 0.02 <= rejected / len(ROWS) <= share
 
 
+@pytest.mark.parametrize("count", [0, 30])
+def test_explicit_preferences_rank_texts_that_were_never_compared(spark, count):
+    poor = [n for n, _ in ROWS if n % 7 == 0]
+    pairs = [(n + 1, n) for n in poor[:count]] * 2 + [(None, 101), (101, 9999)]
+    preferences = spark.createDataFrame(pairs, "preferred int, other long")
+    scored = score_by_preferences(table(spark, ROWS), preferences, len(poor) / len(ROWS))
+    assert sorted(row.doc_id for row in scored.collect() if not row.kept) == poor * bool(count)
+
+
 def test_the_sample_is_bounded_and_ignores_the_layout(spark, labels):
     docs = table(spark, ROWS + ROWS)
     one = labelled_examples(docs, labels, max_rows=40)
