@@ -21,7 +21,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeworks.llm.batches import each, slices
@@ -90,26 +90,34 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
         .where(F.col("is_repeat") | (F.col("occurrence") > 1))
         .select(*_DOCUMENT, F.explode(F.sequence("start", F.col("stop") - 1)).alias("sentence"))
         .groupBy(*_DOCUMENT)
-        .agg(F.collect_set("sentence").alias("removed"))
+        .agg(F.collect_set("sentence").alias("gone"))
+        .select(*_DOCUMENT, F.size("gone").alias("count"), _run_edges("gone").alias("edges"))
     )
 
     @F.arrow_udf("string")
-    def without_sentences(texts: pa.Array, removed: pa.Array) -> pa.Array:
-        return pa.array(map(partial(_without, rule), each(texts), each(removed)), pa.string())
+    def without_sentences(texts: pa.Array, edges: pa.Array) -> pa.Array:
+        return pa.array(map(partial(_without, rule), each(texts), each(edges)), pa.string())
 
     # Repeated rows differ only in the partition that they come from, so that is their salt.
     rows = docs.select(*keys, F.struct("*").alias("row"), F.spark_partition_id().alias("origin"))
     joined = salted_join(rows, removals, _DOCUMENT, ["origin"], "left")
-    affected = F.when(F.col("removed").isNotNull(), F.make_valid_utf8("row.text"))
-    text = F.coalesce(without_sentences(affected, "removed"), "row.text")
+    affected = F.when(F.col("edges").isNotNull(), F.make_valid_utf8("row.text"))
+    text = F.coalesce(without_sentences(affected, "edges"), "row.text")
     results = {
         "text": text,
-        "n_removed_sentences": F.coalesce(F.array_size("removed"), F.lit(0)).cast("long"),
+        "n_removed_sentences": F.coalesce("count", F.lit(0)).cast("long"),
         "n_removed_chars": F.coalesce(F.length(affected) - F.length(text), F.lit(0)).cast("long"),
     }
     return joined.select(row_with(docs.columns, results))
 
 
+def _run_edges(numbers: str) -> Column:
+    """Return where runs of consecutive numbers start and stop, which is far shorter to send."""
+    following = F.transform(numbers, lambda number: number + 1)
+    starts, stops = F.array_except(numbers, following), F.array_except(following, numbers)
+    return F.sort_array(F.concat(starts, stops))
+
+
 def _hashed_spans(rule: SpanRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hash the spans of documents in order. Known repeats travel under their text's hash."""
     for batch in slices(batches, "text", _BATCH_BYTES):
@@ -134,9 +142,9 @@ def _hashed_spans(rule: SpanRule, batches: Iterator[pa.RecordBatch]) -> Iterator
         )
 
 
-def _without(rule: SpanRule, text: str | None, removed: list[int] | None) -> str | None:
+def _without(rule: SpanRule, text: str | None, edges: list[int] | None) -> str | None:
     if text is None:
         return None
-    gone = set(removed)
-    kept = "".join(each for number, each in enumerate(rule.split(text)) if number not in gone)
+    sentences, stretches = rule.split(text), list(pairwise([0, *edges, None]))
+    kept = "".join(sentence for start, stop in stretches[::2] for sentence in sentences[start:stop])
     return kept and text[: len(text) - len(text.lstrip())] + kept
