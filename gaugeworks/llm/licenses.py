@@ -109,7 +109,7 @@ class LicenseScanner:
         self._least_share = min_dice / (2 - min_dice) * (1 - 1e-9)
         self._normal_forms = _NormalForms()
         sets = {(name, frozenset(pairwise(self.words(text)))) for name, text in templates}
-        self._templates = sorted((each for each in sets if each[1]), key=lambda each: len(each[1]))
+        self._templates = sorted((pair for pair in sets if pair[1]), key=lambda pair: len(pair[1]))
         self._sizes = [len(bigrams) for _, bigrams in self._templates]
         self._known = frozenset().union(*(bigrams for _, bigrams in self._templates))
 

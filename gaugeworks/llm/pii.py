@@ -121,7 +121,7 @@ def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _rewritten(key: bytes, text: str | None, exceptions: list[dict] | None) -> tuple:
     """Return the new text, or None if nothing changes, and the spans of the surrogates in it."""
-    attempts = {(each["kind"], each["value"]): each["attempt"] for each in exceptions or []}
+    attempts = {(row["kind"], row["value"]): row["attempt"] for row in exceptions or []}
     parts, spans, copied, written = [], [], 0, 0
     for kind, value, start, end in find_entities(text or ""):
         drawn = draw_surrogate(key, kind, value, attempts.get((kind, value), 0))
