@@ -3,8 +3,9 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -45,7 +46,9 @@ def own_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     """Return a session like another but for some settings, which the other never sees."""
     session = spark.newSession()
     for key, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+        # Settings of the whole application can't be set again, and needn't be.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
     return session
 
 

@@ -104,6 +104,7 @@ def test_retired_days_are_kept_but_no_longer_read(spark, tmp_path):
 
 
 def test_a_session_of_ones_own_leaves_the_callers_as_it_is(spark):
+    spark.builder.config("spark.executor.cores", "1").getOrCreate()
     own = own_session(spark, {"spark.sql.shuffle.partitions": "2"})
     assert [each.conf.get("spark.sql.shuffle.partitions") for each in (own, spark)] == ["2", "8"]
     assert own.conf.get("spark.sql.session.timeZone") == "Asia/Kathmandu"
