@@ -20,7 +20,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import tiktoken
 import xxhash
 import zstandard
@@ -30,9 +29,8 @@ from pyspark.sql import functions as F
 
 from gaugeworks.llm.batches import content, cut, each, offsets, runs, slices
 from gaugeworks.llm.documents import doc_id, whole_text
+from gaugeworks.llm.pre_tokens import SPLIT_PATTERN, PreTokeniser
 
-# The pre-tokens of the public 50k byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 8 * 2**20
 # A task that has met more words than this starts afresh, which costs time and changes no result.
 REMEMBERED_WORDS = 1_000_000
@@ -50,7 +48,7 @@ class ByteBpe:
         # The bytes of each id, and then a null that stands for all other ids.
         table = pa.array(map(tokens.get, range(max(tokens) + 2)), pa.binary())
         self._table = spark.sparkContext.broadcast(table)
-        self._pattern = pattern
+        self._splitter = PreTokeniser(pattern)
         # Its largest value is no id, and ends the ids of a word in transit.
         self._id_type = np.dtype("<u2" if max(tokens) < 0xFFFF else "<u4")
 
@@ -64,7 +62,7 @@ class ByteBpe:
         column ``decoded`` has what ``decode`` gives for the ids, without a second Python stage.
         """
         buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        explode = partial(_exploded, self._pattern, buckets, block_bytes)
+        explode = partial(_exploded, self._splitter, buckets, block_bytes)
         # Sorted rows form the same blocks in both readings and in any retried task.
         texts = docs.select(doc_id(), whole_text()).sortWithinPartitions("doc_id", "text")
         answers = (
@@ -120,11 +118,10 @@ class _Block(NamedTuple):
 
 
 def _exploded(
-    pattern: str, buckets: int, block_bytes: int, batches: Iterator[pa.RecordBatch]
+    splitter: PreTokeniser, buckets: int, block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[_Block]:
-    pre_tokens = partial(regex.compile(pattern).findall, concurrent=False)
     for number, batch in enumerate(slices(batches, "text", block_bytes)):
-        split = [pa.array(pre_tokens(text), pa.binary()) for text in each(batch["text"])]
+        split = splitter.split(batch["text"])
         positions = pa.concat_arrays(split).dictionary_encode()
         words = positions.dictionary
         checksum = xxhash.xxh3_64_hexdigest(content(words)[0])

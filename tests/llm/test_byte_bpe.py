@@ -5,11 +5,13 @@ import hashlib
 from pathlib import Path
 
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
 from gaugeworks.llm import queries, tables
-from gaugeworks.llm.byte_bpe import SPLIT_PATTERN, ByteBpe
+from gaugeworks.llm.byte_bpe import ByteBpe
+from gaugeworks.llm.pre_tokens import SPLIT_PATTERN
 from tests.llm.corpus import odd_rows, prose, table, unordered
 
 
@@ -32,6 +34,16 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, name, block_bytes)
     )
 
 
+def test_every_character_is_split_as_the_library_splits_it(spark):
+    assigned = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(0x110000))))
+    # The apostrophe joins the "s" after a letter or digit, and else the character before it.
+    rows = [(n, "'s ".join(assigned[n : n + 500])) for n in range(0, len(assigned), 500)]
+    vocabulary = ByteBpe(spark, tables.tokenizer_file(queries.BYTE_VOCABULARY))
+    found = dict(vocabulary.encode(table(spark, rows)).collect())
+    expected = library(queries.BYTE_VOCABULARY).encode_ordinary
+    assert [n for n, text in rows if found[n] != expected(text)] == []
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_words_have_no_ids(spark, rows):
     vocabulary = ByteBpe(spark, tables.tokenizer_file(queries.BYTE_VOCABULARY))
