@@ -101,6 +101,11 @@ def find_entities(text: str) -> list[Entity]:
     return entities
 
 
+def is_bare_stem(word: str) -> bool:
+    """Tell whether a word in lower case is neither a known given name nor has a gendered ending."""
+    return word not in _NAME_CUES and not _GENDERED_ENDING.search(word)
+
+
 def luhn_remainder(digits: str) -> int:
     """Return the checksum of a card number, which is zero if the number is valid."""
     doubled = sum(sum(divmod(2 * int(digit), 10)) for digit in digits[-2::-2])

@@ -6,7 +6,7 @@ import unicodedata
 from itertools import cycle
 from random import Random
 
-from gaugeworks.llm.entities import GIVEN_NAMES, iban_remainder, luhn_remainder
+from gaugeworks.llm.entities import GIVEN_NAMES, iban_remainder, is_bare_stem, luhn_remainder
 
 # After so many collisions a format counts as full, and each further draw is a character longer.
 EXACT_FORMAT_ATTEMPTS = 4
@@ -33,7 +33,7 @@ def draw_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         return _scrambled("a" * longer + mailbox, random) + dot + top_level
     value += next(filter(str.isalnum, reversed(value))) * longer
     if kind == "surname":
-        return _pronounceable(value, random)
+        return _stem(value, random)
     if kind == "card":
         body = value[0] + _scrambled(value[1:-1], random)
         return body + str(-luhn_remainder(body + "0") % 10)
@@ -82,6 +82,13 @@ def _address(value: str, random: Random, longer: int) -> str:
     return ".".join(str(random.randint(*each)) for each in limits)
 
 
+def _stem(value: str, random: Random) -> str:
+    """Make up a word that can't be read as a given name, or as another stem with its ending."""
+    while not is_bare_stem(word := _pronounceable(value, random)):
+        pass
+    return word
+
+
 def _pronounceable(value: str, random: Random) -> str:
     sounds = _SOUNDS.get(_script(value[0]))
     if not sounds:

@@ -2,6 +2,7 @@
 
 import re
 import time
+from itertools import product
 
 import pytest
 import regex
@@ -100,6 +101,16 @@ def test_crowded_formats_stay_distinct_across_documents(spark, monkeypatch, broa
     assert len(set(single)) == len(real) and not set(single) & set(real)
 
 
+def test_names_with_and_without_an_ending_stay_distinct(spark):
+    stems = list(map("".join, product("бвгдзклмнпрст", "уы", "бвгдзклмнпрст")))
+    names = [stem + ending for stem in stems for ending in ("ов", "ин")]
+    names += [stem + "у" + last for stem in stems for last in "бгдзклмпрст"]
+    names += map("".join, product("bcdfghklmnprst", "y", "bcdfghklmnprst", "bcdfghklmnprst"))
+    names += [name for name in GIVEN_NAMES["latin", "female"] if len(name) == 4]
+    (text,) = rewritten(spark, [", ".join(f"Dr. {name.title()}" for name in names)])
+    assert len(set(text.split(", "))) == len(names)
+
+
 def test_spellings_of_one_number_share_a_surrogate(spark):
     one, other = rewritten(spark, ["+1 (584) 555-0153", "584.555.0153"])
     assert re.sub(r"\D", "", one) == "1" + re.sub(r"\D", "", other) != "15845550153"
