@@ -1,12 +1,15 @@
 """Detection of personal data and credentials in a text, by patterns, check digits and name lists.
 
 A person is a title or a known given name followed by a capitalised word. Once found, the words of
-the name are recognised wherever else they stand in that text. All patterns run in linear time.
+the name are recognised wherever else they stand in that text. A street address needs a house number
+and a word for the kind of street, and a date counts only after words that make it a date of birth.
+All patterns run in linear time.
 """
 
 import ipaddress
 import re
 from collections.abc import Iterator
+from datetime import date
 from typing import NamedTuple
 
 import regex
@@ -32,9 +35,26 @@ _SHORT_TITLES = "Mr Mrs Ms Mx Dr Prof Mme Mlle Sr Sra Srta".split()
 _LONG_TITLES = "Herr Herrn Frau Monsieur Madame Señor Señora".split()
 _HAN_TITLES = ["先生", "女士", "小姐", "さん"]
 
+# Kinds of street: those that follow its name, precede it and are joined to it, and linking words.
+_STREETS_AFTER = "Street St Avenue Ave Road Rd Lane Boulevard Blvd Drive Terrace".split()
+_STREETS_BEFORE = "rue avenue boulevard impasse calle avenida paseo".split()
+STREET_SUFFIXES = "straße strasse gasse allee".split()
+_STREET_LINKS = "de du des del la le las los".split()
+STREET_WORDS = frozenset(
+    map(str.lower, _STREETS_AFTER + _STREETS_BEFORE + STREET_SUFFIXES + _STREET_LINKS)
+)
+_BIRTH_WORDS = "born|DOB|date of birth|birth ?date|geboren am|née? le|nacid[oa] el"
+# The order of a date's fields, by the sign between them.
+DATE_FIELDS = {"-": "Ymd", ".": "dmY", "/": "mdY"}
+
+_STREET_NAME = r"[A-ZÀ-Þ][a-zß-ÿ]++"
+_NAMED_STREET = (
+    rf"(?i:{'|'.join(_STREETS_BEFORE)})(?: (?:{'|'.join(_STREET_LINKS)})){{0,2}}"
+    rf"(?: {_STREET_NAME}){{1,3}}"
+)
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _COUNTRY_CODE = r"\+(?:[0-9]{1,3}(?=[ .(-])|[17]|[0-9]{2})[ .-]?"
-# For each kind, a pattern with a group for the part to replace, and characters of which a text
+# For each kind, a pattern with a group for the part to replace, and strings of which a text
 # must have one for it to match. Where matches start together, the longer and then the earlier wins.
 _DIGITS = "0123456789"
 _PATTERNS = [
@@ -55,6 +75,24 @@ _PATTERNS = [
         r"((?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4})\b",
     ),
     ("phone", "+", rf"(?<!\w){_COUNTRY_CODE}(\(?[0-9](?:\)?[ .-]?[0-9]){{6,11}})\b(?![.-][0-9])"),
+    (
+        "street",
+        _DIGITS,
+        rf"\b([0-9]{{1,5}}(?:(?: {_STREET_NAME}){{1,3}} (?:{'|'.join(_STREETS_AFTER)})"
+        rf"|,? {_NAMED_STREET}))\b",
+    ),
+    ("street", [word[1:] for word in _STREETS_BEFORE], rf"\b({_NAMED_STREET},? [0-9]{{1,4}})\b"),
+    (
+        "street",
+        [suffix[1:] for suffix in STREET_SUFFIXES],
+        rf"\b([A-ZÀ-Þ][a-zß-ÿ]+? ?(?i:{'|'.join(STREET_SUFFIXES)}) [0-9]{{1,4}})(?![0-9])",
+    ),
+    (
+        "birth_date",
+        _DIGITS,
+        rf"(?i)\b(?:{_BIRTH_WORDS})(?: on| is|:)? "
+        r"([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}([./])[0-9]{1,2}\2[0-9]{4})\b",
+    ),
     ("secret", "I_", r"\b(?:A[KS]IA(?=[A-Z0-9]{16}\b)|gh[pousr]_|sk_live_)([A-Za-z0-9]{16,})"),
     ("secret", "\"'", r"""["']([0-9a-fA-F]{32,}+)["']"""),
     (
@@ -77,8 +115,11 @@ _PERSON = regex.compile(
 )
 _NAME_CUES = _KNOWN_NAMES | {title.lower() for title in _SHORT_TITLES + _LONG_TITLES}
 _HAN_NAME = regex.compile(r"\p{Han}{1,3}(?=\L<titles>)", titles=_HAN_TITLES)
-# Endings by which a surname shows its bearer's gender. They stay in place.
-_GENDERED_ENDING = re.compile(r"(?i)(?<=..)(?:[оеё]ва?|ина?|ск(?:ий|ая)|ος|ου|ης|ας|ová|sk[ia])$")
+# Endings by which surnames, and then given names, show their bearer's gender. They stay in place.
+_GENDERED_ENDING = re.compile(
+    r"(?i)(?<=..)(?:[оеё]ва?|ина?|ск(?:ий|ая)|ος|ου|ης|ας|ová|sk[ia]"
+    r"|ette|elle|a|o|а|я|ий|ей|α|η)$"
+)
 _WITHOUT_SEPARATORS = {"phone", "card", "iban", "national_id", "secret"}
 
 
@@ -118,10 +159,22 @@ def iban_remainder(account: str) -> int:
 
 
 def _canonical(kind: str, mention: str) -> str:
+    if kind == "birth_date":
+        return _iso_date(mention)
     value = "".join(filter(str.isalnum, mention)) if kind in _WITHOUT_SEPARATORS else mention
     return value if kind == "secret" else value.lower()
 
 
+def _iso_date(mention: str) -> str:
+    """Return a date in ISO form, or nothing if there is no such day. A month above 12 is the day."""
+    sign = next(filter(mention.__contains__, DATE_FIELDS))
+    year, month, day = map(dict(zip(DATE_FIELDS[sign], map(int, mention.split(sign)))).get, "Ymd")
+    try:
+        return (date(year, month, day) if month <= 12 else date(year, day, month)).isoformat()
+    except ValueError:
+        return ""
+
+
 def _by_pattern(text: str) -> Iterator[tuple[str, int, int]]:
     for kind, cues, pattern in _DETECTORS:
         if any(map(text.__contains__, cues)):

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from gaugeworks.llm.batches import each
 from gaugeworks.llm.documents import row_with, whole_text
 from gaugeworks.llm.entities import find_entities
-from gaugeworks.llm.surrogates import draw_surrogate, in_format_of
+from gaugeworks.llm.surrogates import EXCHANGED_KINDS, draw_surrogate, in_format_of
 from gaugeworks.operators.joins import SaltedGroups, lookup_join
 from gaugeworks.session import checkpoint
 
@@ -35,7 +35,9 @@ def replace_personal_data(
 
     All mentions of an entity get the same surrogate, in any document and any spelling of case or
     separators, and different entities get different ones. No surrogate is a real value of its kind
-    in the corpus, except that given names are exchanged among those of one script and gender.
+    in the corpus, except that given names are exchanged among those of one script and gender, and
+    dates of birth among the days of their year.
+
     Texts without entities, null and empty ones included, stay as they are, and so do all other
     columns. Ids play no part. The entities are stored in the checkpoint folder while the job runs.
 
@@ -81,7 +83,7 @@ def _redrawn(entities: DataFrame, key: bytes) -> DataFrame:
     Of several that draw the same free surrogate, the smallest value gets it. Draws grow longer
     once a format is full, so the loop ends.
     """
-    pending = checkpoint(entities.where(F.col("kind") != "given_name"))
+    pending = checkpoint(entities.where(~F.col("kind").isin(EXCHANGED_KINDS)))
     taken = pending.select("kind", F.col("value").alias("surrogate"))
     redrawn = pending.limit(0).withColumn("attempt", F.lit(0))
     for attempt in count():

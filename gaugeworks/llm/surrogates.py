@@ -1,15 +1,29 @@
 """Keyed stand-ins for entities, of the same type, gender, script and format."""
 
 import hmac
+import re
 import string
 import unicodedata
+from collections.abc import Iterable
+from datetime import date
+from functools import lru_cache
 from itertools import cycle
 from random import Random
 
-from gaugeworks.llm.entities import GIVEN_NAMES, iban_remainder, is_bare_stem, luhn_remainder
+from gaugeworks.llm.entities import (
+    DATE_FIELDS,
+    GIVEN_NAMES,
+    STREET_SUFFIXES,
+    STREET_WORDS,
+    iban_remainder,
+    is_bare_stem,
+    luhn_remainder,
+)
 
 # After so many collisions a format counts as full, and each further draw is a character longer.
 EXACT_FORMAT_ATTEMPTS = 4
+# These have so few values that a corpus may use all. They are exchanged, and so never collide.
+EXCHANGED_KINDS = ["given_name", "birth_date"]
 
 # The consonants and vowels from which words of a script are made up.
 _SOUNDS = {
@@ -18,16 +32,21 @@ _SOUNDS = {
     "GREEK": ("βγδζθκλμνπρτφχ", "αεηιο"),
 }
 _HEX_DIGITS = "0123456789abcdef"
+_STREET_PART = re.compile(rf"[0-9]+|[^\W\d]+?(?=(?:{'|'.join(STREET_SUFFIXES)})?\b)")
 
 
 def draw_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """Return a stand-in for a value, which nobody can predict or trace without the key."""
     if kind == "given_name":
-        return _next_given_name(key, value)
+        return _keyed_cycle(key, next(own for own in GIVEN_NAMES.values() if value in own))[value]
+    if kind == "birth_date":
+        return _cycle_of_days(key, int(value[:4]))[value]
     random = Random(_keyed(key, kind, value, str(attempt)))
     longer = max(0, attempt + 1 - EXACT_FORMAT_ATTEMPTS)
     if kind == "ipv4":
         return _address(value, random, longer)
+    if kind == "street":
+        return _STREET_PART.sub(lambda part: _street_part(part[0], random, longer), value)
     if kind == "email":
         mailbox, dot, top_level = value.rpartition(".")
         return _scrambled("a" * longer + mailbox, random) + dot + top_level
@@ -55,6 +74,12 @@ def in_format_of(mention: str, kind: str, surrogate: str) -> str:
     """Write a surrogate with the separators and capitals of the mention that it replaces."""
     if kind in ("given_name", "surname"):
         return surrogate.upper() if mention.isupper() else surrogate.capitalize()
+    if kind == "street":
+        words = zip(mention.split(), surrogate.split())
+        return " ".join(new.capitalize() if old[0].isupper() else new for old, new in words)
+    if kind == "birth_date":
+        sign = next(filter(mention.__contains__, DATE_FIELDS))
+        return sign.join(map(dict(zip("Ymd", surrogate.split("-"))).get, DATE_FIELDS[sign]))
     if kind in ("email", "ipv4", "ipv6"):
         models = mention.ljust(len(surrogate))
         return "".join(new.upper() if old.isupper() else new for old, new in zip(models, surrogate))
@@ -66,11 +91,23 @@ def _keyed(key: bytes, *parts: str) -> bytes:
     return hmac.digest(key, "\0".join(parts).encode(), "sha256")
 
 
-def _next_given_name(key: bytes, name: str) -> str:
-    """Step along a keyed cycle through the names of one script and gender, so none collide."""
-    pool = next(names for names in GIVEN_NAMES.values() if name in names)
-    order = sorted(pool, key=lambda each: _keyed(key, each))
-    return order[order.index(name) - 1]
+def _keyed_cycle(key: bytes, values: Iterable[str]) -> dict[str, str]:
+    """Map each value to its neighbour in a secret order, so that none stays and none collide."""
+    order = sorted(values, key=lambda each: _keyed(key, each))
+    return {value: order[place - 1] for place, value in enumerate(order)}
+
+
+@lru_cache(maxsize=256)
+def _cycle_of_days(key: bytes, year: int) -> dict[str, str]:
+    """Exchange the days of one year, which leaves a person's age about right."""
+    days = range(date(year, 1, 1).toordinal(), date(year, 12, 31).toordinal() + 1)
+    return _keyed_cycle(key, (date.fromordinal(day).isoformat() for day in days))
+
+
+def _street_part(part: str, random: Random, longer: int) -> str:
+    if part.isdigit():
+        return random.choice("123456789") + _scrambled(part[1:] + "0" * longer, random)
+    return part if part in STREET_WORDS else _pronounceable(part, random)
 
 
 def _address(value: str, random: Random, longer: int) -> str:

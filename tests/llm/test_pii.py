@@ -2,6 +2,7 @@
 
 import re
 import time
+from datetime import date, datetime, timedelta
 from itertools import product
 
 import pytest
@@ -49,6 +50,42 @@ def test_a_surrogate_has_the_kind_and_format_of_its_entity(kind, before, mention
     assert in_format_of(mention, kind, draw_surrogate(KEY, kind, entity.value, 9)) != surrogate
 
 
+@pytest.mark.parametrize(
+    "mention, shape",
+    [
+        ("221 Old Mill Road", r"[1-9]\d\d [A-Z]\w\w [A-Z]\w{3} Road"),
+        ("12, rue de la Forêt", r"[1-9]\d, rue de la [A-Z]\w{4}"),
+        ("Calle Mayor 5", r"Calle [A-Z]\w{4} [1-9]"),
+        ("Mühlenstraße 17", r"[A-Z]\w{5}straße [1-9]\d"),
+        ("Berliner Allee 3", r"[A-Z]\w{7} Allee [1-9]"),
+    ],
+)
+def test_a_street_keeps_its_kind_and_layout(mention, shape):
+    (entity,) = find_entities(f"at {mention}.")
+    drawn = draw_surrogate(KEY, "street", entity.value)
+    surrogate = in_format_of(mention, "street", drawn)
+    assert re.fullmatch(shape, surrogate) and surrogate != mention
+    assert find_entities(f"at {surrogate}.") == [entity._replace(value=drawn)]
+
+
+def test_dates_of_birth_are_exchanged_within_their_year(spark):
+    days = [date(1988, 1, 1) + timedelta(number) for number in range(366)]
+    layouts = ["born on %Y-%m-%d", "geboren am %d.%m.%Y", "DOB: %m/%d/%Y"]
+    texts = rewritten(spark, ["; ".join(f"{day:{layout}}" for day in days) for layout in layouts])
+    first, second, third = (
+        [datetime.strptime(mention, layout).date() for mention in text.split("; ")]
+        for text, layout in zip(texts, layouts)
+    )
+    assert first == second == third and sorted(first) == days
+    assert all(old != new for old, new in zip(days, first))
+
+
+def test_unlisted_given_names_keep_the_ending_that_shows_their_gender(spark):
+    (text,) = rewritten(spark, ["Sra. Roberta Quill, Sr. Roberto Quill, Mme Colette Quill"])
+    stem, _ = re.fullmatch(r"Sra\. (\w+)a (\w+), Sr\. \1o \2, Mme \w{3}ette \2", text).groups()
+    assert stem != "Robert" and "Colette" not in text and "Quill" not in text
+
+
 @pytest.mark.parametrize(
     "text",
     [
@@ -56,6 +93,7 @@ def test_a_surrogate_has_the_kind_and_format_of_its_entity(kind, before, mention
         "Version 1.2.3.4.5 of 2025-06-01 12:30:45 costs 1,234,567.89 in std::vec, a::b",
         "Order 4111111111111112 at 999.1.1.1 holds the secret: nothing. Maria sings.",
         "Licensed under the Apache License, Version 2.0.",
+        "In 12 days the Street was born 2025-02-30, and 3 of us rue the day.",
     ],
 )
 def test_ordinary_text_has_no_entities(text):
@@ -63,7 +101,8 @@ def test_ordinary_text_has_no_entities(text):
 
 
 @pytest.mark.parametrize(
-    "unit", ["a", "1", "a.", "a@", "1 ", "A", "Dr. ", "Anna ", "token=", ":", '"a']
+    "unit",
+    ["a", "1", "a.", "a@", "1 ", "A", "Dr. ", "Anna ", "token=", ":", '"a', "1 Rue ", "Agasse"],
 )
 def test_detection_takes_linear_time(unit):
     began = time.process_time()
