@@ -1,10 +1,12 @@
 """Web archives: writing pages as WARC transactions, reading records, and assembling captures."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -14,8 +16,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from gaugeworks.llm.batches import SLICE_BYTES, each, slices
 from gaugeworks.llm.warc_format import (
+    RECORD_START,
+    Record,
     field_lines,
     gzip_member,
+    parse_pieces,
     parse_records,
     payload_digest,
     record_bytes,
@@ -104,7 +109,9 @@ def write_archives(
 
 
 def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
-    """Read all ``*.warc`` and ``*.warc.gz`` below a folder; a task holds one file at a time.
+    """Read all ``*.warc`` and ``*.warc.gz`` below a folder, and read on past any damage in them.
+
+    A task holds one file at a time; ``stream_records`` takes files that are too large for that.
 
     Returns:
         A row per record with its ``path``, its ``ordinal`` there and the fields of ``Record``.
@@ -113,11 +120,26 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     files = spark.read.format("binaryFile").load(
         folder, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
     )
-    schema = _RECORDS if payloads else _RECORDS.remove(len(_RECORDS) - 1)
-    parse = partial(_parsed, schema)
+    schema = _record_schema(payloads)
+    parse = partial(_parsed_files, schema)
     return files.select("path", "content").mapInArrow(parse, from_arrow_schema(schema))
 
 
+def stream_records(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
+    """Return what ``read_records`` does for ``*.warc.gz`` of any size, never holding a whole file.
+
+    Spark's text reader inflates each file as a stream and passes its bytes on unchanged. Malformed
+    records are reported as ``damaged``, but a corrupt gzip stream fails the job.
+    """
+    pieces = spark.read.text(
+        folder, lineSep=RECORD_START.decode(), pathGlobFilter="*.warc.gz", recursiveFileLookup=True
+    ).select(
+        F.col("_metadata.file_path").alias("path"), F.col("value").cast("binary").alias("content")
+    )
+    schema = _record_schema(payloads)
+    return pieces.mapInArrow(partial(_parsed_pieces, schema), from_arrow_schema(schema))
+
+
 def assemble_captures(records: DataFrame, records_per_row: int = RECORDS_PER_ROW) -> DataFrame:
     """Nest the records that ``WARC-Concurrent-To`` ties together into one row per capture.
 
@@ -269,17 +291,37 @@ def _record_id(page: dict, role: int) -> str:
     return f"<{uuid.UUID(page['seed'][:-1] + str(role), version=3).urn}>"
 
 
-def _parsed(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _record_schema(payloads: bool) -> pa.Schema:
+    return _RECORDS if payloads else _RECORDS.remove(_RECORDS.get_field_index("payload"))
+
+
+def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    for batch in batches:
+        yield from zip(each(batch["path"]), each(batch["content"]))
+
+
+def _parsed_files(schema: pa.Schema, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path, archive in _contents(files):
+        yield from _record_batches(schema, path, parse_records(archive))
+
+
+def _parsed_pieces(schema: pa.Schema, pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A gzip file is never split among tasks, so its pieces come together and in order."""
+    for path, own in groupby(_contents(pieces), itemgetter(0)):
+        yield from _record_batches(schema, path, parse_pieces(piece for _, piece in own))
+
+
+def _record_batches(
+    schema: pa.Schema, path: str, records: Iterable[Record]
+) -> Iterator[pa.RecordBatch]:
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
-    for batch in batches:
-        for path, archive in zip(each(batch["path"]), each(batch["content"])):
-            rows, size = [], 0
-            for ordinal, record in enumerate(parse_records(archive)):
-                rows.append((path, ordinal, *record)[: len(schema)])
-                size += (record.payload_bytes or 0) + len(path)
-                if size > SLICE_BYTES:
-                    yield as_batch(rows)
-                    rows, size = [], 0
+    rows, size = [], 0
+    for ordinal, record in enumerate(records):
+        rows.append((path, ordinal, *record)[: len(schema)])
+        size += (record.payload_bytes or 0) + len(path)
+        if size > SLICE_BYTES:
             yield as_batch(rows)
+            rows, size = [], 0
+    yield as_batch(rows)

@@ -4,9 +4,12 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
+# Every record but a file's first begins with this, and so may any line of a payload.
+RECORD_START = b"\nWARC/1."
+
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_WINDOW = 31
 _INFLATE_BYTES = 2**14
@@ -70,6 +73,30 @@ def parse_records(archive: bytes) -> Iterator[Record]:
         yield from [Record()] if data is None else _records(data)
 
 
+def parse_pieces(pieces: Iterable[bytes]) -> Iterator[Record]:
+    """Yield the records of a plain archive that has been split at every ``RECORD_START``.
+
+    Pieces are joined again until a record has its declared length, so only one record is held.
+    """
+    held, missing = [], 0
+    for number, piece in enumerate(pieces):
+        restored = RECORD_START + piece if number else piece
+        missing = (missing if held else _declared_size(restored)) - len(restored)
+        held.append(restored)
+        if missing <= 0:
+            yield from _records(b"".join(held))
+            held = []
+    yield from _records(b"".join(held))
+
+
+def _declared_size(start: bytes) -> int:
+    """Return the bytes in the header and block of a record, or zero if its start doesn't say."""
+    # If the block begins like a record, the header's last line feed has gone to the next piece.
+    gap = _BLANK_LINE.search(start + b"\n")
+    length = _fields(start[: gap.start()]).get("content-length", "") if gap else ""
+    return gap.end() + int(length) if _LENGTH.fullmatch(length) else 0
+
+
 def _members(archive: bytes) -> Iterator[bytes | None]:
     """Yield the content of each gzip member, or None for one that can't be inflated."""
     start = 0

@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import random
 
 import pytest
 
@@ -114,3 +115,21 @@ def test_damage_is_reported_and_reading_goes_on():
     ):
         kinds = [each.record_type for each in parse_records(archive)]
         assert kinds == ["resource", "damaged", "resource", "damaged"]
+
+
+def test_streaming_gives_the_records_that_whole_files_give(spark, tmp_path):
+    nested = record("resource", "inner", block=bytes(range(256))) * 3
+    blocks = [b"", nested, b"\nWARC/1.", b"\n\nWARC/\n", random.Random(1).randbytes(3 * 2**20)]
+    records = [record("resource", f"r{n}", block=block) for n, block in enumerate(blocks)]
+    records += [record("resource", f"s{n}", block=b"x" * (n % 97) + nested) for n in range(3000)]
+    malformed = [records[0].replace(b"Length: 0", b"Length: x"), records[0]]
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "solid.warc.gz").write_bytes(gzip.compress(b"".join(records)))
+    (tmp_path / "odd.warc.gz").write_bytes(gzip.compress(b"".join([*malformed, records[3][:-6]])))
+    (tmp_path / "empty.warc.gz").write_bytes(gzip.compress(b""))
+    streamed = warc.stream_records(spark, str(tmp_path))
+    assert unordered(streamed) == unordered(warc.read_records(spark, str(tmp_path)))
+    assert dict(streamed.groupBy("record_type").count().collect()) == {
+        "resource": 2 * len(records) + 1,
+        "damaged": 2,
+    }
