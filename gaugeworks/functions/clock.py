@@ -12,6 +12,7 @@ DAY = 24 * HOUR
 MICROS = 1_000_000
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+_WALL_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
@@ -58,6 +59,11 @@ def parse_sample_time(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_DATE} {_TIME}\z"), _as_utc(text))
 
 
+def format_sample_time(time: Column | str) -> Column:
+    """Return the text that ``parse_sample_time`` reads as a given time."""
+    return F.timestamp_add("SECOND", F.unix_seconds(time), F.expr(_WALL_EPOCH)).cast("string")
+
+
 def parse_log_time(text: Column) -> Column:
     """Read an ISO time with up to six decimals that ends in ``Z`` or ``+00:00Z``, else null."""
     pattern = rf"\A({_DATE}T{_TIME}(?:\.[0-9]{{1,6}})?)(?:\+00:00)?Z\z"
@@ -75,6 +81,6 @@ def from_micros(micros: int) -> datetime:
 
 
 def _as_utc(text: Column) -> Column:
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    epoch = F.expr(_WALL_EPOCH)
     wall_time = text.try_cast("timestamp_ntz")
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, wall_time))

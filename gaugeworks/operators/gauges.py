@@ -6,7 +6,14 @@ Arrival decides, not the sample's own time, so a late old sample overwrites a ne
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeworks.functions.clock import MINUTE, ceil_time, floor_time, last_of, shift_time
+from gaugeworks.functions.clock import (
+    MINUTE,
+    ceil_time,
+    floor_time,
+    format_sample_time,
+    last_of,
+    shift_time,
+)
 from gaugeworks.model import GAUGE_LIFETIME_SECONDS, SERIES
 
 
@@ -28,13 +35,23 @@ def has_expired(
 
 
 def latest_gauges(valid: DataFrame, now: Column) -> DataFrame:
-    """Return each series' last record, its number of updates and whether it has expired."""
-    last = F.max(F.struct("arrived_at", "record_id", "sample_time", "reading"))
-    gauges = valid.groupBy(*SERIES).agg(last.alias("last"), F.count("*").alias("updates"))
+    """Return each series' last record, its number of updates and whether it has expired.
+
+    Spark sorts all rows for an aggregate that holds a text. So records are first reduced by
+    hashing, with a readable sample time as a number and any other as part of the key.
+    """
+    unreadable = F.when(F.isnull("event_ts"), F.col("sample_time")).alias("unreadable")
+    reduced = valid.groupBy(*SERIES, unreadable).agg(
+        F.max("arrived_at").alias("arrived_at"),
+        *map(last_arrived, ["record_id", "event_ts", "reading"]),
+        F.count("*").alias("updates"),
+    )
+    last = F.max(F.struct("arrived_at", "record_id", "unreadable", "event_ts", "reading"))
+    gauges = reduced.groupBy(*SERIES).agg(last.alias("last"), F.sum("updates").alias("updates"))
     return gauges.select(
         *SERIES,
         "last.record_id",
-        "last.sample_time",
+        F.coalesce("last.unreadable", format_sample_time("last.event_ts")).alias("sample_time"),
         "last.reading",
         F.col("last.arrived_at").alias("updated_at"),
         "updates",
