@@ -166,7 +166,7 @@ def _canonical(kind: str, mention: str) -> str:
 
 
 def _iso_date(mention: str) -> str:
-    """Return a date in ISO form, or nothing if there is no such day. A month above 12 is the day."""
+    """Return a date in ISO form, or nothing if it isn't real. A month above 12 is the day."""
     sign = next(filter(mention.__contains__, DATE_FIELDS))
     year, month, day = map(dict(zip(DATE_FIELDS[sign], map(int, mention.split(sign)))).get, "Ymd")
     try:

@@ -1,6 +1,6 @@
 """The split of texts into pre-tokens, at exactly the places where tiktoken cuts them.
 
-The ``regex`` package may know a later Unicode than tiktoken does. A letter that has been added since
+The ``regex`` package may know a later Unicode than tiktoken. A letter that has been added since
 would join the word beside it here and stand apart there, so for the split it counts as unassigned.
 """
 
