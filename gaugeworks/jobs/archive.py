@@ -155,8 +155,12 @@ def relabel_farms(history: DataFrame, rules: FarmRules, path: str) -> VersionedT
     return table
 
 
-def export_exposition(history: DataFrame, path: str) -> TextDocument:
-    """Write all points as timestamped text in ``PATH/exposition``, for bulk loading."""
+def export_exposition(history: DataFrame, path: str, compression: str = "none") -> TextDocument:
+    """Write all points as timestamped text in ``PATH/exposition``, for bulk loading.
+
+    Every line repeats its labels, so plain text takes some fifteen times the archive's space. With
+    ``compression="gzip"`` the part files, joined in name order, are one gzip stream of that text.
+    """
     folder = exposition_folder(history.sparkSession, path)
-    folder.replace(timestamped_lines(points(history)))
+    folder.replace(timestamped_lines(points(history)), compression)
     return folder

@@ -92,6 +92,6 @@ def relabel_history_farms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_exposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the whole archive, written as timestamped exposition text and read back."""
-    history = tables.metric_history(spark, data_dir)
-    folder = archive.export_exposition(history, work_folder(spark, "exposition"))
+    history = tables.whole_history(spark, data_dir)
+    folder = archive.export_exposition(history, work_folder(spark, "exposition"), "gzip")
     return read_timestamped_lines(folder.read())

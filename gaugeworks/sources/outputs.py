@@ -283,10 +283,10 @@ class TextDocument:
         """Tell whether a text has been written."""
         return self._files.exists(self.path)
 
-    def replace(self, lines: DataFrame) -> None:
-        """Make some lines, in their order, the whole text."""
+    def replace(self, lines: DataFrame, compression: str = "none") -> None:
+        """Make some lines, in their order, the whole text; ``compression`` is a codec's name."""
         draft, old = (f"{self._spare}/{uuid.uuid4().hex}" for _ in range(2))
-        lines.write.text(draft, compression="none")
+        lines.write.text(draft, compression=compression)
         if self.exists():
             self._files.publish(self.path, old)
         self._files.publish(draft, self.path)

@@ -1,5 +1,6 @@
 """How often jobs move their rows and how much one task gets. All samples and lines are made up."""
 
+import gzip
 import re
 from pathlib import Path
 
@@ -10,8 +11,10 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from gaugeworks import session
 from gaugeworks.analytics.counters import counter_rates
 from gaugeworks.functions.clock import DAY, HOUR
+from gaugeworks.jobs.archive import export_exposition
 from gaugeworks.operators import placement
 from gaugeworks.operators.points import points
+from gaugeworks.plans import archive as queries
 from gaugeworks.sources import tables
 from gaugeworks.streaming.dashboards import DashboardFeed
 from gaugeworks.streaming.service import StreamSettings
@@ -80,3 +83,15 @@ def test_a_larger_archive_gets_more_tasks(spark, data_dir, monkeypatch):
     assert points(history).rdd.getNumPartitions() >= tasks
     assert points(history).count() == len(HOSTS) * len(SECONDS)
     assert tables.metric_history(spark, data_dir).rdd.getNumPartitions() <= 2
+
+
+def test_a_backfill_writes_the_same_text_in_a_fraction_of_the_space(spark, data_dir, monkeypatch):
+    def content(job: str) -> bytes:
+        parts = sorted(Path(data_dir, job, "exposition").glob("part-*"))
+        return b"".join(part.read_bytes() for part in parts)
+
+    monkeypatch.setattr(queries, "work_folder", lambda *_: f"{data_dir}/packed")
+    assert queries.backfill_exposition(spark, data_dir).count() == len(HOSTS) * len(SECONDS)
+    export_exposition(tables.metric_history(spark, data_dir), f"{data_dir}/plain")
+    assert len(content("packed")) < len(content("plain")) / 4
+    assert gzip.decompress(content("packed")) == content("plain")
