@@ -16,9 +16,10 @@ from gaugeworks.operators import placement
 from gaugeworks.operators.points import points
 from gaugeworks.plans import archive as queries
 from gaugeworks.sources import tables
+from gaugeworks.streaming import converter
 from gaugeworks.streaming.dashboards import DashboardFeed
 from gaugeworks.streaming.service import StreamSettings
-from tests.builders import arrow_table, deliver, sample
+from tests.builders import arrow_table, deliver, envelope, line, sample
 
 HOSTS = "abcd"
 SECONDS = [start + 300 * step for start in (0, HOUR, DAY) for step in range(10)]
@@ -95,3 +96,24 @@ def test_a_backfill_writes_the_same_text_in_a_fraction_of_the_space(spark, data_
     export_exposition(tables.metric_history(spark, data_dir), f"{data_dir}/plain")
     assert len(content("packed")) < len(content("plain")) / 4
     assert gzip.decompress(content("packed")) == content("plain")
+
+
+def test_the_converter_cuts_a_backlog_into_small_tasks(spark, tmp_path, monkeypatch):
+    def cached(rows: DataFrame):
+        tasks.append(rows.rdd.getNumPartitions())
+        return session.cached(rows)
+
+    tasks, files = [], 3 * spark.sparkContext.defaultParallelism
+    message = {"payload": envelope(line("CLUSTER", "Term: 1"))}
+    for number in range(files):
+        deliver(tmp_path / "source", arrow_table("raw_messages", [message], number))
+    deliver(tmp_path / "rules.parquet", arrow_table("farm_rules", []))
+    folders = {n: str(tmp_path / n) for n in ("source", "output", "checkpoint", "rejects")}
+    settings = converter.ConverterSettings(**folders, rules=str(tmp_path / "rules.parquet"))
+    one_file = max(file.stat().st_size for file in (tmp_path / "source").iterdir())
+    monkeypatch.setattr(session, "TASK_BYTES", one_file)
+    monkeypatch.setattr(tables, "SPREAD_BELOW_BYTES_PER_CORE", 0)
+    monkeypatch.setattr(converter, "cached", cached)
+    converter.start_converter(spark, settings).awaitTermination()
+    assert tasks == [files]
+    assert converter.read_published(spark, settings).count() == files
