@@ -8,6 +8,7 @@ from gaugeworks.functions.series import label_names, series_key
 from gaugeworks.model import LABELS, SERIES
 from gaugeworks.operators.exposition import heading_line, sample_line
 from gaugeworks.operators.gauges import latest_arrival
+from gaugeworks.operators.points import distinct_samples
 
 # A heavy emitter has at least one in this many of the archive's rows.
 HEAVY_ONE_IN = 200
@@ -16,8 +17,7 @@ HEAVY_ONE_IN = 200
 def series_catalog(history: DataFrame) -> DataFrame:
     """Return every archived series with a stable key, its number of samples and its lifetime."""
     series = (
-        history.select("sample_id", "arrived_at", *SERIES)
-        .distinct()
+        distinct_samples(history.select("sample_id", "arrived_at", *SERIES))
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("samples"),

@@ -17,7 +17,7 @@ RETENTION_SECONDS = 2 * HOUR
 
 def series_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived series, with a stable identifier and its lifetime."""
-    return cardinality.series_catalog(tables.metric_history(spark, data_dir))
+    return cardinality.series_catalog(tables.whole_history(spark, data_dir))
 
 
 def label_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

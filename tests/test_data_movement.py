@@ -20,6 +20,7 @@ from gaugeworks.streaming import converter
 from gaugeworks.streaming.dashboards import DashboardFeed
 from gaugeworks.streaming.service import StreamSettings
 from tests.builders import arrow_table, deliver, envelope, line, sample
+from tests.comparison import rows_of
 
 HOSTS = "abcd"
 SECONDS = [start + 300 * step for start in (0, HOUR, DAY) for step in range(10)]
@@ -117,3 +118,9 @@ def test_the_converter_cuts_a_backlog_into_small_tasks(spark, tmp_path, monkeypa
     converter.start_converter(spark, settings).awaitTermination()
     assert tasks == [files]
     assert converter.read_published(spark, settings).count() == files
+
+
+def test_the_catalog_drops_copies_without_holding_a_whole_scan(spark, data_dir):
+    catalog = queries.series_catalog(spark, data_dir)
+    assert not groups_before_its_first_shuffle(plan_of(catalog))
+    assert rows_of(catalog.select("host", "samples")) == [(host, len(SECONDS)) for host in HOSTS]
