@@ -60,7 +60,7 @@ def upsert_gauge_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_records_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored archive of one value per series and time, after new records have landed in it."""
     archive = merges.PointArchive(spark, work_folder(spark, "point-archive"))
-    archive.seed(tables.metric_history(spark, data_dir))
+    archive.seed(tables.whole_history(spark, data_dir))
     archive.merge(tables.metric_records(spark, data_dir))
     return archive.points.read().select(*SERIES, "event_ts", "reading", "merge_action")
 

@@ -15,11 +15,12 @@ from gaugeworks.jobs.archive import export_exposition
 from gaugeworks.operators import placement
 from gaugeworks.operators.points import points
 from gaugeworks.plans import archive as queries
+from gaugeworks.plans.gauges import merge_records_into_history
 from gaugeworks.sources import tables
 from gaugeworks.streaming import converter
 from gaugeworks.streaming.dashboards import DashboardFeed
 from gaugeworks.streaming.service import StreamSettings
-from tests.builders import arrow_table, deliver, envelope, line, sample
+from tests.builders import arrow_table, deliver, envelope, line, record, sample
 from tests.comparison import rows_of
 
 HOSTS = "abcd"
@@ -124,3 +125,16 @@ def test_the_catalog_drops_copies_without_holding_a_whole_scan(spark, data_dir):
     catalog = queries.series_catalog(spark, data_dir)
     assert not groups_before_its_first_shuffle(plan_of(catalog))
     assert rows_of(catalog.select("host", "samples")) == [(host, len(SECONDS)) for host in HOSTS]
+
+
+def test_seeding_and_merging_write_points_from_where_they_were_grouped(spark, data_dir, written):
+    rows = [{"payload": record(7, "inc_engine", host=host)} for host in "aaz"]
+    deliver(Path(data_dir, "metric_records.parquet"), arrow_table("metric_records", rows))
+    merged = merge_records_into_history(spark, data_dir)
+    changed = merged.where("merge_action != 'kept'").select("host", "reading", "merge_action")
+    assert rows_of(changed) == [("a", 7, "replaced"), ("z", 7, "inserted")]
+    assert merged.count() == len(HOSTS) * len(SECONDS) + 1
+    seeding, merging = (plan for path, plan in written.items() if "/points/" in path)
+    for plan in (seeding, merging):
+        after_last_shuffle = plan.partition("Exchange")[0]
+        assert "partial_max" in after_last_shuffle
