@@ -13,7 +13,7 @@ from gaugeworks.model import SERIES, SERIES_SCHEMA
 from gaugeworks.operators.exposition import exposition_folder, timestamped_lines
 from gaugeworks.operators.farms import FarmRules
 from gaugeworks.operators.joins import lookup_join
-from gaugeworks.operators.points import points, usable_samples
+from gaugeworks.operators.points import distinct_samples, points, usable_samples
 from gaugeworks.session import checkpoint
 from gaugeworks.sources import tables
 from gaugeworks.sources.outputs import TextDocument, VersionedTable
@@ -151,7 +151,7 @@ class SeriesSketches:
 def relabel_farms(history: DataFrame, rules: FarmRules, path: str) -> VersionedTable:
     """Write the archive, each sample once, with new farms and the stored one as ``old_farm``."""
     table = VersionedTable(history.sparkSession, path, f"{tables.METRIC_HISTORY}, old_farm string")
-    table.replace(rules.tag(history.distinct().withColumn("old_farm", F.col("farm"))))
+    table.replace(rules.tag(distinct_samples(history).withColumn("old_farm", F.col("farm"))))
     return table
 
 

@@ -138,3 +138,12 @@ def test_seeding_and_merging_write_points_from_where_they_were_grouped(spark, da
     for plan in (seeding, merging):
         after_last_shuffle = plan.partition("Exchange")[0]
         assert "partial_max" in after_last_shuffle
+
+
+def test_relabelling_drops_copies_without_holding_a_whole_scan(spark, data_dir, written):
+    rules = arrow_table("proposed_farm_rules", [{"host_pattern": "a", "farm": "first"}])
+    deliver(Path(data_dir, "proposed_farm_rules.parquet"), rules)
+    farms = queries.relabel_history_farms(spark, data_dir).groupBy("farm").count()
+    (plan,) = written.values()
+    assert not groups_before_its_first_shuffle(plan)
+    assert rows_of(farms) == [("first", len(SECONDS)), ("other", 3 * len(SECONDS))]
